@@ -30,14 +30,9 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def as_written(text: Column) -> Column:
-    """Comparison key under which only identical texts are equal."""
-    return text
-
-
 def case_blind(text: Column) -> Column:
     """Comparison key of a database that ignores the case of A to Z and trailing spaces."""
-    return ascii_lower(F.rtrim(text))
+    return F.rtrim(ascii_lower(text))
 
 
 def marker_tags(markers: Column) -> Column:

@@ -1,7 +1,7 @@
 """Pieces of the HTML tables in the morning report."""
 
 import html
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,13 +20,12 @@ def escape(text: Column) -> Column:
     return text
 
 
-def table_row(columns: Sequence[str]) -> Column:
-    """The named columns as one table row; null is an empty cell."""
-    cells = [
-        F.concat_ws("", F.lit(f'<td style="{CELL_STYLE}">'), escape(F.col(name).cast("string")), F.lit("</td>"))
-        for name in columns
-    ]
-    return F.concat(F.lit("<tr>"), *cells, F.lit("</tr>"))
+def table_row(columns: Mapping[str, str]) -> Column:
+    """Columns, given with their types, as one table row. Null is an empty cell."""
+    opening, empty = f'<td style="{CELL_STYLE}">', F.lit("")
+    texts = (escape(F.col(name)) if kind == "string" else F.col(name).cast("string") for name, kind in columns.items())
+    cells = F.concat_ws(f"</td>{opening}", *(F.coalesce(text, empty) for text in texts))
+    return F.concat(F.lit(f"<tr>{opening}"), cells, F.lit("</td></tr>"))
 
 
 def table(columns: Sequence[str], rows: Column, width: int) -> Column:

@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldtally.functions.cleaning import PART_ONE_DONE, as_written, stored_end_part
+from fieldtally.functions.cleaning import PART_ONE_DONE, stored_end_part
 
-TextKey = Callable[[Column], Column]
+# How the data spells the known words: ``str`` as they are, ``str.lower`` if its text has been lowered.
+Spelling = Callable[[str], str]
 
 # Status codes of the questionnaire platform.
 DISQUALIFIED = 1
@@ -60,18 +61,18 @@ def exported_bucket() -> Column:
     return status_bucket(F.col("status"), stored_end_part(F.col("end_part_code")))
 
 
-def status_of_word(word: Column, key: TextKey = as_written) -> Column:
-    """The code an in-house status word stands for, comparing text by ``key``; null for other words."""
-    return F.coalesce(*(F.when(key(word) == key(F.lit(known)), code) for code, known in STATUS_WORDS.items()))
+def status_of_word(word: Column, spell: Spelling = str) -> Column:
+    """The code an in-house status word stands for; null for other words."""
+    return F.coalesce(*(F.when(word == spell(known), code) for code, known in STATUS_WORDS.items()))
 
 
-def segment_label(segment: Column, mode: Column, key: TextKey = as_written) -> Column:
-    """The fieldwork label of a segment and interview mode, comparing text by ``key``; null if none fits."""
+def segment_label(segment: Column, mode: Column, spell: Spelling = str) -> Column:
+    """The fieldwork label of a segment and interview mode; null if none fits."""
     labels = []
     for known_segment, known_mode, label in SEGMENT_LABELS:
-        fits = key(segment) == key(F.lit(known_segment))
+        fits = segment == spell(known_segment)
         if known_mode is not None:
-            fits &= key(mode) == key(F.lit(known_mode))
+            fits &= mode == spell(known_mode)
         labels.append(F.when(fits, label))
     return F.coalesce(*labels)
 

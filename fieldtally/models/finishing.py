@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.cleaning import PART_ONE_DONE, marker_value
 from fieldtally.functions.statuses import COMPLETED, UNFINISHED
-from fieldtally.operators.exports import INTERVIEW_KEY
+from fieldtally.operators.exports import BY_INTERVIEW, INTERVIEW_KEY
 from fieldtally.operators.history import days_since_activity, earliest, latest
 from fieldtally.schemas import ONLINE
 from fieldtally.scratch import materialize
@@ -45,7 +45,7 @@ def _unfinished_at_first(responses: DataFrame) -> DataFrame:
     first = earliest(F.struct("snapshot_date", "status", "end_part_code", "date_text", "markers"))
     interviews = (
         responses.dropna(subset="record")
-        .groupBy(*INTERVIEW_KEY)
+        .groupBy(*BY_INTERVIEW)
         .agg(first.alias("first"), latest("status").eqNullSafe(COMPLETED).alias("finished"))
         .select(*INTERVIEW_KEY, "finished", "first.*")
     )

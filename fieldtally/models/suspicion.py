@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fieldtally.functions.cleaning import marker_tags, respondent_id
 from fieldtally.functions.statuses import COMPLETED, DISQUALIFIED, OVER_QUOTA
 from fieldtally.functions.times import day_of, parse_export_time
-from fieldtally.operators.exports import INTERVIEW_KEY, appearances
-from fieldtally.operators.joins import broadcast_if_small, join_on
+from fieldtally.operators.exports import BY_INTERVIEW, INTERVIEW_KEY, appearances
+from fieldtally.operators.joins import broadcast_if_small, join_on, salted_join
+from fieldtally.operators.repair import shared_ids
 from fieldtally.scratch import materialize
 
 NIGHT_HOURS = (1, 4)
@@ -80,7 +81,7 @@ def _evidence(responses: DataFrame, sample_frame: DataFrame) -> DataFrame:
     day, completed = F.col("snapshot_date"), F.col("status").eqNullSafe(COMPLETED)
     histories = (
         appearances(responses, columns)
-        .groupBy(*INTERVIEW_KEY)
+        .groupBy(*BY_INTERVIEW)
         .agg(
             F.max_by(F.struct(*columns), day).alias("last"),
             F.min(day).alias("first_seen"),
@@ -104,4 +105,6 @@ def _evidence(responses: DataFrame, sample_frame: DataFrame) -> DataFrame:
     completions = interviews.dropna(subset="respondent_id").groupBy("respondent_id")
     repeaters = completions.agg(F.count("*").alias("n_completions")).where(F.col("n_completions") > 1)
     dated = join_on(interviews, broadcast_if_small(first_exports), ["channel"])
-    return join_on(join_on(dated, listings, ["channel", "id"], "left"), repeaters, ["respondent_id"], "left")
+    hot = shared_ids(interviews)
+    linked = salted_join(dated, listings, ["channel", "id"], "left", salt="record", hot=hot)
+    return salted_join(linked, repeaters, ["respondent_id"], "left", salt="record", hot=hot)

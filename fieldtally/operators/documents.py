@@ -21,7 +21,7 @@ def html_tables(
     lines: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[Column], width: int
 ) -> DataFrame:
     """One table of ``columns`` per key, as ``html`` and ``n_rows``. Without keys there is exactly one."""
-    rows = _joined(markup.table_row(columns), order, "")
+    rows = _joined(markup.table_row(dict(lines.select(*columns).dtypes)), order, "")
     return lines.groupBy(*keys).agg(
         markup.table(columns, rows, width).alias("html"), F.count("*").alias("n_rows")
     )

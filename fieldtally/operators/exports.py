@@ -7,11 +7,14 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import broadcast_if_small, join_on
+from fieldtally.operators.joins import HotKeys, broadcast_if_small, join_on
 
 EXPORT_KEY = ["snapshot_date", "channel"]
 INTERVIEW_KEY = ["channel", "record"]
 
+# The same key for grouping: Spark sorts much faster when the first column tells most rows apart.
+BY_INTERVIEW = ["record", "channel"]
+
 # Up to this many channels, the newest exports are picked by a literal filter.
 _FILTER_CHANNELS = 50
 
@@ -48,18 +51,23 @@ def export_calendar(responses: DataFrame) -> DataFrame:
 
 
 def appearances(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per interview and export: of a record's copies, the one furthest down the sheet.
+    """One row per interview and export, ready for windows or aggregates ``BY_INTERVIEW``.
 
-    Copies are reduced before the shuffle. Afterwards an interview has at most one row per day, so
-    windows over an interview stay small.
+    An interview then has at most one row per day. Normally one shuffle serves both this step and the
+    next; if some record is copied so often that it would overload a task, copies are reduced first.
     """
-    return (
-        responses.where(F.col("record").isNotNull())
-        .groupBy(*INTERVIEW_KEY, "snapshot_date")
-        .agg(*(F.max_by(name, "row_no").alias(name) for name in columns))
-    )
+    rows = responses.dropna(subset="record")
+    if not HotKeys(rows, BY_INTERVIEW).hashes:
+        rows = rows.repartition(*BY_INTERVIEW)
+    return _last_copies(rows, columns)
 
 
 def current_interviews(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The interviews of each channel's newest export."""
-    return appearances(newest_exports(responses), columns)
+    return _last_copies(newest_exports(responses).dropna(subset="record"), columns)
+
+
+def _last_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of a record's copies in one export, the one furthest down the sheet counts."""
+    last = (F.max_by(name, "row_no").alias(name) for name in columns)
+    return rows.groupBy(*BY_INTERVIEW, "snapshot_date").agg(*last)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.times import day_of
 from fieldtally.operators.graphs import shortest_chains
-from fieldtally.operators.joins import calendar_of, join_on
+from fieldtally.operators.joins import HotKeys, calendar_of, salted_join
 from fieldtally.operators.ordered import with_running
 from fieldtally.operators.runs import END_STATUSES, NO_RUN, STARTED, accepted_calls, fold_runs, start_day
 from fieldtally.scratch import materialize
@@ -37,7 +37,8 @@ def rule_faults(rules: DataFrame) -> DataFrame:
 def rule_statuses(rules: DataFrame, daily: DataFrame) -> DataFrame:
     """Every rule on every day, with the awaited task's ``status`` and whether that is ``ok``."""
     awaited = daily.dropna(subset="task_id").select("task_id", "ref_date", "status", "n_runs")
-    tested = join_on(_on_each_day(rules, daily), awaited, ["task_id", "ref_date"], "left")
+    dated = _on_each_day(rules, daily)
+    tested = salted_join(dated, awaited, ["task_id", "ref_date"], "left", salt="gated_task_id")
     status = F.when(F.col("n_runs").isNull(), NO_RUN).otherwise(F.col("status"))
     return tested.select(*rules.columns, "ref_date", status.alias("status"), _allows(status).alias("ok"))
 
@@ -84,7 +85,8 @@ def violations(rules: DataFrame, events: DataFrame) -> DataFrame:
     """Runs that started although a rule was not met by what the log showed at that moment."""
     runs = materialize(fold_runs(events).select("log_id", "task_id", "started_at").dropna(), "runs")
     usable = rules.dropna(subset=["task_id", "allowed_status"])
-    checks = join_on(runs.withColumnRenamed("task_id", "gated_task_id"), usable, ["gated_task_id"])
+    gated = runs.withColumnRenamed("task_id", "gated_task_id")
+    checks = salted_join(gated, usable, ["gated_task_id"], salt="log_id")
     seen = _with_seen_status(checks, events, runs)
     return seen.where(~_allows(F.col("seen_status"))).select(
         "log_id",
@@ -115,7 +117,7 @@ def _with_seen_status(checks: DataFrame, events: DataFrame, runs: DataFrame) ->
     maximum of (run, call). A task that polls all day is thus never paired with all that wait for it.
     """
     calls = accepted_calls(events).select("log_id", "event_ts", "seq", "status").distinct()
-    shown = join_on(calls, runs, ["log_id"]).select(
+    shown = salted_join(calls, runs, ["log_id"], salt="seq", hot=HotKeys(events, ["log_id"])).select(
         "task_id",
         start_day(),
         F.col("event_ts").alias("moment"),

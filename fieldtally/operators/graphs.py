@@ -7,7 +7,7 @@ to the shared checkpoint folder, so plans stay short and a lost executor costs o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import salted_join
 from fieldtally.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def shortest_chains(steps: DataFrame) -> DataFrame:
     reach = 1
     while not (longest := known.where(F.col("depth") == reach)).isEmpty():
         heads = longest.select("src", F.col("dst").alias("via"))
-        longer = join_on(heads, known.withColumnRenamed("src", "via"), ["via"])
+        longer = salted_join(heads, known.withColumnRenamed("src", "via"), ["via"], salt="src")
         both = known.union(longer.select("src", "dst", F.col("depth") + reach))
         known = materialize(both.groupBy("src", "dst").agg(F.min("depth").alias("depth")), "chains")
         reach *= 2
@@ -33,7 +33,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). The number of links never grows, and a hub's neighbours are never gathered: its
-    minimum is an aggregate, and the join back can be split.
+    minimum is an aggregate, and the join back is salted.
     """
     one, other = links.columns
     stars = links.where(F.col(one) != F.col(other)).select(F.greatest(one, other), F.least(one, other))
@@ -46,14 +46,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the smallest neighbour of its smaller end."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smaller")
-    relinked = join_on(links, smallest, ["root"], "left")
+    relinked = salted_join(links, smallest, ["root"], "left", salt="node")
     return relinked.select("node", F.coalesce("smaller", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its smaller neighbours, to the smallest of those."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    neighbours = join_on(links, smallest, ["node"]).where(F.col("root") != F.col("smallest"))
+    neighbours = salted_join(links, smallest, ["node"], salt="root").where(F.col("root") != F.col("smallest"))
     return smallest.union(neighbours.select("root", "smallest")).toDF("node", "root").distinct()
 
 

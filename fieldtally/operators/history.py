@@ -7,7 +7,7 @@ from pyspark.sql.window import WindowSpec
 from fieldtally.functions.cleaning import stored_end_part
 from fieldtally.functions.statuses import COMPLETED, exported_bucket
 from fieldtally.functions.times import day_of, parse_export_time
-from fieldtally.operators.exports import EXPORT_KEY, INTERVIEW_KEY, appearances, export_calendar
+from fieldtally.operators.exports import BY_INTERVIEW, EXPORT_KEY, INTERVIEW_KEY, appearances, export_calendar
 from fieldtally.operators.joins import join_on
 
 COMPARED_COLUMNS = ["status", "end_part_code", "date_text", "id_temp", "id"]
@@ -55,7 +55,7 @@ def status_history(responses: DataFrame) -> DataFrame:
     numbered = seen.withColumn("starts", ~unchanged).withColumn(
         "version_no", F.count_if("starts").over(_timeline()).cast("int")
     )
-    versions = numbered.groupBy(*INTERVIEW_KEY, "version_no", *state).agg(
+    versions = numbered.groupBy(*BY_INTERVIEW, "version_no", *state).agg(
         F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("last_seen")
     )
     valid_to = F.lead("valid_from").over(_timeline("version_no")).alias("valid_to")
@@ -92,7 +92,7 @@ def arrival_lags(responses: DataFrame) -> DataFrame:
     """Interviews by the days it took them to show up. Those in a channel's first export are left out."""
     arrivals = (
         responses.dropna(subset="record")
-        .groupBy(*INTERVIEW_KEY)
+        .groupBy(*BY_INTERVIEW)
         .agg(earliest(F.struct("snapshot_date", "date_text", "status")).alias("first"))
         .select("channel", "first.*")
     )
@@ -105,4 +105,4 @@ def arrival_lags(responses: DataFrame) -> DataFrame:
 
 
 def _timeline(order: str = "snapshot_date") -> WindowSpec:
-    return Window.partitionBy(*INTERVIEW_KEY).orderBy(order)
+    return Window.partitionBy(*BY_INTERVIEW).orderBy(order)

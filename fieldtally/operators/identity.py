@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.cleaning import ascii_lower, panel_number
 from fieldtally.operators.graphs import component_roots
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import HotKeys, join_on, salted_join
 from fieldtally.scratch import materialize
 
 
@@ -22,14 +22,16 @@ def identity_clusters(responses: DataFrame, sample_frame: DataFrame, status: Dat
     holders = listed.withColumn("pp_resp_id", panel_number(F.col("pp_resp_id"))).dropna()
     first_holders = holders.groupBy("pp_resp_id").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = first_holders.where(F.col("first") != F.col("last"))
-    panel_links = join_on(holders, shared, ["pp_resp_id"]).select("id", "first")
+    panel_links = salted_join(holders, shared, ["pp_resp_id"], salt="id").select("id", "first")
     roots = component_roots(interviews.union(panel_links)).toDF("respondent_id", "cluster_id")
 
     ids = reduce(DataFrame.union, [interviews.select("id"), interviews.select("id_temp"), listed.select("id")])
     alone = ids.dropna().select(F.col("id").alias("respondent_id"), F.col("id").alias("cluster_id"))
     members = alone.unionByName(roots).groupBy("respondent_id").agg(F.min("cluster_id").alias("cluster_id"))
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    return join_on(members, sizes, ["cluster_id"], "left").fillna({"cluster_size": 1})
+    large = HotKeys(roots, ["cluster_id"])
+    sized = salted_join(members, sizes, ["cluster_id"], "left", salt="respondent_id", hot=large)
+    return sized.fillna({"cluster_size": 1})
 
 
 def mistyped_ids(responses: DataFrame, sample_frame: DataFrame) -> DataFrame:

@@ -1,23 +1,89 @@
-"""Join shapes that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
 
+_PROBE_FRACTION = 0.02
+_MOST_HOT_KEYS = 1_000
+_LANES_PER_TASK = 4
+
+
+def task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def key_hash(*keys: Column | str) -> Column:
+    """A number to sort by ahead of the keys themselves, where only their grouping matters.
+
+    Spark settles most comparisons on the first eight bytes of the first key. Channels and IDs with a
+    common prefix hardly differ in those; their hash does.
+    """
+    return F.xxhash64(*keys)
+
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named keys, with null matching null, in a form Spark can split at hot keys.
+    """Join on equally named keys, with null matching null.
+
+    The join shares its partitioning with no neighbouring aggregate or window. It thus sits directly on
+    its own two shuffles, which is what adaptive execution needs to split an oversized partition.
+    """
+    route = key_hash(*keys)
+    return _join_routed(rows.withColumn("_route", route), other.withColumn("_route", route), keys, how)
+
+
+class HotKeys:
+    """The keys that alone hold half an even task's share of a DataFrame's rows, or more.
 
-    Adaptive execution splits an oversized partition only if the join sits directly on its own two
-    shuffles. A plain equi-join loses that as soon as a neighbouring aggregate or window shares its
-    partitioning. Null-safe keys are hashed differently, so they never share it with those.
+    They are found when first needed, for all ``key_sets`` in one scan, on a sample. That sample decides
+    only where rows are sent, never which are kept.
     """
-    renamed = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
-    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._rows = rows
+        self._key_sets = key_sets
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        tops = (F.call_function("approx_top_k", key_hash(*keys), F.lit(_MOST_HOT_KEYS)) for keys in self._key_sets)
+        n_sampled, leaders = self._rows.sample(_PROBE_FRACTION, seed=1).agg(F.count("*"), F.concat(*tops)).first()
+        even_share = n_sampled / task_count(self._rows.sparkSession)
+        return [value for value, count in leaders if count >= even_share / 2]
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    salt: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """``join_on`` (inner, left, semi or anti) for ``rows`` in which a few keys may dominate.
+
+    If ``other`` is small enough, Spark broadcasts it and nothing more is needed. Otherwise the rows of
+    each hot key are dealt out over many lanes by the column ``salt``, and that key's rows in ``other``
+    are copied to every lane. The salt is never random, so a recomputed task routes rows as before.
+    Pass ``hot`` where a cheaper DataFrame than ``rows`` has the same keys.
+    """
+    hashes = [] if _fits_broadcast(other) else (hot or HotKeys(rows, keys)).hashes
+    if not hashes:
+        return join_on(rows, other, keys, how)
+    lanes, route = _LANES_PER_TASK * task_count(rows.sparkSession), key_hash(*keys)
+    own_lane = F.when(route.isin(hashes), F.pmod(F.xxhash64(salt), F.lit(lanes))).otherwise(0)
+    last_lane = F.when(route.isin(hashes), lanes - 1).otherwise(0)
+    copies = other.withColumn("_route", F.explode(F.sequence(F.lit(0), last_lane)))
+    return _join_routed(
+        rows.withColumn("_route", route.bitwiseXOR(own_lane)),
+        copies.withColumn("_route", route.bitwiseXOR(F.col("_route"))),
+        keys,
+        how,
+    )
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -37,4 +103,19 @@ def calendar_of(rows: DataFrame, column: str) -> Column:
 
     Its length is bounded by the calendar, however many rows there are.
     """
-    return rows.select(column).distinct().agg(F.sort_array(F.collect_list(column))).scalar()
+    return rows.agg(F.sort_array(F.collect_set(column))).scalar()
+
+
+def _join_routed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    kinds, other_kinds = dict(rows.dtypes), dict(other.dtypes)
+    if any(kinds[key] != other_kinds[key] for key in keys):
+        raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides to hash alike.")
+    renamed = {key: f"_other_{key}" for key in ["_route", *keys]}
+    matches = " AND ".join(f"`{key}` <=> `{other_key}`" for key, other_key in renamed.items())
+    return rows.join(other.withColumnsRenamed(renamed), F.expr(matches), how).drop("_route", *renamed.values())
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Spark's own test: the estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

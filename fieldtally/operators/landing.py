@@ -7,6 +7,7 @@ from fieldtally.functions.names import day_in_name, feed_of
 from fieldtally.operators.joins import calendar_of
 from fieldtally.operators.ordered import greatest_row
 from fieldtally.schemas import CHANNELS
+from fieldtally.sources.workbooks import OK
 
 SAMPLE_PART = "sample"
 
@@ -65,14 +66,18 @@ def undelivered(files: DataFrame, sites: DataFrame) -> DataFrame:
     return gaps.select("folder", "feed", "due_date", last_delivered.alias("last_delivered"))
 
 
-def site_failures(sites: DataFrame, verdicts: DataFrame) -> DataFrame:
+def site_failures(files: DataFrame, export_verdicts: DataFrame, sample_verdicts: DataFrame) -> DataFrame:
     """One row per ``part`` that keeps a site from being repaired: an export or its sample workbook.
 
-    ``verdicts`` has a row for each part that was found; all others are ``missing_file``.
+    A site is any folder with a landed file or a sample. A part without a verdict is a ``missing_file``.
     """
-    needed = sites.select("folder").distinct().withColumn("part", F.explode(F.lit([*CHANNELS, SAMPLE_PART])))
+    verdicts = export_verdicts.withColumnRenamed("channel", "part").unionByName(
+        sample_verdicts.withColumn("part", F.lit(SAMPLE_PART)), allowMissingColumns=True
+    )
+    sites = files.select("folder").union(sample_verdicts.select("folder")).distinct()
+    needed = sites.withColumn("part", F.explode(F.lit([*CHANNELS, SAMPLE_PART])))
     checked = needed.join(verdicts, ["folder", "part"], "left").fillna({"verdict": "missing_file"})
-    return checked.where(F.col("verdict") != "ok").select("folder", "part", "file_name", "verdict", "detail")
+    return checked.where(F.col("verdict") != OK).select("folder", "part", "file_name", "verdict", "detail")
 
 
 def _newest_paths(files: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from fieldtally.operators.joins import key_hash
 from fieldtally.scratch import materialize
 
 
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window of a key's rows that come strictly before the current one."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(key_hash(*keys), *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_running(
@@ -68,4 +69,9 @@ def greatest_row(
 ) -> DataFrame:
     """``keys`` and ``columns`` of each key's last row in ``order``, reduced before the shuffle."""
     last = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+    return pick_per_key(rows, keys, last.alias("_last")).select(*keys, "_last.*")
+
+
+def pick_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates that pick text or structs, which Spark finds by sorting."""
+    return rows.groupBy(key_hash(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.cleaning import PART_ONE_DONE, panel_number
 from fieldtally.functions.statuses import COMPLETED, is_known_status, status_of_word
-from fieldtally.functions.times import day_of, parse_export_time, time_literal
+from fieldtally.functions.times import day_of, parse_export_time
 from fieldtally.operators.exports import EXPORT_KEY
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import HotKeys, salted_join
 from fieldtally.operators.ordered import greatest_row
-from fieldtally.operators.repair import NO_ID, NOT_IN_SAMPLE, NOT_INVITED
+from fieldtally.operators.repair import NO_ID, NOT_IN_SAMPLE, NOT_INVITED, screen
+from fieldtally.operators.reports import updated_after
 
 WRONG_CHANNEL = "wrong_channel"
 
@@ -33,10 +34,11 @@ def funnel(screened: DataFrame) -> DataFrame:
     )
 
 
-def rejections(screened: DataFrame, sample_frame: DataFrame) -> DataFrame:
+def rejections(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame) -> DataFrame:
     """The dropped rows with their reason; an ID that only another channel samples is told apart."""
     sampled = sample_frame.select("id").dropna().distinct().withColumn("sampled", F.lit(True))
-    rejected = join_on(screened.where(F.col("reason").isNotNull()), sampled, ["id"], "left")
+    dropped = screen(responses, sample_frame, invited).where(F.col("reason").isNotNull())
+    rejected = salted_join(dropped, sampled, ["id"], "left", salt="row_no", hot=HotKeys(responses, ["id"]))
     elsewhere = (F.col("reason") == NOT_IN_SAMPLE) & F.col("sampled")
     reason = F.when(elsewhere, WRONG_CHANNEL).otherwise(F.col("reason")).alias("reason")
     return rejected.select("row_no", *EXPORT_KEY, "record", "id", "status", "respondent_id", reason)
@@ -120,7 +122,7 @@ def audit_status(status: DataFrame) -> DataFrame:
     number = ["wave", "pp_resp_id"]
     numbered = status.where(panel_number(F.col("pp_resp_id")).isNotNull())
     shared = numbered.groupBy(*number).count().where(F.col("count") > 1)
-    sharers = join_on(numbered, shared, number, "left_semi")
+    sharers = salted_join(numbered, shared, number, "left_semi", salt="respondent_id")
     return own_problems.union(sharers.select("wave", "respondent_id", F.lit("shared_panel_number")))
 
 
@@ -143,7 +145,7 @@ def inflation_by_tests(wave_rows: DataFrame, sample_frame: DataFrame) -> DataFra
 
 def reconcile(wave_rows: DataFrame, survey_info: DataFrame, cutoff: datetime) -> DataFrame:
     """Each respondent's stored status beside their latest in-house one since ``cutoff``, with a verdict."""
-    recent = survey_info.where(F.col("id").isNotNull() & (F.col("last_update_ts") > time_literal(cutoff)))
+    recent = updated_after(survey_info, cutoff)
     in_house = greatest_row(recent, ["id"], ["last_update_ts", "survey_status"], ["survey_status"])
     verdict = (
         F.when(F.col("id").isNull(), "status_table_only")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.cleaning import NO_PANEL_NUMBER, respondent_id
 from fieldtally.functions.times import parse_export_time
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import HotKeys, salted_join
+from fieldtally.operators.ordered import pick_per_key
 from fieldtally.schemas import ONLINE, REPAIRED
 
 BATCH_KEY = ("row_no", "frame_row_no", "channel")
@@ -18,20 +19,35 @@ NO_ID = "no_id"
 NOT_INVITED = "not_invited"
 
 
-def repair(exports: DataFrame, sample_frame: DataFrame, within: Sequence[str] = ("channel",)) -> DataFrame:
+def shared_ids(responses: DataFrame) -> HotKeys:
+    """Open and leaked links, which can put most of an export under one sample ID and one respondent."""
+    named = responses.withColumn("respondent_id", respondent_id())
+    return HotKeys(named, ["channel", "id"], ["respondent_id"])
+
+
+def repair(
+    exports: DataFrame, sample_frame: DataFrame, within: Sequence[str] = ("channel",), hot: HotKeys | None = None
+) -> DataFrame:
     """Fill a missing ``id_temp`` from ``id`` and pair each row with the sample rows of its ``id``.
 
     Unsampled rows go, an ID listed twice doubles its rows, and a missing ID matches a missing ID.
     Columns that say where a row came from stay in front.
     """
-    paired = join_on(exports.withColumn("id_temp", respondent_id()), sample_frame, [*within, "id"])
+    filled = exports.withColumn("id_temp", respondent_id())
+    paired = salted_join(filled, sample_frame, [*within, "id"], salt="row_no", hot=hot)
     return paired.select(*(name for name in paired.columns if name not in REPAIRED), *REPAIRED)
 
 
 def to_batch(repaired: DataFrame, invited: DataFrame, keep: Sequence[str] = BATCH_KEY) -> DataFrame:
-    """Screen repaired rows by their channel's rule and type them for the merge."""
-    admitted = _with_invitation(repaired, invited).where(_refusal().isNull())
-    return _typed(admitted, keep)
+    """Screen stored repaired rows by their channel's rule and type them for the merge."""
+    return _typed(_with_invitation(repaired, invited).where(_refusal().isNull()), keep)
+
+
+def full_batch(exports: DataFrame, sample_frame: DataFrame, invited: DataFrame) -> DataFrame:
+    """``repair`` and ``to_batch`` in one plan, for when the repaired rows are not kept."""
+    hot = shared_ids(exports)
+    checked = _with_invitation(repair(exports, sample_frame, hot=hot), invited, hot)
+    return _typed(checked.where(_refusal().isNull()), BATCH_KEY)
 
 
 def screen(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame) -> DataFrame:
@@ -40,15 +56,17 @@ def screen(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame) ->
     Rows also get ``respondent_id``, the number of sample rows they match as ``n_listings``, and the
     attributes of the first of these.
     """
-    first = F.min(F.struct("frame_row_no", "sample_source", "pp_resp_id"))
-    listings = (
-        sample_frame.groupBy("channel", "id")
-        .agg(F.count("*").alias("n_listings"), first.alias("first"))
-        .select("channel", "id", "n_listings", "first.*")
+    link = ["channel", "id"]
+    listings = pick_per_key(
+        sample_frame,
+        link,
+        F.count("*").alias("n_listings"),
+        *(F.min_by(name, "frame_row_no").alias(name) for name in ("frame_row_no", "sample_source", "pp_resp_id")),
     )
-    sampled = join_on(responses, listings, ["channel", "id"], "left")
+    hot = shared_ids(responses)
+    sampled = salted_join(responses, listings, link, "left", salt="row_no", hot=hot)
     reason = F.when(F.col("n_listings").isNull(), NOT_IN_SAMPLE).otherwise(_refusal())
-    return _with_invitation(sampled, invited).withColumn("reason", reason)
+    return _with_invitation(sampled, invited, hot).withColumn("reason", reason)
 
 
 def compact_batch(
@@ -62,9 +80,10 @@ def compact_batch(
     return _typed(screen(responses, sample_frame, invited).where(F.col("reason").isNull()), keep)
 
 
-def _with_invitation(rows: DataFrame, invited: DataFrame) -> DataFrame:
+def _with_invitation(rows: DataFrame, invited: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     invitations = invited.select("respondent_id").dropna().distinct().withColumn("invitation", F.lit(True))
-    return join_on(rows.withColumn("respondent_id", respondent_id()), invitations, ["respondent_id"], "left")
+    named = rows.withColumn("respondent_id", respondent_id())
+    return salted_join(named, invitations, ["respondent_id"], "left", salt="row_no", hot=hot)
 
 
 def _refusal() -> Column:

@@ -1,17 +1,16 @@
 """The count tables of the morning report, for the status table and for the in-house system."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.cleaning import as_written
+from fieldtally.functions.cleaning import case_blind
 from fieldtally.functions.statuses import (
     BUCKETS,
     IN_HOUSE_BUCKETS,
     SEGMENT_LABELS,
-    TextKey,
     bucket_counts,
     segment_label,
     status_bucket,
@@ -19,7 +18,6 @@ from fieldtally.functions.statuses import (
     stored_bucket,
 )
 from fieldtally.functions.times import time_literal
-from fieldtally.operators.joins import join_on
 
 TOTAL = "Total"
 
@@ -38,7 +36,7 @@ def totals(counts: DataFrame, key: str) -> DataFrame:
 
     That row is a global aggregate rather than a rollup, so that it also appears without input.
     """
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in BUCKETS if name in counts.columns]
+    sums = _sums(name for name in counts.columns if name in BUCKETS)
     groups = counts.groupBy(key).agg(*sums).select(F.lit(False).alias("is_total"), "*")
     overall = counts.agg(*sums).withColumns({"is_total": F.lit(True), key: F.lit(TOTAL)})
     return groups.unionByName(overall)
@@ -56,63 +54,64 @@ def in_report_order(counts: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("position", position.cast("bigint"))
 
 
-def labelled_pairs(
-    survey_info: DataFrame, segments: DataFrame, cutoff: datetime, key: TextKey = as_written
-) -> DataFrame:
+def updated_after(survey_info: DataFrame, cutoff: datetime) -> DataFrame:
+    """The in-house rows that have an ID and changed strictly after ``cutoff``."""
+    return survey_info.where((F.col("last_update_ts") > time_literal(cutoff)) & F.col("id").isNotNull())
+
+
+def labelled_pairs(survey_info: DataFrame, segments: DataFrame, cutoff: datetime) -> DataFrame:
     """In-house rows updated after ``cutoff``, each paired with its ID's segment rows and labelled."""
-    recent = survey_info.where((F.col("last_update_ts") > time_literal(cutoff)) & F.col("id").isNotNull())
-    matchable = {"id": key(F.col("id"))}
-    pairs = join_on(recent.withColumns(matchable), segments.withColumns(matchable), ["id"])
-    return pairs.withColumn("label", segment_label(F.col("segment_name"), F.col("survey_type"), key))
+    pairs = updated_after(survey_info, cutoff).join(segments, "id")
+    return pairs.withColumn("label", segment_label(F.col("segment_name"), F.col("survey_type")))
 
 
 def segment_counts(
-    survey_info: DataFrame,
-    segments: DataFrame,
-    cutoff: datetime,
-    keys: Sequence[str] = ("label", "completion_date"),
-    key: TextKey = as_written,
+    survey_info: DataFrame, segments: DataFrame, cutoff: datetime, by_day: bool = True, ignore_case: bool = False
 ) -> DataFrame:
-    """Labelled pairs per bucket and ``keys``, counted without making the pairs.
+    """The labelled pairs per bucket and label (and day), counted without making the pairs.
 
-    An ID's segment rows collapse to one per segment that has a label and one for the rest, each with
-    its number of copies. So an ID that is frequent on both sides costs their sum, not their product.
+    Each side is first counted per ID and the few values that matter, and the counts are multiplied. So
+    an ID that is frequent on both sides costs the sum of its rows, not their product. ``ignore_case``
+    compares text without regard to the case of A to Z and to trailing spaces.
     """
-    segment = key(F.col("segment_name"))
-    has_label = segment.isin(*(key(F.lit(name)) for name, _, _ in SEGMENT_LABELS))
-    collapsed = segments.groupBy(
-        key(F.col("id")).alias("id"), F.when(has_label, segment).alias("segment_name")
-    ).agg(F.count("*").alias("copies"))
-    bucket = status_bucket(status_of_word(F.col("survey_status"), key), F.lit(None))
-    pairs = labelled_pairs(survey_info, collapsed, cutoff, key).withColumn("bucket", bucket)
-    return pairs.groupBy(*keys).agg(*bucket_counts(F.col("bucket"), IN_HOUSE_BUCKETS, F.col("copies")))
+    recent, spell = updated_after(survey_info, cutoff), str
+    if ignore_case:
+        texts = {name: case_blind(F.col(name)) for name in ("id", "survey_type", "survey_status")}
+        recent, spell = recent.withColumns(texts), str.lower
+        segments = segments.withColumns({"id": texts["id"], "segment_name": case_blind(F.col("segment_name"))})
+
+    def if_known(name: str, words: Iterable[str | None]) -> Column:
+        return F.when(F.col(name).isin([spell(word) for word in words if word]), F.col(name)).alias(name)
+
+    known_segments, known_modes, _ = zip(*SEGMENT_LABELS)
+    day = ["completion_date"] if by_day else []
+    status = status_of_word(F.col("survey_status"), spell).alias("status")
+    statuses = recent.groupBy("id", if_known("survey_type", known_modes), status, *day).count()
+    listings = segments.groupBy("id", if_known("segment_name", known_segments)).agg(F.count("*").alias("copies"))
+
+    label = segment_label(F.col("segment_name"), F.col("survey_type"), spell).alias("label")
+    bucket, n_pairs = status_bucket(F.col("status"), F.lit(None)), F.col("count") * F.col("copies")
+    return statuses.join(listings, "id").groupBy(label, *day).agg(*bucket_counts(bucket, IN_HOUSE_BUCKETS, n_pairs))
 
 
 def all_wave_totals(status: DataFrame) -> DataFrame:
     """Counts per wave and source, per wave, per source and overall, with the number of different people.
 
-    A person has one row per wave, so only the two levels that span waves need a distinct count.
+    A person has one row per wave, so only the two levels that span waves need a distinct count. Just
+    the IDs are shuffled for those; all other figures are summed up from the finest level.
     """
-    measures = ["n_rows", *BUCKETS]
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
-    cells = status.groupBy("wave", "sample_source").agg(
-        F.count("*").alias("n_rows"), *bucket_counts(stored_bucket())
-    )
-    across_waves = [
-        F.count("*").alias("n_rows"),
-        F.count_distinct("respondent_id").alias("n_people"),
-        *bucket_counts(stored_bucket()),
-    ]
-    levels = {
-        "wave_source": cells.withColumn("n_people", F.col("n_rows")),
-        "wave": cells.groupBy("wave").agg(*sums).withColumn("n_people", F.col("n_rows")),
-        "source": status.groupBy("sample_source").agg(*across_waves),
-        "total": status.agg(*across_waves),
-    }
-    stacked, *others = (level.withColumn("grain", F.lit(grain)) for grain, level in levels.items())
-    for level in others:
-        stacked = stacked.unionByName(level, allowMissingColumns=True)
-    return stacked.select("grain", "wave", "sample_source", "n_rows", "n_people", *BUCKETS)
+    keys = ["wave", "sample_source"]
+    grain = F.lit(["wave_source", "wave", "source", "total"])[F.grouping_id().cast("int")].alias("grain")
+    cells = status.groupBy(*keys).agg(F.count("*").alias("n_rows"), *bucket_counts(stored_bucket()))
+    within_wave = F.when(F.grouping("wave") == 0, F.sum("n_rows")).alias("n_people")
+    figures = cells.cube(*keys).agg(grain, within_wave, *(F.sum(name).alias(name) for name in ("n_rows", *BUCKETS)))
+
+    people = F.count_distinct("respondent_id").alias("n_people")
+    per_source = status.groupBy("sample_source").agg(people, F.lit("source").alias("grain"))
+    overall = status.agg(people, F.lit("total").alias("grain"))
+    for across_waves in (per_source, overall):
+        figures = figures.unionByName(across_waves, allowMissingColumns=True)
+    return figures.groupBy("grain", *keys).agg(*_sums(["n_rows", "n_people", *BUCKETS]))
 
 
 def restated_cells(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -128,3 +127,7 @@ def restated_cells(before: DataFrame, after: DataFrame) -> DataFrame:
         .withColumn("delta", F.col("n_after") - F.col("n_before"))
         .where(F.col("delta") != 0)
     )
+
+
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]

@@ -11,7 +11,7 @@ from fieldtally.functions.times import time_literal
 from fieldtally.operators.exports import newest_exports
 from fieldtally.operators.merge import DAILY_ORDER, BatchOrder, ChangeRule
 from fieldtally.operators.mornings import MORNING_ORDER, export_days, morning_batches
-from fieldtally.operators.repair import repair, to_batch
+from fieldtally.operators.repair import compact_batch, repair, to_batch
 from fieldtally.plans.reporting import write_status_reports
 from fieldtally.schemas import REPAIRED, STATUS
 from fieldtally.sinks.database import append_missing
@@ -23,6 +23,8 @@ from fieldtally.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
+EXPORT_TABLES = ("responses", "sample_frame", "invited")
+
 REPAIRED_SNAPSHOT = {
     "row_no": "bigint",
     "frame_row_no": "bigint",
@@ -78,20 +80,27 @@ def archive_of(spark: SparkSession, folder: str, wave: str, run_time: datetime)
     return VersionedTable(spark, f"{folder}/{quote_plus(wave)}/{run_time:%Y-%m-%dT%H-%M-%S}")
 
 
-def load_and_archive(
+def archive_rows(consumed: DataFrame, folder: str, wave: str, run_time: datetime) -> None:
+    """Keep a committed load's input, unless that run has a copy already."""
+    archive = archive_of(consumed.sparkSession, folder, wave, run_time)
+    if not archive.exists:
+        archive.replace(consumed.withColumn("archived_at", time_literal(run_time)))
+
+
+def load_exports(
     table: StatusTable,
-    repaired: DataFrame,
+    responses: DataFrame,
+    sample_frame: DataFrame,
     invited: DataFrame,
     archive_folder: str,
     wave: str,
     run_time: datetime,
     rule: ChangeRule = ChangeRule.RAW,
 ) -> None:
-    """Screen and merge repaired rows, then archive them. Each step happens once per run time."""
-    load_batch(table, to_batch(repaired, invited), wave, run_time, rule)
-    archive = archive_of(table.spark, archive_folder, wave, run_time)
-    if not archive.exists:
-        archive.replace(repaired.withColumn("archived_at", time_literal(run_time)))
+    """Repair, screen and merge the newest exports, then archive them. Each step happens once per run."""
+    exports = newest_exports(responses)
+    load_batch(table, compact_batch(exports, sample_frame, invited), wave, run_time, rule)
+    archive_rows(exports, archive_folder, wave, run_time)
 
 
 def catch_up(
@@ -142,13 +151,12 @@ def run_morning(
     Writes ``repaired``, ``status``, ``archive`` and ``reports`` under ``output_dir``, in that order. A
     failing stage raises, and running again with the same run time takes up where it stopped.
     """
-    responses, sample_frame, invited, initial = read_tables(
-        spark, data_dir, "responses", "sample_frame", "invited", "status_state"
-    )
+    responses, sample_frame, invited, initial = read_tables(spark, data_dir, *EXPORT_TABLES, "status_state")
     table = StatusTable(spark, f"{output_dir}/status", initial)
     snapshots = f"{output_dir}/repaired"
     if is_due(table, wave, run_time):
         publish_repaired(newest_exports(responses), sample_frame, snapshots, run_time.date())
     repaired = read_repaired(spark, snapshots, run_time.date())
-    load_and_archive(table, repaired, invited, f"{output_dir}/archive", wave, run_time, rule)
+    load_batch(table, to_batch(repaired, invited), wave, run_time, rule)
+    archive_rows(repaired, f"{output_dir}/archive", wave, run_time)
     return write_status_reports(table.read_wave(wave), f"{output_dir}/reports")

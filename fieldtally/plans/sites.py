@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.names import archive_channel, archive_name, dated_name
 from fieldtally.functions.times import day_of, time_literal
 from fieldtally.operators import landing
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import join_on, task_count
 from fieldtally.operators.merge import BatchOrder
 from fieldtally.operators.ordered import greatest_row
 from fieldtally.operators.repair import repair, to_batch
@@ -26,7 +26,7 @@ from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sinks.versioned import publish, read_published
 from fieldtally.sinks.workbooks import write_workbooks
 from fieldtally.sources.archives import UnusableFile, first_member, inspect_archives
-from fieldtally.sources.files import content_of, list_files, location_in, task_count
+from fieldtally.sources.files import content_of, list_files, location_in
 from fieldtally.sources.workbooks import EXPORT_LAYOUT, REPAIRED_LAYOUT, scan_samples, scan_workbooks
 from fieldtally.storage import HadoopFolder
 
@@ -110,12 +110,8 @@ def repair_sites(
     newest_samples = greatest_row(sample_files, ["folder"], ["mtime", "file_name"], ["location"])
     exports = scan_workbooks(landing.newest_files(files), EXPORT_LAYOUT, ["folder", "channel", "file_name"])
     samples = scan_samples(newest_samples)
-
-    verdicts = exports.verdicts.withColumnRenamed("channel", "part").unionByName(
-        samples.verdicts.withColumn("part", F.lit(landing.SAMPLE_PART)), allowMissingColumns=True
-    )
-    sites = files.select("folder").union(samples.verdicts.select("folder"))
-    failed = publish(landing.site_failures(sites, verdicts), f"{folders.reports}/failed_sites").select("folder")
+    failures = landing.site_failures(files, exports.verdicts, samples.verdicts)
+    failed = publish(failures, f"{folders.reports}/failed_sites").select("folder")
 
     sound_exports = join_on(exports.rows, failed, ["folder"], "left_anti")
     repaired = repair(sound_exports, samples.rows, within=["folder", "channel"]).select(

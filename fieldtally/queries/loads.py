@@ -6,18 +6,17 @@ from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.functions.times import time_literal
 from fieldtally.operators import mornings
 from fieldtally.operators.exports import newest_exports
-from fieldtally.operators.merge import DAILY_ORDER, ChangeRule, merge_batch, preview_changes
-from fieldtally.operators.repair import compact_batch, repair, to_batch
+from fieldtally.operators.merge import DAILY_ORDER, ChangeRule, merge_batch, preview_changes, summarize_merge
+from fieldtally.operators.repair import compact_batch, full_batch
 from fieldtally.operators.reports import restated_cells
 from fieldtally.plans import loading
+from fieldtally.plans.loading import EXPORT_TABLES
 from fieldtally.queries.reports import BUCKET_COUNTS
 from fieldtally.schemas import CHANNELS
-from fieldtally.scratch import materialize, new_folder
+from fieldtally.scratch import new_folder
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sources.tables import read_table, read_tables, read_wave
 
-EXPORT_TABLES = ("responses", "sample_frame", "invited")
-
 NEWEST_EXPORTS = """exports AS (
     SELECT *, 0 AS load_no, TIMESTAMP '2024-03-12 06:27:00' AS run_time
     FROM responses QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY channel))"""
@@ -104,7 +103,7 @@ FROM exports e JOIN sample_frame f ON e.channel = f.channel AND e.id IS NOT DIST
 def prepare_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest exports as the load batch: repaired, screened by each channel's rule and typed."""
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
-    return to_batch(repair(newest_exports(responses), sample_frame), invited)
+    return full_batch(newest_exports(responses), sample_frame, invited)
 
 
 PREPARE_BATCH_SQL = f"WITH {NEWEST_EXPORTS}, {BATCH_OF_EXPORTS} SELECT * EXCLUDE (load_no, run_time) FROM batch"
@@ -112,7 +111,8 @@ PREPARE_BATCH_SQL = f"WITH {NEWEST_EXPORTS}, {BATCH_OF_EXPORTS} SELECT * EXCLUDE
 
 def detect_changes(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """Preview a load: every batch row as insert, update or skip, under both change rules."""
-    preview = preview_changes(read_wave(spark, data_dir, campaign.wave), prepare_batch(spark, data_dir))
+    batch = prepare_batch(spark, data_dir).drop("pp_resp_id", "sample_source", "completion_ts")
+    preview = preview_changes(read_wave(spark, data_dir, campaign.wave), batch)
     verdicts = ["n_stored", "prev_status", "prev_code", "action", "action_null_safe"]
     return preview.select("row_no", "frame_row_no", "respondent_id", *verdicts)
 
@@ -125,10 +125,8 @@ FROM actions"""
 
 def load_status(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """Merge the day's batch into the status table, archive the input, and return the whole new table."""
-    responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
-    repaired = materialize(repair(newest_exports(responses), sample_frame), "repaired")
-    table, archive = new_status_table(spark, data_dir), new_folder(spark, "archive")
-    loading.load_and_archive(table, repaired, invited, archive, campaign.wave, campaign.run_time)
+    table, inputs = new_status_table(spark, data_dir), read_tables(spark, data_dir, *EXPORT_TABLES)
+    loading.load_exports(table, *inputs, new_folder(spark, "archive"), campaign.wave, campaign.run_time)
     return table.read()
 
 
@@ -161,6 +159,21 @@ SELECT grouping(sample_source) = 1 AS is_total,
 FROM loaded WHERE wave = 'Wave 8' GROUP BY ROLLUP (sample_source)"""
 
 
+def load_summary(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
+    """Per source, how many respondents the morning's load inserts, updates and leaves alone."""
+    return summarize_merge(wave_after_load(spark, data_dir, campaign))
+
+
+LOAD_SUMMARY_SQL = f"""
+WITH {NEWEST_EXPORTS}, {TABLE_AFTER_EXPORTS}
+SELECT l.sample_source, count(*) FILTER (s.wave IS NULL) AS n_inserted,
+       count(w.wave) FILTER (s.wave IS NOT NULL) AS n_updated, count(*) FILTER (w.wave IS NULL) AS n_untouched,
+       count(*) FILTER (l.status = 3 AND s.status IS DISTINCT FROM 3) AS completions_won,
+       count(*) FILTER (s.status = 3 AND l.status IS DISTINCT FROM 3) AS completions_lost
+FROM loaded l LEFT JOIN status_state s USING (wave, respondent_id) LEFT JOIN written w USING (wave, respondent_id)
+WHERE l.wave = 'Wave 8' GROUP BY l.sample_source"""
+
+
 def report_restatement(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """The figures of the daily breakdown, past days included, that the morning's load changes."""
     return restated_cells(read_wave(spark, data_dir, campaign.wave), wave_after_load(spark, data_dir, campaign))

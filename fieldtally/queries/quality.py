@@ -6,7 +6,8 @@ from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.operators import identity, quality, sketches
 from fieldtally.operators.exports import newest_exports
 from fieldtally.operators.repair import screen
-from fieldtally.queries.loads import BATCH_OF_EXPORTS, EXPORT_TABLES, NEWEST_EXPORTS, PARSED_DATE_TEXT
+from fieldtally.plans.loading import EXPORT_TABLES
+from fieldtally.queries.loads import BATCH_OF_EXPORTS, NEWEST_EXPORTS, PARSED_DATE_TEXT
 from fieldtally.queries.reports import LOWER_A_TO_Z
 from fieldtally.scratch import new_folder
 from fieldtally.sinks.versioned import publish
@@ -44,8 +45,7 @@ FROM screened GROUP BY ALL"""
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the rows that repair and screening drop in a quarantine table, each with its reason."""
-    responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
-    rejected = quality.rejections(screen(responses, sample_frame, invited), sample_frame)
+    rejected = quality.rejections(*read_tables(spark, data_dir, *EXPORT_TABLES))
     return publish(rejected, new_folder(spark, "quarantine"))
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.campaign import CURRENT, Campaign
-from fieldtally.functions.cleaning import case_blind
 from fieldtally.operators import documents, reports
 from fieldtally.plans.reporting import export_status_workbooks, write_summary
 from fieldtally.scratch import new_folder
@@ -80,7 +79,7 @@ def segment_report_totals(spark: SparkSession, data_dir: str, campaign: Campaign
     survey_info, segments = read_tables(spark, data_dir, "survey_info", "segments")
     cutoff = campaign.in_house_cutoff
     reports.labelled_pairs(survey_info, segments, cutoff).createOrReplaceTempView(LABELLED_VIEW)
-    return reports.totals(reports.segment_counts(survey_info, segments, cutoff, ["label"]), "label")
+    return reports.totals(reports.segment_counts(survey_info, segments, cutoff, by_day=False), "label")
 
 
 SEGMENT_REPORT_TOTALS_SQL = f"""
@@ -106,7 +105,8 @@ FROM labelled GROUP BY label, completion_date"""
 def segment_report_case_blind(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """The segment totals as a database that ignores case and trailing spaces would give them."""
     survey_info, segments = read_tables(spark, data_dir, "survey_info", "segments")
-    counts = reports.segment_counts(survey_info, segments, campaign.in_house_cutoff, ["label"], case_blind)
+    cutoff = campaign.in_house_cutoff
+    counts = reports.segment_counts(survey_info, segments, cutoff, by_day=False, ignore_case=True)
     return reports.totals(counts, "label")
 
 

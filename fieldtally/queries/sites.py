@@ -8,10 +8,16 @@ from fieldtally.functions.names import archive_channel
 from fieldtally.operators import landing
 from fieldtally.plans.sites import archive_files
 from fieldtally.schemas import EXPORT
-from fieldtally.scratch import new_folder
+from fieldtally.scratch import materialize, new_folder
 from fieldtally.sinks.versioned import publish
 from fieldtally.sources.tables import read_table, read_tables
-from fieldtally.sources.workbooks import EXPORT_LAYOUT, scan_samples, scan_workbooks, validate_workbooks
+from fieldtally.sources.workbooks import (
+    EXPORT_LAYOUT,
+    SAMPLE_LAYOUT,
+    scan_samples,
+    scan_workbooks,
+    validate_workbooks,
+)
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +26,20 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_workbooks(exports, EXPORT_LAYOUT, ["file_path"]).drop("detail")
 
 
+def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each site's newest export per feed; older files are never opened."""
+    newest = landing.newest_files(read_table(spark, data_dir, "landing_files"))
+    return scan_workbooks(newest, EXPORT_LAYOUT, ["folder", "channel", "file_name"]).rows.drop("sheet")
+
+
+def failed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the repair's checks: each missing or unusable file that would keep a site out."""
+    files, samples = read_tables(spark, data_dir, "landing_files", "sample_workbooks")
+    exports = validate_workbooks(landing.newest_files(files), EXPORT_LAYOUT, ["folder", "channel", "file_name"])
+    sample_verdicts = materialize(validate_workbooks(samples, SAMPLE_LAYOUT, ["folder"]), "verdicts")
+    return landing.site_failures(files, exports, sample_verdicts)
+
+
 def sample_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Online and Offline sheets of all sample workbooks as one frame; unusable ones are reported."""
     scan = scan_samples(read_table(spark, data_dir, "sample_workbooks"))

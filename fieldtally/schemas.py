@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
 
@@ -115,4 +114,4 @@ def conform(rows: DataFrame, columns: Columns, name: str) -> DataFrame:
             faults.append(f"{column} is {found[column]}, not {kind}")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
-    return rows.select(*(F.col(column).cast(kind) for column, kind in columns.items()))
+    return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items()))

@@ -1,19 +1,21 @@
 """Writing a table as xlsx workbooks, one per group. Spark renders the rows; tasks only zip them."""
 
+import html
 import io
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby
 from string import ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.markup import escape
-from fieldtally.functions.times import time_literal
+from fieldtally.operators.joins import key_hash
 from fieldtally.operators.ordered import with_position
+from fieldtally.schemas import Columns
 from fieldtally.sources.files import spread
 from fieldtally.sources.workbooks import Layout
 from fieldtally.sources.xlsx import DAY_ZERO
@@ -25,7 +27,13 @@ SHEET_ROWS = 1_048_575
 # Spreadsheets keep 15 digits and miscount days before March 1900; other values are written as text.
 _LARGEST_EXACT_NUMBER = 10**15 - 1
 _FIRST_EXACT_DAY = date(1900, 3, 1)
-_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+
+# Characters that XML needs escaped, and those that it cannot hold at all.
+_RESERVED = r"&<>\r"
+_NOT_IN_XML = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
+
+_TEXT_OPENING = '" t="inlineStr"><is><t xml:space="preserve">'
+_TEXT_CLOSING = "</t></is></c>"
 
 _SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE_NS = "http://schemas.openxmlformats.org/package/2006"
@@ -80,26 +88,21 @@ def write_workbooks(
         placeholders = groups.select(*keys, F.lit(1).alias("book_no"), F.lit(False).alias("is_row"))
         lines = lines.unionByName(placeholders, allowMissingColumns=True)
 
-    line_no = F.row_number().over(Window.partitionBy(*book).orderBy(F.desc("is_row"), *order))
-    opens_book = F.col("line_no") == 1
-    header = _row_xml(F.lit(1), [(F.lit(title), "string") for title in layout.header_row])
-    data = _row_xml(F.col("line_no") + 1, [(F.col(name), kind) for name, kind in layout.columns.items()])
-    rendered = (
-        spread(lines, *book)
-        .withColumn("line_no", line_no)
-        .sortWithinPartitions(*book, F.desc("is_row"), *order)
-        .select(
-            F.when(opens_book, target).alias("opens"),
-            F.concat_ws("", F.when(opens_book, header), F.when(F.col("is_row"), data)).alias("xml"),
-        )
+    in_order = [F.desc("is_row"), *order]
+    numbered = (
+        spread(lines.withColumn("book_hash", key_hash(*book)), "book_hash")
+        .withColumn("line_no", F.row_number().over(Window.partitionBy("book_hash", *book).orderBy(*in_order)))
+        .sortWithinPartitions("book_hash", *book, *in_order)
     )
-    rendered.mapInArrow(_write_books, "location string").write.format("noop").mode("append").save()
-
-    return (
-        lines.groupBy(*book)
-        .agg(F.count_if("is_row").alias("n_rows"), F.min(order[0]).alias("first"), F.max(order[0]).alias("last"))
-        .withColumn("location", target)
+    rendered = numbered.withColumn("sheet_row", F.expr("string(line_no + 1)")).select(
+        F.when(F.col("line_no") == 1, target).alias("opens"),
+        F.when(F.col("is_row"), _row_xml(layout.columns)).otherwise("").alias("xml"),
     )
+    written = rendered.mapInArrow(partial(_write_books, _header_xml(layout.header_row)), "location string")
+    written.write.format("noop").mode("append").save()
+
+    extent = [F.count_if("is_row").alias("n_rows"), F.min(order[0]).alias("first"), F.max(order[0]).alias("last")]
+    return lines.groupBy(*book).agg(*extent).withColumn("location", target)
 
 
 def _with_book_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sheet_rows: int) -> DataFrame:
@@ -110,49 +113,44 @@ def _with_book_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sh
     return ranked.withColumn("book_no", F.expr(f"int((book_no - 1) div {sheet_rows}) + 1"))
 
 
-def _row_xml(row_no: Column, cells: Sequence[tuple[Column, str]]) -> Column:
-    """A sheet row. A null value makes its whole cell null, which leaves the cell out."""
-    number = row_no.cast("string")
-    rendered = [
-        F.concat(F.lit(f'<c r="{_column_letters(index)}'), number, F.lit('"'), _cell_xml(value, kind))
-        for index, (value, kind) in enumerate(cells)
-    ]
-    return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *rendered, F.lit("</row>"))
-
+def _header_xml(titles: Sequence[str]) -> str:
+    cells = (
+        f'<c r="{_column_letters(index)}1{_TEXT_OPENING}{html.escape(title)}{_TEXT_CLOSING}'
+        for index, title in enumerate(titles)
+    )
+    return f'<row r="1">{"".join(cells)}</row>'
 
-def _cell_xml(value: Column, kind: str) -> Column:
-    """What follows the address in a cell's markup."""
 
-    def text(content: Column) -> Column:
-        return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), content, F.lit("</t></is></c>"))
+def _row_xml(columns: Columns) -> Column:
+    """The markup of row ``sheet_row``. A null value makes its whole cell null, which leaves it out."""
+    cells = ", ".join(
+        f"""'<c r="{_column_letters(index)}' || sheet_row || {_cell_sql(f"`{name}`", kind)}"""
+        for index, (name, kind) in enumerate(columns.items())
+    )
+    return F.expr(f"""concat_ws('', '<row r="', sheet_row, '">', {cells}, '</row>')""")
 
-    def number(content: Column, attributes: str = "") -> Column:
-        return F.concat(F.lit(f"{attributes}><v>"), content.cast("string"), F.lit("</v></c>"))
 
+def _cell_sql(value: str, kind: str) -> str:
+    """SQL for what follows the address in a cell's markup."""
     if kind == "string":
-        return text(_xml_text(value))
+        return f"'{_TEXT_OPENING}' || {_text_sql(value)} || '{_TEXT_CLOSING}'"
     if kind in _STYLE_OF:
-        seconds = (value.cast("timestamp_ntz") - time_literal(DAY_ZERO)).cast("decimal(18,6)")
-        typed = F.when(
-            value.cast("date") >= _FIRST_EXACT_DAY, number(seconds / 86_400, f' s="{_STYLE_OF[kind]}"')
-        )
+        exact, style = f"date({value}) >= DATE '{_FIRST_EXACT_DAY}'", f'" s="{_STYLE_OF[kind]}'
+        elapsed = f"CAST({value} AS timestamp_ntz) - TIMESTAMP_NTZ '{DAY_ZERO}'"
+        number = f"double(CAST({elapsed} AS decimal(18, 6))) / 86400"
     else:
-        typed = F.when(value.between(-_LARGEST_EXACT_NUMBER, _LARGEST_EXACT_NUMBER), number(value))
-    return typed.otherwise(text(value.cast("string")))
-
-
-def _xml_text(value: Column) -> Column:
-    """Escape markup, and spell characters that XML cannot hold as ``_xHHHH_``, as spreadsheets do."""
+        exact, style, number = f"{value} BETWEEN -{_LARGEST_EXACT_NUMBER} AND {_LARGEST_EXACT_NUMBER}", "", value
+    return f"""if({exact}, '{style}"><v>' || string({number}) || '</v></c>',
+                           '{_TEXT_OPENING}' || string({value}) || '{_TEXT_CLOSING}')"""
 
-    def spell(character: Column) -> Column:
-        code = F.format_string("_x%04X_", F.ascii(character))
-        return F.when(character.rlike(_NOT_IN_XML), code).otherwise(character)
 
-    guarded = F.regexp_replace(value, r"_(?=x\p{XDigit}{4})", "_x005F_")
-    spelled = F.array_join(F.transform(F.split(guarded, ""), spell), "")
-    printable = F.when(value.rlike(_NOT_IN_XML), spelled).otherwise(guarded)
-    escaped = F.replace(escape(printable), F.lit("\r"), F.lit("&#13;"))
-    return F.when(value.rlike(rf"[&<>\r]|_x|{_NOT_IN_XML}"), escaped).otherwise(value)
+def _text_sql(value: str) -> str:
+    """SQL that escapes markup, and spells what XML cannot hold as ``_xHHHH_``, as spreadsheets do."""
+    characters = rf"split(regexp_replace({value}, r'_(?=x\p{{XDigit}}{{4}})', '_x005F_'), '')"
+    spelled = f"""CASE WHEN c RLIKE r'[{_NOT_IN_XML}]' THEN format_string('_x%04X_', ascii(c))
+                       WHEN c RLIKE r'[{_RESERVED}]' THEN format_string('&#%d;', ascii(c)) ELSE c END"""
+    escaped = f"array_join(transform({characters}, c -> {spelled}), '')"
+    return f"if({value} RLIKE r'[{_RESERVED}{_NOT_IN_XML}]' OR contains({value}, '_x'), {escaped}, {value})"
 
 
 def _column_letters(index: int) -> str:
@@ -160,7 +158,7 @@ def _column_letters(index: int) -> str:
     return (_column_letters(higher - 1) if higher else "") + ascii_uppercase[letter]
 
 
-def _write_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_books(header: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write a task's lines; the first line of each workbook names its location."""
 
     def located_lines() -> Iterator[tuple[str, str]]:
@@ -171,7 +169,7 @@ def _write_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield location, xml
 
     for location, lines in groupby(located_lines(), key=lambda line: line[0]):
-        write_file(location, _pack(xml for _, xml in lines))
+        write_file(location, _pack(chain([header], (xml for _, xml in lines))))
         yield pa.record_batch({"location": [location]})
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldtally.operators.joins import task_count
 from fieldtally.schemas import Columns, ddl
 from fieldtally.storage import DRAFT_PREFIX, EPOCH, HadoopFolder, connect, read_file
 
@@ -45,10 +46,6 @@ def flat_map(
     return rows.mapInArrow(run, schema)
 
 
-def task_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(files: DataFrame, *keys: str) -> DataFrame:
     """Deal files out over all tasks. Spark sizes tasks by bytes, but here a few bytes mean much work."""
     return files.repartition(task_count(files.sparkSession), *keys)

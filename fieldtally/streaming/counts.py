@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.statuses import IN_HOUSE_BUCKETS, bucket_counts, exported_bucket
-from fieldtally.operators.exports import INTERVIEW_KEY
+from fieldtally.operators.exports import BY_INTERVIEW
 from fieldtally.operators.ordered import greatest_row
 from fieldtally.operators.reports import segment_counts
 from fieldtally.sinks.versioned import publish
@@ -23,7 +23,7 @@ def track_interview_counts(responses: DataFrame, folder: str) -> DataFrame:
     """
 
     def newest(versions: DataFrame) -> DataFrame:
-        return greatest_row(versions, INTERVIEW_KEY, _VERSION, [*_VERSION, "bucket"])
+        return greatest_row(versions, BY_INTERVIEW, _VERSION, [*_VERSION, "bucket"])
 
     def counted(interviews: DataFrame) -> DataFrame:
         buckets = bucket_counts(F.col("bucket"))
@@ -32,7 +32,7 @@ def track_interview_counts(responses: DataFrame, folder: str) -> DataFrame:
     def apply(versions: DataFrame, batch_id: int) -> None:
         publish(counted(fold_once(versions, f"{folder}/interviews", batch_id, newest)), f"{folder}/counts")
 
-    versions = responses.dropna(subset="record").select(*INTERVIEW_KEY, *_VERSION, exported_bucket().alias("bucket"))
+    versions = responses.dropna(subset="record").select(*BY_INTERVIEW, *_VERSION, exported_bucket().alias("bucket"))
     for_each_batch(versions, folder, apply)
     return stored(responses.sparkSession, f"{folder}/counts", counted(versions).schema)
 

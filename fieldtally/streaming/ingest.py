@@ -1,10 +1,14 @@
 """Taking in newly landed exports, as rows or as workbooks, each exactly once."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.cleaning import respondent_id
 from fieldtally.functions.times import parse_export_time
+from fieldtally.operators.joins import task_count
 from fieldtally.operators.landing import feed_files
 from fieldtally.schemas import CHANNELS, EXPORT, ddl
 from fieldtally.sinks.versioned import publish
@@ -54,16 +58,32 @@ def ingest_workbooks(
         rows = scan.rows.withColumn("id_temp", respondent_id()).select(*WORKBOOK_ROWS)
         append_once(rows, f"{folder}/rows", batch_id)
 
+    with _listing_in_few_tasks(spark):
+        for_each_batch(_arriving_exports(spark, landing, files_per_batch), folder, apply)
+    empty = feed_files(list_files(spark, landing)).where(F.col("n_bytes") == 0)
+    publish(empty.select("folder", "file_name", "mtime"), f"{folder}/empty_files")
+    return stored(spark, f"{folder}/rows", ddl(WORKBOOK_ROWS))
+
+
+def _arriving_exports(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+    """A streaming file table. Only names pass through it; the task that decodes a workbook reads it."""
     reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
-    arrivals = reader.option("pathGlobFilter", f"{{{','.join(CHANNELS)}}}_*").load(f"{landing}/*")
     pieces = F.split("path", "/")
-    # Only names pass through the stream; the task that decodes a workbook reads it.
-    files = arrivals.select(
+    files = reader.load(f"{landing}/*/{{{','.join(CHANNELS)}}}_*").select(
         F.element_at(pieces, -2).alias("folder"),
         F.element_at(pieces, -1).alias("file_name"),
         F.col("path").alias("location"),
     )
-    for_each_batch(feed_files(files), folder, apply)
-    empty = feed_files(list_files(spark, landing)).where(F.col("n_bytes") == 0)
-    publish(empty.select("folder", "file_name", "mtime"), f"{folder}/empty_files")
-    return stored(spark, f"{folder}/rows", ddl(WORKBOOK_ROWS))
+    return feed_files(files)
+
+
+@contextmanager
+def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Spark looks up each file of a batch in a task of its own, which takes longer than decoding it."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), task_count(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
