@@ -55,8 +55,9 @@ def _fit_prior(records: DataFrame) -> tuple[float, float]:
     that groups differ. The sums are exact, so the fit does not depend on how rows are partitioned.
     """
     n, completed = (F.col(name).cast("decimal(19,0)") for name in ("n_prior", "n_prior_completed"))
-    sums = records.agg(F.sum(n), F.sum(completed), F.sum(n * (n - 1)), F.sum(completed * (n - 1)), F.sum(completed * (completed - 1)))
-    n_rows, n_completed, pairs, first_completed, both_completed = (float(total or 0) for total in sums.first())
+    terms = [n, completed, n * (n - 1), completed * (n - 1), completed * (completed - 1)]
+    sums = records.agg(*map(F.sum, terms)).first()
+    n_rows, n_completed, pairs, first_completed, both_completed = (float(total or 0) for total in sums)
     rate = (n_completed + 1) / (n_rows + 2)
     covariance = (both_completed - 2 * rate * first_completed) / pairs + rate**2 if pairs else 0.0
     correlation = min(max(covariance / (rate * (1 - rate)), _LEAST_CORRELATION), _GREATEST_CORRELATION)

@@ -43,7 +43,8 @@ def write_summary(
     by_label = segment_counts(survey_info, segments, cutoff)
     document = report_document(materialize(by_source, "counts"), materialize(by_label, "counts"), run_date)
     target = location_in(status.sparkSession, folder, F.lit(f"status_report_{run_date}.html"))
-    return write_files(document, target, lambda row: row["body"].encode()).select(*document.columns)
+    # The document names no character set; the byte order mark tells a browser that it is UTF-8.
+    return write_files(document, target, lambda row: row["body"].encode("utf-8-sig")).select(*document.columns)
 
 
 def export_status_workbooks(status: DataFrame, folder: str, sheet_rows: int = SHEET_ROWS) -> DataFrame:

@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -77,6 +78,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert bag(result) == bag(expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
