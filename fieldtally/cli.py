@@ -56,7 +56,7 @@ def load(
     """Merge the newest exports into the status table and archive them."""
     table, inputs = _status_table(spark, data, output), read_tables(spark, data, *loading.EXPORT_TABLES)
     loading.load_exports(table, *inputs, f"{output}/archive", wave, run_time, rule)
-    return summarize_merge(table.versions(wave).read(table.loads(wave)[run_time]))
+    return summarize_merge(table.after_load(wave, run_time))
 
 
 def catch_up(spark: SparkSession, data: str, output: str, wave: str, load_time: time) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.statuses import COMPLETED
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import salted_join
 from fieldtally.scratch import materialize
 
 # Bounds on the share of variance that lies between groups: history always counts, and never alone.
@@ -29,8 +29,9 @@ def completion_propensities(status: DataFrame, wave: str) -> DataFrame:
 
     source_rates = sources.select("sample_source", _shrunk(F.lit(overall_rate), source_strength).alias("rate"))
     current = status.where(F.col("wave") == wave).select("respondent_id", "sample_source")
-    with_history = current.join(people, "respondent_id", "left").fillna(0)
-    return join_on(with_history, source_rates, ["sample_source"], "left").select(
+    rated = salted_join(current, source_rates, ["sample_source"], "left", salt="respondent_id")
+    with_history = rated.join(people, "respondent_id", "left").fillna(0, ["n_prior", "n_prior_completed"])
+    return with_history.select(
         "respondent_id",
         "n_prior",
         "n_prior_completed",

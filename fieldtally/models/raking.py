@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.cleaning import marker_value
 from fieldtally.functions.statuses import COMPLETED
 from fieldtally.operators.exports import INTERVIEW_KEY
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import join_on, salted_join
 from fieldtally.scratch import materialize
 
 MARGINS = ("age", "gender", "region")
@@ -34,7 +34,7 @@ def rake(
     cells = materialize(cells, "cells")
     fit = _fit_in_task if cells.count() <= task_cells else _fit_in_steps
     weights = fit(cells, margins, passes).select(*margins, "weight")
-    return join_on(described.where("completed").drop("completed"), weights, margins)
+    return salted_join(described.where("completed").drop("completed"), weights, margins, salt="record")
 
 
 def _fit_in_task(cells: DataFrame, margins: Sequence[str], passes: int) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fieldtally.functions.times import day_of
 from fieldtally.operators.graphs import shortest_chains
 from fieldtally.operators.joins import HotKeys, calendar_of, salted_join
-from fieldtally.operators.ordered import with_running
-from fieldtally.operators.runs import END_STATUSES, NO_RUN, STARTED, accepted_calls, fold_runs, start_day
+from fieldtally.operators.ordered import pick_per_key, with_running
+from fieldtally.operators.runs import END_STATUSES, NO_RUN, STARTED, accepted_calls, fold_runs
 from fieldtally.scratch import materialize
 
 VALID_STATUSES = sorted([NO_RUN, STARTED, *END_STATUSES])
@@ -86,8 +86,9 @@ def violations(rules: DataFrame, events: DataFrame) -> DataFrame:
     runs = materialize(fold_runs(events).select("log_id", "task_id", "started_at").dropna(), "runs")
     usable = rules.dropna(subset=["task_id", "allowed_status"])
     gated = runs.withColumnRenamed("task_id", "gated_task_id")
-    checks = salted_join(gated, usable, ["gated_task_id"], salt="log_id")
-    seen = _with_seen_status(checks, events, runs)
+    checks = materialize(salted_join(gated, usable, ["gated_task_id"], salt="log_id", other_salt="rule_name"), "checks")
+
+    seen = salted_join(checks, _statuses_seen(checks, events, runs), ["task_id", "started_at"], salt="log_id")
     return seen.where(~_allows(F.col("seen_status"))).select(
         "log_id",
         "rule_name",
@@ -110,33 +111,34 @@ def dependency_closure(rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_seen_status(checks: DataFrame, events: DataFrame, runs: DataFrame) -> DataFrame:
-    """An as-of join: the status that the awaited task showed when each checked run started.
+def _statuses_seen(checks: DataFrame, events: DataFrame, runs: DataFrame) -> DataFrame:
+    """An as-of lookup: the ``seen_status`` of each checked ``task_id`` at each ``started_at``.
 
-    Checks and calls go on one time line per awaited task and day, and each check takes the running
-    maximum of (run, call). A task that polls all day is thus never paired with all that wait for it.
+    Checks and calls go on one time line per task and day, and each check takes the running maximum of
+    (run, call). A task that polls all day is thus never paired with all the runs that wait for it.
     """
-    calls = accepted_calls(events).select("log_id", "event_ts", "seq", "status").distinct()
-    shown = salted_join(calls, runs, ["log_id"], salt="seq", hot=HotKeys(events, ["log_id"])).select(
+    unique_calls = accepted_calls(events).select("log_id", "event_ts", "seq", "status").distinct()
+    calls = salted_join(unique_calls, runs, ["log_id"], salt="seq", hot=HotKeys(events, ["log_id"]))
+    shown = calls.where(day_of(F.col("event_ts")) == day_of(F.col("started_at"))).select(
         "task_id",
-        start_day(),
         F.col("event_ts").alias("moment"),
         F.when(F.col("event_ts") == F.col("started_at"), _START).otherwise(_UPDATE).alias("turn"),
         F.struct("started_at", "log_id", "event_ts", "seq", "status").alias("call"),
     )
-    looks = checks.select("*", start_day(), F.col("started_at").alias("moment"), F.lit(_LOOK).alias("turn"))
-    same_day = shown.where(day_of(F.col("moment")) == F.col("ref_date"))
+    looks = checks.select("task_id", F.col("started_at").alias("moment"), F.lit(_LOOK).alias("turn"))
+    both = shown.unionByName(looks, allowMissingColumns=True)
+    instants = pick_per_key(both, ["task_id", "moment", "turn"], F.max("call").alias("call"))
     timeline = with_running(
-        materialize(same_day.unionByName(looks, allowMissingColumns=True), "timeline"),
+        materialize(instants, "timeline").withColumn("day", day_of(F.col("moment"))),
         "seen",
         F.max,
         F.col("call"),
-        keys=["task_id", "ref_date"],
+        keys=["task_id", "day"],
         order=["moment", "turn"],
         block=F.hour("moment") * 60 + F.minute("moment"),
     )
-    seen_status = F.when(F.col("seen").isNull(), NO_RUN).otherwise(F.col("seen.status"))
-    return timeline.where(F.col("turn") == _LOOK).select(*checks.columns, seen_status.alias("seen_status"))
+    seen_status = F.when(F.col("seen").isNull(), NO_RUN).otherwise(F.col("seen.status")).alias("seen_status")
+    return timeline.where(F.col("turn") == _LOOK).select("task_id", F.col("moment").alias("started_at"), seen_status)
 
 
 def _on_each_day(rows: DataFrame, daily: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def shortest_chains(steps: DataFrame) -> DataFrame:
     reach = 1
     while not (longest := known.where(F.col("depth") == reach)).isEmpty():
         heads = longest.select("src", F.col("dst").alias("via"))
-        longer = salted_join(heads, known.withColumnRenamed("src", "via"), ["via"], salt="src")
+        longer = salted_join(heads, known.withColumnRenamed("src", "via"), ["via"], salt="src", other_salt="dst")
         both = known.union(longer.select("src", "dst", F.col("depth") + reach))
         known = materialize(both.groupBy("src", "dst").agg(F.min("depth").alias("depth")), "chains")
         reach *= 2

@@ -43,7 +43,7 @@ def mistyped_ids(responses: DataFrame, sample_frame: DataFrame) -> DataFrame:
     spelling = ascii_lower(F.trim("id"))
     sampled = sample_frame.select("channel", "id").dropna().distinct()
     used = responses.dropna(subset="id").groupBy("channel", "id").agg(F.count("*").alias("n_rows"))
-    unmatched = used.join(sampled, ["channel", "id"], "left_anti").withColumn("typed", spelling)
+    unmatched = join_on(used, sampled, ["channel", "id"], "left_anti").withColumn("typed", spelling)
     unmatched = materialize(unmatched, "unmatched-ids")
     candidates = _sharing_a_half(sampled.withColumn("meant", spelling), unmatched)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
 
-_PROBE_FRACTION = 0.02
+# Any further key has under a thousandth of the rows, and is left to adaptive execution.
 _MOST_HOT_KEYS = 1_000
 _LANES_PER_TASK = 4
 
@@ -39,8 +39,8 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
 class HotKeys:
     """The keys that alone hold half an even task's share of a DataFrame's rows, or more.
 
-    They are found when first needed, for all ``key_sets`` in one scan, on a sample. That sample decides
-    only where rows are sent, never which are kept.
+    A frequent-items sketch finds them when they are first needed, for all ``key_sets`` in one scan of
+    the key columns and without a shuffle.
     """
 
     def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
@@ -50,8 +50,8 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         tops = (F.call_function("approx_top_k", key_hash(*keys), F.lit(_MOST_HOT_KEYS)) for keys in self._key_sets)
-        n_sampled, leaders = self._rows.sample(_PROBE_FRACTION, seed=1).agg(F.count("*"), F.concat(*tops)).first()
-        even_share = n_sampled / task_count(self._rows.sparkSession)
+        n_rows, leaders = self._rows.agg(F.count("*"), F.concat(*tops)).first()
+        even_share = n_rows / task_count(self._rows.sparkSession)
         return [value for value, count in leaders if count >= even_share / 2]
 
 
@@ -63,27 +63,25 @@ def salted_join(
     *,
     salt: str,
     hot: HotKeys | None = None,
+    other_salt: str | None = None,
 ) -> DataFrame:
     """``join_on`` (inner, left, semi or anti) for ``rows`` in which a few keys may dominate.
 
     If ``other`` is small enough, Spark broadcasts it and nothing more is needed. Otherwise the rows of
     each hot key are dealt out over many lanes by the column ``salt``, and that key's rows in ``other``
     are copied to every lane. The salt is never random, so a recomputed task routes rows as before.
-    Pass ``hot`` where a cheaper DataFrame than ``rows`` has the same keys.
+
+    Pass ``hot`` where a cheaper DataFrame than ``rows`` has the same keys. With ``other_salt``, keys
+    that are hot only in ``other`` are treated the other way around, which suits inner joins only.
     """
-    hashes = [] if _fits_broadcast(other) else (hot or HotKeys(rows, keys)).hashes
-    if not hashes:
+    if other_salt and how != "inner":
+        raise ValueError(f"A {how} join cannot copy its left rows to several lanes.")
+    if _fits_broadcast(other):
         return join_on(rows, other, keys, how)
-    lanes, route = _LANES_PER_TASK * task_count(rows.sparkSession), key_hash(*keys)
-    own_lane = F.when(route.isin(hashes), F.pmod(F.xxhash64(salt), F.lit(lanes))).otherwise(0)
-    last_lane = F.when(route.isin(hashes), lanes - 1).otherwise(0)
-    copies = other.withColumn("_route", F.explode(F.sequence(F.lit(0), last_lane)))
-    return _join_routed(
-        rows.withColumn("_route", route.bitwiseXOR(own_lane)),
-        copies.withColumn("_route", route.bitwiseXOR(F.col("_route"))),
-        keys,
-        how,
-    )
+    hot_here = (hot or HotKeys(rows, keys)).hashes
+    hot_there = [value for value in HotKeys(other, keys).hashes if value not in hot_here] if other_salt else []
+    routed = _in_lanes(rows, keys, salt, dealt=hot_here, copied=hot_there)
+    return _join_routed(routed, _in_lanes(other, keys, other_salt, dealt=hot_there, copied=hot_here), keys, how)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -106,6 +104,17 @@ def calendar_of(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.sort_array(F.collect_set(column))).scalar()
 
 
+def _in_lanes(rows: DataFrame, keys: Sequence[str], salt: str | None, dealt: list[int], copied: list[int]) -> DataFrame:
+    """Route rows by their key's hash and a lane: 0, one that the salt picks, or each in turn."""
+    n_lanes, route, lane = _LANES_PER_TASK * task_count(rows.sparkSession), key_hash(*keys), F.lit(0)
+    if copied:
+        last_lane = F.when(route.isin(copied), n_lanes - 1).otherwise(0)
+        rows, lane = rows.withColumn("_route", F.explode(F.sequence(lane, last_lane))), F.col("_route")
+    if dealt:
+        lane = F.when(route.isin(dealt), F.pmod(F.xxhash64(salt), F.lit(n_lanes))).otherwise(lane)
+    return rows.withColumn("_route", route.bitwiseXOR(lane))
+
+
 def _join_routed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     kinds, other_kinds = dict(rows.dtypes), dict(other.dtypes)
     if any(kinds[key] != other_kinds[key] for key in keys):

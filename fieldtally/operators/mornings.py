@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.statuses import bucket_counts, exported_bucket, stored_bucket
 from fieldtally.operators.exports import EXPORT_KEY, export_calendar
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import HotKeys, join_on
 from fieldtally.operators.merge import DAILY_ORDER
 from fieldtally.operators.repair import compact_batch
 
-MORNING_ORDER = DAILY_ORDER.within("morning")
-
 
 def export_days(responses: DataFrame) -> list[date]:
     """The days on which any export arrived, oldest first."""
@@ -21,7 +19,7 @@ def export_days(responses: DataFrame) -> list[date]:
 
 
 def morning_batches(
-    responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, mornings: Sequence[date]
+    responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, mornings: Sequence[date], hot: HotKeys
 ) -> DataFrame:
     """The batch of each of ``mornings``, told apart by the column ``morning``.
 
@@ -31,7 +29,7 @@ def morning_batches(
     loaded_on = _mornings_within(mornings, F.col("snapshot_date"), F.col("next_date"))
     due = export_calendar(responses).select(*EXPORT_KEY, loaded_on.alias("mornings"))
     exports = join_on(responses, due.where(F.size("mornings") > 0), EXPORT_KEY)
-    batch = compact_batch(exports, sample_frame, invited, keep=["mornings", *DAILY_ORDER.columns])
+    batch = compact_batch(exports, sample_frame, invited, keep=["mornings", *DAILY_ORDER.columns], hot=hot)
     return batch.withColumn("morning", F.explode("mornings")).drop("mornings")
 
 

@@ -34,7 +34,7 @@ def repair(
     Columns that say where a row came from stay in front.
     """
     filled = exports.withColumn("id_temp", respondent_id())
-    paired = salted_join(filled, sample_frame, [*within, "id"], salt="row_no", hot=hot)
+    paired = salted_join(filled, sample_frame, [*within, "id"], salt="row_no", hot=hot, other_salt="frame_row_no")
     return paired.select(*(name for name in paired.columns if name not in REPAIRED), *REPAIRED)
 
 
@@ -50,7 +50,7 @@ def full_batch(exports: DataFrame, sample_frame: DataFrame, invited: DataFrame)
     return _typed(checked.where(_refusal().isNull()), BATCH_KEY)
 
 
-def screen(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame) -> DataFrame:
+def screen(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every exported row once, with ``reason``: why repair and screening would drop it, or null.
 
     Rows also get ``respondent_id``, the number of sample rows they match as ``n_listings``, and the
@@ -63,21 +63,25 @@ def screen(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame) ->
         F.count("*").alias("n_listings"),
         *(F.min_by(name, "frame_row_no").alias(name) for name in ("frame_row_no", "sample_source", "pp_resp_id")),
     )
-    hot = shared_ids(responses)
+    hot = hot or shared_ids(responses)
     sampled = salted_join(responses, listings, link, "left", salt="row_no", hot=hot)
     reason = F.when(F.col("n_listings").isNull(), NOT_IN_SAMPLE).otherwise(_refusal())
     return _with_invitation(sampled, invited, hot).withColumn("reason", reason)
 
 
 def compact_batch(
-    responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, keep: Sequence[str] = BATCH_KEY
+    responses: DataFrame,
+    sample_frame: DataFrame,
+    invited: DataFrame,
+    keep: Sequence[str] = BATCH_KEY,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The batch without the copies that repeated sample rows make.
 
     A response applied twice in a row changes nothing the second time, so merging this gives the same
     table as merging the full batch, and its size never exceeds that of the exports.
     """
-    return _typed(screen(responses, sample_frame, invited).where(F.col("reason").isNull()), keep)
+    return _typed(screen(responses, sample_frame, invited, hot).where(F.col("reason").isNull()), keep)
 
 
 def _with_invitation(rows: DataFrame, invited: DataFrame, hot: HotKeys | None = None) -> DataFrame:

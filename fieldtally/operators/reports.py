@@ -34,12 +34,14 @@ def status_counts(status: DataFrame, *keys: str) -> DataFrame:
 def totals(counts: DataFrame, key: str) -> DataFrame:
     """Sum count rows per ``key`` and add an overall row.
 
-    That row is a global aggregate rather than a rollup, so that it also appears without input.
+    Each row is counted in its own group and in the overall one, so the input is computed once. A blank
+    row keeps the overall group there without input, where a rollup would lose it.
     """
+    twice = counts.withColumn("is_total", F.explode(F.lit([False, True])))
+    blank = counts.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_total"))
+    group = F.when(F.col("is_total"), TOTAL).otherwise(F.col(key)).alias(key)
     sums = _sums(name for name in counts.columns if name in BUCKETS)
-    groups = counts.groupBy(key).agg(*sums).select(F.lit(False).alias("is_total"), "*")
-    overall = counts.agg(*sums).withColumns({"is_total": F.lit(True), key: F.lit(TOTAL)})
-    return groups.unionByName(overall)
+    return twice.unionByName(blank, allowMissingColumns=True).groupBy("is_total", group).agg(*sums)
 
 
 def breakdown_order(key: str) -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import day_of, seconds_between
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import HotKeys, join_on, salted_join
 from fieldtally.operators.ordered import with_running
 from fieldtally.scratch import materialize
 
@@ -111,5 +111,5 @@ def _median_seconds(ended: DataFrame) -> DataFrame:
     halves = ended.groupBy("task_id").agg((F.count("*") / 2).alias("half"))
     # One value spans the halfway mark, or two meet exactly on it.
     middle = F.col("half").between(F.col("below"), F.col("below") + F.col("count"))
-    middles = join_on(ranked, halves, ["task_id"]).where(middle)
+    middles = salted_join(ranked, halves, ["task_id"], salt="seconds", hot=HotKeys(ended, ["task_id"])).where(middle)
     return middles.groupBy("task_id").agg(F.avg("seconds").alias("median_seconds"))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from fieldtally.functions.times import time_literal
 from fieldtally.operators.exports import newest_exports
 from fieldtally.operators.merge import DAILY_ORDER, BatchOrder, ChangeRule
-from fieldtally.operators.mornings import MORNING_ORDER, export_days, morning_batches
-from fieldtally.operators.repair import compact_batch, repair, to_batch
+from fieldtally.operators.mornings import export_days, morning_batches
+from fieldtally.operators.repair import compact_batch, repair, shared_ids, to_batch
 from fieldtally.plans.reporting import write_status_reports
 from fieldtally.schemas import REPAIRED, STATUS
 from fieldtally.sinks.database import append_missing
 from fieldtally.sinks.snapshots import read_snapshots, write_snapshots
-from fieldtally.sinks.status_table import StatusTable
+from fieldtally.sinks.status_table import EXPORT_LOADS, StatusTable
 from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.sources.database import Database, read_query
 from fieldtally.sources.tables import read_tables
@@ -50,9 +50,9 @@ def read_repaired(spark: SparkSession, folder: str, run_date: date) -> DataFrame
     return snapshots.where(F.col("run_date") == run_date).drop("run_date")
 
 
-def is_due(table: StatusTable, wave: str, run_time: datetime) -> bool:
+def is_due(table: StatusTable, wave: str, run_time: datetime, job: str = EXPORT_LOADS) -> bool:
     """False if this run is already committed. A run from before the last committed one is refused."""
-    loaded = table.loads(wave)
+    loaded = table.loads(wave, job)
     if run_time in loaded:
         log.info("The load of %s into %s is already committed.", run_time, wave)
         return False
@@ -68,10 +68,11 @@ def load_batch(
     run_time: datetime,
     rule: ChangeRule = ChangeRule.RAW,
     order: BatchOrder = DAILY_ORDER,
+    job: str = EXPORT_LOADS,
 ) -> None:
     """Merge a batch into the wave, unless the load of this run time is already committed."""
-    if is_due(table, wave, run_time):
-        table.merge(batch.withColumn("updated_at", time_literal(run_time)), order, wave, rule, [run_time])
+    if is_due(table, wave, run_time, job):
+        table.merge(batch.withColumn("updated_at", time_literal(run_time)), order, wave, rule, [run_time], job)
         log.info("Committed the load of %s into %s.", run_time, wave)
 
 
@@ -120,10 +121,12 @@ def catch_up(
     last_load = max(table.loads(wave), default=datetime.min)
     missed = [day for day in export_days(responses) if datetime.combine(day, load_time) > last_load]
     run_time = F.concat_ws(" ", "morning", F.lit(load_time.isoformat())).cast("timestamp_ntz")
+    hot = shared_ids(responses)
+    order = DAILY_ORDER.over_days("morning", hot)
     for start in range(0, len(missed), days_per_commit):
         days = missed[start : start + days_per_commit]
-        batches = morning_batches(responses, sample_frame, invited, days).withColumn("updated_at", run_time)
-        table.merge(batches, MORNING_ORDER, wave, run_times=[datetime.combine(day, load_time) for day in days])
+        batches = morning_batches(responses, sample_frame, invited, days, hot).withColumn("updated_at", run_time)
+        table.merge(batches, order, wave, run_times=[datetime.combine(day, load_time) for day in days])
         log.info("Committed the loads of %s to %s into %s.", days[0], days[-1], wave)
     return missed
 

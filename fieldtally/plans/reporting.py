@@ -52,14 +52,14 @@ def export_status_workbooks(status: DataFrame, folder: str, sheet_rows: int = SH
 
     The list is also published in ``<folder>/manifest``. A rerun replaces the workbooks in place.
     """
-    file_name = F.concat_ws("", path_part(F.col("sample_source")), F.lit("-"), "book_no", F.lit(".xlsx"))
+    file_name = F.format_string("%s/%s-%d.xlsx", path_part(F.col("wave")), path_part(F.col("sample_source")), "book_no")
     books = write_workbooks(
         status,
         STATUS_LAYOUT,
         keys=["wave", "sample_source"],
         order=["respondent_id"],
-        target=location_in(status.sparkSession, folder, path_part(F.col("wave")), file_name),
+        target=location_in(status.sparkSession, folder, file_name),
         sheet_rows=sheet_rows,
     )
-    listed = books.withColumnsRenamed({"first": "first_id", "last": "last_id", "location": "file_path"})
-    return publish(listed, f"{folder}/manifest")
+    listed = books.withColumnsRenamed({"first": "first_id", "last": "last_id"}).drop("location")
+    return publish(listed.withColumn("file_path", F.concat(F.lit(f"{folder}/"), file_name)), f"{folder}/manifest")

@@ -22,7 +22,7 @@ from fieldtally.plans.reporting import write_status_reports
 from fieldtally.schemas import CHANNELS, REPAIRED
 from fieldtally.scratch import materialize
 from fieldtally.sinks.files import write_files
-from fieldtally.sinks.status_table import StatusTable
+from fieldtally.sinks.status_table import SITE_LOADS, StatusTable
 from fieldtally.sinks.versioned import publish, read_published
 from fieldtally.sinks.workbooks import write_workbooks
 from fieldtally.sources.archives import UnusableFile, first_member, inspect_archives
@@ -142,7 +142,7 @@ def load_sites(
     that has since failed are not loaded.
     """
     books = read_published(table.spark, folders.manifest(run_time.date()))
-    if is_due(table, wave, run_time):
+    if is_due(table, wave, run_time, SITE_LOADS):
         book = ["folder", "channel", "book_no"]
         ranged = books.repartitionByRange(task_count(table.spark), *book)
         ranged = ranged.withColumn("file_range", F.spark_partition_id())
@@ -151,7 +151,7 @@ def load_sites(
             where = f"the repaired {damaged['channel']} workbook of {damaged['folder']}"
             raise UnusableFile(damaged["verdict"], f"{where}: {damaged['detail']}")
         batch = to_batch(scan.rows, invited, keep=[*SITE_ORDER.columns, *SITE_ORDER.block])
-        load_batch(table, batch, wave, run_time, order=SITE_ORDER)
+        load_batch(table, batch, wave, run_time, order=SITE_ORDER, job=SITE_LOADS)
     archive_files(books, folders.history, run_time)
 
 
@@ -174,7 +174,7 @@ def run_morning(
 
     After a stop at any stage, running again with the same run time gives the same result.
     """
-    if is_due(table, wave, run_time):
+    if is_due(table, wave, run_time, SITE_LOADS):
         published = acquire(table.spark, folders)
         repair_sites(table.spark, folders, run_time.date(), published)
         log.info("Sites are repaired; failed ones are listed in %s/failed_sites.", folders.reports)

@@ -7,7 +7,7 @@ from fieldtally.functions.times import time_literal
 from fieldtally.operators import mornings
 from fieldtally.operators.exports import newest_exports
 from fieldtally.operators.merge import DAILY_ORDER, ChangeRule, merge_batch, preview_changes, summarize_merge
-from fieldtally.operators.repair import compact_batch, full_batch
+from fieldtally.operators.repair import compact_batch, full_batch, shared_ids
 from fieldtally.operators.reports import restated_cells
 from fieldtally.plans import loading
 from fieldtally.plans.loading import EXPORT_TABLES
@@ -137,7 +137,7 @@ def load_status_changes_only(spark: SparkSession, data_dir: str, campaign: Campa
     """Merge only real changes of status or end-part code, and return the rows that were written."""
     table, batch = new_status_table(spark, data_dir), _compact_daily_batch(spark, data_dir)
     loading.load_batch(table, batch, campaign.wave, campaign.run_time, ChangeRule.NULL_SAFE)
-    return table.written_by(campaign.wave, campaign.run_time)
+    return table.after_load(campaign.wave, campaign.run_time).dropna(subset="action")
 
 
 LOAD_STATUS_CHANGES_ONLY_SQL = f"""
@@ -206,7 +206,7 @@ def daily_totals_history(spark: SparkSession, data_dir: str, campaign: Campaign
     """The counts per source that each past morning's report would have shown."""
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
     days = mornings.export_days(responses)
-    batches = mornings.morning_batches(responses, sample_frame, invited, days)
+    batches = mornings.morning_batches(responses, sample_frame, invited, days, shared_ids(responses))
     return mornings.totals_by_morning(read_wave(spark, data_dir, campaign.wave), batches, days)
 
 

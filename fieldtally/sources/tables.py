@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fieldtally.schemas import TABLES, Columns, conform, ddl
+from fieldtally.storage import HadoopFolder
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
@@ -34,5 +35,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table's files as a stream with the declared columns."""
-    # A plain path has to be a folder; written as a pattern, it may also be a single file.
-    return file_stream(spark, TABLES[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    if HadoopFolder(spark, path).is_file():
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark, TABLES[name], files_per_batch).parquet(path)

@@ -32,6 +32,9 @@ class HadoopFolder:
     def location(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def names(self) -> list[str]:
         """The entries' names; none if the folder does not exist yet."""
         if not self._fs.exists(self._path):

@@ -6,24 +6,24 @@ watermark could bound a state store, and tables can be read by every other job a
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fieldtally.sinks.versioned import VersionedTable
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has landed since the last call, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def drain(writer: DataStreamWriter, folder: str) -> None:
+    """Process everything that has landed since the last call, then stop.
 
+    Batch numbers only have a meaning within one checkpoint, so it is kept in the job's ``folder``,
+    together with the tables that record them.
+    """
+    writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
 
-def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Drain a stream into the tables under ``folder``.
 
-    Batch numbers only have a meaning within one checkpoint, so that is kept with the tables.
-    """
-    drain(stream.writeStream.foreachBatch(apply), f"{folder}/_checkpoint")
+def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+    drain(stream.writeStream.foreachBatch(apply), folder)
 
 
 def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
@@ -31,23 +31,17 @@ def lacks_batch(table: VersionedTable, batch_id: int) -> bool:
     return batch_id > table.version.notes.get("batch_id", -1)
 
 
-def append_once(rows: DataFrame, folder: str, batch_id: int) -> None:
-    table = VersionedTable(rows.sparkSession, folder)
+def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     if lacks_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
 
 
-def fold_once(
-    rows: DataFrame, folder: str, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Replace a table with ``combine`` of its rows and the batch's, and return its new content."""
-    table = VersionedTable(rows.sparkSession, folder)
+def fold_once(table: VersionedTable, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table with ``combine`` of its rows and the batch's."""
     if lacks_batch(table, batch_id):
-        table.replace(combine(table.read().unionByName(rows) if table.exists else rows), batch_id=batch_id)
-    return table.read()
+        table.replace(combine(rows.unionByName(table.read()) if table.exists else rows), batch_id=batch_id)
 
 
-def stored(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def stored(table: VersionedTable, schema: StructType | str) -> DataFrame:
     """A job's table; before its first batch, no rows of ``schema``."""
-    table = VersionedTable(spark, folder)
-    return table.read() if table.exists else spark.createDataFrame([], schema)
+    return table.read() if table.exists else table.spark.createDataFrame([], schema)

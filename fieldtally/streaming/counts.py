@@ -9,7 +9,7 @@ from fieldtally.functions.statuses import IN_HOUSE_BUCKETS, bucket_counts, expor
 from fieldtally.operators.exports import BY_INTERVIEW
 from fieldtally.operators.ordered import greatest_row
 from fieldtally.operators.reports import segment_counts
-from fieldtally.sinks.versioned import publish
+from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.streaming.batches import fold_once, for_each_batch, stored
 
 _VERSION = ["snapshot_date", "row_no"]
@@ -21,6 +21,7 @@ def track_interview_counts(responses: DataFrame, folder: str) -> DataFrame:
     The newest rows are kept in ``<folder>/interviews``. Every export lists all interviews again, so
     rewriting that table costs no more than reading a batch.
     """
+    current, live = (VersionedTable(responses.sparkSession, f"{folder}/{name}") for name in ("interviews", "counts"))
 
     def newest(versions: DataFrame) -> DataFrame:
         return greatest_row(versions, BY_INTERVIEW, _VERSION, [*_VERSION, "bucket"])
@@ -30,22 +31,24 @@ def track_interview_counts(responses: DataFrame, folder: str) -> DataFrame:
         return interviews.groupBy("channel").agg(F.count("*").alias("n_interviews"), *buckets)
 
     def apply(versions: DataFrame, batch_id: int) -> None:
-        publish(counted(fold_once(versions, f"{folder}/interviews", batch_id, newest)), f"{folder}/counts")
+        fold_once(current, versions, batch_id, newest)
+        live.replace(counted(current.read()))
 
     versions = responses.dropna(subset="record").select(*BY_INTERVIEW, *_VERSION, exported_bucket().alias("bucket"))
     for_each_batch(versions, folder, apply)
-    return stored(responses.sparkSession, f"{folder}/counts", counted(versions).schema)
+    return stored(live, counted(versions).schema)
 
 
 def track_segment_counts(survey_info: DataFrame, segments: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Add each batch of in-house rows to the per-label, per-day counts in ``folder``; returns them."""
+    live = VersionedTable(survey_info.sparkSession, folder)
 
     def added_up(counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in IN_HOUSE_BUCKETS]
         return counts.groupBy("label", "completion_date").agg(*sums)
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        fold_once(segment_counts(rows, segments, cutoff), folder, batch_id, added_up)
+        fold_once(live, segment_counts(rows, segments, cutoff), batch_id, added_up)
 
     for_each_batch(survey_info, folder, apply)
-    return stored(survey_info.sparkSession, folder, segment_counts(survey_info, segments, cutoff).schema)
+    return stored(live, segment_counts(survey_info, segments, cutoff).schema)

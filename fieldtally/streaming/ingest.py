@@ -11,7 +11,7 @@ from fieldtally.functions.times import parse_export_time
 from fieldtally.operators.joins import task_count
 from fieldtally.operators.landing import feed_files
 from fieldtally.schemas import CHANNELS, EXPORT, ddl
-from fieldtally.sinks.versioned import publish
+from fieldtally.sinks.versioned import VersionedTable, publish
 from fieldtally.sources.files import list_files
 from fieldtally.sources.tables import file_stream
 from fieldtally.sources.workbooks import EXPORT_LAYOUT, scan_workbooks
@@ -38,7 +38,7 @@ def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
         parse_export_time(F.col("date_text")).alias("completion_ts"),
     )
     writer = typed.writeStream.format("parquet").partitionBy("snapshot_date").option("path", f"{folder}/rows")
-    drain(writer, f"{folder}/_checkpoint")
+    drain(writer, folder)
     return responses.sparkSession.read.schema(typed.schema).parquet(f"{folder}/rows").select(*typed.columns)
 
 
@@ -51,18 +51,18 @@ def ingest_workbooks(
     they have content; those now waiting are listed in ``empty_files``. A file is known by its path, so
     one that is rewritten under the same name is not read again.
     """
+    ingested, unusable = (VersionedTable(spark, f"{folder}/{name}") for name in ("rows", "unusable_files"))
 
     def apply(files: DataFrame, batch_id: int) -> None:
         scan = scan_workbooks(files, EXPORT_LAYOUT, ["folder", "file_name", "channel"])
-        append_once(scan.unusable, f"{folder}/unusable_files", batch_id)
-        rows = scan.rows.withColumn("id_temp", respondent_id()).select(*WORKBOOK_ROWS)
-        append_once(rows, f"{folder}/rows", batch_id)
+        append_once(unusable, scan.unusable, batch_id)
+        append_once(ingested, scan.rows.withColumn("id_temp", respondent_id()).select(*WORKBOOK_ROWS), batch_id)
 
     with _listing_in_few_tasks(spark):
         for_each_batch(_arriving_exports(spark, landing, files_per_batch), folder, apply)
     empty = feed_files(list_files(spark, landing)).where(F.col("n_bytes") == 0)
     publish(empty.select("folder", "file_name", "mtime"), f"{folder}/empty_files")
-    return stored(spark, f"{folder}/rows", ddl(WORKBOOK_ROWS))
+    return stored(ingested, ddl(WORKBOOK_ROWS))
 
 
 def _arriving_exports(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from fieldtally.functions.statuses import COMPLETED
 from fieldtally.functions.times import time_literal
 from fieldtally.operators.merge import DAILY_ORDER
-from fieldtally.operators.repair import compact_batch, screen
+from fieldtally.operators.repair import compact_batch, screen, shared_ids
 from fieldtally.schemas import ddl
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.streaming.batches import for_each_batch, lacks_batch, stored
 
-ARRIVAL_ORDER = DAILY_ORDER.within("snapshot_date")
-
 FIRST_COMPLETION = {"snapshot_date": "date", "channel": "string", "row_no": "bigint", "record": "bigint"}
 
 
@@ -31,9 +29,9 @@ def upsert_statuses(
 
     def apply(exports: DataFrame, batch_id: int) -> None:
         if lacks_batch(table.versions(wave), batch_id):
-            batch = compact_batch(exports, sample_frame, invited, keep=ARRIVAL_ORDER.columns)
-            stamped = batch.withColumn("updated_at", time_literal(run_time))
-            table.merge(stamped, ARRIVAL_ORDER, wave, batch_id=batch_id)
+            order = DAILY_ORDER.over_days("snapshot_date", shared_ids(exports))
+            batch = compact_batch(exports, sample_frame, invited, keep=order.columns, hot=order.hot)
+            table.merge(batch.withColumn("updated_at", time_literal(run_time)), order, wave, batch_id=batch_id)
 
     for_each_batch(responses, table.versions(wave).folder, apply)
 
@@ -45,9 +43,9 @@ def announce_completions(
 
     Returns the table. Nobody is announced twice, and nothing is ever withdrawn.
     """
+    announced = VersionedTable(responses.sparkSession, folder)
 
     def apply(exports: DataFrame, batch_id: int) -> None:
-        announced = VersionedTable(exports.sparkSession, folder)
         if not lacks_batch(announced, batch_id):
             return
         accepted = screen(exports, sample_frame, invited).where(F.col("reason").isNull())
@@ -57,4 +55,4 @@ def announce_completions(
         announced.append(firsts.select("respondent_id", "first.*"), batch_id=batch_id)
 
     for_each_batch(responses.where(F.col("status") == COMPLETED), folder, apply)
-    return stored(responses.sparkSession, folder, ddl({"respondent_id": "string", **FIRST_COMPLETION}))
+    return stored(announced, ddl({"respondent_id": "string", **FIRST_COMPLETION}))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.runs import END_STATUSES, accepted_calls, refused_calls
 from fieldtally.sinks.versioned import VersionedTable
-from fieldtally.streaming.batches import append_once, for_each_batch, lacks_batch, stored
+from fieldtally.streaming.batches import append_once, fold_once, for_each_batch, lacks_batch, stored
 
 COMPACT_AFTER = 16
 
@@ -30,17 +30,18 @@ def track_run_log(events: DataFrame, folder: str) -> DataFrame:
 
     Calls that name no run are set aside in ``<folder>/refused``.
     """
+    summaries, refused = (VersionedTable(events.sparkSession, f"{folder}/{name}") for name in ("runs", "refused"))
 
     def apply(calls: DataFrame, batch_id: int) -> None:
-        append_once(refused_calls(calls), f"{folder}/refused", batch_id)
-        _add_calls(accepted_calls(calls), folder, batch_id)
+        append_once(refused, refused_calls(calls), batch_id)
+        _add_calls(summaries, accepted_calls(calls), batch_id)
 
     for_each_batch(events, folder, apply)
     return read_run_log(events.sparkSession, folder)
 
 
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
-    return _combined(stored(spark, f"{folder}/runs", _SUMMARY)).select(
+    return _combined(stored(VersionedTable(spark, f"{folder}/runs"), _SUMMARY)).select(
         "log_id",
         "first.task_id",
         F.col("first.event_ts").alias("started_at"),
@@ -54,26 +55,26 @@ def track_overdue_runs(events: DataFrame, folder: str, limit: timedelta = timede
     """Keep the list of runs that did not end within ``limit`` of their start, and return it.
 
     ``<folder>/watched`` holds the runs that are not known to have ended in time; they are ``overdue``
-    once the newest call of any task lies beyond their deadline. A batch judges only the runs it touches
-    anew, so a late call can take a run off the list, or put it on by moving its start.
+    once the newest call of any task lies beyond their deadline. A batch looks again at the runs it
+    touches, so a late call can take a run off the list, or put it on by moving its start.
     """
+    summaries, watched = (VersionedTable(events.sparkSession, f"{folder}/{name}") for name in ("runs", "watched"))
 
     def apply(calls: DataFrame, batch_id: int) -> None:
-        summaries = _add_calls(calls, folder, batch_id)
-        table = VersionedTable(calls.sparkSession, f"{folder}/watched")
-        if not lacks_batch(table, batch_id):
+        _add_calls(summaries, calls, batch_id)
+        if not lacks_batch(watched, batch_id):
             return
         touched = calls.select("log_id").distinct()
         deadline = F.col("started_at") + F.lit(limit)
-        watched = (
-            _combined(summaries.join(touched, "log_id", "left_semi"))
+        late = (
+            _combined(summaries.read().join(touched, "log_id", "left_semi"))
             .select("log_id", "first.task_id", F.col("first.event_ts").alias("started_at"), "ended_at")
             .where(F.col("ended_at").isNull() | (F.col("ended_at") > deadline))
         )
-        if table.exists:
-            watched = watched.unionByName(table.read().drop("overdue").join(touched, "log_id", "left_anti"))
-        now = summaries.agg(F.max("last.event_ts")).scalar()
-        table.replace(watched.withColumn("overdue", deadline < now), batch_id=batch_id)
+        if watched.exists:
+            late = late.unionByName(watched.read().drop("overdue").join(touched, "log_id", "left_anti"))
+        now = summaries.read().agg(F.max("last.event_ts")).scalar()
+        watched.replace(late.withColumn("overdue", deadline < now), batch_id=batch_id)
 
     # Calls that name no run stay in: they match no run, but they do move the clock.
     for_each_batch(events.withColumn("message", F.lit(None).cast("string")), folder, apply)
@@ -81,24 +82,20 @@ def track_overdue_runs(events: DataFrame, folder: str, limit: timedelta = timede
 
 
 def read_overdue_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return stored(spark, f"{folder}/watched", _WATCHED).where("overdue").drop("overdue")
-
-
-def _add_calls(calls: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Add a batch to the stored summaries, once, and return them all."""
-    table = VersionedTable(calls.sparkSession, f"{folder}/runs")
-    if lacks_batch(table, batch_id):
-        summaries = calls.select(
-            "log_id",
-            F.struct("event_ts", "seq", "task_id").alias("first"),
-            F.struct("event_ts", "seq", "status", "message").alias("last"),
-            F.when(F.col("status").isin(*END_STATUSES), F.col("event_ts")).alias("ended_at"),
-        )
-        if len(table.version.parts) < COMPACT_AFTER:
-            table.append(_combined(summaries), batch_id=batch_id)
-        else:
-            table.replace(_combined(table.read().unionByName(summaries)), batch_id=batch_id)
-    return table.read()
+    return stored(VersionedTable(spark, f"{folder}/watched"), _WATCHED).where("overdue").drop("overdue")
+
+
+def _add_calls(summaries: VersionedTable, calls: DataFrame, batch_id: int) -> None:
+    single_calls = calls.select(
+        "log_id",
+        F.struct("event_ts", "seq", "task_id").alias("first"),
+        F.struct("event_ts", "seq", "status", "message").alias("last"),
+        F.when(F.col("status").isin(*END_STATUSES), F.col("event_ts")).alias("ended_at"),
+    )
+    if len(summaries.version.parts) < COMPACT_AFTER:
+        append_once(summaries, _combined(single_calls), batch_id)
+    else:
+        fold_once(summaries, single_calls, batch_id, _combined)
 
 
 def _combined(summaries: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def test_a_day_of_site_jobs(spark, small_dir, tmp_path):
     put_file(tmp_path / "samples/north/sample.xlsx", sample_book([], [["a", "Kiosk", 1, 0]]), moment)
     load = {**root, "data": small_dir, "output": tmp_path / "out", "wave": "Wave 9"}
 
+    run("load", data=small_dir, output=tmp_path / "out", wave="Wave 9", run_time="2024-03-13T06:27")
     run("acquire", **root)
     run("repair-sites", **root, run_date="2024-03-12")
     run("load-sites", **load, run_time="2024-03-12T06:27")

@@ -34,6 +34,17 @@ def test_a_salted_join_spreads_hot_keys_and_changes_no_row(spark, skewed, how):
         assert bag(salted) == bag(plain)
 
 
+def test_keys_that_are_hot_on_either_side_or_both(spark, skewed):
+    rows = spark.range(600).selectExpr("id AS line_no", "CASE WHEN id < 3 THEN -1 WHEN id > 40 THEN id END AS key")
+    other = skewed.where("row_no < 6000")
+    with settings(spark, FIXED_TASKS):
+        salted = salted_join(rows, other, ["key"], salt="line_no", other_salt="row_no")
+        assert bag(salted) == bag(join_on(rows, other, ["key"]))
+        placed = salted.withColumn("task", F.spark_partition_id())
+        spread = placed.groupBy("key").agg(F.count_distinct("task").alias("n_tasks")).where("n_tasks > 4")
+        assert bag(spread.select("key")) == bag([(-1,), (None,)])
+
+
 def test_spark_can_split_a_join_between_two_aggregates(spark, skewed):
     eager_splitting = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from fieldtally.campaign import CURRENT
 from fieldtally.plans import sites
 from fieldtally.queries.sites import failed_sites, latest_snapshot_scan
-from fieldtally.sinks.status_table import StatusTable
+from fieldtally.sinks.status_table import SITE_LOADS, StatusTable
 from fieldtally.sinks.versioned import read_published
 from fieldtally.sources.archives import UnusableFile
 from tests.books import archive, export_book, put_file, read_book, sample_book
@@ -113,10 +113,10 @@ def test_the_morning_resumes_after_a_stop(spark, folders, table, invited, tmp_pa
         patch.setattr(sites, step, stop)
         sites.run_morning(table, invited, folders, WAVE, RUN_TIME)
     assert not (tmp_path / "history").exists()
-    assert bool(table.loads(WAVE)) == (step == "archive_files")
+    assert bool(table.loads(WAVE, SITE_LOADS)) == (step == "archive_files")
 
     assert bag(sites.run_morning(table, invited, folders, WAVE, RUN_TIME)) == bag(TOTALS)
-    assert table.loads(WAVE) == {RUN_TIME: 1}
+    assert table.loads(WAVE, SITE_LOADS) == {RUN_TIME: 1}
     assert bag(read_published(spark, f"{folders.reports}/failed_sites").drop("detail")) == bag(FAILURES)
     repaired = contents(tmp_path / "repaired")
     assert set(repaired) == {"fresh/online_20240312.xlsx", "fresh/offline_20240312.xlsx"}

@@ -10,7 +10,7 @@ from fieldtally.operators.runs import QUANTILES, run_time_quantiles
 from fieldtally.operators.sketches import overused_ids, respondent_reach
 from fieldtally.queries.tasks import RUNS, approx_run_time_quantiles
 from fieldtally.sources.tables import read_table
-from tests.support import run_sql
+from tests.support import frame, run_sql
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -39,6 +39,12 @@ def test_reach(responses):
         assert export[3:] == pytest.approx([part.who.nunique() for part in (own, in_channel, so_far)], rel=0.03)
 
 
+def test_an_export_without_any_id(spark):
+    responses = frame(spark, "responses", [{"row_no": 1, "snapshot_date": date(2024, 3, 5), "channel": "online"}])
+    assert respondent_reach(responses).first()[2:] == (1, 0, 0, 0)
+    assert overused_ids(responses).isEmpty()
+
+
 def test_overused_ids(responses):
     reported = overused_ids(responses).toPandas()
     for (day, channel), rows in responses.toArrow().to_pandas().groupby(["snapshot_date", "channel"]):

@@ -1,7 +1,11 @@
 """Reading hand-written workbooks, and writing workbooks that read back the same."""
 
 from datetime import date, datetime
+from io import BytesIO
+from itertools import count
 from pathlib import Path
+from random import Random
+from zipfile import ZipFile
 
 from pyspark.sql import functions as F
 
@@ -114,6 +118,21 @@ def test_unusable_files_give_a_verdict_and_no_rows(spark):
     assert scan.unusable.where("file_path = 'bad number'").first()["detail"] == "row 3, status: 'nan'"
 
 
+def test_no_damage_brings_a_scan_down(spark):
+    # Random damage, made up for the test, to the zip container and to the markup inside it.
+    chance, sound = Random(3), export_book(RESPONSE, RESPONSE)
+    parts = {name: ZipFile(BytesIO(sound)).read(name) for name in ZipFile(BytesIO(sound)).namelist()}
+
+    def damaged(content, alphabet):
+        spot = chance.randrange(len(content))
+        return content[:spot] + bytes([chance.choice(alphabet)]) + content[spot + 1 :]
+
+    contents = [damaged(sound, range(256)) for _ in range(1500)]
+    contents += [archive(parts | {name: damaged(parts[name], b"9Zs-. ")}) for name in list(parts) * 300]
+    scan = scan_workbooks(file_table(spark, dict(zip(map(str, count()), contents))), EXPORT_LAYOUT, ["file_path"])
+    assert scan.verdicts.count() == len(contents) > scan.unusable.count() > 0
+
+
 def test_a_sample_needs_both_sheets_in_order(spark):
     listing = ["a", "Panel ", "12.0", 0]
     contents = {
@@ -147,7 +166,7 @@ def test_only_the_first_member_of_an_archive_counts(spark):
 
 
 def read_back(books):
-    files = books.withColumn("location", F.col("file_path"))
+    files = books.withColumn("location", F.concat(F.lit("file:"), "file_path"))
     return scan_workbooks(files, STATUS_LAYOUT, ["file_path"]).rows
 
 
@@ -166,7 +185,7 @@ def test_written_workbooks_keep_every_value(spark, tmp_path):
 def test_written_workbooks_are_plain_spreadsheets(spark, tmp_path):
     row = ("r1", 12, "Q&A", 3, None, datetime(2024, 3, 1, 6), date(2024, 3, 1), datetime(2024, 3, 4), "Wave 8")
     book = export_status_workbooks(frame(spark, STATUS, [row]), str(tmp_path)).first()
-    (sheet,) = read_book(Path(book["file_path"].removeprefix("file:")).read_bytes()).values()
+    (sheet,) = read_book(Path(book["file_path"]).read_bytes()).values()
     assert list(sheet[1]) == list(STATUS)
     assert tuple(sheet[2].values()) == (*row[:6], datetime(2024, 3, 1), *row[7:])
 
