@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # How exports write a time: month/day/year hour:minute, padded or not.
 EXPORT_TIME = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
+EPOCH = datetime(1970, 1, 1)
 _A_MONDAY = date(1970, 1, 5)
 
 
@@ -22,6 +23,17 @@ def parse_export_time(text: Column) -> Column:
     return F.when(text.rlike(EXPORT_TIME), iso.try_cast("timestamp_ntz"))
 
 
+def instant(moment: Column, zone: str) -> Column:
+    """The instant at which clocks in ``zone`` show a zone-less time."""
+    return F.concat(moment.cast("string"), F.lit(f" {zone}")).cast("timestamp_ltz")
+
+
+def wall_clock(at: Column, zone: str) -> Column:
+    """The zone-less time that clocks in ``zone`` show at an instant."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(at), time_literal(EPOCH))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def day_of(moment: Column) -> Column:
     return moment.cast("date")
 

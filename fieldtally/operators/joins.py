@@ -61,13 +61,13 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    salt: str,
+    salt: Column | str,
     hot: HotKeys | None = None,
     other_salt: str | None = None,
 ) -> DataFrame:
     """``join_on`` (inner, left, semi or anti) for ``rows`` in which a few keys may dominate.
 
-    If ``other`` is small enough, Spark broadcasts it and nothing more is needed. Otherwise the rows of
+    If ``other`` is within the broadcast threshold, it is sent to every task. Otherwise the rows of
     each hot key are dealt out over many lanes by the column ``salt``, and that key's rows in ``other``
     are copied to every lane. The salt is never random, so a recomputed task routes rows as before.
 
@@ -77,7 +77,7 @@ def salted_join(
     if other_salt and how != "inner":
         raise ValueError(f"A {how} join cannot copy its left rows to several lanes.")
     if _fits_broadcast(other):
-        return join_on(rows, other, keys, how)
+        return join_on(rows, F.broadcast(other), keys, how)
     hot_here = (hot or HotKeys(rows, keys)).hashes
     hot_there = [value for value in HotKeys(other, keys).hashes if value not in hot_here] if other_salt else []
     routed = _in_lanes(rows, keys, salt, dealt=hot_here, copied=hot_there)
@@ -104,7 +104,9 @@ def calendar_of(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.sort_array(F.collect_set(column))).scalar()
 
 
-def _in_lanes(rows: DataFrame, keys: Sequence[str], salt: str | None, dealt: list[int], copied: list[int]) -> DataFrame:
+def _in_lanes(
+    rows: DataFrame, keys: Sequence[str], salt: Column | str | None, dealt: list[int], copied: list[int]
+) -> DataFrame:
     """Route rows by their key's hash and a lane: 0, one that the salt picks, or each in turn."""
     n_lanes, route, lane = _LANES_PER_TASK * task_count(rows.sparkSession), key_hash(*keys), F.lit(0)
     if copied:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.statuses import bucket_counts, exported_bucket, stored_bucket
 from fieldtally.operators.exports import EXPORT_KEY, export_calendar
-from fieldtally.operators.joins import HotKeys, join_on
+from fieldtally.operators.joins import HotKeys, join_on, key_hash
 from fieldtally.operators.merge import DAILY_ORDER
+from fieldtally.operators.ordered import pick_per_key
 from fieldtally.operators.repair import compact_batch
 
 
@@ -41,13 +42,15 @@ def totals_by_morning(stored: DataFrame, batches: DataFrame, mornings: Sequence[
     for which it held, and only these few counts are spread over the mornings.
     """
     place = F.struct("channel", "row_no")
-    loaded = batches.groupBy("respondent_id", F.col("morning").alias("since")).agg(
+    loaded = pick_per_key(
+        batches.withColumnRenamed("morning", "since"),
+        ["respondent_id", "since"],
         F.min_by("sample_source", place).alias("sample_source"),
         F.max_by(exported_bucket(), place).alias("bucket"),
     )
     before = stored.select("respondent_id", "sample_source", stored_bucket().alias("bucket"))
 
-    by_morning = Window.partitionBy("respondent_id").orderBy(F.asc_nulls_first("since"))
+    by_morning = Window.partitionBy(key_hash("respondent_id"), "respondent_id").orderBy(F.asc_nulls_first("since"))
     spans = loaded.unionByName(before, allowMissingColumns=True).select(
         F.first("sample_source").over(by_morning).alias("sample_source"),
         "bucket",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from fieldtally.operators.joins import key_hash
+from fieldtally.operators.joins import HotKeys, key_hash
 from fieldtally.scratch import materialize
 
 
@@ -29,18 +29,20 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     block: Column,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``aggregate`` (sum, min or max) of ``value`` over the key's earlier rows; null for its first.
 
-    ``block`` must never decrease along ``order``. ``rows`` is read twice.
+    ``block`` must never decrease along ``order``. Only hot keys are cut by it: each of their blocks gets
+    one extra first row, which carries the aggregate of all blocks before. ``rows`` is read repeatedly.
     """
-    blocked = rows.withColumns({"_block": block, "_value": value})
+    is_hot = key_hash(*keys).isin((hot or HotKeys(rows, keys)).hashes)
+    blocked = rows.withColumns({"_block": F.when(is_hot, block), "_value": value})
     carried = (
-        blocked.groupBy(*keys, "_block")
+        blocked.where(is_hot)
+        .groupBy(*keys, "_block")
         .agg(aggregate("_value").alias("_value"))
-        .withColumn("_value", aggregate("_value").over(earlier_rows(keys, ["_block"])))
-        .where(F.col("_value").isNotNull())
-        .withColumn("_carried", F.lit(True))
+        .withColumns({"_value": aggregate("_value").over(earlier_rows(keys, ["_block"])), "_carried": F.lit(True)})
     )
     in_block = earlier_rows([*keys, "_block"], [F.desc_nulls_last("_carried"), *order])
     return (
@@ -51,17 +53,20 @@ def with_running(
     )
 
 
-def with_position(rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each key's rows from 1, where the order columns offer no natural blocks.
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``range_no``: even blocks for an order that offers no natural ones.
 
-    Spark's range partitioning finds even blocks by sampling. They are written down, because a second
-    sample would cut them elsewhere.
+    Spark's range partitioning finds them. They are written down, because it would cut them elsewhere
+    the next time.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    counted = with_running(
-        materialize(ranged, "ranges"), name, F.sum, F.lit(1), keys=keys, order=order, block=F.col("_range")
-    )
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("_range")
+    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges")
+
+
+def with_position(rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each key's rows from 1."""
+    ranged = in_ranges(rows, *keys, *order)
+    counted = with_running(ranged, name, F.sum, F.lit(1), keys=keys, order=order, block=F.col("range_no"))
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1).drop("range_no")
 
 
 def greatest_row(

@@ -38,16 +38,28 @@ def repair(
     return paired.select(*(name for name in paired.columns if name not in REPAIRED), *REPAIRED)
 
 
-def to_batch(repaired: DataFrame, invited: DataFrame, keep: Sequence[str] = BATCH_KEY) -> DataFrame:
-    """Screen stored repaired rows by their channel's rule and type them for the merge."""
-    return _typed(_with_invitation(repaired, invited).where(_refusal().isNull()), keep)
+def first_pairings(repaired: DataFrame) -> DataFrame:
+    """Each repaired response once, with the first of its sample rows.
+
+    A response applied twice in a row changes nothing the second time, so a merge needs no more.
+    """
+    response = ["row_no", "channel"]
+    firsts = (F.expr(f"min_by({name}, frame_row_no) AS {name}") for name in repaired.drop(*response).columns)
+    return repaired.groupBy(*response).agg(*firsts)
+
+
+def to_batch(
+    repaired: DataFrame, invited: DataFrame, keep: Sequence[str] = BATCH_KEY, hot: HotKeys | None = None
+) -> DataFrame:
+    """Screen repaired rows by their channel's rule and type them for the merge."""
+    return _typed(_with_invitation(repaired, invited, hot, F.struct(*keep)).where(_refusal().isNull()), keep)
 
 
 def full_batch(exports: DataFrame, sample_frame: DataFrame, invited: DataFrame) -> DataFrame:
-    """``repair`` and ``to_batch`` in one plan, for when the repaired rows are not kept."""
+    """The result of ``repair`` and ``to_batch``, screening first so that dropped rows are never paired."""
     hot = shared_ids(exports)
-    checked = _with_invitation(repair(exports, sample_frame, hot=hot), invited, hot)
-    return _typed(checked.where(_refusal().isNull()), BATCH_KEY)
+    admitted = _with_invitation(exports, invited, hot).where(_refusal().isNull())
+    return _typed(repair(admitted, sample_frame, hot=hot), BATCH_KEY)
 
 
 def screen(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -76,18 +88,16 @@ def compact_batch(
     keep: Sequence[str] = BATCH_KEY,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The batch without the copies that repeated sample rows make.
-
-    A response applied twice in a row changes nothing the second time, so merging this gives the same
-    table as merging the full batch, and its size never exceeds that of the exports.
-    """
+    """The ``first_pairings`` of the batch, found without making the other copies."""
     return _typed(screen(responses, sample_frame, invited, hot).where(F.col("reason").isNull()), keep)
 
 
-def _with_invitation(rows: DataFrame, invited: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def _with_invitation(
+    rows: DataFrame, invited: DataFrame, hot: HotKeys | None, salt: Column | str = "row_no"
+) -> DataFrame:
     invitations = invited.select("respondent_id").dropna().distinct().withColumn("invitation", F.lit(True))
     named = rows.withColumn("respondent_id", respondent_id())
-    return salted_join(named, invitations, ["respondent_id"], "left", salt="row_no", hot=hot)
+    return salted_join(named, invitations, ["respondent_id"], "left", salt=salt, hot=hot)
 
 
 def _refusal() -> Column:

@@ -104,12 +104,19 @@ def _run_seconds() -> Column:
 
 def _median_seconds(ended: DataFrame) -> DataFrame:
     """Spark's ``median`` holds a task's run times in one task's memory; this ranks them in blocks."""
-    histogram = ended.groupBy("task_id", "seconds").count()
+    histogram, hot = ended.groupBy("task_id", "seconds").count(), HotKeys(ended, ["task_id"])
     ranked = with_running(
-        histogram, "below", F.sum, F.col("count"), keys=["task_id"], order=["seconds"], block=F.floor("seconds")
+        histogram,
+        "below",
+        F.sum,
+        F.col("count"),
+        keys=["task_id"],
+        order=["seconds"],
+        block=F.floor("seconds"),
+        hot=hot,
     ).fillna({"below": 0})
     halves = ended.groupBy("task_id").agg((F.count("*") / 2).alias("half"))
     # One value spans the halfway mark, or two meet exactly on it.
     middle = F.col("half").between(F.col("below"), F.col("below") + F.col("count"))
-    middles = salted_join(ranked, halves, ["task_id"], salt="seconds", hot=HotKeys(ended, ["task_id"])).where(middle)
+    middles = salted_join(ranked, halves, ["task_id"], salt="seconds", hot=hot).where(middle)
     return middles.groupBy("task_id").agg(F.avg("seconds").alias("median_seconds"))

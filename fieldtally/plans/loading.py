@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.times import time_literal
 from fieldtally.operators.exports import newest_exports
-from fieldtally.operators.merge import DAILY_ORDER, BatchOrder, ChangeRule
+from fieldtally.operators.merge import DAILY_ORDER, INSERT, BatchOrder, ChangeRule, rows_with_action
 from fieldtally.operators.mornings import export_days, morning_batches
-from fieldtally.operators.repair import compact_batch, repair, shared_ids, to_batch
+from fieldtally.operators.repair import compact_batch, first_pairings, repair, shared_ids, to_batch
 from fieldtally.plans.reporting import write_status_reports
-from fieldtally.schemas import REPAIRED, STATUS
+from fieldtally.schemas import REPAIRED
 from fieldtally.sinks.database import append_missing
 from fieldtally.sinks.snapshots import read_snapshots, write_snapshots
 from fieldtally.sinks.status_table import EXPORT_LOADS, StatusTable
@@ -136,8 +136,7 @@ def append_new_respondents(merged: DataFrame, database: Database, table: str) ->
 
     Rows that the table already holds are left alone, so the job can be run again after a stop.
     """
-    inserted = merged.where(F.col("action") == "insert").select(*STATUS)
-    append_missing(inserted, database, table, keys=["wave", "respondent_id"])
+    append_missing(rows_with_action(merged, INSERT), database, table, keys=["wave", "respondent_id"])
     return read_query(merged.sparkSession, database, f"SELECT * FROM {table}", split_by="completion_date")
 
 
@@ -160,6 +159,6 @@ def run_morning(
     if is_due(table, wave, run_time):
         publish_repaired(newest_exports(responses), sample_frame, snapshots, run_time.date())
     repaired = read_repaired(spark, snapshots, run_time.date())
-    load_batch(table, to_batch(repaired, invited), wave, run_time, rule)
+    load_batch(table, to_batch(first_pairings(repaired), invited, hot=shared_ids(repaired)), wave, run_time, rule)
     archive_rows(repaired, f"{output_dir}/archive", wave, run_time)
     return write_status_reports(table.read_wave(wave), f"{output_dir}/reports")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.functions.times import time_literal
-from fieldtally.operators import mornings
+from fieldtally.operators import merge, mornings
 from fieldtally.operators.exports import newest_exports
-from fieldtally.operators.merge import DAILY_ORDER, ChangeRule, merge_batch, preview_changes, summarize_merge
 from fieldtally.operators.repair import compact_batch, full_batch, shared_ids
 from fieldtally.operators.reports import restated_cells
 from fieldtally.plans import loading
@@ -75,7 +74,7 @@ def new_status_table(spark: SparkSession, data_dir: str) -> StatusTable:
 def wave_after_load(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """The wave as the morning's load would leave it, with each row's ``action``. Nothing is written."""
     batch = _compact_daily_batch(spark, data_dir).withColumn("updated_at", time_literal(campaign.run_time))
-    return merge_batch(read_wave(spark, data_dir, campaign.wave), batch, DAILY_ORDER, campaign.wave)
+    return merge.merge_batch(read_wave(spark, data_dir, campaign.wave), batch, merge.DAILY_ORDER, campaign.wave)
 
 
 def _compact_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ PREPARE_BATCH_SQL = f"WITH {NEWEST_EXPORTS}, {BATCH_OF_EXPORTS} SELECT * EXCLUDE
 def detect_changes(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """Preview a load: every batch row as insert, update or skip, under both change rules."""
     batch = prepare_batch(spark, data_dir).drop("pp_resp_id", "sample_source", "completion_ts")
-    preview = preview_changes(read_wave(spark, data_dir, campaign.wave), batch)
+    preview = merge.preview_changes(read_wave(spark, data_dir, campaign.wave), batch)
     verdicts = ["n_stored", "prev_status", "prev_code", "action", "action_null_safe"]
     return preview.select("row_no", "frame_row_no", "respondent_id", *verdicts)
 
@@ -136,7 +135,7 @@ LOAD_STATUS_SQL = f"WITH {NEWEST_EXPORTS}, {TABLE_AFTER_EXPORTS} FROM loaded"
 def load_status_changes_only(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """Merge only real changes of status or end-part code, and return the rows that were written."""
     table, batch = new_status_table(spark, data_dir), _compact_daily_batch(spark, data_dir)
-    loading.load_batch(table, batch, campaign.wave, campaign.run_time, ChangeRule.NULL_SAFE)
+    loading.load_batch(table, batch, campaign.wave, campaign.run_time, merge.ChangeRule.NULL_SAFE)
     return table.after_load(campaign.wave, campaign.run_time).dropna(subset="action")
 
 
@@ -159,9 +158,27 @@ SELECT grouping(sample_source) = 1 AS is_total,
 FROM loaded WHERE wave = 'Wave 8' GROUP BY ROLLUP (sample_source)"""
 
 
+def insert_new_respondents(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
+    """The status rows that the morning's load adds for respondents who are new to the wave."""
+    return merge.rows_with_action(wave_after_load(spark, data_dir, campaign), merge.INSERT)
+
+
+INSERT_NEW_RESPONDENTS_SQL = f"""
+WITH {NEWEST_EXPORTS}, {TABLE_AFTER_EXPORTS} FROM written ANTI JOIN status_state USING (wave, respondent_id)"""
+
+
+def update_changed_respondents(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
+    """The stored rows that the morning's load overwrites, with their new values."""
+    return merge.rows_with_action(wave_after_load(spark, data_dir, campaign), merge.UPDATE)
+
+
+UPDATE_CHANGED_RESPONDENTS_SQL = f"""
+WITH {NEWEST_EXPORTS}, {TABLE_AFTER_EXPORTS} FROM written SEMI JOIN status_state USING (wave, respondent_id)"""
+
+
 def load_summary(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """Per source, how many respondents the morning's load inserts, updates and leaves alone."""
-    return summarize_merge(wave_after_load(spark, data_dir, campaign))
+    return merge.summarize_merge(wave_after_load(spark, data_dir, campaign))
 
 
 LOAD_SUMMARY_SQL = f"""

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldtally.functions.times import EPOCH
 from fieldtally.operators.joins import task_count
 from fieldtally.schemas import Columns, ddl
-from fieldtally.storage import DRAFT_PREFIX, EPOCH, HadoopFolder, connect, read_file
+from fieldtally.storage import DRAFT_PREFIX, HadoopFolder, connect, read_file
 
 File = dict[str, Any]
 

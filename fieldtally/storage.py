@@ -13,8 +13,9 @@ from uuid import uuid4
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from fieldtally.functions.times import EPOCH
+
 DRAFT_PREFIX = ".draft-"
-EPOCH = datetime(1970, 1, 1)
 
 _LOCATION = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
