@@ -16,9 +16,10 @@ from fieldtally.operators.exports import newest_exports
 from fieldtally.operators.merge import ChangeRule, summarize_merge
 from fieldtally.plans import loading, monitoring, reporting, sites
 from fieldtally.schemas import CHANNELS
+from fieldtally.session import SETTINGS
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sinks.versioned import publish, read_published
-from fieldtally.sources.tables import read_table, read_tables, stream_table
+from fieldtally.sources.tables import read_table, read_tables, stream_table, table_path
 from fieldtally.streaming import counts, ingest, respondents, runs
 
 OPTION_HELP = {
@@ -183,11 +184,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fieldtally").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"fieldtally {job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"fieldtally {job.__name__}").config(map=SETTINGS).getOrCreate()
     result = job(spark, **options)
     if result is not None:
         result.show(50, truncate=60)
 
 
 def _status_table(spark: SparkSession, data: str, output: str) -> StatusTable:
-    return StatusTable(spark, f"{output}/status", read_table(spark, data, "status_state"))
+    return StatusTable(spark, f"{output}/status", table_path(data, "status_state"))

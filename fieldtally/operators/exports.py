@@ -53,13 +53,16 @@ def export_calendar(responses: DataFrame) -> DataFrame:
 def appearances(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per interview and export, ready for windows or aggregates ``BY_INTERVIEW``.
 
-    An interview then has at most one row per day. Normally one shuffle serves both this step and the
-    next; if some record is copied so often that it would overload a task, copies are reduced first.
+    An interview then has at most one row per day. Normally one shuffle and one sort serve both this
+    step and the next. If some record is copied so often that it would overload a task, copies are
+    reduced before the shuffle instead.
     """
     rows = responses.dropna(subset="record")
-    if not HotKeys(rows, BY_INTERVIEW).hashes:
-        rows = rows.repartition(*BY_INTERVIEW)
-    return _last_copies(rows, columns)
+    if HotKeys(rows, BY_INTERVIEW).hashes:
+        return _last_copies(rows, columns)
+    next_day = F.lead("snapshot_date").over(Window.partitionBy(*BY_INTERVIEW).orderBy("snapshot_date", "row_no"))
+    marked = rows.withColumn("is_last_copy", ~next_day.eqNullSafe(F.col("snapshot_date")))
+    return marked.where("is_last_copy").select(*BY_INTERVIEW, "snapshot_date", *columns)
 
 
 def current_interviews(responses: DataFrame, columns: Sequence[str]) -> DataFrame:

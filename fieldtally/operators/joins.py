@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.sizing import fits_broadcast, shuffle_tasks
+
 BROADCAST_ROWS = 100_000
 
 # Any further key has under a thousandth of the rows, and is left to adaptive execution.
@@ -13,10 +15,6 @@ _MOST_HOT_KEYS = 1_000
 _LANES_PER_TASK = 4
 
 
-def task_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def key_hash(*keys: Column | str) -> Column:
     """A number to sort by ahead of the keys themselves, where only their grouping matters.
 
@@ -51,8 +49,9 @@ class HotKeys:
     def hashes(self) -> list[int]:
         tops = (F.call_function("approx_top_k", key_hash(*keys), F.lit(_MOST_HOT_KEYS)) for keys in self._key_sets)
         n_rows, leaders = self._rows.agg(F.count("*"), F.concat(*tops)).first()
-        even_share = n_rows / task_count(self._rows.sparkSession)
-        return [value for value, count in leaders if count >= even_share / 2]
+        n_tasks = shuffle_tasks(self._rows.sparkSession)
+        # Fewer rows than tasks are not worth dealing out, whatever their share.
+        return [value for value, count in leaders if count >= max(n_rows / n_tasks / 2, n_tasks)]
 
 
 def salted_join(
@@ -76,7 +75,7 @@ def salted_join(
     """
     if other_salt and how != "inner":
         raise ValueError(f"A {how} join cannot copy its left rows to several lanes.")
-    if _fits_broadcast(other):
+    if fits_broadcast(other):
         return join_on(rows, F.broadcast(other), keys, how)
     hot_here = (hot or HotKeys(rows, keys)).hashes
     hot_there = [value for value in HotKeys(other, keys).hashes if value not in hot_here] if other_salt else []
@@ -108,7 +107,7 @@ def _in_lanes(
     rows: DataFrame, keys: Sequence[str], salt: Column | str | None, dealt: list[int], copied: list[int]
 ) -> DataFrame:
     """Route rows by their key's hash and a lane: 0, one that the salt picks, or each in turn."""
-    n_lanes, route, lane = _LANES_PER_TASK * task_count(rows.sparkSession), key_hash(*keys), F.lit(0)
+    n_lanes, route, lane = _LANES_PER_TASK * shuffle_tasks(rows.sparkSession), key_hash(*keys), F.lit(0)
     if copied:
         last_lane = F.when(route.isin(copied), n_lanes - 1).otherwise(0)
         rows, lane = rows.withColumn("_route", F.explode(F.sequence(lane, last_lane))), F.col("_route")
@@ -124,9 +123,3 @@ def _join_routed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_other_{key}" for key in ["_route", *keys]}
     matches = " AND ".join(f"`{key}` <=> `{other_key}`" for key, other_key in renamed.items())
     return rows.join(other.withColumnsRenamed(renamed), F.expr(matches), how).drop("_route", *renamed.values())
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Spark's own test: the estimated size against ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

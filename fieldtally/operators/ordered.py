@@ -13,6 +13,7 @@ from pyspark.sql.window import WindowSpec
 
 from fieldtally.operators.joins import HotKeys, key_hash
 from fieldtally.scratch import materialize
+from fieldtally.sizing import tasks_for
 
 
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -59,7 +60,8 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     Spark's range partitioning finds them. They are written down, because it would cut them elsewhere
     the next time.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges")
+    ranged = rows.repartitionByRange(tasks_for(rows), *order)
+    return materialize(ranged.withColumn("range_no", F.spark_partition_id()), "ranges")
 
 
 def with_position(rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from fieldtally.sinks.snapshots import read_snapshots, write_snapshots
 from fieldtally.sinks.status_table import EXPORT_LOADS, StatusTable
 from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.sources.database import Database, read_query
-from fieldtally.sources.tables import read_tables
+from fieldtally.sources.tables import read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -153,8 +153,8 @@ def run_morning(
     Writes ``repaired``, ``status``, ``archive`` and ``reports`` under ``output_dir``, in that order. A
     failing stage raises, and running again with the same run time takes up where it stopped.
     """
-    responses, sample_frame, invited, initial = read_tables(spark, data_dir, *EXPORT_TABLES, "status_state")
-    table = StatusTable(spark, f"{output_dir}/status", initial)
+    responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
+    table = StatusTable(spark, f"{output_dir}/status", table_path(data_dir, "status_state"))
     snapshots = f"{output_dir}/repaired"
     if is_due(table, wave, run_time):
         publish_repaired(newest_exports(responses), sample_frame, snapshots, run_time.date())

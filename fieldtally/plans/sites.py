@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.names import archive_channel, archive_name, dated_name
 from fieldtally.functions.times import day_of, time_literal
 from fieldtally.operators import landing
-from fieldtally.operators.joins import join_on, task_count
+from fieldtally.operators.joins import join_on
 from fieldtally.operators.merge import BatchOrder
 from fieldtally.operators.ordered import greatest_row
 from fieldtally.operators.repair import repair, to_batch
@@ -25,6 +25,7 @@ from fieldtally.sinks.files import write_files
 from fieldtally.sinks.status_table import SITE_LOADS, StatusTable
 from fieldtally.sinks.versioned import publish, read_published
 from fieldtally.sinks.workbooks import write_workbooks
+from fieldtally.sizing import tasks_for
 from fieldtally.sources.archives import UnusableFile, first_member, inspect_archives
 from fieldtally.sources.files import content_of, list_files, location_in
 from fieldtally.sources.workbooks import EXPORT_LAYOUT, REPAIRED_LAYOUT, scan_samples, scan_workbooks
@@ -144,7 +145,7 @@ def load_sites(
     books = read_published(table.spark, folders.manifest(run_time.date()))
     if is_due(table, wave, run_time, SITE_LOADS):
         book = ["folder", "channel", "book_no"]
-        ranged = books.repartitionByRange(task_count(table.spark), *book)
+        ranged = books.repartitionByRange(tasks_for(books), *book)
         ranged = ranged.withColumn("file_range", F.spark_partition_id())
         scan = scan_workbooks(ranged, REPAIRED_LAYOUT, [*book, "file_range"])
         if damaged := scan.unusable.first():

@@ -14,7 +14,7 @@ from fieldtally.queries.reports import BUCKET_COUNTS
 from fieldtally.schemas import CHANNELS
 from fieldtally.scratch import new_folder
 from fieldtally.sinks.status_table import StatusTable
-from fieldtally.sources.tables import read_table, read_tables, read_wave
+from fieldtally.sources.tables import read_tables, read_wave, table_path
 
 NEWEST_EXPORTS = """exports AS (
     SELECT *, 0 AS load_no, TIMESTAMP '2024-03-12 06:27:00' AS run_time
@@ -68,7 +68,7 @@ loaded AS (
 
 def new_status_table(spark: SparkSession, data_dir: str) -> StatusTable:
     """A status table in a fresh folder that starts from the stored rows."""
-    return StatusTable(spark, new_folder(spark, "status"), read_table(spark, data_dir, "status_state"))
+    return StatusTable(spark, new_folder(spark, "status"), table_path(data_dir, "status_state"))
 
 
 def wave_after_load(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from fieldtally.scratch import materialize
-from fieldtally.sources.files import File, content_of, flat_map, spread
+from fieldtally.sizing import spread
+from fieldtally.sources.files import File, content_of, flat_map
 from fieldtally.storage import file_exists, read_file, write_file
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fieldtally.operators.joins import key_hash
 from fieldtally.operators.ordered import with_position
 from fieldtally.schemas import Columns
-from fieldtally.sources.files import spread
+from fieldtally.sizing import spread
 from fieldtally.sources.workbooks import Layout
 from fieldtally.sources.xlsx import DAY_ZERO
 from fieldtally.storage import write_file

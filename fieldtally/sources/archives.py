@@ -8,7 +8,8 @@ import zlib
 
 from pyspark.sql import DataFrame
 
-from fieldtally.sources.files import File, content_of, flat_map, spread
+from fieldtally.sizing import spread
+from fieldtally.sources.files import File, content_of, flat_map
 
 # What the zip module raises on damaged, encrypted or exotic content.
 ZIP_ERRORS = (

@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldtally.functions.times import EPOCH
-from fieldtally.operators.joins import task_count
 from fieldtally.schemas import Columns, ddl
+from fieldtally.sizing import spread
 from fieldtally.storage import DRAFT_PREFIX, HadoopFolder, connect, read_file
 
 File = dict[str, Any]
@@ -47,11 +47,6 @@ def flat_map(
     return rows.mapInArrow(run, schema)
 
 
-def spread(files: DataFrame, *keys: str) -> DataFrame:
-    """Deal files out over all tasks. Spark sizes tasks by bytes, but here a few bytes mean much work."""
-    return files.repartition(task_count(files.sparkSession), *keys)
-
-
 def content_of(file: File) -> bytes:
     return file["file_bytes"] if "file_bytes" in file else read_file(file["location"])
 

@@ -11,9 +11,13 @@ from fieldtally.storage import HadoopFolder
 _NEVER_TOO_OLD = "36500d"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` and check it against the table's declared columns."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name], name)
+    """Read a table and check it against its declared columns."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,7 +39,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table's files as a stream with the declared columns."""
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     if HadoopFolder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"

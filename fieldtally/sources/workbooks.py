@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.schemas import EXPORT, REPAIRED, SAMPLE, Columns
 from fieldtally.scratch import materialize
+from fieldtally.sizing import spread
 from fieldtally.sources.archives import ZIP_ERRORS, UnusableFile, first_member
-from fieldtally.sources.files import File, content_column, content_of, flat_map, spread
+from fieldtally.sources.files import File, content_column, content_of, flat_map
 from fieldtally.sources.xlsx import DAY_ZERO, Cell, DayNumber, Workbook
 
 OK = "ok"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.cleaning import respondent_id
 from fieldtally.functions.times import parse_export_time
-from fieldtally.operators.joins import task_count
 from fieldtally.operators.landing import feed_files
 from fieldtally.schemas import CHANNELS, EXPORT, ddl
 from fieldtally.sinks.versioned import VersionedTable, publish
@@ -82,7 +81,7 @@ def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
     """Spark looks up each file of a batch in a task of its own, which takes longer than decoding it."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), task_count(spark)))
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fieldtally.schemas import TABLES
+from fieldtally.session import SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -15,9 +16,9 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -14,16 +14,16 @@ from fieldtally.queries import loads
 from fieldtally.schemas import CHANNELS, TABLES, SchemaError, conform
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sinks.versioned import VersionedTable, read_published
-from fieldtally.sources.tables import read_table, read_tables
+from fieldtally.sources.tables import read_tables
 from fieldtally.storage import HadoopFolder
-from tests.support import Stop, assert_matches_sql, bag, frame, read_rows, stop
+from tests.support import Stop, assert_matches_sql, bag, frame, read_rows, stop, write_tables
 
 WAVE, RUN_TIME = CURRENT.wave, CURRENT.run_time
 
 
 @pytest.fixture
 def table(spark, awkward_dir, tmp_path):
-    return StatusTable(spark, f"{tmp_path}/status", read_table(spark, awkward_dir, "status_state"))
+    return StatusTable(spark, f"{tmp_path}/status", f"{awkward_dir}/status_state.parquet")
 
 
 @pytest.fixture
@@ -79,11 +79,11 @@ def test_a_second_repair_replaces_its_own_day_only(spark, inputs, tmp_path):
 
 
 def test_repeated_stored_keys_stop_the_load_before_anything_is_kept(spark, awkward_dir, inputs, tmp_path):
-    stored = read_table(spark, awkward_dir, "status_state")
-    doubled = StatusTable(spark, f"{tmp_path}/status", stored.union(stored))
+    write_tables(tmp_path, {"status_state": read_rows(awkward_dir, "status_state") * 2})
+    doubled = StatusTable(spark, f"{tmp_path}/status", f"{tmp_path}/status_state.parquet")
     with pytest.raises(DuplicateKeyError, match="2 times"):
         loading.load_exports(doubled, *inputs, f"{tmp_path}/archive", WAVE, RUN_TIME)
-    assert list(tmp_path.iterdir()) == []
+    assert [path.name for path in tmp_path.iterdir()] == ["status_state.parquet"]
 
 
 def test_a_load_happens_once_and_never_goes_back_in_time(spark, awkward_dir, table, inputs, tmp_path):
@@ -92,7 +92,7 @@ def test_a_load_happens_once_and_never_goes_back_in_time(spark, awkward_dir, tab
     archive = loading.archive_of(spark, f"{tmp_path}/archive", WAVE, RUN_TIME)
     assert (table.loads(WAVE), archive.version.number) == ({RUN_TIME: 1}, 1)
     assert bag(archive.read().drop("archived_at")) == bag(newest_exports(inputs[0]))
-    assert_matches_sql(table.read(), awkward_dir, loads.LOAD_STATUS_SQL)
+    assert_matches_sql(StatusTable(spark, table.folder).read(), awkward_dir, loads.LOAD_STATUS_SQL)
     with pytest.raises(loading.StaleRunError):
         loading.load_exports(table, *inputs, f"{tmp_path}/archive", WAVE, RUN_TIME - timedelta(days=1))
 
