@@ -23,7 +23,7 @@ def write_status_reports(wave_rows: DataFrame, folder: str) -> DataFrame:
     """Publish a wave's daily ``breakdown`` and its ``totals`` from one scan, and return the totals."""
     counts = status_counts(wave_rows, "sample_source", "completion_date")
     breakdown = publish(in_report_order(counts, "sample_source"), f"{folder}/breakdown")
-    return publish(totals(breakdown, "sample_source"), f"{folder}/totals")
+    return publish(totals(breakdown, "sample_source"), f"{folder}/totals").orderBy("is_total", "sample_source")
 
 
 def write_summary(

@@ -50,7 +50,7 @@ class SiteFolders:
 
     @classmethod
     def under(cls, root: str) -> "SiteFolders":
-        return cls(*(f"{root}/{area.name}" for area in fields(cls)))
+        return cls(*(f"{root.rstrip('/')}/{area.name}" for area in fields(cls)))
 
     def manifest(self, run_date: date) -> str:
         """The table that lists the workbooks of a day's last finished repair."""

@@ -1,12 +1,13 @@
 """Every ready-made query against its SQL, on realistic, awkward and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fieldtally.operators.exports import MissingExportError
 from fieldtally.queries import fieldwork, history, loads, quality, reports, sites, streams, tasks
-from tests.support import NO_BROADCAST, assert_matches_sql, settings
+from tests.support import NO_BROADCAST, bag, run_sql, settings
 
 QUERIES = {
     name: (function, getattr(module, f"{name.upper()}_SQL", None))
@@ -17,27 +18,61 @@ QUERIES = {
 WITH_SQL = [name for name, (_, sql) in QUERIES.items() if sql]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_realistic_tables(spark, small_dir, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, small_dir), small_dir, sql)
+def run_selected(request, data_dir):
+    """Run the queries of a class's selected tests, several at a time: on small tables each mostly waits."""
+    spark = request.getfixturevalue("spark")
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
 
+    def run(name):
+        result = QUERIES[name][0](spark, data_dir)
+        return result.columns, bag(result)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_with_the_joins_of_a_large_run(spark, awkward_dir, name):
-    query, sql = QUERIES[name]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def expected(data_dir, name):
+    rows = run_sql(data_dir, QUERIES[name][1])
+    return [column[0] for column in rows.description], bag(rows.fetchall())
+
+
+@pytest.fixture(scope="class")
+def realistic_results(request, small_dir):
+    return run_selected(request, small_dir)
+
+
+@pytest.fixture(scope="class")
+def awkward_results(request, spark, awkward_dir):
+    """Without broadcasts, so that joins take the salted path of a large run."""
     with settings(spark, NO_BROADCAST):
-        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+        return run_selected(request, awkward_dir)
+
+
+@pytest.fixture(scope="class")
+def empty_results(request, empty_dir):
+    return run_selected(request, empty_dir)
+
+
+class TestRealisticTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query(self, realistic_results, small_dir, name):
+        assert realistic_results[name].result() == expected(small_dir, name)
+
+
+class TestAwkwardTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query(self, awkward_results, awkward_dir, name):
+        assert awkward_results[name].result() == expected(awkward_dir, name)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "repair_exports"])
-def test_empty_tables(spark, empty_dir, name):
-    query, sql = QUERIES[name]
-    result = query(spark, empty_dir)
-    if sql:
-        assert_matches_sql(result, empty_dir, sql)
-    else:
-        assert len(result.collect()) == (name == "summary_report_document")
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name != "repair_exports"])
+    def test_query(self, empty_results, empty_dir, name):
+        columns, rows = empty_results[name].result()
+        if name in WITH_SQL:
+            assert (columns, rows) == expected(empty_dir, name)
+        else:
+            assert rows.total() == (name == "summary_report_document")
 
 
 def test_repair_refuses_to_run_without_exports(spark, empty_dir):
