@@ -1,9 +1,13 @@
 """Prerequisite rules between scheduled tasks, tested against the run log.
 
 A rule lets ``gated_task_id`` start if the last run of ``task_id`` that day has an ``allowed_status``.
-``daily`` is always the result of ``last_run_per_day``; its days are the days that get tested.
+``daily`` is always the result of ``last_run_per_day``. Rules are tested on the given ``days``, or else
+on every day on which some run started.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,26 +38,28 @@ def rule_faults(rules: DataFrame) -> DataFrame:
     return rules.select("gated_task_id", "rule_name", F.inline(F.concat(F.array_compact(absences), codes)))
 
 
-def rule_statuses(rules: DataFrame, daily: DataFrame) -> DataFrame:
+def rule_statuses(rules: DataFrame, daily: DataFrame, days: Sequence[date] = ()) -> DataFrame:
     """Every rule on every day, with the awaited task's ``status`` and whether that is ``ok``."""
     awaited = daily.dropna(subset="task_id").select("task_id", "ref_date", "status", "n_runs")
-    dated = _on_each_day(rules, daily)
+    dated = _on_each_day(rules, daily, days)
     tested = salted_join(dated, awaited, ["task_id", "ref_date"], "left", salt="gated_task_id")
     status = F.when(F.col("n_runs").isNull(), NO_RUN).otherwise(F.col("status"))
     return tested.select(*rules.columns, "ref_date", status.alias("status"), _allows(status).alias("ok"))
 
 
-def gate_results(rules: DataFrame, daily: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
+def gate_results(
+    rules: DataFrame, daily: DataFrame, tasks: DataFrame | None = None, days: Sequence[date] = ()
+) -> DataFrame:
     """Whether each gated task, and each of ``tasks``, ``passed`` on every day.
 
     A faulty rule is never met, and a task without rules always passes.
     """
     faulty = F.col("task_id").isNull() | F.col("allowed_status").isNull() | (F.size(_invalid_codes()) > 0)
-    tested = rule_statuses(rules.withColumn("faulty", faulty), daily).select(
+    tested = rule_statuses(rules.withColumn("faulty", faulty), daily, days).select(
         F.col("gated_task_id").alias("task_id"), "ref_date", "faulty", "ok"
     )
     if tasks is not None:
-        without_rule = _on_each_day(tasks.select("task_id").dropna().distinct(), daily)
+        without_rule = _on_each_day(tasks.select("task_id").dropna().distinct(), daily, days)
         tested = tested.unionByName(without_rule, allowMissingColumns=True)
     counted = tested.groupBy("task_id", "ref_date").agg(
         F.count("faulty").alias("n_rules"),
@@ -141,8 +147,8 @@ def _statuses_seen(checks: DataFrame, events: DataFrame, runs: DataFrame) -> Dat
     return timeline.where(F.col("turn") == _LOOK).select("task_id", F.col("moment").alias("started_at"), seen_status)
 
 
-def _on_each_day(rows: DataFrame, daily: DataFrame) -> DataFrame:
-    return rows.withColumn("ref_date", F.explode(calendar_of(daily, "ref_date")))
+def _on_each_day(rows: DataFrame, daily: DataFrame, days: Sequence[date]) -> DataFrame:
+    return rows.withColumn("ref_date", F.explode(F.lit(list(days)) if days else calendar_of(daily, "ref_date")))
 
 
 def _allows(status: Column) -> Column:

@@ -61,4 +61,4 @@ def _are_stars(links: DataFrame) -> bool:
     """True once no node has two roots, or has a root and is one."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
     roles = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n_links"))
-    return roles.where((F.col("has_root") == 1) & (F.col("n_links") > 1)).isEmpty()
+    return roles.where((F.col("has_root") == 1) & (F.col("n_links") > 1)).count() == 0

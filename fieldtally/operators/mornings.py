@@ -19,17 +19,22 @@ def export_days(responses: DataFrame) -> list[date]:
     return sorted(day for (day,) in responses.select("snapshot_date").distinct().collect())
 
 
-def morning_batches(
-    responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, mornings: Sequence[date], hot: HotKeys
-) -> DataFrame:
-    """The batch of each of ``mornings``, told apart by the column ``morning``.
+def due_exports(responses: DataFrame, mornings: Sequence[date]) -> DataFrame:
+    """The exports that any of ``mornings`` would load, each row with those mornings as an array.
 
-    An export is loaded every morning until its channel delivers the next. It is repaired and screened
-    once, however often that is.
+    An export is loaded every morning until its channel delivers the next. Days before and after the
+    due ones are pruned at the scan.
     """
     loaded_on = _mornings_within(mornings, F.col("snapshot_date"), F.col("next_date"))
-    due = export_calendar(responses).select(*EXPORT_KEY, loaded_on.alias("mornings"))
-    exports = join_on(responses, due.where(F.size("mornings") > 0), EXPORT_KEY)
+    due = export_calendar(responses).select(*EXPORT_KEY, loaded_on.alias("mornings")).where(F.size("mornings") > 0)
+    first_day, last_day = due.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    return join_on(responses.where(F.col("snapshot_date").between(first_day, last_day)), due, EXPORT_KEY)
+
+
+def morning_batches(
+    exports: DataFrame, sample_frame: DataFrame, invited: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """The batch of each ``morning`` of the ``due_exports``. An export is screened once for all of them."""
     batch = compact_batch(exports, sample_frame, invited, keep=["mornings", *DAILY_ORDER.columns], hot=hot)
     return batch.withColumn("morning", F.explode("mornings")).drop("mornings")
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime, time
+from itertools import batched
 from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.times import time_literal
 from fieldtally.operators.exports import newest_exports
 from fieldtally.operators.merge import DAILY_ORDER, INSERT, BatchOrder, ChangeRule, rows_with_action
-from fieldtally.operators.mornings import export_days, morning_batches
+from fieldtally.operators.mornings import due_exports, export_days, morning_batches
 from fieldtally.operators.repair import compact_batch, first_pairings, repair, shared_ids, to_batch
 from fieldtally.plans.reporting import write_status_reports
 from fieldtally.schemas import REPAIRED
@@ -46,6 +47,7 @@ def publish_repaired(exports: DataFrame, sample_frame: DataFrame, folder: str, r
 
 
 def read_repaired(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
+    """The repaired rows that were published on a run date."""
     snapshots = read_snapshots(spark, folder, REPAIRED_SNAPSHOT)
     return snapshots.where(F.col("run_date") == run_date).drop("run_date")
 
@@ -121,11 +123,10 @@ def catch_up(
     last_load = max(table.loads(wave), default=datetime.min)
     missed = [day for day in export_days(responses) if datetime.combine(day, load_time) > last_load]
     run_time = F.concat_ws(" ", "morning", F.lit(load_time.isoformat())).cast("timestamp_ntz")
-    hot = shared_ids(responses)
-    order = DAILY_ORDER.over_days("morning", hot)
-    for start in range(0, len(missed), days_per_commit):
-        days = missed[start : start + days_per_commit]
-        batches = morning_batches(responses, sample_frame, invited, days, hot).withColumn("updated_at", run_time)
+    for days in batched(missed, days_per_commit):
+        exports = due_exports(responses, days)
+        order = DAILY_ORDER.over_days("morning", shared_ids(exports))
+        batches = morning_batches(exports, sample_frame, invited, order.hot).withColumn("updated_at", run_time)
         table.merge(batches, order, wave, run_times=[datetime.combine(day, load_time) for day in days])
         log.info("Committed the loads of %s to %s into %s.", days[0], days[-1], wave)
     return missed

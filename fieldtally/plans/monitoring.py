@@ -1,5 +1,8 @@
 """Jobs that look after the scheduled tasks."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from fieldtally.operators.gates import gate_results, rule_faults
@@ -19,7 +22,10 @@ def daily_statuses(events: DataFrame) -> DataFrame:
     return materialize(last_run_per_day(fold_runs(events)), "daily-statuses")
 
 
-def check_gates(rules: DataFrame, events: DataFrame, folder: str) -> DataFrame:
-    """Publish the ``invalid_rules`` under ``folder``, then test every task's gate on every day."""
+def check_gates(rules: DataFrame, events: DataFrame, folder: str, days: Sequence[date] = ()) -> DataFrame:
+    """Publish the ``invalid_rules`` under ``folder``, then test every task's gate.
+
+    Gates are tested on ``days``, or else on every day on which some run started.
+    """
     publish(rule_faults(rules), f"{folder}/invalid_rules")
-    return gate_results(rules, daily_statuses(events), tasks=events)
+    return gate_results(rules, daily_statuses(events), tasks=events, days=days)

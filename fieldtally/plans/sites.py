@@ -29,7 +29,7 @@ from fieldtally.sizing import tasks_for
 from fieldtally.sources.archives import UnusableFile, first_member, inspect_archives
 from fieldtally.sources.files import content_of, list_files, location_in
 from fieldtally.sources.workbooks import EXPORT_LAYOUT, REPAIRED_LAYOUT, scan_samples, scan_workbooks
-from fieldtally.storage import HadoopFolder
+from fieldtally.storage import HadoopPath
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def acquire(spark: SparkSession, folders: SiteFolders) -> DataFrame:
         order=["mtime", "archive_path"],
         columns=["channel", "archive_path", "member", "mtime", "location"],
     )
-    HadoopFolder(spark, folders.landing).make()
+    HadoopPath(spark, folders.landing).make()
     target = location_in(spark, folders.landing, "folder", "file_name")
     return write_files(winners, target, lambda archive: first_member(content_of(archive))[1])
 

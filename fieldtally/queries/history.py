@@ -12,6 +12,7 @@ from fieldtally.sinks.snapshots import read_snapshots, write_snapshots
 from fieldtally.sinks.versioned import publish
 from fieldtally.sources.tables import read_table
 
+# Pieces of SQL that several of the checks share.
 APPEARANCES = """appearances AS (
     FROM responses WHERE record IS NOT NULL
     QUALIFY row_no = max(row_no) OVER (PARTITION BY channel, record, snapshot_date))"""

@@ -6,7 +6,7 @@ from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.functions.times import time_literal
 from fieldtally.operators import merge, mornings
 from fieldtally.operators.exports import newest_exports
-from fieldtally.operators.repair import compact_batch, full_batch, shared_ids
+from fieldtally.operators.repair import compact_batch, full_batch
 from fieldtally.operators.reports import restated_cells
 from fieldtally.plans import loading
 from fieldtally.plans.loading import EXPORT_TABLES
@@ -16,6 +16,7 @@ from fieldtally.scratch import new_folder
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sources.tables import read_tables, read_wave, table_path
 
+# Pieces of SQL that several of the checks share.
 NEWEST_EXPORTS = """exports AS (
     SELECT *, 0 AS load_no, TIMESTAMP '2024-03-12 06:27:00' AS run_time
     FROM responses QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY channel))"""
@@ -223,7 +224,7 @@ def daily_totals_history(spark: SparkSession, data_dir: str, campaign: Campaign
     """The counts per source that each past morning's report would have shown."""
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
     days = mornings.export_days(responses)
-    batches = mornings.morning_batches(responses, sample_frame, invited, days, shared_ids(responses))
+    batches = mornings.morning_batches(mornings.due_exports(responses, days), sample_frame, invited)
     return mornings.totals_by_morning(read_wave(spark, data_dir, campaign.wave), batches, days)
 
 

@@ -13,6 +13,7 @@ from fieldtally.scratch import new_folder
 from fieldtally.sinks.versioned import publish
 from fieldtally.sources.tables import read_table, read_tables, read_wave
 
+# Pieces of SQL that several of the checks share.
 SCREENED_RESPONSES = """screened AS (
     SELECT r.*, coalesce(id_temp, r.id) AS respondent_id, n_listings,
            CASE WHEN n_listings IS NULL THEN 'not_in_sample'

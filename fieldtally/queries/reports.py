@@ -10,6 +10,7 @@ from fieldtally.sources.tables import read_table, read_tables, read_wave
 
 LABELLED_VIEW = "labelled_pairs"
 
+# Pieces of SQL that several of the checks share.
 BUCKET_COUNTS = """
     count(*) FILTER (status = 3) AS completed,
     count(*) FILTER (status = 1) AS disqualified,

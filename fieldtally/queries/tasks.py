@@ -7,6 +7,7 @@ from fieldtally.plans import monitoring
 from fieldtally.scratch import new_folder
 from fieldtally.sources.tables import read_table, read_tables
 
+# Pieces of SQL that several of the checks share.
 RUNS = """runs AS (
     SELECT log_id, first(task_id ORDER BY event_ts, seq) AS task_id, min(event_ts) AS started_at,
            last(status ORDER BY event_ts, seq) AS status, last(message ORDER BY event_ts, seq) AS message,

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fieldtally.storage import HadoopFolder
+from fieldtally.storage import HadoopPath
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._commits = HadoopFolder(spark, f"{folder}/_commits")
+        self._commits = HadoopPath(spark, f"{folder}/_commits")
         numbers = [int(name) for name in self._commits.names() if name.isdigit()]
         self.version = self._load(max(numbers)) if numbers else Version()
 
@@ -74,4 +74,5 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest committed rows of the table in ``folder``."""
     return VersionedTable(spark, folder).read()

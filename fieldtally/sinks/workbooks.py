@@ -107,7 +107,7 @@ def write_workbooks(
 
 def _with_book_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sheet_rows: int) -> DataFrame:
     """Counting is far cheaper than ranking, so rows are ranked only if some group needs it."""
-    if rows.groupBy(*keys).count().where(F.col("count") > sheet_rows).isEmpty():
+    if rows.groupBy(*keys).count().where(F.col("count") > sheet_rows).count() == 0:
         return rows.withColumn("book_no", F.lit(1))
     ranked = with_position(rows, "book_no", keys=keys, order=order)
     return ranked.withColumn("book_no", F.expr(f"int((book_no - 1) div {sheet_rows}) + 1"))

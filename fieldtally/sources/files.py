@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from fieldtally.functions.times import EPOCH
 from fieldtally.schemas import Columns, ddl
 from fieldtally.sizing import spread
-from fieldtally.storage import DRAFT_PREFIX, HadoopFolder, connect, read_file
+from fieldtally.storage import DRAFT_PREFIX, HadoopPath, connect, read_file
 
 File = dict[str, Any]
 
@@ -58,7 +58,7 @@ def content_column(files: DataFrame) -> str:
 
 def location_in(spark: SparkSession, root: str, *parts: Column | str) -> Column:
     """The location of the file that the columns ``parts`` name below ``root``."""
-    return F.concat_ws("/", F.lit(HadoopFolder(spark, root).location), *parts)
+    return F.concat_ws("/", F.lit(HadoopPath(spark, root).location), *parts)
 
 
 def list_files(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
@@ -67,7 +67,7 @@ def list_files(spark: SparkSession, root: str, recursive: bool = False) -> DataF
     Columns: ``folder``, ``file_path`` (below ``root``), ``file_name``, ``mtime`` (UTC), ``n_bytes`` and
     ``location``. Spark's ``binaryFile`` source would hide empty files, and an empty upload must be seen.
     """
-    area = HadoopFolder(spark, root).location
+    area = HadoopPath(spark, root).location
     folders = flat_map(spark.range(1, numPartitions=1), partial(_sub_folders, area), {"folder": "string"})
     files = flat_map(spread(folders, "folder"), partial(_files, area, recursive), _LISTING, ["folder"])
     return files.withColumn("location", location_in(spark, root, "file_path"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fieldtally.schemas import TABLES, Columns, conform, ddl
-from fieldtally.storage import HadoopFolder
+from fieldtally.storage import HadoopPath
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
@@ -40,7 +40,7 @@ def stream_table(
 ) -> DataFrame:
     """The table's files as a stream with the declared columns."""
     path = table_path(data_dir, name)
-    if HadoopFolder(spark, path).is_file():
+    if HadoopPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     return file_stream(spark, TABLES[name], files_per_batch).parquet(path)

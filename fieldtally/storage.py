@@ -22,8 +22,8 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-class HadoopFolder:
-    """A folder reached with the session's own file system settings and credentials."""
+class HadoopPath:
+    """A path, mostly a folder, reached with the session's own file system settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)

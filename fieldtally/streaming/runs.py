@@ -41,6 +41,7 @@ def track_run_log(events: DataFrame, folder: str) -> DataFrame:
 
 
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log that ``track_run_log`` keeps under ``folder``, one row per run."""
     return _combined(stored(VersionedTable(spark, f"{folder}/runs"), _SUMMARY)).select(
         "log_id",
         "first.task_id",
@@ -82,6 +83,7 @@ def track_overdue_runs(events: DataFrame, folder: str, limit: timedelta = timede
 
 
 def read_overdue_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The list that ``track_overdue_runs`` keeps under ``folder``."""
     return stored(VersionedTable(spark, f"{folder}/watched"), _WATCHED).where("overdue").drop("overdue")
 
 

@@ -38,5 +38,8 @@ def test_a_gate_goes_by_the_last_run_of_the_day(spark, tmp_path):
     assert {row.task_id for row in gates.where("passed").collect()} == {1, 3, 88, 89, 90}
     assert bag(read_published(spark, f"{tmp_path}/invalid_rules")) == bag([(4, "mistyped", "invalid_code", 5)])
 
+    idle_day = check_gates(frame(spark, "prerequisites", rules), events, str(tmp_path), days=[SATURDAY])
+    assert {row.task_id for row in idle_day.where("passed").collect()} == {3, 88, 89, 90}
+
     assert write_run_log(events, str(tmp_path)).count() == 3
     assert bag(read_published(spark, f"{tmp_path}/refused_calls").select("task_id")) == bag([(90,)])

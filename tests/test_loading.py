@@ -15,7 +15,7 @@ from fieldtally.schemas import CHANNELS, TABLES, SchemaError, conform
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sinks.versioned import VersionedTable, read_published
 from fieldtally.sources.tables import read_tables
-from fieldtally.storage import HadoopFolder
+from fieldtally.storage import HadoopPath
 from tests.support import Stop, assert_matches_sql, bag, frame, read_rows, stop, write_tables
 
 WAVE, RUN_TIME = CURRENT.wave, CURRENT.run_time
@@ -109,7 +109,7 @@ def test_waves_are_kept_apart(spark, inputs, tmp_path):
     ("owner", "step", "done_before"),
     [
         (loading, "publish_repaired", set()),
-        (HadoopFolder, "create", {"repaired", "status"}),
+        (HadoopPath, "create", {"repaired", "status"}),
         (loading, "archive_rows", {"repaired", "status"}),
         (loading, "write_status_reports", {"repaired", "status", "archive"}),
     ],
