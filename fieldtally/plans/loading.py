@@ -41,7 +41,10 @@ class StaleRunError(ValueError):
 
 
 def publish_repaired(exports: DataFrame, sample_frame: DataFrame, folder: str, run_date: date) -> None:
-    """Repair exports and publish them by run date and channel, replacing an earlier run of that day."""
+    """Repair exports and publish them by run date and channel.
+
+    Each channel that has rows replaces what an earlier run of that day published for it.
+    """
     repaired = repair(exports, sample_frame).withColumn("run_date", F.lit(run_date))
     write_snapshots(repaired.select(*REPAIRED_SNAPSHOT), folder, "run_date")
 

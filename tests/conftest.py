@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,5 +1,6 @@
-"""Properties that matter on a cluster: pruned scans, even tasks, checked broadcasts, shared scratch."""
+"""Properties that matter on a cluster: pruned scans, even tasks, checked broadcasts, lost executors."""
 
+from threading import Event, Thread
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from fieldtally.operators.joins import broadcast_if_small, join_on, salted_join
 from fieldtally.operators.ordered import with_position, with_running
 from fieldtally.queries import loads, reports, tasks
 from fieldtally.scratch import shared_folder
-from tests.support import NO_BROADCAST, bag, plan_of, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, bag, plan_of, settings
 
 FIXED_TASKS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
 N_ROWS = 60_000
@@ -86,6 +87,34 @@ def test_the_merge_stays_in_the_jvm_and_never_in_one_task(spark, small_dir):
     assert not any(step in plan for step in ("Python", "Arrow", "SinglePartition", "NestedLoop", "Cartesian"))
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Forget all shuffle output a dozen times, which is how a lost executor looks to a running job."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose():
+        for _ in range(12):
+            if not finished.wait(0.4):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
+@pytest.mark.usefixtures("losing_executors")
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(loads.load_status, loads.LOAD_STATUS_SQL), (loads.detect_changes, loads.DETECT_CHANGES_SQL)],
+    ids=["salted merge", "range blocks"],
+)
+def test_recomputed_stages_give_the_same_rows(spark, awkward_dir, query, sql):
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
