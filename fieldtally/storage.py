@@ -7,9 +7,12 @@ through Arrow's file systems (mounted disks, HDFS, S3, GCS). A *location* is a p
 import os
 import posixpath
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,7 @@ from fieldtally.functions.times import EPOCH
 
 DRAFT_PREFIX = ".draft-"
 
+_BUFFER_BYTES = 2**20
 _LOCATION = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -87,8 +91,15 @@ def read_file(location: str) -> bytes:
         return stream.read()
 
 
-def write_file(location: str, content: bytes, mtime: datetime | None = None) -> None:
-    """Make a file appear whole, in place of one with that name, so that a task can safely run twice.
+def open_file(location: str) -> pa.NativeFile:
+    """A file that can be read at any offset."""
+    store, path = connect(location)
+    return store.open_input_file(path)
+
+
+@contextmanager
+def new_file(location: str, mtime: datetime | None = None) -> Iterator[pa.NativeFile]:
+    """A stream to a file that appears whole, in place of one with that name, so a task can safely run twice.
 
     ``mtime`` (UTC) is set where the file system allows it.
     """
@@ -96,9 +107,14 @@ def write_file(location: str, content: bytes, mtime: datetime | None = None) ->
     folder = posixpath.dirname(path)
     draft = f"{folder}/{DRAFT_PREFIX}{uuid4().hex}"
     store.create_dir(folder)
-    with store.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    with store.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        yield stream
     if mtime is not None and isinstance(store, fs.LocalFileSystem):
         nanoseconds = (mtime - EPOCH) // timedelta(microseconds=1) * 1000
         os.utime(draft, ns=(nanoseconds, nanoseconds))
     store.move(draft, path)
+
+
+def write_file(location: str, content: bytes, mtime: datetime | None = None) -> None:
+    with new_file(location, mtime) as stream:
+        stream.write(content)
