@@ -47,7 +47,8 @@ def write_token_files(
     shows to a reader.
     """
     root = HadoopPath(docs.sparkSession, folder).location
-    in_order = keyed_texts(docs).repartitionByRange(tasks_for(docs), *KEY).sortWithinPartitions(*KEY)
+    ranged = docs.select("doc_id", "text").repartitionByRange(tasks_for(docs), F.col("doc_id").cast("bigint"))
+    in_order = keyed_texts(ranged).sortWithinPartitions(*KEY)
     shards = in_order.mapInArrow(partial(_write_shards, root, f"run-{uuid4().hex}", encoder, shard_tokens), _SHARDS)
     tokens_before = F.sum("n_tokens").over(Window.orderBy("file_path")) - F.col("n_tokens")
     return publish(shards.withColumn("start", tokens_before), f"{folder}/manifest")
@@ -68,7 +69,7 @@ def _write_shards(
     root: str, run: str, encoder: TokenEncoder, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     documents = chain.from_iterable(
-        zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])) for chunk in in_chunks(batches)
+        zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])) for chunk in in_chunks(batches, n_bytes=2**22)
     )
     for shard_no, first in enumerate(documents):
         file_path, doc_ids, n_tokens = f"{run}/{TaskContext.get().partitionId():08d}-{shard_no:08d}.zst", [], 0

@@ -1,10 +1,12 @@
 """Turning texts into token IDs inside tasks, with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from array import array
-from itertools import pairwise
+import unicodedata
+from itertools import batched, chain, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,48 +17,78 @@ from fieldtally.llm.words import split_words
 _REMEMBERED_WORDS = 800_000
 _REMEMBERED_CHARS = 32
 
-_PROBE = " It's  one\ttest,\r\n\n2 lines: ÉΣ ́x \x0b\x0cend. "
+_WORDS_PER_CALL = 100
+
+# A plain word has only Latin, Greek and Cyrillic letters that stay letters when normalised and lowered.
+_PLAIN_LETTERS = "".join(
+    letter for letter in map(chr, range(0x500)) if letter.lower().isalpha() and unicodedata.is_normalized("NFC", letter)
+)
+_CLOSING_MARKS = ".,;:!?"
+
+_PROBE = " It's  ONE\ttest,\r\n\n2 lines: \xc9Σ! ́x \x0b\x0cEnd. ?"
 
 
 class TokenEncoder:
-    """Encodes each text as its IDs and ``end_id``, in unsigned integers of ``width`` bytes.
+    """Encodes each text as its IDs and ``end_id``, in little-endian unsigned integers of ``width`` bytes.
 
     The file is read where the job is submitted, and sent to the executors. ``by_word`` is several times
-    faster, as each distinct word is tokenized once. It gives the same IDs if the tokenizer drops white
-    space and never merges across it, and is refused for a tokenizer that is seen to do otherwise.
+    faster, as each distinct word is tokenized once. It gives the same IDs for a BPE with word ends that
+    lowers case, drops white space and parts letters from punctuation, and is refused for other kinds.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
-        if by_word and whole != [token for part in parts for token in part]:
-            raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word.")
-        self._type_code = "H" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "I"
-        self._end = array(self._type_code, [end_id]).tobytes()
-        self._by_word = by_word
+        vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.width = 2 if max(end_id, *vocabulary.values()) < 2**16 else 4
+        self._end, self._by_word = end_id.to_bytes(self.width, "little"), by_word
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
-        self.width = len(self._end)
+        if by_word and not (suffix and self._encode_by_word(pa.array([_PROBE])) == self._encode_each([_PROBE])):
+            raise ValueError(f"{tokenizer_file} heeds case or white space, so it cannot be applied word by word.")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        encoded = self._encode_words(texts) if self._by_word else self._encode(texts.to_pylist())
+        encoded = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
         return [ids + self._end for ids in encoded]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[list[int]]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._shared.value[0].encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self._type_code, encoding.ids).tobytes() for encoding in encodings]
-
-    def _encode_words(self, texts: pa.Array) -> list[bytes]:
-        words, remembered = split_words(texts), self._shared.value[1]
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        pieces = list(map(remembered.get, distinct))
-        new = [index for index, piece in enumerate(pieces) if piece is None]
-        for index, piece in zip(new, self._encode([distinct[index] for index in new])):
-            pieces[index] = piece
-            if len(remembered) < _REMEMBERED_WORDS and len(distinct[index]) <= _REMEMBERED_CHARS:
-                remembered[distinct[index]] = piece
-        data, offsets = packed_bytes(pa.array(pieces, pa.large_binary()).take(words.codes))
+        tokenize = self._shared.value[0].encode_batch_fast
+        return [encoding.ids for some in batched(texts, 64) for encoding in tokenize(some, add_special_tokens=False)]
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(ids, f"<u{self.width}").tobytes() for ids in self._ids(texts)]
+
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """A call costs more than a word does, so plain words are encoded together and cut at their ends."""
+        joined = self._ids([" ".join(some) for some in batched(words, _WORDS_PER_CALL)])
+        ids = np.fromiter(chain.from_iterable(joined), f"<u{self.width}")
+        data, ends = ids.tobytes(), (np.flatnonzero(self._ends_word[ids]) + 1) * self.width
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        """A plain word is looked up in small letters and apart from its closing mark, so fewer are new."""
+        words = split_words(texts)
+        tails = pc.utf8_ltrim(words.vocabulary, _PLAIN_LETTERS)
+        is_plain = pc.is_in(tails, pa.array(["", *_CLOSING_MARKS]))
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words.vocabulary, _CLOSING_MARKS)), words.vocabulary)
+        pieces = pc.binary_join_element_wise(self._look_up(stems), self._look_up(pc.if_else(is_plain, tails, "")), b"")
+        data, offsets = packed_bytes(pieces.take(words.codes))
         return [data[start:end].tobytes() for start, end in pairwise(offsets[words.offsets])]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        encoded, remembered = words.dictionary_encode(), self._shared.value[1]
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        pieces = np.fromiter(map(remembered.get, distinct), object, len(distinct))
+        is_plain = np.array(pc.equal(pc.utf8_ltrim(encoded.dictionary, _PLAIN_LETTERS), "")) & (distinct != "")
+        is_new = np.equal(pieces, None)
+        for chosen, encode in ((is_new & is_plain, self._encode_plain), (is_new & ~is_plain, self._encode_each)):
+            pieces[chosen] = np.fromiter(encode(distinct[chosen].tolist()), object)
+        short = (entry for entry in zip(distinct[is_new], pieces[is_new]) if len(entry[0]) <= _REMEMBERED_CHARS)
+        remembered.update(islice(short, _REMEMBERED_WORDS - len(remembered)))
+        return pa.array(pieces, pa.binary()).take(encoded.indices)

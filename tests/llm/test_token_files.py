@@ -76,6 +76,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder):
     chance = random.Random(0)
     pieces = [*" \t\n\x0b\x0c\r\x1c\x85  ́ͅΣİeA'st1.😀\x00", "<|endoftext|>", "'ll", "ᄀ", "ᅡ"]
     texts = ["".join(chance.choices(pieces, k=n % 30)) for n in range(3000)]
+    texts += [f"{letter} A{letter}, {letter}b. {letter}{letter}!?" for letter in map(chr, range(0x1000))]
     assert [tuple(np.frombuffer(ids, "<u2").tolist()) for ids in encoder.encode(pa.array(texts))] == plain_ids(texts)
 
 
