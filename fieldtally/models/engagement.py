@@ -12,12 +12,13 @@ GROUPS = 4
 Point = tuple[float, ...]
 
 
-def engagement_groups(status: DataFrame, max_passes: int = 100) -> DataFrame:
+def engagement_groups(status: DataFrame) -> DataFrame:
     """Each respondent's point and ``cluster_no``. Groups are numbered by rising attendance.
 
     The shares are fractions of a few waves, so most respondents share their point with many others.
     Lloyd's algorithm therefore runs on the distinct points, weighted. It starts from the split by
     whether each share reaches one half, needs no random seed, and can only improve on that split.
+    It runs until the centres no longer move, which must happen as there are finitely many splits.
     """
     n_waves = status.agg(F.count_distinct("wave")).scalar()
     people = status.groupBy("respondent_id").agg(
@@ -31,12 +32,10 @@ def engagement_groups(status: DataFrame, max_passes: int = 100) -> DataFrame:
     centres = _means(points, F.struct(F.col("completed_share") >= 0.5, F.col("unfinished_share") >= 0.5))
     if not centres:
         return people.withColumn("cluster_no", F.lit(0))
-    for _ in range(max_passes):
-        centres = _filled_up(points, centres)
-        moved = _means(points, _nearest(centres))
-        if moved == centres:
-            break
-        centres = moved
+    visited = []
+    while (centres := _filled_up(points, centres)) not in visited:
+        visited.append(centres)
+        centres = _means(points, _nearest(centres))
     return people.withColumn("cluster_no", _nearest(centres))
 
 

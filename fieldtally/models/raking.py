@@ -1,58 +1,50 @@
 """Raking: weights that give the completed interviews the make-up of everybody who started."""
 
 from collections.abc import Sequence
+from math import prod
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.cleaning import marker_value
 from fieldtally.functions.statuses import COMPLETED
 from fieldtally.operators.exports import INTERVIEW_KEY
-from fieldtally.operators.joins import join_on, salted_join
+from fieldtally.operators.joins import broadcast_if_small, salted_join
 from fieldtally.scratch import materialize
 
 MARGINS = ("age", "gender", "region")
 
 
-def rake(
-    interviews: DataFrame, margins: Sequence[str] = MARGINS, passes: int = 20, task_cells: int = 1_000_000
-) -> DataFrame:
+def rake(interviews: DataFrame, margins: Sequence[str] = MARGINS, passes: int = 20) -> DataFrame:
     """Each completed interview with its marker values and its ``weight`` after ``passes`` passes.
 
     Interviews with the same values always have the same weight, so the fitting works on the table of
-    value combinations and the interviews are only counted once and joined once. Up to ``task_cells``
-    combinations are fitted inside one task; beyond that, every step is a Spark job.
+    value combinations and the interviews are only counted once and joined once. A weight is the product
+    of one factor per margin, so that table is stored once, and a step is one aggregate that renews one
+    margin's factors.
     """
     values = [marker_value(F.col("markers"), name).alias(name) for name in margins]
     completed = F.col("status").eqNullSafe(COMPLETED).alias("completed")
     described = materialize(interviews.select(*INTERVIEW_KEY, *values, completed), "interviews")
-    cells = described.groupBy(*margins).agg(
-        F.count("*").alias("n_started"), F.count_if("completed").alias("n_completed"), F.lit(1.0).alias("weight")
-    )
-    cells = materialize(cells, "cells")
-    fit = _fit_in_task if cells.count() <= task_cells else _fit_in_steps
-    weights = fit(cells, margins, passes).select(*margins, "weight")
-    return salted_join(described.where("completed").drop("completed"), weights, margins, salt="record")
+    counts = [F.count("*").alias("n_started"), F.count_if("completed").alias("n_completed")]
+    cells = materialize(described.groupBy(*margins).agg(*counts), "cells")
 
+    factors = {}
+    for name in list(margins) * passes:
+        factors.pop(name, None)
+        factor = F.coalesce(F.try_divide(F.sum("n_started"), F.sum(F.col("n_completed") * F.col("weight"))), F.lit(1.0))
+        factors[name] = _computed(_weighted(cells, factors).groupBy(name).agg(factor.alias(f"{name}_factor")))
+    weights = materialize(_weighted(cells, factors).select(*margins, "weight"), "weights")
+    return salted_join(described.where("completed").drop("completed"), weights, margins, salt="record")
 
-def _fit_in_task(cells: DataFrame, margins: Sequence[str], passes: int) -> DataFrame:
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        table = table.sort_values(list(margins))
-        started, completed, weight = (table[name].to_numpy() for name in ("n_started", "n_completed", "weight"))
-        for value in [pd.factorize(table[name])[0] for name in margins] * passes:
-            target, reached = np.bincount(value, started), np.bincount(value, completed * weight)
-            weight = weight * np.divide(target, reached, out=np.ones_like(reached), where=reached > 0)[value]
-        return table.assign(weight=weight)
 
-    return materialize(cells.groupBy().applyInPandas(fit, cells.schema), "weights")
+def _weighted(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    for name, table in factors.items():
+        cells = cells.join(table, name)
+    return cells.withColumn("weight", prod((F.col(f"{name}_factor") for name in factors), start=F.lit(1.0)))
 
 
-def _fit_in_steps(cells: DataFrame, margins: Sequence[str], passes: int) -> DataFrame:
-    for name in list(margins) * passes:
-        factor = F.try_divide(F.sum("n_started"), F.sum(F.col("n_completed") * F.col("weight")))
-        factors = cells.groupBy(name).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
-        scaled = join_on(cells, factors, [name]).withColumn("weight", F.col("weight") * F.col("factor"))
-        cells = materialize(scaled.drop("factor"), "weights")
-    return cells
+def _computed(factors: DataFrame) -> DataFrame:
+    """Cut a step's lineage: a few factors are sent to the next step's tasks, and many are stored."""
+    sent = broadcast_if_small(factors)
+    return materialize(factors, "factors") if sent is factors else sent

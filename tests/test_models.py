@@ -41,8 +41,7 @@ def test_the_forecast_is_the_least_squares_fit(spark, data_dir, weeks):
     assert bag(forecast_completes(read_wave(spark, data_dir, WAVE), start, weeks)) == bag(expected)
 
 
-@pytest.mark.parametrize(("passes", "task_cells"), [(20, 1_000_000), (2, 0)])
-def test_raking_equals_scaling_each_interview(spark, data_dir, passes, task_cells):
+def test_raking_equals_scaling_each_interview(spark, data_dir):
     interviews = current_interviews(read_table(spark, data_dir, "responses"), ["status", "markers"])
     values, weights = {}, {}
     for row in interviews.collect():
@@ -52,14 +51,14 @@ def test_raking_equals_scaling_each_interview(spark, data_dir, passes, task_cell
         )
         if row.status == 3:
             weights[row.channel, row.record] = 1.0
-    for margin in list(range(len(MARGINS))) * passes:
+    for margin in list(range(len(MARGINS))) * 20:
         targets, reached = Counter(value[margin] for value in values.values()), defaultdict(float)
         for key, weight in weights.items():
             reached[values[key][margin]] += weight
         for key in weights:
             weights[key] *= targets[values[key][margin]] / reached[values[key][margin]]
 
-    raked = {row[:-1]: row.weight for row in rake(interviews, passes=passes, task_cells=task_cells).collect()}
+    raked = {row[:-1]: row.weight for row in rake(interviews).collect()}
     assert raked == pytest.approx({(*key, *values[key]): weight for key, weight in weights.items()}, rel=1e-9)
 
 
