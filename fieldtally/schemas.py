@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
 
@@ -88,6 +89,13 @@ TABLES: Mapping[str, Columns] = {
         "allowed_status": "array<int>",
     },
     "holidays": {"holiday_date": "date", "holiday_name": "string"},
+    "backchecks": {
+        "check_no": "bigint",
+        "channel": "string",
+        "record": "bigint",
+        "checked_at": "timestamp_ntz",
+        "outcome": "string",
+    },
 }
 
 # Types that can be widened to a declared one without loss.
@@ -103,8 +111,14 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def conform(rows: DataFrame, columns: Columns, name: str) -> DataFrame:
-    """The declared columns in declared order. Extra columns go; a missing or mistyped one is an error."""
+def conform(rows: DataFrame, columns: Columns, name: str, fill_absent: bool = False) -> DataFrame:
+    """The declared columns in declared order. Extra columns go; a mistyped one is an error.
+
+    So is a missing one, unless ``fill_absent`` asks for nulls in its place.
+    """
+    if fill_absent:
+        absent = {column: kind for column, kind in columns.items() if column not in rows.columns}
+        rows = rows.withColumns({column: F.lit(None).cast(kind) for column, kind in absent.items()})
     found = dict(rows.dtypes)
     faults = []
     for column, kind in columns.items():

@@ -1,7 +1,8 @@
 """Typed rows from many workbooks at once.
 
 A workbook cannot be split, so the unit of work is the file. An unusable file never fails the job: it
-gives no rows and a verdict that says why.
+gives no rows and a verdict that says why. A number that its column's type cannot hold becomes null,
+and is noted in the ``detail`` of a verdict that stays "ok".
 """
 
 import re
@@ -51,12 +52,17 @@ _VERDICT = {
 
 @dataclass(frozen=True)
 class Layout:
-    """What to read: columns found by their header in row 1, from ``sheets`` or else the first sheet."""
+    """What to read: columns found by their header in row 1, from ``sheets`` or else the first sheet.
+
+    With ``fill_absent``, a sheet needs only one of the columns. The others are null, and their headers are
+    listed in each row's ``filled_columns``.
+    """
 
     columns: Columns
     headers: Mapping[str, str] = field(default_factory=dict)
     sheets: tuple[str, ...] = ()
     missing_marks: frozenset[str] = MISSING_MARKS
+    fill_absent: bool = False
 
     @property
     def header_row(self) -> list[str]:
@@ -78,6 +84,11 @@ class Scan(NamedTuple):
     def unusable(self) -> DataFrame:
         return self.verdicts.where(F.col("verdict") != OK)
 
+    @property
+    def flawed(self) -> DataFrame:
+        """The unusable files, and the usable ones that lost a number."""
+        return self.verdicts.where((F.col("verdict") != OK) | F.col("detail").isNotNull())
+
 
 def scan_workbooks(files: DataFrame, layout: Layout, keep: Sequence[str], zipped: bool = False) -> Scan:
     """Decode every workbook of a file table once. ``keep`` names the columns that identify a file.
@@ -86,6 +97,8 @@ def scan_workbooks(files: DataFrame, layout: Layout, keep: Sequence[str], zipped
     ``zipped``, each file is an archive whose first member, named in ``member``, is the workbook.
     """
     row_columns = {"member": "string", "sheet": "string", "row_no": "bigint", **layout.columns}
+    if layout.fill_absent:
+        row_columns["filled_columns"] = "string"
     no_row, no_verdict = (None,) * len(row_columns), (None,) * len(_VERDICT)
 
     def decode(file: File) -> Iterator[tuple]:
@@ -125,6 +138,7 @@ class _Findings:
     missing: set[str] = field(default_factory=set)
     extra: set[str] = field(default_factory=set)
     bad_cell: str | None = None
+    lost_cell: str | None = None
 
     def verdict(self) -> tuple:
         missing, extra = ",".join(sorted(self.missing)), ",".join(sorted(self.extra))
@@ -133,7 +147,7 @@ class _Findings:
             "missing_column": missing,
             "bad_number": self.bad_cell,
         }
-        worst = next((fault for fault in faults.items() if fault[1]), (OK, None))
+        worst = next((fault for fault in faults.items() if fault[1]), (OK, self.lost_cell))
         return *worst, missing, extra, len(self.rows)
 
 
@@ -161,27 +175,32 @@ def _read_sheet(
 ) -> None:
     header: dict[str, int] = {}
     wanted: list[tuple[str, int | None, Callable[[Cell], Any]]] = []
-    filled = len(findings.rows)
+    filled, absent = len(findings.rows), []
     for row_no, cells in rows:
         if row_no == 1:
             # Read from the right, so that the leftmost of two equal headers wins.
             header = {_to_text(title): column for column, title in reversed(cells.items()) if title != ""}
             kinds = zip(layout.header_row, layout.columns.values())
             wanted = [(title, header.get(title), _CONVERTERS[kind]) for title, kind in kinds]
+            absent = [",".join(title for title, column, _ in wanted if column is None)] if layout.fill_absent else []
             continue
         values = []
         for title, column, convert in wanted:
             cell = cells.get(column)
             try:
                 values.append(None if cell is None or cell in layout.missing_marks else convert(cell))
-            except (ValueError, ArithmeticError):
+            except ArithmeticError:
+                findings.lost_cell = findings.lost_cell or f"row {row_no}, {title}: {cell!r} is out of range"
+                values.append(None)
+            except ValueError:
                 findings.bad_cell = findings.bad_cell or f"row {row_no}, {title}: {cell!r}"
-        findings.rows.append((*origin, row_no, *values))
+        findings.rows.append((*origin, row_no, *values, *absent))
         if cells:
             filled = len(findings.rows)
     # Rows below the data that hold formatting but no value are not data.
     del findings.rows[filled:]
-    findings.missing |= set(layout.header_row) - header.keys()
+    if not layout.fill_absent or header.keys().isdisjoint(layout.header_row):
+        findings.missing |= set(layout.header_row) - header.keys()
     findings.extra |= header.keys() - set(layout.header_row)
 
 

@@ -15,6 +15,9 @@ DAY_ZERO = datetime(1899, 12, 30)
 _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _DAYS_FROM_1900_TO_1904 = 1462
 
+# A number beyond these days is no date, whatever its cell's format.
+_FIRST_DAY, _LAST_DAY = (datetime.min - DAY_ZERO).days, (datetime.max - DAY_ZERO).days + 1439 / 1440
+
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?!D[89A-F])([0-9A-F]{4})_", re.IGNORECASE)
 
@@ -79,7 +82,7 @@ class Workbook:
             return raw
         if kind == "d":
             return DayNumber((datetime.fromisoformat(raw).replace(tzinfo=None) - DAY_ZERO) / timedelta(days=1))
-        if cell.get("s", "0") in self._date_styles:
+        if cell.get("s", "0") in self._date_styles and _FIRST_DAY <= float(raw) + self._day_offset <= _LAST_DAY:
             return DayNumber(float(raw) + self._day_offset)
         return int(raw) if raw.lstrip("-").isdigit() else float(raw)
 
