@@ -1,6 +1,7 @@
 """File naming conventions of the download, landing and history folders."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -13,9 +14,28 @@ EXPORT_DATE_FORMAT = "yyyyMMdd"
 ARCHIVE_STAMP_FORMAT = "%Y-%m-%d %H-%M-%S"
 
 
-def feed_of(file_name: Column, feeds: Iterable[str] = CHANNELS) -> Column:
-    """The feed whose name and an underscore start a landed file's name; null for stray files."""
-    return F.coalesce(*(F.when(file_name.startswith(f"{feed}_"), feed) for feed in feeds))
+@dataclass(frozen=True)
+class Feed:
+    """The landed files whose name starts with a match of ``pattern``; they are published as ``stem`` and date."""
+
+    name: str
+    pattern: str
+    stem: str
+
+
+Feeds = Sequence[Feed]
+
+CHANNEL_FEEDS: Feeds = tuple(Feed(channel, f"{channel}_", f"{channel}_") for channel in CHANNELS)
+
+
+def feed_of(file_name: Column, feeds: Feeds = CHANNEL_FEEDS) -> Column:
+    """The first feed that a landed file belongs to; null for stray files."""
+    return F.coalesce(*_names_if_matching(file_name, feeds))
+
+
+def all_feeds_of(file_name: Column, feeds: Feeds) -> Column:
+    """Every feed that a landed file belongs to."""
+    return F.array_compact(F.array(*_names_if_matching(file_name, feeds)))
 
 
 def archive_channel(file_name: Column) -> Column:
@@ -23,11 +43,11 @@ def archive_channel(file_name: Column) -> Column:
     return F.coalesce(*(F.when(file_name.endswith(f"{channel}.zip"), channel) for channel in CHANNELS))
 
 
-def dated_name(channel: Column, day: Column, book_no: Column | int = 1) -> Column:
+def dated_name(feed: Column, day: Column, book_no: Column | int = 1, feeds: Feeds = CHANNEL_FEEDS) -> Column:
     """``online_20240312.xlsx``; rows that outgrow one sheet go on in ``online_20240312_2.xlsx``."""
-    number = F.lit(book_no)
-    stem = F.concat_ws("_", channel, F.date_format(day, EXPORT_DATE_FORMAT), F.when(number > 1, number))
-    return F.concat(stem, F.lit(".xlsx"))
+    stem, number = F.coalesce(*(F.when(feed == known.name, known.stem) for known in feeds)), F.lit(book_no)
+    numbered_day = F.concat_ws("_", F.date_format(day, EXPORT_DATE_FORMAT), F.when(number > 1, number))
+    return F.concat(stem, numbered_day, F.lit(".xlsx"))
 
 
 def day_in_name(file_name: Column) -> Column:
@@ -50,3 +70,7 @@ def path_part(text: Column) -> Column:
     readable = F.left(F.btrim(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit("-")), F.lit(40))
     digest = F.left(F.sha2(text, 256), F.lit(16))
     return F.when(text.isNull(), "none").otherwise(F.concat_ws("-", F.nullif(readable, F.lit("")), digest))
+
+
+def _names_if_matching(file_name: Column, feeds: Feeds) -> list[Column]:
+    return [F.when(file_name.rlike(rf"\A(?:{feed.pattern})"), feed.name) for feed in feeds]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import is_weekend, weekdays_between
+from fieldtally.operators.joins import broadcast_if_small
 
 
 def with_holiday_flags(rows: DataFrame, day_column: str, holidays: DataFrame, **include_weekend: int) -> DataFrame:
@@ -17,8 +18,7 @@ def with_holiday_flags(rows: DataFrame, day_column: str, holidays: DataFrame, **
         if flag not in (0, 1):
             raise ValueError(f"The weekend flag of {name} must be 0 or 1, not {flag!r}.")
     day = F.col(day_column)
-    # One row per date, so the calendar bounds what is broadcast.
-    dates = F.broadcast(holidays.select(F.col("holiday_date").alias("_holiday")).distinct())
+    dates = broadcast_if_small(holidays.select(F.col("holiday_date").alias("_holiday")).distinct())
     listed = F.when(day.isNotNull(), F.col("_holiday").isNotNull())
     flags = {name: listed | is_weekend(day) if flag else listed for name, flag in include_weekend.items()}
     return rows.join(dates, day == F.col("_holiday"), "left").withColumns(flags).drop("_holiday")

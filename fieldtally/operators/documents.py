@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import markup
+from fieldtally.functions.statuses import BUCKETS
 from fieldtally.operators.reports import breakdown_order, totals
 
 # Table widths in percent of the page.
@@ -27,21 +29,50 @@ def html_tables(
     )
 
 
-def report_document(status_breakdown: DataFrame, segment_breakdown: DataFrame, run_date: date) -> DataFrame:
-    """The morning report as one row: a dated ``subject``, the HTML ``body`` and its ``n_rows``."""
+class Section(NamedTuple):
+    """One table of the morning report: its ``lines``, grouped by the column ``key``, in ``order``."""
+
+    title: str
+    lines: DataFrame
+    key: str
+    order: list[Column]
+    width: int = NARROW
+
+
+def report_sections(status_breakdown: DataFrame, segment_breakdown: DataFrame) -> list[Section]:
+    def total(title: str, breakdown: DataFrame, key: str) -> Section:
+        return Section(title, totals(breakdown, key), key, [F.col("is_total"), F.col(key)])
 
-    def total_table(breakdown: DataFrame, key: str) -> DataFrame:
-        lines = totals(breakdown, key)
-        return html_tables(lines, [], lines.drop("is_total").columns, [F.col("is_total"), F.col(key)], NARROW)
+    return [
+        total("Segment Total", segment_breakdown, "label"),
+        total("Status Total", status_breakdown, "sample_source"),
+        Section("Segment Breakdown", segment_breakdown, "label", breakdown_order("label")),
+        Section("Status Breakdown", status_breakdown, "sample_source", breakdown_order("sample_source"), WIDE),
+    ]
 
-    def breakdown_table(breakdown: DataFrame, key: str, width: int) -> DataFrame:
-        return html_tables(breakdown, [], breakdown.columns, breakdown_order(key), width)
 
+def report_lines(status_breakdown: DataFrame, segment_breakdown: DataFrame) -> DataFrame:
+    """The data rows of the morning report's four tables as one table, numbered within each ``section``."""
+    numbered = (
+        lines.withColumns(
+            {
+                "section": F.lit(title),
+                "position": F.row_number().over(Window.orderBy(*order)).cast("bigint"),
+                "group_name": F.col(key),
+            }
+        )
+        for title, lines, key, order, _ in report_sections(status_breakdown, segment_breakdown)
+    )
+    joined = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), numbered)
+    columns = ["section", "position", "is_total", "group_name", "completion_date", *BUCKETS]
+    return joined.fillna({"is_total": False}).select(*columns)
+
+
+def report_document(status_breakdown: DataFrame, segment_breakdown: DataFrame, run_date: date) -> DataFrame:
+    """The morning report as one row: a dated ``subject``, the HTML ``body`` and its ``n_rows``."""
     tables = {
-        "Segment Total": total_table(segment_breakdown, "label"),
-        "Status Total": total_table(status_breakdown, "sample_source"),
-        "Segment Breakdown": breakdown_table(segment_breakdown, "label", NARROW),
-        "Status Breakdown": breakdown_table(status_breakdown, "sample_source", WIDE),
+        title: html_tables(lines, [], lines.drop("is_total").columns, order, width)
+        for title, lines, _, order, width in report_sections(status_breakdown, segment_breakdown)
     }
     sections = (
         table.withColumns({"section_no": F.lit(number), "html": F.concat(F.lit(f"<h3>{title}</h3>"), "html")})

@@ -1,6 +1,7 @@
 """Choosing among daily exports. An export is the rows of one ``snapshot_date`` and ``channel``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -36,10 +37,45 @@ def newest_exports(responses: DataFrame, required: Iterable[str] = ()) -> DataFr
         raise MissingExportError(f"No export for: {', '.join(missing)}")
     if len(found) > _FILTER_CHANNELS:
         return join_on(responses, broadcast_if_small(newest), EXPORT_KEY, "left_semi")
-    exports = ((F.col("channel") == name) & (F.col("snapshot_date") == day) for name, day in found.items())
+    return exports_on(responses, found)
+
+
+def newest_days(responses: DataFrame) -> dict[str, date]:
+    """Each channel's latest day, for a job that must remember which exports it chose."""
+    return dict(responses.groupBy("channel").agg(F.max("snapshot_date")).collect())
+
+
+def exports_on(responses: DataFrame, days: Mapping[str, date]) -> DataFrame:
+    """The rows that each of the named channels exported on its given day."""
+    exports = (
+        (F.col("snapshot_date") == day) & F.col("channel").isin([name for name in days if days[name] == day])
+        for day in sorted(set(days.values()))
+    )
     return responses.where(reduce(or_, exports, F.lit(False)))
 
 
+def freshness(responses: DataFrame, channels: Sequence[str], run_date: date) -> DataFrame:
+    """For each morning from the first export to ``run_date``, the export that each channel's load takes.
+
+    Its ``verdict`` is ``fresh`` if it is of that day, ``stale`` if it is older, and ``missing`` without one.
+    """
+    channels, export_date = sorted(set(channels)), F.col("export_date")
+    known = responses.where(F.col("channel").isin(channels) & (F.col("snapshot_date") <= run_date))
+    exports = known.groupBy("channel", F.col("snapshot_date").alias("export_date")).agg(F.count("*").alias("n_rows"))
+    nothing_yet = responses.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(channels)), F.lit(None), "id")
+    next_date = F.lead(export_date).over(Window.partitionBy("channel").orderBy(export_date))
+    spans = exports.union(nothing_yet).withColumns(
+        {
+            "since": F.coalesce(export_date, exports.agg(F.min(export_date)).scalar(), F.lit(run_date)),
+            "until": F.coalesce(F.date_sub(next_date, 1), F.lit(run_date)),
+        }
+    )
+    age = F.datediff("morning", export_date)
+    verdict = F.when(age == 0, "fresh").when(age > 0, "stale").otherwise("missing")
+    mornings = spans.where("since <= until").withColumn("morning", F.explode(F.sequence("since", "until")))
+    return mornings.select("morning", "channel", export_date, age.alias("age_days"), "n_rows", verdict.alias("verdict"))
+
+
 def export_calendar(responses: DataFrame) -> DataFrame:
     """One row per export, with the days of its channel's exports before and after it."""
     by_day = Window.partitionBy("channel").orderBy("snapshot_date")

@@ -3,46 +3,67 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.names import day_in_name, feed_of
-from fieldtally.operators.joins import calendar_of
-from fieldtally.operators.ordered import greatest_row
+from fieldtally.functions.names import CHANNEL_FEEDS, Feeds, all_feeds_of, day_in_name, feed_of
+from fieldtally.operators.joins import broadcast_if_small, calendar_of
+from fieldtally.operators.ordered import greatest_row, pick_per_key
 from fieldtally.schemas import CHANNELS
 from fieldtally.sources.workbooks import OK
 
 SAMPLE_PART = "sample"
 
+# Some 100 MB of paths, which is enough for half a million sites.
+_BROADCAST_PATHS = 1_000_000
 
-def feed_files(files: DataFrame) -> DataFrame:
+
+def feed_files(files: DataFrame, feeds: Feeds = CHANNEL_FEEDS) -> DataFrame:
     """The files that belong to a feed, with that feed as ``channel``."""
-    return files.withColumn("channel", feed_of(F.col("file_name"))).where(F.col("channel").isNotNull())
+    return files.withColumn("channel", feed_of(F.col("file_name"), feeds)).where(F.col("channel").isNotNull())
 
 
-def newest_files(files: DataFrame) -> DataFrame:
+def newest_files(files: DataFrame, feeds: Feeds = CHANNEL_FEEDS) -> DataFrame:
     """Each site's newest file per feed, by modification time and then name; the date in the name is ignored.
 
-    Winners are found on the names alone, so contents never pass through the aggregate.
+    Where the table holds the files' contents, winners are found on the names alone and sent to its scan,
+    so that no content is shuffled to choose.
+    """
+    if "file_bytes" in files.columns:
+        winners = broadcast_if_small(_newest(files, feeds, ["file_path"]).select("file_path"), _BROADCAST_PATHS)
+        return feed_files(files, feeds).join(winners, "file_path", "left_semi")
+    return _newest(files, feeds, files.drop("folder").columns)
+
+
+def routed(files: DataFrame, feeds: Feeds) -> DataFrame:
+    """One row per listed folder and feed: ``n_matches``, and the newest match's ``source_file`` and ``location``.
+
+    A file counts for every feed whose pattern it matches.
     """
-    return feed_files(files).join(_newest_paths(files), "file_path", "left_semi")
+    offered = files.withColumn("feeds", all_feeds_of(F.col("file_name"), feeds))
+    offered = offered.withColumn("feed", F.explode(F.lit([feed.name for feed in feeds])))
+    match = F.when(F.array_contains("feeds", F.col("feed")), F.struct("mtime", "file_name", "location"))
+    chosen = pick_per_key(offered, ["folder", "feed"], F.count(match).alias("n_matches"), F.max(match).alias("newest"))
+    return chosen.select("folder", "feed", "n_matches", F.col("newest.file_name").alias("source_file"), "newest.location")
 
 
-def catalog(files: DataFrame) -> DataFrame:
+def catalog(files: DataFrame, feeds: Feeds = CHANNEL_FEEDS) -> DataFrame:
     """Every listed file with its ``feed``, null for stray files, and whether it ``is_newest`` there."""
-    marked = files.join(_newest_paths(files).withColumn("won", F.lit(True)), "file_path", "left")
+    winners = _newest(files, feeds, ["file_path"]).select("file_path", F.lit(True).alias("won"))
+    marked = files.join(winners, "file_path", "left")
     return marked.select(
         "file_path",
         "folder",
         "file_name",
         "mtime",
         "n_bytes",
-        feed_of(F.col("file_name")).alias("feed"),
+        feed_of(F.col("file_name"), feeds).alias("feed"),
         F.col("won").isNotNull().alias("is_newest"),
     )
 
 
-def missing_feeds(files: DataFrame) -> DataFrame:
+def missing_feeds(files: DataFrame, feeds: Feeds = CHANNEL_FEEDS) -> DataFrame:
     """The folders and feeds for which there is no file at all."""
-    feeds = files.groupBy("folder").agg(F.collect_set(feed_of(F.col("file_name"))).alias("feeds"))
-    return feeds.select("folder", F.explode(F.array_except(F.lit(list(CHANNELS)), "feeds")).alias("feed"))
+    present = files.groupBy("folder").agg(F.collect_set(feed_of(F.col("file_name"), feeds)).alias("feeds"))
+    absent = F.array_except(F.lit([feed.name for feed in feeds]), "feeds")
+    return present.select("folder", F.explode(absent).alias("feed"))
 
 
 def undelivered(files: DataFrame, sites: DataFrame) -> DataFrame:
@@ -80,6 +101,5 @@ def site_failures(files: DataFrame, export_verdicts: DataFrame, sample_verdicts:
     return checked.where(F.col("verdict") != OK).select("folder", "part", "file_name", "verdict", "detail")
 
 
-def _newest_paths(files: DataFrame) -> DataFrame:
-    winners = greatest_row(feed_files(files), ["folder", "channel"], ["mtime", "file_name"], ["file_path"])
-    return winners.select("file_path")
+def _newest(files: DataFrame, feeds: Feeds, columns: list[str]) -> DataFrame:
+    return greatest_row(feed_files(files, feeds), ["folder", "channel"], ["mtime", "file_name"], columns)

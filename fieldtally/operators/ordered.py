@@ -13,7 +13,9 @@ from pyspark.sql.window import WindowSpec
 
 from fieldtally.operators.joins import HotKeys, key_hash
 from fieldtally.scratch import materialize
-from fieldtally.sizing import tasks_for
+from fieldtally.sizing import shuffle_tasks, tasks_for
+
+_MOST_BLOCKS = 1_000
 
 
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -64,6 +66,20 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(ranged.withColumn("range_no", F.spark_partition_id()), "ranges")
 
 
+def even_blocks(rows: DataFrame, column: str) -> str:
+    """SQL that cuts an integer column at its quantiles, so that blocks are even however its values are spaced."""
+    n_blocks = min(2 * shuffle_tasks(rows.sparkSession), _MOST_BLOCKS)
+    quantiles = rows.agg(F.percentile_approx(column, [share / n_blocks for share in range(n_blocks)])).first()[0]
+
+    def search(starts: list[int]) -> str:
+        middle = len(starts) // 2
+        if not middle:
+            return str(starts[0])
+        return f"if({column} < {starts[middle]}, {search(starts[:middle])}, {search(starts[middle:])})"
+
+    return search(sorted(set(quantiles or [0])))
+
+
 def with_position(rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each key's rows from 1."""
     ranged = in_ranges(rows, *keys, *order)

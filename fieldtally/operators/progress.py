@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from fieldtally.functions.cleaning import PART_ONE_DONE, marker_tags
 from fieldtally.functions.statuses import COMPLETED, DISQUALIFIED, OVER_QUOTA, UNFINISHED
 from fieldtally.operators.calendar import working_days_since
+from fieldtally.operators.exports import BY_INTERVIEW
 from fieldtally.operators.joins import broadcast_if_small, calendar_of, join_on
-from fieldtally.operators.ordered import earlier_rows
+from fieldtally.operators.ordered import earlier_rows, greatest_row, pick_per_key
 from fieldtally.schemas import ONLINE
 from fieldtally.scratch import materialize
 
 WAVE_NAME = r"\AWave ([1-9]\d{0,3})\z"
 
+# The outcomes of a call-back that say whether the interview took place.
+CONFIRMED, FALSIFIED = "confirmed", "falsified"
+
 
 def completion_pace(status: DataFrame) -> DataFrame:
     """Completions per wave, source and day, with running total, last week's count and share done."""
@@ -142,3 +146,32 @@ def draw_backchecks(wave_rows: DataFrame, one_in: int = 10, seed: str = "backche
     draw_no = F.col("before") + F.row_number().over(Window.partitionBy(*block).orderBy("lot"))
     ranked = reached.select("respondent_id", "sample_source", draw_no.alias("draw_no"), "n_completed")
     return ranked.where(F.col("draw_no") <= quota)
+
+
+def falsified_shares(responses: DataFrame, sample_frame: DataFrame, backchecks: DataFrame, z: float = 1.96) -> DataFrame:
+    """Per channel and source, the share of checked completed interviews that a call-back found falsified.
+
+    An interview counts by its newest row, and once however often it was called. ``rate_low`` and
+    ``rate_high`` bound Wilson's score interval, which also holds for the few checks of a small source.
+    """
+    current = greatest_row(responses.dropna(subset="record"), BY_INTERVIEW, ["snapshot_date", "row_no"], ["id", "status"])
+    calls = backchecks.where(F.col("outcome").isin(CONFIRMED, FALSIFIED))
+    findings = calls.groupBy(*BY_INTERVIEW).agg(F.bool_or(F.col("outcome") == FALSIFIED).alias("falsified"))
+    checked = current.where(F.col("status") == COMPLETED).join(findings, BY_INTERVIEW, "left")
+
+    # Counting per link first leaves one row of a link that many interviews share.
+    link = ["channel", "id"]
+    counts = {"n_completed": F.count("*"), "n_checked": F.count("falsified"), "n_falsified": F.count_if("falsified")}
+    per_link = checked.groupBy(*link).agg(*(count.alias(name) for name, count in counts.items()))
+    sources = pick_per_key(sample_frame, link, F.min_by("sample_source", "frame_row_no").alias("sample_source"))
+    per_source = join_on(per_link, sources, link, "left").groupBy("channel", "sample_source")
+
+    n, falsified = F.nullif("n_checked", F.lit(0)), F.col("n_falsified")
+    centre, reach = falsified + z**2 / 2, z * F.sqrt(falsified * (1 - falsified / n) + z**2 / 4)
+    return per_source.agg(*(F.sum(name).alias(name) for name in counts)).withColumns(
+        {
+            "rate": falsified / n,
+            "rate_low": F.when(falsified > 0, centre - reach).otherwise(0) / (n + z**2),
+            "rate_high": F.when(falsified == n, 1).otherwise((centre + reach) / (n + z**2)),
+        }
+    )

@@ -18,6 +18,7 @@ from fieldtally.functions.statuses import (
     stored_bucket,
 )
 from fieldtally.functions.times import time_literal
+from fieldtally.operators.joins import join_on
 
 TOTAL = "Total"
 
@@ -63,7 +64,7 @@ def updated_after(survey_info: DataFrame, cutoff: datetime) -> DataFrame:
 
 def labelled_pairs(survey_info: DataFrame, segments: DataFrame, cutoff: datetime) -> DataFrame:
     """In-house rows updated after ``cutoff``, each paired with its ID's segment rows and labelled."""
-    pairs = updated_after(survey_info, cutoff).join(segments, "id")
+    pairs = join_on(updated_after(survey_info, cutoff), segments.dropna(subset="id"), ["id"])
     return pairs.withColumn("label", segment_label(F.col("segment_name"), F.col("survey_type")))
 
 

@@ -2,15 +2,37 @@
 
 import hashlib
 from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fieldtally.scratch import materialize
+from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.sizing import spread
 from fieldtally.sources.files import File, content_of, flat_map
 from fieldtally.storage import file_exists, read_file, write_file
 
 
+class FileSet:
+    """Files that a rerun replaces as a whole, without deleting any.
+
+    Each run writes into its own ``new_folder``. Committing the ``manifest`` makes that the current one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.manifest = VersionedTable(spark, f"{folder}/manifest")
+        self.new_folder = f"{folder}/run-{self.manifest.version.number + 1:06d}-{uuid4().hex[:8]}"
+
+    @property
+    def current_folder(self) -> str:
+        """The folder that holds exactly the files of the manifest."""
+        return self.manifest.version.notes["folder"]
+
+    def commit(self, listing: DataFrame) -> DataFrame:
+        self.manifest.replace(listing, folder=self.new_folder)
+        return self.manifest.read()
+
+
 def write_files(
     files: DataFrame, target: Column, content: Callable[[File], bytes] = content_of, replace: bool = True
 ) -> DataFrame:

@@ -17,6 +17,9 @@ def write_snapshots(rows: DataFrame, folder: str, day_column: str) -> None:
 
 def read_snapshots(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """The table in its declared columns."""
-    rows = spark.read.schema(ddl(columns)).parquet(folder).select(*columns)
-    # A channel is never null, but an empty partition value is read back as one.
+    return with_channel(spark.read.schema(ddl(columns)).parquet(folder).select(*columns))
+
+
+def with_channel(rows: DataFrame) -> DataFrame:
+    """A channel is never null, but an empty partition value is read back as one."""
     return rows.withColumn("channel", F.coalesce("channel", F.lit("")))

@@ -6,7 +6,9 @@ the table it replaces, and nothing is ever deleted. A table has one writer at a
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from fieldtally.storage import HadoopPath
 
+PARTS_PER_TIER = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -24,14 +28,19 @@ class Version:
     parts: list[str] = field(default_factory=list)
     schema: dict[str, Any] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    partitioned: bool = False
 
 
 class VersionedTable:
-    """A table as of the moment it was opened, plus this object's own commits."""
+    """A table as of the moment it was opened, plus this object's own commits.
+
+    A writer may name columns to ``partition_by`` within each sub-folder; readers need not know them.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = folder
+        self._partition_by = partition_by
         self._commits = HadoopPath(spark, f"{folder}/_commits")
         numbers = [int(name) for name in self._commits.names() if name.isdigit()]
         self.version = self._load(max(numbers)) if numbers else Version()
@@ -45,20 +54,37 @@ class VersionedTable:
         if not self.exists:
             raise FileNotFoundError(f"Nothing is committed in {self.folder}.")
         version = self.version if number is None else self._load(number)
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(f"{self.folder}/{part}" for part in version.parts))
+        return self._read_parts(version, version.parts)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._commit(rows, [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows, self.version.parts, notes)
+        """Add rows. Every 16th commit also takes in the last 15 parts, every 256th the last 255, and so on.
+
+        So the list of parts, and how often a row is rewritten, grow with the logarithm of the commits.
+        """
+        number, span = self.version.number + 1, 1
+        while number % (span * PARTS_PER_TIER) == 0:
+            span *= PARTS_PER_TIER
+        kept = [part for part in self.version.parts if int(part[1:].partition("-")[0]) <= number - span]
+        if recent := self.version.parts[len(kept) :]:
+            rows = rows.unionByName(self._read_parts(self.version, recent))
+        self._commit(rows, kept, notes)
+
+    def _read_parts(self, version: Version, parts: list[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(version.schema), [f"{self.folder}/{part}" for part in parts]
+        if not version.partitioned:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # Spark finds partition folders below one root at a time, and puts their columns last.
+        return reduce(DataFrame.union, map(self.spark.read.schema(schema).parquet, paths)).select(*schema.names)
 
     def _commit(self, rows: DataFrame, kept_parts: list[str], notes: dict[str, Any]) -> None:
         number = self.version.number + 1
         part = f"v{number:06d}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        version = Version(number, [*kept_parts, part], rows.schema.jsonValue(), self.version.notes | notes)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self.folder}/{part}")
+        partitioned = self.version.partitioned or bool(self._partition_by)
+        version = Version(number, [*kept_parts, part], rows.schema.jsonValue(), self.version.notes | notes, partitioned)
         self._commits.create(f"{number:06d}", json.dumps(asdict(version)))
         self.version = version
 

@@ -25,7 +25,14 @@ from fieldtally.storage import DRAFT_PREFIX, HadoopPath, connect, read_file
 File = dict[str, Any]
 
 _BATCH_ROWS = 10_000
-_LISTING = {"file_path": "string", "file_name": "string", "mtime": "timestamp_ntz", "n_bytes": "bigint"}
+_LISTING = {
+    "folder": "string",
+    "file_path": "string",
+    "file_name": "string",
+    "mtime": "timestamp_ntz",
+    "n_bytes": "bigint",
+    "skipped": "string",
+}
 
 
 def flat_map(
@@ -61,28 +68,41 @@ def location_in(spark: SparkSession, root: str, *parts: Column | str) -> Column:
     return F.concat_ws("/", F.lit(HadoopPath(spark, root).location), *parts)
 
 
-def list_files(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
-    """The files in the sub-folders of ``root``, each sub-folder listed by a task.
+def list_entries(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
+    """What lies in ``root`` and its sub-folders, each sub-folder listed by a task.
 
-    Columns: ``folder``, ``file_path`` (below ``root``), ``file_name``, ``mtime`` (UTC), ``n_bytes`` and
-    ``location``. Spark's ``binaryFile`` source would hide empty files, and an empty upload must be seen.
+    Columns: ``folder``, ``file_path`` (below ``root``), ``file_name``, ``mtime`` (UTC), ``n_bytes``,
+    ``location``, and why an entry is ``skipped`` if it is no file of a sub-folder. Spark's ``binaryFile``
+    source would hide empty files, and an empty upload must be seen.
     """
     area = HadoopPath(spark, root).location
-    folders = flat_map(spark.range(1, numPartitions=1), partial(_sub_folders, area), {"folder": "string"})
-    files = flat_map(spread(folders, "folder"), partial(_files, area, recursive), _LISTING, ["folder"])
-    return files.withColumn("location", location_in(spark, root, "file_path"))
+    tops = flat_map(spark.range(1, numPartitions=1), partial(_top_entries, area), {"name": "string", "is_file": "boolean"})
+    entries = flat_map(spread(tops, "name"), partial(_entries, area, recursive), _LISTING)
+    return entries.withColumn("location", location_in(spark, root, "file_path"))
+
+
+def files_among(entries: DataFrame) -> DataFrame:
+    """The file table of the entries that are not skipped."""
+    return entries.where(F.col("skipped").isNull()).drop("skipped")
+
+
+def list_files(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
+    return files_among(list_entries(spark, root, recursive))
 
 
-def _sub_folders(root: str, _: File) -> Iterator[tuple]:
+def _top_entries(root: str, _: File) -> Iterator[tuple]:
     store, path = connect(root)
-    for entry in store.get_file_info(fs.FileSelector(path)):
-        if entry.type == fs.FileType.Directory:
-            yield (entry.base_name,)
+    return ((entry.base_name, entry.is_file) for entry in store.get_file_info(fs.FileSelector(path)))
 
 
-def _files(root: str, recursive: bool, site: File) -> Iterator[tuple]:
-    store, path = connect(f"{root}/{site['folder']}")
+def _entries(root: str, recursive: bool, top: File) -> Iterator[tuple]:
+    if top["is_file"]:
+        yield None, top["name"], top["name"], None, None, "outside_any_folder"
+        return
+    store, path = connect(f"{root}/{top['name']}")
     for entry in store.get_file_info(fs.FileSelector(path, recursive=recursive)):
+        names = top["name"], top["name"] + entry.path.removeprefix(path), entry.base_name
         if entry.is_file and not entry.base_name.startswith(DRAFT_PREFIX):
-            mtime = EPOCH + timedelta(microseconds=entry.mtime_ns // 1000)
-            yield site["folder"] + entry.path.removeprefix(path), entry.base_name, mtime, entry.size
+            yield *names, EPOCH + timedelta(microseconds=entry.mtime_ns // 1000), entry.size, None
+        elif not entry.is_file and not recursive:
+            yield *names, None, None, "nested_folder"
