@@ -7,23 +7,35 @@ watermark could bound a state store, and tables can be read by every other job a
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtally.sinks.versioned import VersionedTable
 
 
-def drain(writer: DataStreamWriter, folder: str) -> None:
+def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Process everything that has landed since the last call, then stop.
 
     Batch numbers only have a meaning within one checkpoint, so it is kept in the job's ``folder``,
     together with the tables that record them.
     """
-    writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/_checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
-    drain(stream.writeStream.foreachBatch(apply), folder)
+def for_each_row_once(files: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """``for_each_batch`` on a stream of Parquet files, for jobs in which a doubled row would count twice.
+
+    If one file's name holds a glob character, Spark reads the batch's other files twice. Such a batch
+    shows by its files' first rows, and is made unique by file and position; real repeats stay.
+    """
+
+    def apply_once(rows: DataFrame, batch_id: int) -> None:
+        doubled = rows.where("_place.row_index = 0").groupBy("_place").count().where("count > 1").count()
+        apply((rows.dropDuplicates(["_place"]) if doubled else rows).drop("_place"), batch_id)
+
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    for_each_batch(files.withColumn("_place", place), folder, apply_once)
 
 
 def lacks_batch(table: VersionedTable, batch_id: int) -> bool:

@@ -10,7 +10,7 @@ from fieldtally.operators.exports import BY_INTERVIEW
 from fieldtally.operators.ordered import greatest_row
 from fieldtally.operators.reports import segment_counts
 from fieldtally.sinks.versioned import VersionedTable
-from fieldtally.streaming.batches import fold_once, for_each_batch, stored
+from fieldtally.streaming.batches import fold_once, for_each_batch, for_each_row_once, stored
 
 _VERSION = ["snapshot_date", "row_no"]
 
@@ -50,5 +50,5 @@ def track_segment_counts(survey_info: DataFrame, segments: DataFrame, cutoff: da
     def apply(rows: DataFrame, batch_id: int) -> None:
         fold_once(live, segment_counts(rows, segments, cutoff), batch_id, added_up)
 
-    for_each_batch(survey_info, folder, apply)
+    for_each_row_once(survey_info, folder, apply)
     return stored(live, segment_counts(survey_info, segments, cutoff).schema)

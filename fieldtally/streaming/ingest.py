@@ -7,73 +7,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.cleaning import respondent_id
+from fieldtally.functions.names import CHANNEL_FEEDS, Feeds, feed_of
 from fieldtally.functions.times import parse_export_time
 from fieldtally.operators.landing import feed_files
-from fieldtally.schemas import CHANNELS, EXPORT, ddl
+from fieldtally.schemas import EXPORT, ddl
 from fieldtally.sinks.versioned import VersionedTable, publish
-from fieldtally.sources.files import list_files
+from fieldtally.sources.files import list_entries
 from fieldtally.sources.tables import file_stream
 from fieldtally.sources.workbooks import EXPORT_LAYOUT, scan_workbooks
-from fieldtally.streaming.batches import append_once, drain, for_each_batch, stored
+from fieldtally.storage import HadoopPath
+from fieldtally.streaming.batches import append_once, for_each_batch, for_each_row_once, stored
 
 WORKBOOK_ROWS = {"folder": "string", "file_name": "string", "row_no": "bigint", "channel": "string", **EXPORT}
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
+# The paths that Spark's file source takes to be hidden, or still being copied.
+_HIDDEN_PATH = r"(\A|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
 
-def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
-    """Append a stream of export rows, typed, to ``<folder>/rows`` by day, and return that table.
 
-    Spark's file sink keeps its own log of committed files, so a stop neither loses nor doubles a row.
-    """
-    typed = responses.select(
-        "row_no",
-        "snapshot_date",
-        "channel",
-        "record",
-        respondent_id().alias("respondent_id"),
-        "status",
-        "end_part_code",
-        parse_export_time(F.col("date_text")).alias("completion_ts"),
-    )
-    writer = typed.writeStream.format("parquet").partitionBy("snapshot_date").option("path", f"{folder}/rows")
-    drain(writer, folder)
-    return responses.sparkSession.read.schema(typed.schema).parquet(f"{folder}/rows").select(*typed.columns)
+def ingest_responses(responses: DataFrame, folder: str) -> DataFrame:
+    """Append a stream of export rows, typed, to ``<folder>/rows`` by day, and return that table."""
+    ingested = VersionedTable(responses.sparkSession, f"{folder}/rows", partition_by=["snapshot_date"])
+    for_each_row_once(responses, folder, lambda rows, batch_id: append_once(ingested, _typed(rows), batch_id))
+    return stored(ingested, _typed(responses).schema)
 
 
 def ingest_workbooks(
-    spark: SparkSession, landing: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, folder: str, files_per_batch: int | None = None, feeds: Feeds = CHANNEL_FEEDS
 ) -> DataFrame:
     """Append the rows of each new export workbook to ``<folder>/rows``, and return that table.
 
-    Damaged files are listed in ``unusable_files``. Spark's file source passes over empty ones until
-    they have content; those now waiting are listed in ``empty_files``. A file is known by its path, so
-    one that is rewritten under the same name is not read again.
+    Damaged files are listed in ``unusable_files``. What the stream does not see is listed in
+    ``passed_over``: exports that are still empty or bear a hidden name, and anything outside the sites'
+    folders or nested in them. A file is known by its path, so one that is rewritten is not read again.
     """
     ingested, unusable = (VersionedTable(spark, f"{folder}/{name}") for name in ("rows", "unusable_files"))
 
     def apply(files: DataFrame, batch_id: int) -> None:
-        scan = scan_workbooks(files, EXPORT_LAYOUT, ["folder", "file_name", "channel"])
-        append_once(unusable, scan.unusable, batch_id)
+        # If one file's name holds a glob character, Spark lists the batch's other files twice.
+        scan = scan_workbooks(files.distinct(), EXPORT_LAYOUT, ["folder", "file_name", "channel"])
+        append_once(unusable, scan.flawed, batch_id)
         append_once(ingested, scan.rows.withColumn("id_temp", respondent_id()).select(*WORKBOOK_ROWS), batch_id)
 
     with _listing_in_few_tasks(spark):
-        for_each_batch(_arriving_exports(spark, landing, files_per_batch), folder, apply)
-    empty = feed_files(list_files(spark, landing)).where(F.col("n_bytes") == 0)
-    publish(empty.select("folder", "file_name", "mtime"), f"{folder}/empty_files")
+        for_each_batch(feed_files(_arriving_files(spark, landing, files_per_batch), feeds), folder, apply)
+    publish(_passed_over(list_entries(spark, landing), feeds), f"{folder}/passed_over")
     return stored(ingested, ddl(WORKBOOK_ROWS))
 
 
-def _arriving_exports(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
-    """A streaming file table. Only names pass through it; the task that decodes a workbook reads it."""
-    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
-    pieces = F.split("path", "/")
-    files = reader.load(f"{landing}/*/{{{','.join(CHANNELS)}}}_*").select(
-        F.element_at(pieces, -2).alias("folder"),
-        F.element_at(pieces, -1).alias("file_name"),
-        F.col("path").alias("location"),
+def _typed(responses: DataFrame) -> DataFrame:
+    return responses.select(
+        "row_no",
+        "snapshot_date",
+        "channel",
+        "record",
+        respondent_id().alias("respondent_id"),
+        "status",
+        "end_part_code",
+        parse_export_time(F.col("date_text")).alias("completion_ts"),
     )
-    return feed_files(files)
+
+
+def _arriving_files(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+    """A streaming file table. Only names pass through it; the task that decodes a workbook reads it.
+
+    The area is listed and not globbed, since Hadoop's globs fail on a name with a colon.
+    """
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
+    pieces = F.split(F.substr("path", F.lit(len(HadoopPath(spark, landing).location) + 2)), "/")
+    files = reader.load(landing).where(F.size(pieces) == 2)
+    return files.select(F.get(pieces, 0), F.get(pieces, 1), "path").toDF("folder", "file_name", "location")
+
+
+def _passed_over(entries: DataFrame, feeds: Feeds) -> DataFrame:
+    unseen = F.when(F.col("file_path").rlike(_HIDDEN_PATH), "hidden_name").when(F.col("n_bytes") == 0, "empty")
+    reason = F.coalesce("skipped", F.when(feed_of(F.col("file_name"), feeds).isNotNull(), unseen))
+    return entries.select("folder", "file_name", "mtime", reason.alias("reason")).dropna(subset="reason")
 
 
 @contextmanager

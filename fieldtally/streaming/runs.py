@@ -2,19 +2,22 @@
 
 A batch touches few of the runs ever logged, so it is not merged by rewriting the log. Its calls are
 reduced to one summary per run and appended. Summaries are minima and maxima, so those of one run
-combine in any order, on reading and whenever the log is compacted.
+combine in any order when the log is read.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.functions.times import time_literal
 from fieldtally.operators.runs import END_STATUSES, accepted_calls, refused_calls
+from fieldtally.scratch import materialize
 from fieldtally.sinks.versioned import VersionedTable
-from fieldtally.streaming.batches import append_once, fold_once, for_each_batch, lacks_batch, stored
+from fieldtally.streaming.batches import append_once, for_each_batch, lacks_batch, stored
 
-COMPACT_AFTER = 16
+# Up to this many runs are looked up by a literal filter, which lets Parquet skip the pages without them.
+_FILTER_RUNS = 2_000
 
 _SUMMARY = """
     log_id string,
@@ -22,19 +25,20 @@ _SUMMARY = """
     last struct<event_ts: timestamp_ntz, seq: bigint, status: int, message: string>,
     ended_at timestamp_ntz
 """
-_WATCHED = "log_id string, task_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, overdue boolean"
+_WATCHED = f"{_SUMMARY}, overdue boolean"
 
 
 def track_run_log(events: DataFrame, folder: str) -> DataFrame:
     """Merge a stream of calls into the run log under ``folder``, and return the log.
 
-    Calls that name no run are set aside in ``<folder>/refused``.
+    Calls that name no run are set aside, each once, in ``<folder>/refused``.
     """
     summaries, refused = (VersionedTable(events.sparkSession, f"{folder}/{name}") for name in ("runs", "refused"))
 
     def apply(calls: DataFrame, batch_id: int) -> None:
-        append_once(refused, refused_calls(calls), batch_id)
-        _add_calls(summaries, accepted_calls(calls), batch_id)
+        nameless = refused_calls(calls)
+        append_once(refused, nameless.join(refused.read(), "seq", "left_anti") if refused.exists else nameless, batch_id)
+        append_once(summaries, _summarised(calls), batch_id)
 
     for_each_batch(events, folder, apply)
     return read_run_log(events.sparkSession, folder)
@@ -58,46 +62,54 @@ def track_overdue_runs(events: DataFrame, folder: str, limit: timedelta = timede
     ``<folder>/watched`` holds the runs that are not known to have ended in time; they are ``overdue``
     once the newest call of any task lies beyond their deadline. A batch looks again at the runs it
     touches, so a late call can take a run off the list, or put it on by moving its start.
+
+    If some of a run's calls end in time and so do the rest, the run does. So the history is only asked
+    about runs that are not watched and that look late by the batch alone.
     """
     summaries, watched = (VersionedTable(events.sparkSession, f"{folder}/{name}") for name in ("runs", "watched"))
+    deadline = F.col("first.event_ts") + F.lit(limit)
+    looks_late = F.col("ended_at").isNull() | (F.col("ended_at") > deadline)
 
     def apply(calls: DataFrame, batch_id: int) -> None:
-        _add_calls(summaries, calls, batch_id)
         if not lacks_batch(watched, batch_id):
             return
-        touched = calls.select("log_id").distinct()
-        deadline = F.col("started_at") + F.lit(limit)
-        late = (
-            _combined(summaries.read().join(touched, "log_id", "left_semi"))
-            .select("log_id", "first.task_id", F.col("first.event_ts").alias("started_at"), "ended_at")
-            .where(F.col("ended_at").isNull() | (F.col("ended_at") > deadline))
-        )
+        runs = touched = materialize(_summarised(calls), "runs")
         if watched.exists:
-            late = late.unionByName(watched.read().drop("overdue").join(touched, "log_id", "left_anti"))
-        now = summaries.read().agg(F.max("last.event_ts")).scalar()
-        watched.replace(late.withColumn("overdue", deadline < now), batch_id=batch_id)
+            suspects = touched.where(looks_late).join(watched.read(), "log_id", "left_anti").select("log_id")
+            runs = _combined(touched.union(watched.read().drop("overdue")).union(_history(summaries, suspects)))
+        append_once(summaries, touched, batch_id)
+        # Calls that name no run move the clock too.
+        before = datetime.fromisoformat(watched.version.notes.get("clock", datetime.min.isoformat()))
+        clock = max(before, calls.agg(F.max("event_ts")).first()[0] or before)
+        late = runs.where(looks_late).withColumn("overdue", deadline < time_literal(clock))
+        watched.replace(late, batch_id=batch_id, clock=clock.isoformat())
 
-    # Calls that name no run stay in: they match no run, but they do move the clock.
     for_each_batch(events.withColumn("message", F.lit(None).cast("string")), folder, apply)
     return read_overdue_runs(events.sparkSession, folder)
 
 
 def read_overdue_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The list that ``track_overdue_runs`` keeps under ``folder``."""
-    return stored(VersionedTable(spark, f"{folder}/watched"), _WATCHED).where("overdue").drop("overdue")
+    overdue = stored(VersionedTable(spark, f"{folder}/watched"), _WATCHED).where("overdue")
+    return overdue.select("log_id", "first.task_id", F.col("first.event_ts").alias("started_at"), "ended_at")
+
+
+def _history(summaries: VersionedTable, runs: DataFrame) -> DataFrame:
+    log_ids = [log_id for (log_id,) in runs.take(_FILTER_RUNS + 1)]
+    if len(log_ids) > _FILTER_RUNS:
+        return summaries.read().join(runs, "log_id", "left_semi")
+    return summaries.read().where(F.col("log_id").isin(log_ids))
 
 
-def _add_calls(summaries: VersionedTable, calls: DataFrame, batch_id: int) -> None:
-    single_calls = calls.select(
+def _summarised(calls: DataFrame) -> DataFrame:
+    """One summary per run, sorted so that the stored pages' ranges of IDs do not overlap."""
+    single_calls = accepted_calls(calls).select(
         "log_id",
         F.struct("event_ts", "seq", "task_id").alias("first"),
         F.struct("event_ts", "seq", "status", "message").alias("last"),
         F.when(F.col("status").isin(*END_STATUSES), F.col("event_ts")).alias("ended_at"),
     )
-    if len(summaries.version.parts) < COMPACT_AFTER:
-        append_once(summaries, _combined(single_calls), batch_id)
-    else:
-        fold_once(summaries, single_calls, batch_id, _combined)
+    return _combined(single_calls).sortWithinPartitions("log_id")
 
 
 def _combined(summaries: DataFrame) -> DataFrame:
