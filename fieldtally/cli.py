@@ -6,15 +6,17 @@ error, so that a scheduler can alert and run it again.
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.functions.names import CHANNEL_FEEDS, Feed, Feeds
 from fieldtally.operators.exports import newest_exports
 from fieldtally.operators.merge import ChangeRule, summarize_merge
-from fieldtally.plans import loading, monitoring, reporting, sites
+from fieldtally.plans import loading, monitoring, reporting, sites, waves
 from fieldtally.schemas import CHANNELS
 from fieldtally.session import SETTINGS
 from fieldtally.sinks.status_table import StatusTable
@@ -32,10 +34,16 @@ OPTION_HELP = {
     "load_time": "the time of day at which the missed loads were due, such as 06:27",
     "cutoff": "in-house rows count if they changed after this time",
     "rule": "'raw' (default) rewrites most rows each morning; 'null_safe' writes real changes only",
+    "feeds": 'file names as JSON, such as {"online": {"pattern": "Web_", "stem": "Web_Data"}, "offline": ...}',
     "table": "folder of a table that a job has published",
 }
 
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, time: time.fromisoformat}
+_PARSERS = {
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    time: time.fromisoformat,
+    Feeds: lambda text: [Feed(name, **naming) for name, naming in json.loads(text).items()],
+}
 
 
 def morning(
@@ -56,7 +64,7 @@ def load(
 ) -> DataFrame:
     """Merge the newest exports into the status table and archive them."""
     table, inputs = _status_table(spark, data, output), read_tables(spark, data, *loading.EXPORT_TABLES)
-    loading.load_exports(table, *inputs, f"{output}/archive", wave, run_time, rule)
+    loading.load_exports(table, *inputs, output, wave, run_time, rule)
     return summarize_merge(table.after_load(wave, run_time))
 
 
@@ -66,22 +74,43 @@ def catch_up(spark: SparkSession, data: str, output: str, wave: str, load_time:
     loading.catch_up(_status_table(spark, data, output), *inputs, wave, load_time)
 
 
+def wave_morning(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    site_root: str,
+    wave: str,
+    cutoff: datetime,
+    run_time: datetime,
+    feeds: Feeds = CHANNEL_FEEDS,
+) -> DataFrame:
+    """Load the main survey and all sites in one commit, and write the morning's HTML report."""
+    lines = waves.run_morning(spark, data, output, sites.SiteFolders.under(site_root, feeds), wave, cutoff, run_time)
+    return lines.where("section LIKE '%Total'").orderBy("section", "position").drop("completion_date")
+
+
 def site_morning(
-    spark: SparkSession, data: str, output: str, site_root: str, wave: str, run_time: datetime
+    spark: SparkSession,
+    data: str,
+    output: str,
+    site_root: str,
+    wave: str,
+    run_time: datetime,
+    feeds: Feeds = CHANNEL_FEEDS,
 ) -> DataFrame:
     """Acquire, repair, load and count the sites' files."""
     table, invited = _status_table(spark, data, output), read_table(spark, data, "invited")
-    return sites.run_morning(table, invited, sites.SiteFolders.under(site_root), wave, run_time)
+    return sites.run_morning(table, invited, sites.SiteFolders.under(site_root, feeds), wave, run_time)
 
 
-def acquire(spark: SparkSession, site_root: str) -> None:
-    """Unpack the sites' downloads into the landing area."""
-    sites.acquire(spark, sites.SiteFolders.under(site_root))
+def acquire(spark: SparkSession, site_root: str, feeds: Feeds = CHANNEL_FEEDS) -> None:
+    """Unpack the sites' new downloads into the landing area."""
+    sites.acquire(spark, sites.SiteFolders.under(site_root, feeds))
 
 
-def repair_sites(spark: SparkSession, site_root: str, run_date: date) -> None:
+def repair_sites(spark: SparkSession, site_root: str, run_date: date, feeds: Feeds = CHANNEL_FEEDS) -> None:
     """Repair each site's newest workbooks."""
-    sites.repair_sites(spark, sites.SiteFolders.under(site_root), run_date)
+    sites.repair_sites(spark, sites.SiteFolders.under(site_root, feeds), run_date)
 
 
 def load_sites(spark: SparkSession, data: str, output: str, site_root: str, wave: str, run_time: datetime) -> None:
@@ -90,6 +119,11 @@ def load_sites(spark: SparkSession, data: str, output: str, site_root: str, wave
     sites.load_sites(table, invited, sites.SiteFolders.under(site_root), wave, run_time)
 
 
+def publish_feeds(spark: SparkSession, site_root: str, output: str, run_date: date, feeds: Feeds) -> None:
+    """Copy each site's newest file per feed to the output under the feed's dated name."""
+    sites.publish_feeds(spark, sites.SiteFolders.under(site_root, feeds), f"{output}/feeds", run_date)
+
+
 def report(spark: SparkSession, data: str, output: str, wave: str, cutoff: datetime, run_date: date) -> None:
     """Write the morning's HTML report."""
     status = _status_table(spark, data, output).read_wave(wave)
@@ -119,9 +153,9 @@ def follow_exports(spark: SparkSession, data: str, output: str, wave: str, run_t
     return counts.track_interview_counts(responses, f"{output}/live")
 
 
-def follow_workbooks(spark: SparkSession, site_root: str, output: str) -> None:
+def follow_workbooks(spark: SparkSession, site_root: str, output: str, feeds: Feeds = CHANNEL_FEEDS) -> None:
     """Take in the export workbooks that have landed since the last run."""
-    ingest.ingest_workbooks(spark, sites.SiteFolders.under(site_root).landing, f"{output}/site_rows")
+    ingest.ingest_workbooks(spark, sites.SiteFolders.under(site_root).landing, f"{output}/site_rows", feeds=feeds)
 
 
 def follow_segments(spark: SparkSession, data: str, output: str, cutoff: datetime) -> None:
@@ -147,10 +181,12 @@ JOBS: Sequence[Callable[..., DataFrame | None]] = (
     repair,
     load,
     catch_up,
+    wave_morning,
     site_morning,
     acquire,
     repair_sites,
     load_sites,
+    publish_feeds,
     report,
     export_workbooks,
     check_tasks,

@@ -38,21 +38,9 @@ def repair(
     return paired.select(*(name for name in paired.columns if name not in REPAIRED), *REPAIRED)
 
 
-def first_pairings(repaired: DataFrame) -> DataFrame:
-    """Each repaired response once, with the first of its sample rows.
-
-    A response applied twice in a row changes nothing the second time, so a merge needs no more.
-    """
-    response = ["row_no", "channel"]
-    firsts = (F.expr(f"min_by({name}, frame_row_no) AS {name}") for name in repaired.drop(*response).columns)
-    return repaired.groupBy(*response).agg(*firsts)
-
-
-def to_batch(
-    repaired: DataFrame, invited: DataFrame, keep: Sequence[str] = BATCH_KEY, hot: HotKeys | None = None
-) -> DataFrame:
+def to_batch(repaired: DataFrame, invited: DataFrame, keep: Sequence[str] = BATCH_KEY) -> DataFrame:
     """Screen repaired rows by their channel's rule and type them for the merge."""
-    return _typed(_with_invitation(repaired, invited, hot, F.struct(*keep)).where(_refusal().isNull()), keep)
+    return _typed(_with_invitation(repaired, invited, None, F.struct(*keep)).where(_refusal().isNull()), keep)
 
 
 def full_batch(exports: DataFrame, sample_frame: DataFrame, invited: DataFrame) -> DataFrame:
@@ -88,7 +76,10 @@ def compact_batch(
     keep: Sequence[str] = BATCH_KEY,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The ``first_pairings`` of the batch, found without making the other copies."""
+    """The batch with each response once, paired with the first of its sample rows.
+
+    A response applied twice in a row changes nothing the second time, so a merge needs no more.
+    """
     return _typed(screen(responses, sample_frame, invited, hot).where(F.col("reason").isNull()), keep)
 
 

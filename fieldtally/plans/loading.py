@@ -1,24 +1,26 @@
 """The morning's jobs for exports that arrive as rows: repair, load, catch up, and all in one."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from itertools import batched
+from typing import Any, NamedTuple
 from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import time_literal
-from fieldtally.operators.exports import newest_exports
-from fieldtally.operators.merge import DAILY_ORDER, INSERT, BatchOrder, ChangeRule, rows_with_action
+from fieldtally.operators.exports import exports_on, newest_days
+from fieldtally.operators.merge import INSERT, BatchOrder, ChangeRule, daily_order, one_after_another, rows_with_action
 from fieldtally.operators.mornings import due_exports, export_days, morning_batches
-from fieldtally.operators.repair import compact_batch, first_pairings, repair, shared_ids, to_batch
+from fieldtally.operators.repair import compact_batch, repair, shared_ids
 from fieldtally.plans.reporting import write_status_reports
-from fieldtally.schemas import REPAIRED
+from fieldtally.schemas import CHANNELS, REPAIRED
 from fieldtally.sinks.database import append_missing
-from fieldtally.sinks.snapshots import read_snapshots, write_snapshots
+from fieldtally.sinks.snapshots import with_channel
 from fieldtally.sinks.status_table import EXPORT_LOADS, StatusTable
-from fieldtally.sinks.versioned import VersionedTable
+from fieldtally.sinks.versioned import VersionedTable, publish, read_published
 from fieldtally.sources.database import Database, read_query
 from fieldtally.sources.tables import read_tables, table_path
 
@@ -26,33 +28,31 @@ log = logging.getLogger(__name__)
 
 EXPORT_TABLES = ("responses", "sample_frame", "invited")
 
-REPAIRED_SNAPSHOT = {
-    "row_no": "bigint",
-    "frame_row_no": "bigint",
-    "channel": "string",
-    "snapshot_date": "date",
-    **REPAIRED,
-    "run_date": "date",
-}
+REPAIRED_SNAPSHOT = ["row_no", "frame_row_no", "channel", "snapshot_date", *REPAIRED]
 
 
 class StaleRunError(ValueError):
     """A load would overwrite the work of a later one with older data."""
 
 
-def publish_repaired(exports: DataFrame, sample_frame: DataFrame, folder: str, run_date: date) -> None:
-    """Repair exports and publish them by run date and channel.
+class Load(NamedTuple):
+    """One job's batch, and a note of what it ``consumed`` by which a resumed run finds that input again."""
+
+    job: str
+    batch: DataFrame
+    order: BatchOrder
+    consumed: Any
 
-    Each channel that has rows replaces what an earlier run of that day published for it.
-    """
-    repaired = repair(exports, sample_frame).withColumn("run_date", F.lit(run_date))
-    write_snapshots(repaired.select(*REPAIRED_SNAPSHOT), folder, "run_date")
+
+def publish_repaired(exports: DataFrame, sample_frame: DataFrame, folder: str, run_date: date) -> None:
+    """Repair exports and publish them by run date and channel, in place of all that the day had before."""
+    snapshot = VersionedTable(exports.sparkSession, f"{folder}/{run_date}", partition_by=["channel"])
+    snapshot.replace(repair(exports, sample_frame).select(*REPAIRED_SNAPSHOT))
 
 
 def read_repaired(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
     """The repaired rows that were published on a run date."""
-    snapshots = read_snapshots(spark, folder, REPAIRED_SNAPSHOT)
-    return snapshots.where(F.col("run_date") == run_date).drop("run_date")
+    return with_channel(read_published(spark, f"{folder}/{run_date}"))
 
 
 def is_due(table: StatusTable, wave: str, run_time: datetime, job: str = EXPORT_LOADS) -> bool:
@@ -66,19 +66,20 @@ def is_due(table: StatusTable, wave: str, run_time: datetime, job: str = EXPORT_
     return True
 
 
-def load_batch(
-    table: StatusTable,
-    batch: DataFrame,
-    wave: str,
-    run_time: datetime,
-    rule: ChangeRule = ChangeRule.RAW,
-    order: BatchOrder = DAILY_ORDER,
-    job: str = EXPORT_LOADS,
+def export_load(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, days: Mapping[str, date]) -> Load:
+    """The load of each channel's export of the given day."""
+    exports, noted = exports_on(responses, days), {channel: day.isoformat() for channel, day in days.items()}
+    return Load(EXPORT_LOADS, compact_batch(exports, sample_frame, invited), daily_order(exports), noted)
+
+
+def commit_loads(
+    table: StatusTable, loads: Sequence[Load], wave: str, run_time: datetime, rule: ChangeRule = ChangeRule.RAW
 ) -> None:
-    """Merge a batch into the wave, unless the load of this run time is already committed."""
-    if is_due(table, wave, run_time, job):
-        table.merge(batch.withColumn("updated_at", time_literal(run_time)), order, wave, rule, [run_time], job)
-        log.info("Committed the load of %s into %s.", run_time, wave)
+    """Merge the loads into the wave in turn, and commit all of them or none."""
+    batch, order = one_after_another([(load.batch, load.order) for load in loads])
+    inputs = {load.job: load.consumed for load in loads}
+    table.merge(batch.withColumn("updated_at", time_literal(run_time)), order, wave, rule, [run_time], inputs)
+    log.info("Committed the load of %s into %s.", run_time, wave)
 
 
 def archive_of(spark: SparkSession, folder: str, wave: str, run_time: datetime) -> VersionedTable:
@@ -86,27 +87,53 @@ def archive_of(spark: SparkSession, folder: str, wave: str, run_time: datetime)
     return VersionedTable(spark, f"{folder}/{quote_plus(wave)}/{run_time:%Y-%m-%dT%H-%M-%S}")
 
 
-def archive_rows(consumed: DataFrame, folder: str, wave: str, run_time: datetime) -> None:
-    """Keep a committed load's input, unless that run has a copy already."""
-    archive = archive_of(consumed.sparkSession, folder, wave, run_time)
+def loaded_days(table: StatusTable, responses: DataFrame, wave: str, run_time: datetime) -> dict[str, date]:
+    """The day of each channel's export that a committed load consumed, whatever has landed since.
+
+    A load that was caught up noted none, and took the newest exports up to its own day.
+    """
+    noted = table.input_of(wave, run_time)
+    if noted is None:
+        return newest_days(responses.where(F.col("snapshot_date") <= run_time.date()))
+    return {channel: date.fromisoformat(day) for channel, day in noted.items()}
+
+
+def archive_rows(table: StatusTable, responses: DataFrame, folder: str, wave: str, run_time: datetime) -> None:
+    """Keep the exports that a committed load consumed, unless that run has a copy already."""
+    archive = archive_of(table.spark, folder, wave, run_time)
     if not archive.exists:
+        consumed = exports_on(responses, loaded_days(table, responses, wave, run_time))
         archive.replace(consumed.withColumn("archived_at", time_literal(run_time)))
 
 
+def report_late_exports(table: StatusTable, responses: DataFrame, folder: str, wave: str, run_time: datetime) -> None:
+    """Publish as ``late_exports`` the channels for which a committed load had an old export, or none (null)."""
+    days = loaded_days(table, responses, wave, run_time)
+    used = F.array(*(F.struct(F.lit(channel), F.lit(days.get(channel)).cast("date")) for channel in CHANNELS))
+    exports = table.spark.range(1, numPartitions=1).select(F.inline(used)).toDF("channel", "export_date")
+    is_late = F.col("export_date").isNull() | (F.col("export_date") < run_time.date())
+    publish(exports.where(is_late), f"{folder}/late_exports")
+
+
 def load_exports(
     table: StatusTable,
     responses: DataFrame,
     sample_frame: DataFrame,
     invited: DataFrame,
-    archive_folder: str,
+    output_dir: str,
     wave: str,
     run_time: datetime,
     rule: ChangeRule = ChangeRule.RAW,
 ) -> None:
-    """Repair, screen and merge the newest exports, then archive them. Each step happens once per run."""
-    exports = newest_exports(responses)
-    load_batch(table, compact_batch(exports, sample_frame, invited), wave, run_time, rule)
-    archive_rows(exports, archive_folder, wave, run_time)
+    """Repair, screen and merge the newest exports. Each step happens once per run.
+
+    Under ``output_dir``, the exports are then kept in ``archive``, and late ones are listed in ``reports``.
+    """
+    if is_due(table, wave, run_time):
+        load = export_load(responses, sample_frame, invited, newest_days(responses))
+        commit_loads(table, [load], wave, run_time, rule)
+    archive_rows(table, responses, f"{output_dir}/archive", wave, run_time)
+    report_late_exports(table, responses, f"{output_dir}/reports", wave, run_time)
 
 
 def catch_up(
@@ -128,7 +155,7 @@ def catch_up(
     run_time = F.concat_ws(" ", "morning", F.lit(load_time.isoformat())).cast("timestamp_ntz")
     for days in batched(missed, days_per_commit):
         exports = due_exports(responses, days)
-        order = DAILY_ORDER.over_days("morning", shared_ids(exports))
+        order = daily_order(exports).over_days("morning", shared_ids(exports))
         batches = morning_batches(exports, sample_frame, invited, order.hot).withColumn("updated_at", run_time)
         table.merge(batches, order, wave, run_times=[datetime.combine(day, load_time) for day in days])
         log.info("Committed the loads of %s to %s into %s.", days[0], days[-1], wave)
@@ -159,10 +186,11 @@ def run_morning(
     """
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
     table = StatusTable(spark, f"{output_dir}/status", table_path(data_dir, "status_state"))
-    snapshots = f"{output_dir}/repaired"
     if is_due(table, wave, run_time):
-        publish_repaired(newest_exports(responses), sample_frame, snapshots, run_time.date())
-    repaired = read_repaired(spark, snapshots, run_time.date())
-    load_batch(table, to_batch(first_pairings(repaired), invited, hot=shared_ids(repaired)), wave, run_time, rule)
-    archive_rows(repaired, f"{output_dir}/archive", wave, run_time)
-    return write_status_reports(table.read_wave(wave), f"{output_dir}/reports")
+        days = newest_days(responses)
+        publish_repaired(exports_on(responses, days), sample_frame, f"{output_dir}/repaired", run_time.date())
+        commit_loads(table, [export_load(responses, sample_frame, invited, days)], wave, run_time, rule)
+    archive_rows(table, responses, f"{output_dir}/archive", wave, run_time)
+    totals = write_status_reports(table.read_wave(wave), f"{output_dir}/reports")
+    report_late_exports(table, responses, f"{output_dir}/reports", wave, run_time)
+    return totals

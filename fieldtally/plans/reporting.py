@@ -1,16 +1,17 @@
 """Jobs that hand results out: count tables, the HTML report and status workbooks."""
 
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.names import path_part
-from fieldtally.operators.documents import report_document
+from fieldtally.operators.documents import report_document, report_lines
 from fieldtally.operators.reports import in_report_order, in_wave, segment_counts, status_counts, totals
 from fieldtally.schemas import STATUS
 from fieldtally.scratch import materialize
-from fieldtally.sinks.files import write_files
+from fieldtally.sinks.files import FileSet, write_files
 from fieldtally.sinks.versioned import publish
 from fieldtally.sinks.workbooks import SHEET_ROWS, write_workbooks
 from fieldtally.sources.files import location_in
@@ -19,6 +20,13 @@ from fieldtally.sources.workbooks import Layout
 STATUS_LAYOUT = Layout(STATUS, missing_marks=frozenset())
 
 
+class Summary(NamedTuple):
+    """The morning report as a ``document`` of one row, and as the ``lines`` of its tables."""
+
+    document: DataFrame
+    lines: DataFrame
+
+
 def write_status_reports(wave_rows: DataFrame, folder: str) -> DataFrame:
     """Publish a wave's daily ``breakdown`` and its ``totals`` from one scan, and return the totals."""
     counts = status_counts(wave_rows, "sample_source", "completion_date")
@@ -34,32 +42,34 @@ def write_summary(
     wave: str,
     cutoff: datetime,
     run_date: date,
-) -> DataFrame:
-    """Write the morning report to ``status_report_<run date>.html`` and return it as one row.
+) -> Summary:
+    """Write the morning report to ``status_report_<run date>.html``.
 
     Sending it is left to whatever schedules the job.
     """
-    by_source = status_counts(in_wave(status, wave), "sample_source", "completion_date")
-    by_label = segment_counts(survey_info, segments, cutoff)
-    document = report_document(materialize(by_source, "counts"), materialize(by_label, "counts"), run_date)
+    by_source = materialize(status_counts(in_wave(status, wave), "sample_source", "completion_date"), "counts")
+    by_label = materialize(segment_counts(survey_info, segments, cutoff), "counts")
+    document = report_document(by_source, by_label, run_date)
     target = location_in(status.sparkSession, folder, F.lit(f"status_report_{run_date}.html"))
     # The document names no character set; the byte order mark tells a browser that it is UTF-8.
-    return write_files(document, target, lambda row: row["body"].encode("utf-8-sig")).select(*document.columns)
+    written = write_files(document, target, lambda row: row["body"].encode("utf-8-sig"))
+    return Summary(written.select(*document.columns), report_lines(by_source, by_label))
 
 
 def export_status_workbooks(status: DataFrame, folder: str, sheet_rows: int = SHEET_ROWS) -> DataFrame:
     """Write the status table as workbooks per wave and source, and return their list.
 
-    The list is also published in ``<folder>/manifest``. A rerun replaces the workbooks in place.
+    The workbooks are a ``FileSet`` in ``folder``, so a rerun replaces all of them at once.
     """
+    handout = FileSet(status.sparkSession, folder)
     file_name = F.format_string("%s/%s-%d.xlsx", path_part(F.col("wave")), path_part(F.col("sample_source")), "book_no")
     books = write_workbooks(
         status,
         STATUS_LAYOUT,
         keys=["wave", "sample_source"],
         order=["respondent_id"],
-        target=location_in(status.sparkSession, folder, file_name),
+        target=location_in(status.sparkSession, handout.new_folder, file_name),
         sheet_rows=sheet_rows,
     )
     listed = books.withColumnsRenamed({"first": "first_id", "last": "last_id"}).drop("location")
-    return publish(listed.withColumn("file_path", F.concat(F.lit(f"{folder}/"), file_name)), f"{folder}/manifest")
+    return handout.commit(listed.withColumn("file_path", F.concat(F.lit(f"{handout.new_folder}/"), file_name)))

@@ -4,31 +4,33 @@ A site whose files are missing or damaged is reported and left out; the others g
 """
 
 import logging
-from dataclasses import dataclass, fields
+import re
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.names import archive_channel, archive_name, dated_name
+from fieldtally.functions.names import CHANNEL_FEEDS, Feeds, archive_channel, archive_name, dated_name
 from fieldtally.functions.times import day_of, time_literal
 from fieldtally.operators import landing
+from fieldtally.operators.exports import MissingExportError
 from fieldtally.operators.joins import join_on
 from fieldtally.operators.merge import BatchOrder
 from fieldtally.operators.ordered import greatest_row
 from fieldtally.operators.repair import repair, to_batch
-from fieldtally.plans.loading import is_due, load_batch
+from fieldtally.plans.loading import Load, commit_loads, is_due
 from fieldtally.plans.reporting import write_status_reports
 from fieldtally.schemas import CHANNELS, REPAIRED
 from fieldtally.scratch import materialize
-from fieldtally.sinks.files import write_files
+from fieldtally.sinks.files import FileSet, write_files
 from fieldtally.sinks.status_table import SITE_LOADS, StatusTable
-from fieldtally.sinks.versioned import publish, read_published
+from fieldtally.sinks.versioned import VersionedTable, publish
 from fieldtally.sinks.workbooks import write_workbooks
 from fieldtally.sizing import tasks_for
 from fieldtally.sources.archives import UnusableFile, first_member, inspect_archives
-from fieldtally.sources.files import content_of, list_files, location_in
-from fieldtally.sources.workbooks import EXPORT_LAYOUT, REPAIRED_LAYOUT, scan_samples, scan_workbooks
+from fieldtally.sources.files import content_of, files_among, list_entries, list_files, location_in
+from fieldtally.sources.workbooks import EXPORT_LAYOUT, REPAIRED_LAYOUT, Scan, scan_samples, scan_workbooks
 from fieldtally.storage import HadoopPath
 
 log = logging.getLogger(__name__)
@@ -39,7 +41,10 @@ SITE_ORDER = BatchOrder(columns=("folder", "channel", "book_no", "row_no"), bloc
 
 @dataclass(frozen=True)
 class SiteFolders:
-    """The areas that the jobs work in. All but ``reports`` hold one sub-folder per site."""
+    """The areas that the jobs work in, and the ``feeds`` that say how exports are named there.
+
+    Downloads, landing, samples and history hold one sub-folder per site.
+    """
 
     downloads: str
     landing: str
@@ -47,69 +52,132 @@ class SiteFolders:
     repaired: str
     history: str
     reports: str
+    feeds: Feeds = CHANNEL_FEEDS
 
     @classmethod
-    def under(cls, root: str) -> "SiteFolders":
-        return cls(*(f"{root.rstrip('/')}/{area.name}" for area in fields(cls)))
+    def under(cls, root: str, feeds: Feeds = CHANNEL_FEEDS) -> "SiteFolders":
+        areas = ("downloads", "landing", "samples", "repaired", "history", "reports")
+        return cls(*(f"{root.rstrip('/')}/{area}" for area in areas), feeds)
+
+    def repaired_set(self, spark: SparkSession, run_date: date) -> FileSet:
+        """The workbooks of a day's last finished repair."""
+        return FileSet(spark, f"{self.repaired}/{run_date:%Y%m%d}")
 
-    def manifest(self, run_date: date) -> str:
-        """The table that lists the workbooks of a day's last finished repair."""
-        return f"{self.reports}/repaired_workbooks/{run_date:%Y%m%d}"
+    def acquired(self, spark: SparkSession) -> VersionedTable:
+        """The landing files that came out of downloads, each with its download's time."""
+        return VersionedTable(spark, f"{self.reports}/acquired_exports")
+
+    def require_channel_feeds(self) -> None:
+        if sorted(feed.name for feed in self.feeds) != sorted(CHANNELS):
+            raise ValueError(f"This job needs one feed for each of: {', '.join(CHANNELS)}.")
 
 
 def acquire(spark: SparkSession, folders: SiteFolders) -> DataFrame:
-    """Publish the downloads' exports in the landing area under dated names; returns the published files.
+    """Publish the downloads' exports in the landing area under dated names; returns all published so far.
 
-    Of a site's readable downloads for one channel and day, the latest wins. Winners are unpacked a
-    second time for writing, which is cheaper than carrying every export through the shuffle.
+    Of a site's readable downloads for one channel and day, the latest wins. Only downloads with a new
+    path, size or time are opened. New winners are unpacked a second time for writing, which is cheaper
+    than carrying every export through the shuffle.
     """
-    downloads = list_files(spark, folders.downloads, recursive=True)
-    archives = downloads.withColumn("channel", archive_channel(F.col("file_name"))).dropna(subset="channel")
-    inspected = materialize(inspect_archives(archives), "archives")
+    folders.require_channel_feeds()
+    for feed in folders.feeds:
+        if not re.match(feed.pattern, f"{feed.stem}20240101.xlsx"):
+            raise ValueError(f"The pattern of {feed.name} would not find the exports published as {feed.stem}.")
+    inspected = _inspect_downloads(spark, folders)
     unusable = inspected.where(F.col("verdict").isNotNull()).select("folder", "file_path", "verdict", "detail")
     publish(unusable, f"{folders.reports}/unusable_archives")
 
-    exports = inspected.where(F.col("verdict").isNull()).withColumns(
-        {"file_name": dated_name(F.col("channel"), day_of(F.col("mtime"))), "archive_path": F.col("file_path")}
-    )
-    winners = greatest_row(
-        exports,
-        keys=["folder", "file_name"],
-        order=["mtime", "archive_path"],
-        columns=["channel", "archive_path", "member", "mtime", "location"],
-    )
+    name, rank = ["folder", "file_name"], ["mtime", "archive_path"]
+    dated = dated_name(F.col("channel"), day_of(F.col("mtime")), feeds=folders.feeds)
+    exports = inspected.where(F.col("verdict").isNull()).withColumn("file_name", dated)
+    exports = exports.withColumnsRenamed({"file_path": "archive_path", "n_bytes": "archive_bytes"})
+    winners = greatest_row(exports, name, rank, ["channel", *rank, "archive_bytes", "member", "location"])
+    acquired = folders.acquired(spark)
+    if acquired.exists:
+        held = acquired.read().select(*name, F.struct(*rank).alias("held"), F.col("archive_bytes").alias("held_bytes"))
+        rewritten = (F.struct(*rank) == F.col("held")) & (F.col("archive_bytes") != F.col("held_bytes"))
+        is_new = F.col("held").isNull() | (F.struct(*rank) > F.col("held")) | rewritten
+        winners = winners.join(held, name, "left").where(is_new).drop("held", "held_bytes")
+
     HadoopPath(spark, folders.landing).make()
-    target = location_in(spark, folders.landing, "folder", "file_name")
-    return write_files(winners, target, lambda archive: first_member(content_of(archive))[1])
+    target = location_in(spark, folders.landing, *name)
+    written = write_files(winners, target, lambda archive: first_member(content_of(archive))[1])
+    acquired.replace(_upserted(acquired, written, name))
+    return acquired.read()
+
+
+def list_landing(spark: SparkSession, folders: SiteFolders) -> DataFrame:
+    """The file table of the landing area. What is nested or outside any site is listed in ``skipped_entries``.
+
+    An acquired export has the time of its download, also on a store that sets files' times itself.
+    """
+    entries, acquired = list_entries(spark, folders.landing), folders.acquired(spark)
+    if acquired.exists:
+        same_file = ["folder", "file_name", "n_bytes"]
+        dated = entries.join(acquired.read().select(*same_file, F.col("mtime").alias("downloaded")), same_file, "left")
+        entries = dated.withColumn("mtime", F.coalesce("downloaded", "mtime")).drop("downloaded")
+    entries = materialize(entries, "listing")
+    publish(entries.select("file_path", "skipped").dropna(), f"{folders.reports}/skipped_entries")
+    return files_among(entries)
 
 
 def catalog_landing(spark: SparkSession, folders: SiteFolders) -> DataFrame:
     """List the landing area with each file's feed, and report the folders that lack a feed."""
-    files = materialize(list_files(spark, folders.landing), "listing")
-    publish(landing.missing_feeds(files), f"{folders.reports}/missing_feeds")
-    return landing.catalog(files)
+    files = list_landing(spark, folders)
+    publish(landing.missing_feeds(files, folders.feeds), f"{folders.reports}/missing_feeds")
+    return landing.catalog(files, folders.feeds)
 
 
 def scan_landing(spark: SparkSession, folders: SiteFolders) -> DataFrame:
-    """The rows of all landed exports, old and new; unusable files are reported."""
-    exports = landing.feed_files(list_files(spark, folders.landing))
+    """The rows of all landed exports, old and new; unusable files and lost numbers are reported."""
+    exports = landing.feed_files(list_landing(spark, folders), folders.feeds)
     scan = scan_workbooks(exports, EXPORT_LAYOUT, ["folder", "file_name", "channel"])
-    publish(scan.unusable, f"{folders.reports}/unusable_files")
+    publish(scan.flawed, f"{folders.reports}/unusable_files")
     return scan.rows.drop("sheet")
 
 
-def repair_sites(
-    spark: SparkSession, folders: SiteFolders, run_date: date, published: DataFrame | None = None
-) -> DataFrame:
+def scan_newest(files: DataFrame, reports: str, strict: bool = False, feeds: Feeds = CHANNEL_FEEDS) -> DataFrame:
+    """The rows of each site's newest export per feed; older files are never opened.
+
+    ``missing_feeds`` and ``unusable_files`` are published in ``reports``. With ``strict``, either is an error.
+    """
+    missing = publish(landing.missing_feeds(files, feeds), f"{reports}/missing_feeds")
+    scan = scan_workbooks(landing.newest_files(files, feeds), EXPORT_LAYOUT, ["folder", "channel", "file_name"])
+    publish(scan.flawed, f"{reports}/unusable_files")
+    if strict and (gap := missing.first()):
+        raise MissingExportError(f"{gap['folder']} has no {gap['feed']} export.")
+    if strict:
+        _refuse_damage(scan, "newest")
+    return scan.rows.drop("sheet")
+
+
+def publish_feeds(spark: SparkSession, folders: SiteFolders, output: str, run_date: date) -> DataFrame:
+    """Copy each site's newest file per feed, whatever it holds, to the day's ``FileSet`` under its dated name.
+
+    Returns the manifest: one row per site and feed. Those without a file are also listed in ``missing_feeds``.
+    """
+    routes = materialize(landing.routed(list_landing(spark, folders), folders.feeds), "routes")
+    missing = routes.where("n_matches = 0")
+    publish(missing.select("folder", "feed"), f"{folders.reports}/missing_feeds")
+
+    day_set = FileSet(spark, f"{output}/{run_date:%Y%m%d}")
+    name = dated_name(F.col("feed"), F.lit(run_date), feeds=folders.feeds)
+    chosen = routes.where("n_matches > 0").withColumn("published_name", name)
+    copies = write_files(chosen, location_in(spark, day_set.new_folder, "folder", "published_name"))
+    return day_set.commit(copies.unionByName(missing, allowMissingColumns=True))
+
+
+def repair_sites(spark: SparkSession, folders: SiteFolders, run_date: date) -> DataFrame:
     """Repair each site's newest exports, write them as dated workbooks, and return the repaired rows.
 
-    ``published`` is the result of ``acquire``. Its download times then stand in for the files' own,
-    which an object store sets to the moment of writing.
+    The workbooks replace those of an earlier repair that day as a whole.
     """
-    files = materialize(_with_download_times(list_files(spark, folders.landing), published), "listing")
+    folders.require_channel_feeds()
+    files = list_landing(spark, folders)
     sample_files = list_files(spark, folders.samples).where(F.col("file_name").endswith(".xlsx"))
     newest_samples = greatest_row(sample_files, ["folder"], ["mtime", "file_name"], ["location"])
-    exports = scan_workbooks(landing.newest_files(files), EXPORT_LAYOUT, ["folder", "channel", "file_name"])
+    newest = landing.newest_files(files, folders.feeds)
+    exports = scan_workbooks(newest, EXPORT_LAYOUT, ["folder", "channel", "file_name"])
     samples = scan_samples(newest_samples)
     failures = landing.site_failures(files, exports.verdicts, samples.verdicts)
     failed = publish(failures, f"{folders.reports}/failed_sites").select("folder")
@@ -121,39 +189,42 @@ def repair_sites(
     repaired = materialize(repaired, "repaired")
 
     sound_sites = samples.verdicts.join(failed, "folder", "left_anti")
-    file_name = dated_name(F.col("channel"), F.lit(run_date), F.col("book_no"))
+    file_name = dated_name(F.col("channel"), F.lit(run_date), F.col("book_no"), folders.feeds)
+    day_set = folders.repaired_set(spark, run_date)
     books = write_workbooks(
         repaired,
         REPAIRED_LAYOUT,
         keys=["folder", "channel"],
         order=["row_no", "frame_row_no"],
-        target=location_in(spark, folders.repaired, "folder", file_name),
+        target=location_in(spark, day_set.new_folder, "folder", file_name),
         groups=sound_sites.withColumn("channel", F.explode(F.lit(list(CHANNELS)))),
     )
-    publish(books.drop("first", "last").withColumn("file_name", file_name), folders.manifest(run_date))
+    day_set.commit(books.drop("first", "last").withColumn("file_name", file_name))
     return repaired
 
 
-def load_sites(
-    table: StatusTable, invited: DataFrame, folders: SiteFolders, wave: str, run_time: datetime
-) -> None:
-    """Merge the day's repaired workbooks into the wave, then archive them. Safe to run again.
+def site_load(invited: DataFrame, folders: SiteFolders, run_date: date) -> Load:
+    """The load of the workbooks that the day's last repair wrote. It notes the number of that repair."""
+    manifest, book = folders.repaired_set(invited.sparkSession, run_date).manifest, ["folder", "channel", "book_no"]
+    books = manifest.read()
+    ranged = books.repartitionByRange(tasks_for(books), *book).withColumn("file_range", F.spark_partition_id())
+    scan = scan_workbooks(ranged, REPAIRED_LAYOUT, [*book, "file_range"])
+    _refuse_damage(scan, "repaired")
+    batch = to_batch(scan.rows, invited, keep=[*SITE_ORDER.columns, *SITE_ORDER.block])
+    return Load(SITE_LOADS, batch, SITE_ORDER, manifest.version.number)
 
-    The workbooks are those of the repair's manifest, so files that an earlier attempt left for a site
-    that has since failed are not loaded.
-    """
-    books = read_published(table.spark, folders.manifest(run_time.date()))
+
+def load_sites(table: StatusTable, invited: DataFrame, folders: SiteFolders, wave: str, run_time: datetime) -> None:
+    """Merge the day's repaired workbooks into the wave, then archive them. Safe to run again."""
     if is_due(table, wave, run_time, SITE_LOADS):
-        book = ["folder", "channel", "book_no"]
-        ranged = books.repartitionByRange(tasks_for(books), *book)
-        ranged = ranged.withColumn("file_range", F.spark_partition_id())
-        scan = scan_workbooks(ranged, REPAIRED_LAYOUT, [*book, "file_range"])
-        if damaged := scan.unusable.first():
-            where = f"the repaired {damaged['channel']} workbook of {damaged['folder']}"
-            raise UnusableFile(damaged["verdict"], f"{where}: {damaged['detail']}")
-        batch = to_batch(scan.rows, invited, keep=[*SITE_ORDER.columns, *SITE_ORDER.block])
-        load_batch(table, batch, wave, run_time, order=SITE_ORDER, job=SITE_LOADS)
-    archive_files(books, folders.history, run_time)
+        commit_loads(table, [site_load(invited, folders, run_time.date())], wave, run_time)
+    archive_workbooks(table, folders, wave, run_time)
+
+
+def archive_workbooks(table: StatusTable, folders: SiteFolders, wave: str, run_time: datetime) -> None:
+    """Archive the workbooks that a committed load consumed, even if the day was repaired again since."""
+    manifest = folders.repaired_set(table.spark, run_time.date()).manifest
+    archive_files(manifest.read(table.input_of(wave, run_time, SITE_LOADS)), folders.history, run_time)
 
 
 def archive_files(files: DataFrame, history: str, run_time: datetime) -> DataFrame:
@@ -176,16 +247,32 @@ def run_morning(
     After a stop at any stage, running again with the same run time gives the same result.
     """
     if is_due(table, wave, run_time, SITE_LOADS):
-        published = acquire(table.spark, folders)
-        repair_sites(table.spark, folders, run_time.date(), published)
+        acquire(table.spark, folders)
+        repair_sites(table.spark, folders, run_time.date())
         log.info("Sites are repaired; failed ones are listed in %s/failed_sites.", folders.reports)
     load_sites(table, invited, folders, wave, run_time)
     return write_status_reports(table.read_wave(wave), folders.reports)
 
 
-def _with_download_times(files: DataFrame, published: DataFrame | None) -> DataFrame:
-    if published is None:
-        return files
-    times = published.select("folder", "file_name", F.col("mtime").alias("downloaded_at"))
-    dated = files.join(times, ["folder", "file_name"], "left")
-    return dated.withColumn("mtime", F.coalesce("downloaded_at", "mtime")).drop("downloaded_at")
+def _inspect_downloads(spark: SparkSession, folders: SiteFolders) -> DataFrame:
+    """What each download holds, from the stored receipts where it is unchanged and else by opening it."""
+    downloads = list_files(spark, folders.downloads, recursive=True)
+    archives = downloads.withColumn("channel", archive_channel(F.col("file_name"))).dropna(subset="channel")
+    receipts, same_file = VersionedTable(spark, f"{folders.reports}/downloads"), ["location", "n_bytes", "mtime"]
+    if receipts.exists:
+        archives, known = materialize(archives, "listing"), receipts.read()
+        unchanged = known.join(archives, same_file, "left_semi")
+        receipts.replace(inspect_archives(archives.join(known, same_file, "left_anti")).unionByName(unchanged))
+    else:
+        receipts.replace(inspect_archives(archives))
+    return receipts.read()
+
+
+def _upserted(table: VersionedTable, rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.unionByName(table.read().join(rows, keys, "left_anti")) if table.exists else rows
+
+
+def _refuse_damage(scan: Scan, kind: str) -> None:
+    if damaged := scan.unusable.first():
+        where = f"the {kind} {damaged['channel']} workbook of {damaged['folder']}"
+        raise UnusableFile(damaged["verdict"], f"{where}: {damaged['detail']}")

@@ -132,6 +132,29 @@ SELECT respondent_id, sample_source,
 FROM status_state WHERE wave = 'Wave 8' AND status = 3 QUALIFY draw_no <= ceil(n_completed / 10)"""
 
 
+def falsification_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each source's completed interviews the call-backs found falsified, with a 95 % interval."""
+    return progress.falsified_shares(*read_tables(spark, data_dir, "responses", "sample_frame", "backchecks"))
+
+
+FALSIFICATION_RATES_SQL = """
+WITH interviews AS (
+    SELECT DISTINCT ON (channel, record) * FROM responses WHERE record IS NOT NULL
+    ORDER BY snapshot_date DESC, row_no DESC),
+listings AS (SELECT DISTINCT ON (channel, id) * FROM sample_frame ORDER BY frame_row_no),
+counts AS (
+    SELECT i.channel, sample_source, count(DISTINCT i.record) AS n_completed,
+           count(DISTINCT i.record) FILTER (outcome IN ('confirmed', 'falsified')) AS n_checked,
+           count(DISTINCT i.record) FILTER (outcome = 'falsified') AS n_falsified,
+           nullif(n_checked, 0)::DOUBLE AS n, n_falsified / n AS rate
+    FROM interviews i LEFT JOIN listings l ON l.channel = i.channel AND l.id IS NOT DISTINCT FROM i.id
+    LEFT JOIN backchecks b ON b.channel = i.channel AND b.record = i.record
+    WHERE status = 3 GROUP BY i.channel, sample_source)
+SELECT * EXCLUDE (n, centre, reach), if(rate = 0, 0, (centre - reach) / (1 + 3.8416 / n)) AS rate_low,
+       (centre + reach) / (1 + 3.8416 / n) AS rate_high
+FROM (SELECT *, rate + 1.9208 / n AS centre, 1.96 * sqrt(rate * (1 - rate) / n + 0.9604 / n / n) AS reach FROM counts)"""
+
+
 def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that give completed interviews the age, gender and region totals of all who started."""
     return rake(current_interviews(read_table(spark, data_dir, "responses"), ["status", "markers"]))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.functions.times import time_literal
 from fieldtally.operators import merge, mornings
-from fieldtally.operators.exports import newest_exports
-from fieldtally.operators.repair import compact_batch, full_batch
+from fieldtally.operators.exports import newest_days, newest_exports
+from fieldtally.operators.repair import full_batch
 from fieldtally.operators.reports import restated_cells
 from fieldtally.plans import loading
 from fieldtally.plans.loading import EXPORT_TABLES
@@ -74,13 +74,14 @@ def new_status_table(spark: SparkSession, data_dir: str) -> StatusTable:
 
 def wave_after_load(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """The wave as the morning's load would leave it, with each row's ``action``. Nothing is written."""
-    batch = _compact_daily_batch(spark, data_dir).withColumn("updated_at", time_literal(campaign.run_time))
-    return merge.merge_batch(read_wave(spark, data_dir, campaign.wave), batch, merge.DAILY_ORDER, campaign.wave)
+    load = _daily_load(spark, data_dir)
+    batch = load.batch.withColumn("updated_at", time_literal(campaign.run_time))
+    return merge.merge_batch(read_wave(spark, data_dir, campaign.wave), batch, load.order, campaign.wave)
 
 
-def _compact_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily_load(spark: SparkSession, data_dir: str) -> loading.Load:
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
-    return compact_batch(newest_exports(responses), sample_frame, invited)
+    return loading.export_load(responses, sample_frame, invited, newest_days(responses))
 
 
 def repair_exports(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
@@ -126,7 +127,7 @@ FROM actions"""
 def load_status(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """Merge the day's batch into the status table, archive the input, and return the whole new table."""
     table, inputs = new_status_table(spark, data_dir), read_tables(spark, data_dir, *EXPORT_TABLES)
-    loading.load_exports(table, *inputs, new_folder(spark, "archive"), campaign.wave, campaign.run_time)
+    loading.load_exports(table, *inputs, new_folder(spark, "load"), campaign.wave, campaign.run_time)
     return table.read()
 
 
@@ -135,8 +136,8 @@ LOAD_STATUS_SQL = f"WITH {NEWEST_EXPORTS}, {TABLE_AFTER_EXPORTS} FROM loaded"
 
 def load_status_changes_only(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """Merge only real changes of status or end-part code, and return the rows that were written."""
-    table, batch = new_status_table(spark, data_dir), _compact_daily_batch(spark, data_dir)
-    loading.load_batch(table, batch, campaign.wave, campaign.run_time, merge.ChangeRule.NULL_SAFE)
+    table, load = new_status_table(spark, data_dir), _daily_load(spark, data_dir)
+    loading.commit_loads(table, [load], campaign.wave, campaign.run_time, merge.ChangeRule.NULL_SAFE)
     return table.after_load(campaign.wave, campaign.run_time).dropna(subset="action")
 
 

@@ -1,14 +1,17 @@
 """Checks on exports, the sample and the status table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.operators import identity, quality, sketches
-from fieldtally.operators.exports import newest_exports
+from fieldtally.operators.exports import freshness, newest_exports
 from fieldtally.operators.repair import screen
 from fieldtally.plans.loading import EXPORT_TABLES
 from fieldtally.queries.loads import BATCH_OF_EXPORTS, NEWEST_EXPORTS, PARSED_DATE_TEXT
 from fieldtally.queries.reports import LOWER_A_TO_Z
+from fieldtally.schemas import CHANNELS
 from fieldtally.scratch import new_folder
 from fieldtally.sinks.versioned import publish
 from fieldtally.sources.tables import read_table, read_tables, read_wave
@@ -195,3 +198,26 @@ SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM clusters"
 def approx_overused_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared or leaked links: IDs that hold half a percent of an export or more."""
     return sketches.overused_ids(read_table(spark, data_dir, "responses"))
+
+
+def export_freshness(
+    spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT, channels: Sequence[str] = CHANNELS
+) -> DataFrame:
+    """Publish for every morning whether each channel had a fresh export, only an old one, or none."""
+    mornings = freshness(read_table(spark, data_dir, "responses"), channels, campaign.run_date)
+    return publish(mornings, new_folder(spark, "freshness"))
+
+
+EXPORT_FRESHNESS_SQL = """
+WITH exports AS (
+    SELECT channel, snapshot_date, count(*) AS n FROM responses WHERE channel IN ('online', 'offline') GROUP BY ALL),
+days AS (
+    SELECT unnest(generate_series(least(min(snapshot_date), DATE '2024-03-12'), DATE '2024-03-12', INTERVAL 1 DAY))::DATE
+        AS morning
+    FROM exports),
+expected AS (SELECT morning, unnest(['online', 'offline']) AS channel FROM days)
+SELECT morning, e.channel, max(snapshot_date) AS export_date, (morning - export_date)::INT AS age_days,
+       coalesce(arg_max(n, snapshot_date), 0) AS n_rows,
+       CASE WHEN age_days = 0 THEN 'fresh' WHEN age_days > 0 THEN 'stale' ELSE 'missing' END AS verdict
+FROM expected e LEFT JOIN exports x ON x.channel = e.channel AND snapshot_date <= morning
+GROUP BY morning, e.channel"""

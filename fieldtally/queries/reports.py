@@ -166,7 +166,7 @@ def summary_report_document(spark: SparkSession, data_dir: str, campaign: Campai
     """The morning report: four count tables in one HTML document with a dated subject."""
     tables = read_tables(spark, data_dir, "status_state", "survey_info", "segments")
     folder = new_folder(spark, "report")
-    return write_summary(*tables, folder, campaign.wave, campaign.in_house_cutoff, campaign.run_date)
+    return write_summary(*tables, folder, campaign.wave, campaign.in_house_cutoff, campaign.run_date).document
 
 
 def status_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """The sites' files, read from tables that hold one file per row."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.functions.names import archive_channel
 from fieldtally.operators import landing
-from fieldtally.plans.sites import archive_files
+from fieldtally.plans.sites import archive_files, scan_newest
 from fieldtally.schemas import EXPORT
 from fieldtally.scratch import materialize, new_folder
 from fieldtally.sinks.versioned import publish
 from fieldtally.sources.tables import read_table, read_tables
 from fieldtally.sources.workbooks import (
     EXPORT_LAYOUT,
+    REPAIRED_LAYOUT,
     SAMPLE_LAYOUT,
     scan_samples,
     scan_workbooks,
@@ -26,10 +29,17 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_workbooks(exports, EXPORT_LAYOUT, ["file_path"]).drop("detail")
 
 
-def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each site's newest export per feed; older files are never opened."""
-    newest = landing.newest_files(read_table(spark, data_dir, "landing_files"))
-    return scan_workbooks(newest, EXPORT_LAYOUT, ["folder", "channel", "file_name"]).rows.drop("sheet")
+def latest_snapshot_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The rows of each site's newest export per feed. Missing and unusable ones are reported, or raise if ``strict``."""
+    return scan_newest(read_table(spark, data_dir, "landing_files"), new_folder(spark, "newest"), strict)
+
+
+def conform_site_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sites' exports as one table in the repaired layout, with nulls for the columns that a file lacks."""
+    exports, folder = landing.feed_files(read_table(spark, data_dir, "landing_files")), new_folder(spark, "conformed")
+    scan = scan_workbooks(exports, replace(REPAIRED_LAYOUT, fill_absent=True), ["file_path"])
+    publish(scan.flawed, f"{folder}/unusable_files")
+    return publish(scan.rows.drop("sheet"), f"{folder}/rows")
 
 
 def failed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +53,7 @@ def failed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Online and Offline sheets of all sample workbooks as one frame; unusable ones are reported."""
     scan = scan_samples(read_table(spark, data_dir, "sample_workbooks"))
-    publish(scan.unusable, new_folder(spark, "unusable-samples"))
+    publish(scan.flawed, new_folder(spark, "unusable-samples"))
     return scan.rows
 
 
@@ -52,7 +62,7 @@ def zip_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     downloads = read_table(spark, data_dir, "export_archives")
     archives = downloads.where(archive_channel(F.col("file_name")).isNotNull())
     scan = scan_workbooks(archives, EXPORT_LAYOUT, ["file_path"], zipped=True)
-    publish(scan.unusable, new_folder(spark, "unusable-archives"))
+    publish(scan.flawed, new_folder(spark, "unusable-archives"))
     return scan.rows.select("file_path", "row_no", "member", *EXPORT)
 
 

@@ -12,6 +12,8 @@ from string import ascii_uppercase
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fieldtally.operators.joins import key_hash
 from fieldtally.operators.ordered import with_position
@@ -80,7 +82,8 @@ def write_workbooks(
     A group that outgrows a sheet goes on in further workbooks, each written by its own task. ``target``
     gives a workbook's location from its keys and ``book_no``. The keys in ``groups`` get a workbook
     even without rows. Returns one row per workbook: keys, ``book_no``, ``n_rows``, ``location``, and
-    the ``first`` and ``last`` value of the leading order column.
+    the ``first`` and ``last`` value of the leading order column. Computing these rows is what writes the
+    workbooks, so the caller stores them once.
     """
     book = [*keys, "book_no"]
     lines = _with_book_no(rows, keys, order, sheet_rows).withColumn("is_row", F.lit(True))
@@ -95,14 +98,15 @@ def write_workbooks(
         .sortWithinPartitions("book_hash", *book, *in_order)
     )
     rendered = numbered.withColumn("sheet_row", F.expr("string(line_no + 1)")).select(
-        F.when(F.col("line_no") == 1, target).alias("opens"),
-        F.when(F.col("is_row"), _row_xml(layout.columns)).otherwise("").alias("xml"),
+        F.when(F.col("line_no") == 1, F.struct(*book, target.alias("location"))).alias("opens"),
+        F.col(order[0]).alias("place"),
+        F.when(F.col("is_row"), _row_xml(layout.columns)).alias("xml"),
     )
-    written = rendered.mapInArrow(partial(_write_books, _header_xml(layout.header_row)), "location string")
-    written.write.format("noop").mode("append").save()
-
-    extent = [F.count_if("is_row").alias("n_rows"), F.min(order[0]).alias("first"), F.max(order[0]).alias("last")]
-    return lines.groupBy(*book).agg(*extent).withColumn("location", target)
+    opens, place = (rendered.schema[name].dataType for name in ("opens", "place"))
+    receipt = StructType().add("book", opens).add("n_rows", "long").add("first", place).add("last", place)
+    write = partial(_write_books, _header_xml(layout.header_row), to_arrow_schema(receipt))
+    written = rendered.mapInArrow(write, receipt).select("book.*", "n_rows", "first", "last")
+    return written.select(*book, "n_rows", "first", "last", "location")
 
 
 def _with_book_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sheet_rows: int) -> DataFrame:
@@ -158,19 +162,26 @@ def _column_letters(index: int) -> str:
     return (_column_letters(higher - 1) if higher else "") + ascii_uppercase[letter]
 
 
-def _write_books(header: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's lines; the first line of each workbook names its location."""
+def _write_books(header: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a task's lines, and give a receipt for each workbook. Its first line says which it is."""
 
-    def located_lines() -> Iterator[tuple[str, str]]:
-        location = None
+    def assigned_lines() -> Iterator[tuple]:
+        book = None
         for batch in batches:
-            for opens, xml in zip(batch["opens"].to_pylist(), batch["xml"].to_pylist()):
-                location = opens or location
-                yield location, xml
-
-    for location, lines in groupby(located_lines(), key=lambda line: line[0]):
-        write_file(location, _pack(chain([header], (xml for _, xml in lines))))
-        yield pa.record_batch({"location": [location]})
+            for opens, place, xml in zip(*(column.to_pylist() for column in batch.columns)):
+                book = opens or book
+                yield book, place, xml
+
+    def counted(lines: Iterator[tuple], receipt: dict) -> Iterator[str]:
+        for _, place, xml in lines:
+            if xml:
+                receipt.update(n_rows=receipt["n_rows"] + 1, first=receipt.get("first", place), last=place)
+                yield xml
+
+    for book, lines in groupby(assigned_lines(), key=lambda line: line[0]):
+        receipt = {"book": book, "n_rows": 0}
+        write_file(book["location"], _pack(chain([header], counted(lines, receipt))))
+        yield pa.RecordBatch.from_pylist([receipt], schema)
 
 
 def _pack(rows_xml: Iterable[str]) -> bytes:

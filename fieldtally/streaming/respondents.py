@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.statuses import COMPLETED
 from fieldtally.functions.times import time_literal
-from fieldtally.operators.merge import DAILY_ORDER
+from fieldtally.operators.merge import daily_order
 from fieldtally.operators.repair import compact_batch, screen, shared_ids
 from fieldtally.schemas import ddl
 from fieldtally.sinks.status_table import StatusTable
@@ -29,7 +29,7 @@ def upsert_statuses(
 
     def apply(exports: DataFrame, batch_id: int) -> None:
         if lacks_batch(table.versions(wave), batch_id):
-            order = DAILY_ORDER.over_days("snapshot_date", shared_ids(exports))
+            order = daily_order(exports).over_days("snapshot_date", shared_ids(exports))
             batch = compact_batch(exports, sample_frame, invited, keep=order.columns, hot=order.hot)
             table.merge(batch.withColumn("updated_at", time_literal(run_time)), order, wave, batch_id=batch_id)
 

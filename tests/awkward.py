@@ -136,12 +136,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "prerequisites": prerequisites,
         "holidays": [{"holiday_date": day} for day in holidays],
         **_file_tables(chance),
+        "backchecks": [
+            {
+                "check_no": check_no,
+                "channel": pick(exports)[1],
+                "record": pick([None, *range(30)]),
+                "outcome": pick([None, "confirmed", "confirmed", "falsified", "Falsified ", "refused"]),
+            }
+            for check_no in range(120)
+        ],
     }
 
 
 def _file_tables(chance: Random) -> dict[str, list[dict]]:
     pick = chance.choice
-    sites = ["north", "North", "south 2", "50% süd", "east+west", "lonely"]
+    sites = ["north", "North", "_south [2]", "50% süd", "eu/east+west", "lonely"]
     names = [f"{feed}_2024030{day}.xlsx" for feed in ("online", "offline") for day in (7, 8, 9)]
     names += ["online_", "offline_a.b.c", "online_20240230.xlsx", "Online_20240306.xlsx", "notes.txt"]
     times = [datetime(2024, 3, 9, 6), datetime(2024, 3, 10, 2, 30, 0, 250)]

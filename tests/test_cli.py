@@ -57,6 +57,9 @@ def test_a_day_of_site_jobs(spark, small_dir, tmp_path):
     run("load-sites", **load, run_time="2024-03-12T06:27")
     run("site-morning", **load, run_time="2024-03-13T06:27")
     run("follow-workbooks", **root, output=tmp_path / "out")
+    feeds = '{"web": {"pattern": "on", "stem": "Web"}}'
+    run("publish-feeds", **root, output=tmp_path / "out", run_date="2024-03-13", feeds=feeds)
+    assert list(tmp_path.glob("out/feeds/20240313/*/north/Web20240313.xlsx"))
     assert read_published(spark, f"{tmp_path}/reports/totals").where("sample_source = 'Kiosk'").first().completed == 1
     assert read_published(spark, f"{tmp_path}/out/site_rows/rows").count() == 2
 

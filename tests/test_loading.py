@@ -12,6 +12,7 @@ from fieldtally.operators.merge import DuplicateKeyError
 from fieldtally.plans import loading
 from fieldtally.queries import loads
 from fieldtally.schemas import CHANNELS, TABLES, SchemaError, conform
+from fieldtally.sinks import versioned
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sinks.versioned import VersionedTable, read_published
 from fieldtally.sources.tables import read_tables
@@ -36,6 +37,8 @@ def test_inputs_are_held_to_their_declared_columns(spark):
     with pytest.raises(SchemaError, match="rules: rule_name is int, not string; task_id is missing"):
         conform(rows, TABLES["prerequisites"], "rules")
     assert conform(rows, {"gated_task_id": "bigint"}, "rules").dtypes == [("gated_task_id", "bigint")]
+    filled = conform(rows, {"task_id": "bigint", "extra": "string"}, "rules", fill_absent=True)
+    assert (filled.dtypes[0], filled.collect()) == (("task_id", "bigint"), [(None, "x")])
 
 
 def test_newest_exports_of_many_channels(spark):
@@ -51,13 +54,13 @@ def test_newest_exports_of_many_channels(spark):
 
 
 def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
-    versioned = VersionedTable(spark, str(tmp_path))
-    versioned.replace(spark.range(3))
+    numbers = VersionedTable(spark, str(tmp_path))
+    numbers.replace(spark.range(3))
     with pytest.raises(PySparkException):
-        versioned.replace(spark.range(8).where(F.assert_true(F.col("id") < 7).isNull()))
+        numbers.replace(spark.range(8).where(F.assert_true(F.col("id") < 7).isNull()))
     assert read_published(spark, str(tmp_path)).count() == 3
-    versioned.append(versioned.read())
-    assert (versioned.read().count(), versioned.read(1).count()) == (6, 3)
+    numbers.append(numbers.read())
+    assert (numbers.read().count(), numbers.read(1).count()) == (6, 3)
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -82,25 +85,25 @@ def test_repeated_stored_keys_stop_the_load_before_anything_is_kept(spark, awkwa
     write_tables(tmp_path, {"status_state": read_rows(awkward_dir, "status_state") * 2})
     doubled = StatusTable(spark, f"{tmp_path}/status", f"{tmp_path}/status_state.parquet")
     with pytest.raises(DuplicateKeyError, match="2 times"):
-        loading.load_exports(doubled, *inputs, f"{tmp_path}/archive", WAVE, RUN_TIME)
+        loading.load_exports(doubled, *inputs, str(tmp_path), WAVE, RUN_TIME)
     assert [path.name for path in tmp_path.iterdir()] == ["status_state.parquet"]
 
 
 def test_a_load_happens_once_and_never_goes_back_in_time(spark, awkward_dir, table, inputs, tmp_path):
     for _ in range(2):
-        loading.load_exports(table, *inputs, f"{tmp_path}/archive", WAVE, RUN_TIME)
+        loading.load_exports(table, *inputs, str(tmp_path), WAVE, RUN_TIME)
     archive = loading.archive_of(spark, f"{tmp_path}/archive", WAVE, RUN_TIME)
     assert (table.loads(WAVE), archive.version.number) == ({RUN_TIME: 1}, 1)
     assert bag(archive.read().drop("archived_at")) == bag(newest_exports(inputs[0]))
     assert_matches_sql(StatusTable(spark, table.folder).read(), awkward_dir, loads.LOAD_STATUS_SQL)
     with pytest.raises(loading.StaleRunError):
-        loading.load_exports(table, *inputs, f"{tmp_path}/archive", WAVE, RUN_TIME - timedelta(days=1))
+        loading.load_exports(table, *inputs, str(tmp_path), WAVE, RUN_TIME - timedelta(days=1))
 
 
 def test_waves_are_kept_apart(spark, inputs, tmp_path):
     table = StatusTable(spark, f"{tmp_path}/status")
     for wave in ("2024/1 [pilot]", "Wave 9"):
-        loading.load_exports(table, *inputs, f"{tmp_path}/archive", wave, RUN_TIME)
+        loading.load_exports(table, *inputs, str(tmp_path), wave, RUN_TIME)
     sizes = dict(table.read().groupBy("wave").count().collect())
     assert sizes["2024/1 [pilot]"] == sizes["Wave 9"] > 0
 
@@ -124,7 +127,10 @@ def test_the_morning_resumes_after_a_stop(spark, awkward_dir, table, tmp_path, m
     assert_matches_sql(totals, awkward_dir, loads.FIELDWORK_DAILY_RUN_SQL)
     assert table.loads(WAVE) == {RUN_TIME: 1}
     archived = loading.archive_of(spark, f"{tmp_path}/archive", WAVE, RUN_TIME).read()
-    assert_matches_sql(archived.drop("archived_at"), awkward_dir, loads.REPAIR_EXPORTS_SQL)
+    consumed = f"WITH {loads.NEWEST_EXPORTS} SELECT * EXCLUDE (load_no, run_time) FROM exports"
+    assert_matches_sql(archived.drop("archived_at"), awkward_dir, consumed)
+    snapshot = loading.read_repaired(spark, f"{tmp_path}/repaired", RUN_TIME.date())
+    assert_matches_sql(snapshot, awkward_dir, loads.REPAIR_EXPORTS_SQL)
     breakdown = read_published(spark, f"{tmp_path}/reports/breakdown")
     assert breakdown.agg(F.sum("completed")).first()[0] == totals.where("is_total").first()["completed"]
 
@@ -138,3 +144,51 @@ def test_catching_up_resumes_with_the_first_missing_day(awkward_dir, table, inpu
     assert loading.catch_up(table, *inputs, WAVE, RUN_TIME.time()) == []
     assert [run_time.date() for run_time in table.loads(WAVE)] == days
     assert_matches_sql(table.read(), awkward_dir, loads.CATCH_UP_MISSED_LOADS_SQL)
+
+
+def test_appended_parts_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PARTS_PER_TIER", 2)
+    numbers, n_parts = VersionedTable(spark, str(tmp_path), partition_by=["odd"]), []
+    for number in range(7):
+        numbers.append(spark.range(number, number + 1, numPartitions=1).selectExpr("id % 2 AS odd", "id"))
+        n_parts.append(len(numbers.version.parts))
+    assert n_parts == [1, 1, 2, 1, 2, 2, 3]
+    assert bag(read_published(spark, str(tmp_path))) == bag((number % 2, number) for number in range(7))
+
+
+def completion(row_no, day, channel, link):
+    return {"row_no": row_no, "snapshot_date": date(2024, 3, day), "channel": channel, "id": link, "status": 3}
+
+
+TWO_COMPLETIONS = {
+    "responses": [completion(1, 12, "online", "a"), completion(2, 11, "offline", "d")],
+    "sample_frame": [(1, "online", "a", "Web", 1, 0), (2, "offline", "d", "Street", 2, 0)],
+    "invited": [("a",)],
+    "status_state": [],
+}
+
+
+def run_morning_twice(spark, tmp_path, stop_at, changed_tables):
+    """Stop a morning at a step, change some input tables, and resume it."""
+    before = write_tables(tmp_path / "before", TWO_COMPLETIONS)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(loading, stop_at, stop)
+        loading.run_morning(spark, before, str(tmp_path), WAVE, RUN_TIME)
+    after = write_tables(tmp_path / "after", TWO_COMPLETIONS | changed_tables)
+    return loading.run_morning(spark, after, str(tmp_path), WAVE, RUN_TIME)
+
+
+def test_a_resumed_run_archives_what_it_loaded_and_not_what_landed_since(spark, tmp_path):
+    landed = [*TWO_COMPLETIONS["responses"], completion(3, 13, "online", "a"), completion(4, 12, "offline", "d")]
+    run_morning_twice(spark, tmp_path, "archive_rows", {"responses": landed})
+    archived = loading.archive_of(spark, f"{tmp_path}/archive", WAVE, RUN_TIME).read()
+    assert bag(archived.select("row_no")) == bag([(1,), (2,)])
+    assert bag(read_published(spark, f"{tmp_path}/reports/late_exports")) == bag([("offline", date(2024, 3, 11))])
+
+
+def test_a_channel_that_lost_its_rows_before_a_restart_is_gone(spark, tmp_path):
+    totals = run_morning_twice(spark, tmp_path, "commit_loads", {"responses": TWO_COMPLETIONS["responses"][:1]})
+    assert totals.where("is_total").first()["completed"] == 1
+    snapshot = loading.read_repaired(spark, f"{tmp_path}/repaired", RUN_TIME.date())
+    assert bag(snapshot.select("channel")) == bag([("online",)])
+    assert bag(read_published(spark, f"{tmp_path}/reports/late_exports")) == bag([("offline", None)])

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import broadcast_if_small, join_on, salted_join
+from fieldtally.operators.landing import newest_files
+from fieldtally.operators.merge import daily_order
 from fieldtally.operators.ordered import with_position, with_running
 from fieldtally.queries import loads, reports, tasks
 from fieldtally.scratch import shared_folder
+from fieldtally.sources.tables import read_table
 from tests.support import NO_BROADCAST, assert_matches_sql, bag, plan_of, settings
 
 FIXED_TASKS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
@@ -67,6 +70,21 @@ def test_running_totals_and_positions_spread_hot_keys(spark, skewed):
             assert numbered.where("n = if(key > 0, 1, row_no div 3 + 1)").count() == N_ROWS
 
 
+@pytest.mark.parametrize("row_no", ["id", "id * 1000003", "-id * id * id"])
+def test_the_merge_cuts_few_and_even_blocks_however_rows_are_numbered(spark, row_no):
+    exports = spark.range(N_ROWS).selectExpr(f"{row_no} AS row_no", "'online' AS channel")
+    blocks = exports.groupBy(daily_order(exports).block_key()).agg(F.min("row_no"), F.max("row_no"), F.count("*"))
+    _, firsts, lasts, sizes = zip(*sorted(blocks.collect()))
+    assert len(sizes) == 16 and max(sizes) < N_ROWS / 15
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+
+
+def test_file_contents_are_not_shuffled_to_choose_the_newest(spark, small_dir):
+    with settings(spark, FIXED_TASKS):
+        steps = plan_of(newest_files(read_table(spark, small_dir, "landing_files"))).split("\n\n")
+    assert not [step for step in steps if ") Exchange" in step and "file_bytes" in step]
+
+
 def test_only_what_proves_small_is_broadcast(spark, skewed):
     with settings(spark, FIXED_TASKS):
         for max_rows, strategy in [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")]:

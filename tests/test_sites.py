@@ -1,13 +1,17 @@
 """The site jobs on a handful of real folders. All files, sound or damaged, are made up for the test."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from fieldtally.campaign import CURRENT
-from fieldtally.plans import sites
+from fieldtally.functions.names import Feed
+from fieldtally.operators.exports import MissingExportError
+from fieldtally.plans import loading, sites, waves
 from fieldtally.queries.sites import failed_sites, latest_snapshot_scan
+from fieldtally.sinks.files import FileSet
 from fieldtally.sinks.status_table import SITE_LOADS, StatusTable
 from fieldtally.sinks.versioned import read_published
 from fieldtally.sources.archives import UnusableFile
@@ -63,6 +67,10 @@ def contents(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def repaired_files(spark, folders):
+    return contents(Path(folders.repaired_set(spark, RUN_TIME.date()).current_folder))
+
+
 def test_the_latest_readable_download_is_published(spark, folders, tmp_path):
     before = contents(tmp_path / "landing")
     for _ in range(2):
@@ -76,7 +84,20 @@ def test_the_latest_readable_download_is_published(spark, folders, tmp_path):
     }
 
 
-def test_the_catalog_goes_by_time_and_sees_empty_files(spark, folders):
+def test_only_new_or_changed_downloads_are_opened(spark, folders, tmp_path):
+    first, winner = bag(sites.acquire(spark, folders)), tmp_path / "downloads/fresh/late/online.zip"
+    put_file(winner, bytes(winner.stat().st_size), TUESDAY)
+    assert bag(sites.acquire(spark, folders)) == first
+
+    put_file(winner, archive({"e.xlsx": STREET}), TUESDAY + 24 * HOUR)
+    assert sites.acquire(spark, folders).count() == 2
+    landed = contents(tmp_path / "landing/fresh")
+    assert (landed["online_20240312.xlsx"], landed["online_20240313.xlsx"]) == (FINISHED, STREET)
+
+
+def test_the_catalog_goes_by_time_and_sees_empty_files(spark, folders, tmp_path):
+    for stray in ("landing/online_1.xlsx", "landing/eu/north/online_1.xlsx"):
+        put_file(tmp_path / stray, STARTED, MONDAY)
     catalog = sites.catalog_landing(spark, folders)
     assert catalog.count() == 6
     assert bag(catalog.where("is_newest").select("file_path", "mtime")) == bag(
@@ -87,6 +108,8 @@ def test_the_catalog_goes_by_time_and_sees_empty_files(spark, folders):
         ]
     )
     assert bag(read_published(spark, f"{folders.reports}/missing_feeds")) == bag([("broken", "offline")])
+    skipped = read_published(spark, f"{folders.reports}/skipped_entries")
+    assert dict(skipped.collect()) == {"online_1.xlsx": "outside_any_folder", "eu/north": "nested_folder"}
 
 
 def test_scanning_the_landing_area_reports_unusable_files(spark, folders):
@@ -106,8 +129,14 @@ def test_file_tables_give_the_same_answers_as_folders(spark, tmp_path):
     newest = latest_snapshot_scan(spark, data_dir).select("file_name", "id")
     assert bag(newest) == bag([("online_20240311.xlsx", "a"), ("offline_20240310.xlsx", "d")])
 
+    files = frame(spark, "landing_files", rows("landing"))
+    with pytest.raises(MissingExportError, match="broken has no offline export"):
+        sites.scan_newest(files, f"{tmp_path}/reports", strict=True)
+    unusable = read_published(spark, f"{tmp_path}/reports/unusable_files")
+    assert bag(unusable.select("folder", "channel", "file_name", "verdict")) == bag(FAILURES[:1])
+
 
-@pytest.mark.parametrize("step", ["write_workbooks", "load_batch", "archive_files"])
+@pytest.mark.parametrize("step", ["write_workbooks", "commit_loads", "archive_files"])
 def test_the_morning_resumes_after_a_stop(spark, folders, table, invited, tmp_path, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(sites, step, stop)
@@ -118,7 +147,7 @@ def test_the_morning_resumes_after_a_stop(spark, folders, table, invited, tmp_pa
     assert bag(sites.run_morning(table, invited, folders, WAVE, RUN_TIME)) == bag(TOTALS)
     assert table.loads(WAVE, SITE_LOADS) == {RUN_TIME: 1}
     assert bag(read_published(spark, f"{folders.reports}/failed_sites").drop("detail")) == bag(FAILURES)
-    repaired = contents(tmp_path / "repaired")
+    repaired = repaired_files(spark, folders)
     assert set(repaired) == {"fresh/online_20240312.xlsx", "fresh/offline_20240312.xlsx"}
     assert contents(tmp_path / "history") == {
         name.replace(".", "_2024-03-12 06-27-00."): content for name, content in repaired.items()
@@ -128,25 +157,26 @@ def test_the_morning_resumes_after_a_stop(spark, folders, table, invited, tmp_pa
 def test_a_second_repair_decides_what_is_loaded(spark, folders, table, invited, tmp_path):
     put_file(tmp_path / "landing/fresh/offline_20240312.xlsx", export_book(), TUESDAY)
     sites.repair_sites(spark, folders, RUN_TIME.date())
-    header_only = read_book((tmp_path / "repaired/fresh/offline_20240312.xlsx").read_bytes())["Sheet1"]
+    header_only = read_book(repaired_files(spark, folders)["fresh/offline_20240312.xlsx"])["Sheet1"]
     assert [" ".join(row) for row in header_only.values()] == [
         "record uuid date id_temp ID status EndPartCode SampleSource PPRespID IsTest markers"
     ]
 
-    put_file(tmp_path / "repaired/fresh/online_20240312.xlsx", b"", TUESDAY)
+    put_file(next(tmp_path.glob("repaired/*/*/fresh/online_20240312.xlsx")), b"", TUESDAY)
     with pytest.raises(UnusableFile, match="online workbook of fresh"):
         sites.load_sites(table, invited, folders, WAVE, RUN_TIME)
 
     put_file(tmp_path / "samples/fresh/sample.xlsx", b"", TUESDAY)
     assert sites.repair_sites(spark, folders, RUN_TIME.date()).isEmpty()
+    assert repaired_files(spark, folders) == {}
     sites.load_sites(table, invited, folders, WAVE, RUN_TIME)
     assert table.read().isEmpty()
 
 
 def test_download_times_stand_in_for_those_a_store_sets_itself(spark, folders, tmp_path):
-    published = sites.acquire(spark, folders)
+    sites.acquire(spark, folders)
     put_file(tmp_path / "landing/fresh/online_20240312.xlsx", FINISHED, MONDAY - HOUR)
-    repaired = sites.repair_sites(spark, folders, RUN_TIME.date(), published)
+    repaired = sites.repair_sites(spark, folders, RUN_TIME.date())
     assert repaired.where("channel = 'online'").first()["source_file"] == "online_20240312.xlsx"
 
 
@@ -169,3 +199,53 @@ def test_names_from_the_data_cannot_leave_their_area(spark, tmp_path):
     with pytest.raises(PySparkException, match="leads out of its area"):
         sites.archive_files(files, f"{tmp_path}/history", MONDAY)
     assert contents(tmp_path) == {}
+
+
+def test_files_are_published_for_every_feed_that_they_match(spark, folders, tmp_path):
+    feeds = [Feed("any", "o[nf]+line_", "Any"), Feed("tenth", r".*0310\.xlsx$", "Tenth_")]
+    for chosen in (feeds, feeds[1:]):
+        routed = sites.SiteFolders.under(str(tmp_path), [*chosen, Feed("none", "line", "None")])
+        manifest = sites.publish_feeds(spark, routed, f"{tmp_path}/out", RUN_TIME.date())
+        assert manifest.count() == 2 * len(routed.feeds)
+    assert contents(Path(FileSet(spark, f"{tmp_path}/out/20240312").current_folder)) == {
+        "fresh/Tenth_20240312.xlsx": STREET,
+        "broken/Tenth_20240312.xlsx": STARTED,
+    }
+    missing = read_published(spark, f"{folders.reports}/missing_feeds")
+    assert bag(missing) == bag([("fresh", "none"), ("broken", "none")])
+
+
+def test_the_whole_morning_commits_both_loads_at_once_under_any_file_names(spark, tmp_path, monkeypatch):
+    put_file(tmp_path / "downloads/fresh/online.zip", archive({"e.xlsx": FINISHED}), TUESDAY)
+    put_file(tmp_path / "landing/fresh/Street Monday.xlsx", STREET, MONDAY)
+    put_file(tmp_path / "samples/fresh/sample.xlsx", SAMPLE, MONDAY)
+    folders = sites.SiteFolders.under(str(tmp_path), [Feed("online", "Web", "Web_"), Feed("offline", "St", "Street_")])
+    tables = {
+        "responses": [{"row_no": 1, "snapshot_date": TUESDAY.date(), "channel": "online", "id": "a", "status": 4}],
+        "sample_frame": [(1, "online", "a", "Main", 1, 0)],
+        "invited": [("a",)],
+        "status_state": [],
+        "survey_info": [("k", "Online", "ACTIVE", None, MONDAY)],
+        "segments": [("k", "DAM")],
+    }
+    arguments = (spark, write_tables(tmp_path / "in", tables), f"{tmp_path}/out", folders, WAVE, MONDAY - HOUR, RUN_TIME)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(loading, "archive_rows", stop)
+        waves.run_morning(*arguments)
+
+    assert bag(waves.run_morning(*arguments)) == bag(
+        [
+            ("Segment Total", 1, False, "Online DAM", None, 0, 0, 0, 1, None),
+            ("Segment Total", 2, True, "Total", None, 0, 0, 0, 1, None),
+            ("Status Total", 1, False, "Main", None, 1, 0, 0, 0, 0),
+            ("Status Total", 2, False, "Street", None, 0, 0, 1, 0, 0),
+            ("Status Total", 3, True, "Total", None, 1, 0, 1, 0, 0),
+            ("Segment Breakdown", 1, False, "Online DAM", None, 0, 0, 0, 1, None),
+            ("Status Breakdown", 1, False, "Main", date(2024, 3, 11), 1, 0, 0, 0, 0),
+            ("Status Breakdown", 2, False, "Street", None, 0, 0, 1, 0, 0),
+        ]
+    )
+    assert StatusTable(spark, f"{tmp_path}/out/status").versions(WAVE).version.number == 1
+    assert set(repaired_files(spark, folders)) == {"fresh/Web_20240312.xlsx", "fresh/Street_20240312.xlsx"}
+    assert len(contents(tmp_path / "history")) == 2
+    assert "Main" in (tmp_path / "out/reports/status_report_2024-03-12.html").read_text()

@@ -10,7 +10,9 @@ from zipfile import ZipFile
 from pyspark.sql import functions as F
 
 from fieldtally.plans.reporting import STATUS_LAYOUT, export_status_workbooks
+from fieldtally.queries.sites import conform_site_exports
 from fieldtally.schemas import STATUS
+from fieldtally.sinks.files import FileSet
 from fieldtally.sources.tables import read_table
 from fieldtally.sources.workbooks import EXPORT_LAYOUT, Layout, scan_samples, scan_workbooks, validate_workbooks
 from tests.books import (
@@ -23,7 +25,7 @@ from tests.books import (
     sample_book,
     workbook,
 )
-from tests.support import bag, frame
+from tests.support import bag, frame, write_tables
 
 RESPONSE = ("a", "a", 3, 1, "3/1/2024 6:05")
 
@@ -59,6 +61,7 @@ def test_cells_in_a_text_column(spark):
         "<c><v>4709130000000000000001</v></c>": "4709130000000000000001",
         '<c s="1"><v>45352.253472222</v></c>': "03/01/2024 06:05",
         '<c s="2"><v>45352.9999</v></c>': "03/02/2024 00:00",
+        '<c s="1"><v>12345678</v></c>': "12345678",
         '<c s="3"><v>45352</v></c>': "45352",
         '<c t="d"><v>2024-03-01T06:05:30</v></c>': "03/01/2024 06:06",
     }
@@ -110,14 +113,33 @@ def test_unusable_files_give_a_verdict_and_no_rows(spark):
             ("no header", "missing_column", ",".join(sorted(EXPORT_HEADER)), "", 0),
             ("renamed", "missing_column", "EndPartCode,ID,markers", "id,zeta", 1),
             ("bad number", "bad_number", "", "", 2),
-            ("huge number", "bad_number", "", "", 1),
+            ("huge number", "ok", "", "", 1),
         ]
     )
     scan = scan_workbooks(files, EXPORT_LAYOUT, ["file_path"])
-    assert [row["file_path"] for row in scan.rows.collect()] == ["sound"]
+    assert dict(scan.rows.select("file_path", "status").collect()) == {"sound": 3, "huge number": None}
+    assert scan.flawed.where("verdict = 'ok'").first()["detail"] == "row 2, status: 2147483648 is out of range"
     assert scan.unusable.where("file_path = 'bad number'").first()["detail"] == "row 3, status: 'nan'"
 
 
+def test_absent_columns_can_be_filled_with_nulls(spark, tmp_path):
+    contents = {
+        "online_few": workbook({"Data": [["IsTest", "notes", "ID", "record", "date"], ["1", "x", "a", 7, "today"]]}),
+        "offline_usual": export_book(RESPONSE),
+        "online_unknown": workbook({"Data": [["notes"], ["x"]]}),
+        "online_bad": workbook({"Data": [["PPRespID"], ["twelve"]]}),
+        "stray": export_book(RESPONSE),
+    }
+    files = [(name, "north", name, datetime(2024, 3, 1), content) for name, content in contents.items()]
+    most, sample = "uuid,id_temp,status,EndPartCode,SampleSource,PPRespID,markers", "SampleSource,PPRespID,IsTest"
+    assert bag(conform_site_exports(spark, write_tables(tmp_path, {"landing_files": files}))) == bag(
+        [
+            ("online_few", 2, 7, None, "today", None, "a", None, None, None, None, 1, None, most),
+            ("offline_usual", 2, 1, "u1", "3/1/2024 6:05", "a", "a", 3, 1, None, None, None, "qualified", sample),
+        ]
+    )
+
+
 def test_no_damage_brings_a_scan_down(spark):
     # Random damage, made up for the test, to the zip container and to the markup inside it.
     chance, sound = Random(3), export_book(RESPONSE, RESPONSE)
@@ -192,8 +214,8 @@ def test_written_workbooks_are_plain_spreadsheets(spark, tmp_path):
 
 def test_large_groups_go_on_in_further_workbooks_and_a_rerun_replaces_them(spark, small_dir, tmp_path):
     status = read_table(spark, small_dir, "status_state")
-    for _ in range(2):
-        books = export_status_workbooks(status, str(tmp_path), sheet_rows=20)
+    for sheet_rows in (10, 20):
+        books = export_status_workbooks(status, str(tmp_path), sheet_rows)
 
     groups = status.groupBy("wave", "sample_source").agg(F.sort_array(F.collect_list("respondent_id"))).collect()
     sheets = {
@@ -202,7 +224,8 @@ def test_large_groups_go_on_in_further_workbooks_and_a_rerun_replaces_them(spark
         for start in range(0, len(ids), 20)
     }
     assert bag(books.drop("file_path")) == bag((*book, len(ids), ids[0], ids[-1]) for book, ids in sheets.items())
-    assert len(list(tmp_path.rglob("*.xlsx"))) == len(sheets) > len(groups)
+    handed_out = Path(FileSet(spark, str(tmp_path)).current_folder).rglob("*.xlsx")
+    assert bag((str(path),) for path in handed_out) == bag(books.select("file_path")) and len(sheets) > len(groups)
     rows = read_back(books)
     assert bag(rows.select(*STATUS)) == bag(status)
     in_order = ((book[0], who, row_no) for book, ids in sheets.items() for row_no, who in enumerate(ids, 2))
