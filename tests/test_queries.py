@@ -7,7 +7,8 @@ import pytest
 
 from fieldtally.operators.exports import MissingExportError
 from fieldtally.queries import fieldwork, history, loads, quality, reports, sites, streams, tasks
-from tests.support import NO_BROADCAST, bag, run_sql, settings
+from tests import worked_example
+from tests.support import NO_BROADCAST, bag, run_sql, settings, write_tables
 
 QUERIES = {
     name: (function, getattr(module, f"{name.upper()}_SQL", None))
@@ -53,6 +54,17 @@ def empty_results(request, empty_dir):
     return run_selected(request, empty_dir)
 
 
+@pytest.fixture(scope="class")
+def worked_results(request, tmp_path_factory):
+    return run_selected(request, write_tables(tmp_path_factory.mktemp("worked"), worked_example.TABLES))
+
+
+class TestWorkedExample:
+    @pytest.mark.parametrize("name", worked_example.RESULTS)
+    def test_query(self, worked_results, name):
+        assert worked_results[name].result()[1] == bag(worked_example.RESULTS[name])
+
+
 class TestRealisticTables:
     @pytest.mark.parametrize("name", WITH_SQL)
     def test_query(self, realistic_results, small_dir, name):
