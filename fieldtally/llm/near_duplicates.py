@@ -2,9 +2,11 @@
 
 1. Documents with equal shingle sets become one *node*. Nodes that agree on a band share a *bucket*.
 2. Each node is compared with its buckets' first nodes, which joins most of a group in linear time.
-3. In buckets that still hold several components, the nodes outside the largest one are compared with all
-   nodes by signature, in tiles of bounded size, and each proposes its likeliest partners. This repeats
-   with more partners until no likely pair between two components is left unchecked.
+3. Buckets that still hold several components may be huge, as when many texts quote one passage. Their
+   nodes are dealt out anew by their rarest shingles, which parts chance neighbours and loses no link.
+4. There, the nodes outside a bucket's largest component are compared with all by signature, in tiles of
+   bounded size, and each proposes its likeliest partners. This repeats with more partners until no
+   likely pair between two components is left unchecked.
 
 A pair is only linked after an exact check of its full sets.
 """
@@ -14,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.llm.chunks import map_chunks
@@ -87,11 +89,11 @@ def _link(members: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: MinHas
     signatures = nodes.select("node", "signature")
     checked = materialize(_first_pairs(members, signatures, scheme), "pairs")
     roots = component_roots(_confirmed(checked, texts, scheme))
-    n_partners, exhausted = 1, False
+    unsettled = texts.join(_in_divided_buckets(members, roots).select("node").distinct(), "node")
+    members, n_partners, exhausted = _by_rarest_shingles(unsettled, scheme), 1, False
     while not exhausted:
         n_partners *= _PARTNER_GROWTH
-        members = _without_loners(_in_divided_buckets(members, roots), roots, texts, scheme, tile_side)
-        tiles = _tiles(members.join(signatures, "node"), tile_side)
+        tiles = _tiles(_in_divided_buckets(members, roots).join(signatures, "node"), tile_side)
         proposed = tiles.mapInArrow(partial(_propose, scheme, n_partners), "node bigint, other bigint, more boolean")
         proposals = materialize(proposed.groupBy("node", "other").agg(F.max("more").alias("more")), "proposals")
         exhausted = proposals.where("more").count() == 0
@@ -134,37 +136,38 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _in_divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets with several components. An *outsider* is not in the bucket's largest one."""
-    rooted = _with_roots(members.select("bucket", "node"), roots)
+    rooted = _with_roots(members, roots)
     sizes = rooted.groupBy("bucket", "root").count().groupBy("bucket")
     divided = sizes.agg(
         F.max(F.struct("count", "root"))["root"].alias("main_root"),
         F.sum("count").alias("n_members"),
         (F.sum("count") - F.max("count")).alias("n_outsiders"),
     ).where("n_outsiders > 0")
-    joined = salted_join(rooted, divided, ["bucket"], salt="node", hot=HotKeys(members, ["bucket"]))
-    return materialize(joined, "buckets")
+    return salted_join(rooted, divided, ["bucket"], salt="node", hot=HotKeys(members, ["bucket"]))
 
 
-def _without_loners(members: DataFrame, roots: DataFrame, texts: DataFrame, scheme: MinHash, crowd: int) -> DataFrame:
-    """Thin out buckets with over ``crowd`` outsiders, such as a passage that many texts quote brings about.
+def _by_rarest_shingles(texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Buckets in which all linked nodes meet, by the prefix and position filters of Xiao et al. (2008).
 
-    A node can only be linked to another component there if enough of its shingles occur in other
-    components at all. Counting those takes linear time and loses no link.
+    Two nodes meet under the rarest shingle they share, and can share only the commoner ones besides. The
+    number of those gives a node's ``reach`` there: the largest ``size`` of a set that it could be linked to.
     """
-    crowded = members.where(F.col("n_outsiders") > crowd).select("node", "root").distinct()
-    if members.agg(F.max("n_outsiders") > crowd).first()[0] is not True:
-        return members
 
     def sets(chunk: pa.RecordBatch) -> list:
         return [[shingles.view(np.int64) for shingles in scheme.shingle_sets(chunk["text"])]]
 
-    listed = materialize(map_chunks(texts.join(crowded, "node"), sets, "set array<bigint>", crowded.columns), "sets")
-    uses = listed.select("node", "root", F.size("set").cast("bigint").alias("n"), F.explode("set").alias("shingle"))
-    spread = uses.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_shared")).where("is_shared")
-    private = salted_join(uses, spread, ["shingle"], "left_anti", salt="node").groupBy("node", "n").count()
-    loners = private.where(100 * (F.col("n") - F.col("count")) < scheme.min_percent * F.col("n"))
-    marked = members.join(loners.select("node", F.lit(True).alias("is_loner")), "node", "left")
-    return _in_divided_buckets(marked.where(F.col("is_loner").isNull() | (F.col("n_outsiders") <= crowd)), roots)
+    listed = materialize(map_chunks(texts, sets, "set array<bigint>", ["node"]), "sets")
+    uses = listed.select("node", F.size("set").cast("bigint").alias("size"), F.explode("set").alias("bucket"))
+    shared = salted_join(uses, uses.groupBy("bucket").count().where("count > 1"), ["bucket"], salt="node")
+    overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("bigint")
+    reach = F.expr(f"overlap * {100 + scheme.min_percent} div {scheme.min_percent} - size AS reach")
+    rarest = shared.withColumn("overlap", overlap).where(100 * F.col("overlap") >= scheme.min_percent * F.col("size"))
+    members = materialize(rarest.select("bucket", "node", "size", reach), "buckets")
+
+    # The smaller node of a pair reaches at least its own size, and the other must reach that too.
+    smallest = members.where("reach >= size").groupBy("bucket").agg(F.min("size").alias("smallest"))
+    in_reach = salted_join(members, smallest, ["bucket"], salt="node").where("reach >= smallest")
+    return materialize(in_reach.drop("smallest"), "buckets")
 
 
 def _tiles(members: DataFrame, side: int) -> DataFrame:
@@ -175,7 +178,7 @@ def _tiles(members: DataFrame, side: int) -> DataFrame:
         return F.pmod(F.xxhash64("node"), n_blocks), F.explode(F.sequence(F.lit(0), n_blocks - 1))
 
     (own_row, every_row), (own_column, every_column) = blocks("n_outsiders"), blocks("n_members")
-    entry = F.struct("node", "root", "signature")
+    entry = F.struct("node", "root", "size", "reach", "signature")
     outsiders = members.where("root != main_root").select("bucket", own_row, every_column, entry, F.lit(None))
     placed = outsiders.union(members.select("bucket", every_row, own_column, F.lit(None), entry))
     tiles = placed.toDF("bucket", "row", "column", "outsider", "member").groupBy("bucket", "row", "column")
@@ -186,19 +189,22 @@ def _propose(scheme: MinHash, n_partners: int, tiles: Iterator[pa.RecordBatch])
     """Each outsider's likeliest partners in other components of its tile, and whether it has ``more``."""
     for batch in filter(len, tiles):
         pairs = {}
-        for outsiders, (nodes, roots, signatures) in zip(_entries(batch["outsiders"]), _entries(batch["members"])):
-            for node, root, signature in zip(*outsiders):
-                estimates = scheme.estimate(signature, signatures)
-                likely = np.flatnonzero((estimates >= scheme.min_estimate) & (roots != root))
-                for other in nodes[likely[np.lexsort((nodes[likely], -estimates[likely]))[:n_partners]]]:
+        for outsiders, members in zip(_entries(batch["outsiders"]), _entries(batch["members"])):
+            nodes, roots, sizes, reaches, signatures = members
+            for node, root, size, reach, signature in zip(*outsiders):
+                possible = np.flatnonzero((roots != root) & (sizes <= reach) & (reaches >= size))
+                estimates = scheme.estimate(signature, signatures[possible])
+                ranked = np.lexsort((nodes[possible], -estimates))
+                likely = nodes[possible[ranked[estimates[ranked] >= scheme.min_estimate]]]
+                for other in likely[:n_partners]:
                     pair = max(node, other), min(node, other)
                     pairs[pair] = pairs.get(pair, False) or len(likely) > n_partners
         if pairs:
             yield pa.record_batch([*np.array(list(pairs)).T, list(pairs.values())], ["node", "other", "more"])
 
 
-def _entries(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The nodes, roots and signatures of each list."""
-    nodes, roots, signatures = lists.flatten().flatten()
-    cuts = np.cumsum(lists.value_lengths().to_numpy())[:-1]
-    return zip(*(np.split(part, cuts) for part in (nodes.to_numpy(), roots.to_numpy(), signature_matrix(signatures))))
+def _entries(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each list, an array of each field."""
+    *numbers, signatures = lists.flatten().flatten()
+    fields = [*(field.to_numpy() for field in numbers), signature_matrix(signatures)]
+    return zip(*(np.split(field, np.cumsum(lists.value_lengths().to_numpy())[:-1]) for field in fields))
