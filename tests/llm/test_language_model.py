@@ -30,7 +30,7 @@ def test_the_recursions_equal_a_sum_over_all_paths():
     starts, moves, emitted = hidden_markov.parts_of(counts)
     for symbols in SEQUENCES:
         chances = {
-            path: initial[path[0]] * math.prod(transitions[move] for move in pairwise(path)) * emissions[symbols, path].prod()
+            path: math.prod([initial[path[0]], *map(transitions.item, pairwise(path)), *emissions[symbols, path]])
             for path in product(range(3), repeat=len(symbols))
         }
         likelihoods.append(sum(chances.values()))

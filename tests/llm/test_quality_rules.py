@@ -24,8 +24,8 @@ def plain_counts(text):
 
 
 def test_counts_equal_plain_ones(spark):
-    chance = random.Random(1)
-    noise = [(n, "".join(chance.choices(["a ", "a\n", "A ", "<é>\r\n", " \n"], [9, 3, 1, 1, 1], k=n))) for n in range(80)]
+    chance, pieces = random.Random(1), ["a ", "a\n", "A ", "<é>\r\n", " \n"]
+    noise = [(n, "".join(chance.choices(pieces, [9, 3, 1, 1, 1], k=n))) for n in range(80)]
     rows = [*noise, *odd_rows(), (100, "again and " * 30_000)]
     counted = text_statistics(keyed_texts(documents(spark, rows))).select("doc_id", *COUNTS)
     assert bag(counted) == bag((row[0], *plain_counts(row[1])) for row in rows)
@@ -79,8 +79,9 @@ def test_an_empty_table(spark):
 def test_the_fit_finds_the_subset_that_an_exhaustive_search_finds(spark):
     chance, floor = np.random.default_rng(3), np.eye(2) * 0.01**2
     inflation = 0.75 / (1 - chi_squared.upper_tail(chi_squared.critical_value(0.25, 2), 4))
+    slant = [[1, 0.8], [0, 0.3]]
     groups = {
-        name: np.vstack([chance.normal(size=(12, 2)) @ [[1, 0.8], [0, 0.3]] + shift, chance.normal(size=(4, 2)) + [9, -9]])
+        name: np.vstack([chance.normal(size=(12, 2)) @ slant + shift, chance.normal(size=(4, 2)) + [9, -9]])
         for name, shift in (("near", 0), ("far", 30))
     }
     rows = [(name, point.tolist()) for name, points in groups.items() for point in points]
