@@ -41,7 +41,7 @@ def routed(files: DataFrame, feeds: Feeds) -> DataFrame:
     offered = offered.withColumn("feed", F.explode(F.lit([feed.name for feed in feeds])))
     match = F.when(F.array_contains("feeds", F.col("feed")), F.struct("mtime", "file_name", "location"))
     chosen = pick_per_key(offered, ["folder", "feed"], F.count(match).alias("n_matches"), F.max(match).alias("newest"))
-    return chosen.select("folder", "feed", "n_matches", F.col("newest.file_name").alias("source_file"), "newest.location")
+    return chosen.selectExpr("folder", "feed", "n_matches", "newest.file_name AS source_file", "newest.location")
 
 
 def catalog(files: DataFrame, feeds: Feeds = CHANNEL_FEEDS) -> DataFrame:

@@ -148,13 +148,16 @@ def draw_backchecks(wave_rows: DataFrame, one_in: int = 10, seed: str = "backche
     return ranked.where(F.col("draw_no") <= quota)
 
 
-def falsified_shares(responses: DataFrame, sample_frame: DataFrame, backchecks: DataFrame, z: float = 1.96) -> DataFrame:
+def falsified_shares(
+    responses: DataFrame, sample_frame: DataFrame, backchecks: DataFrame, z: float = 1.96
+) -> DataFrame:
     """Per channel and source, the share of checked completed interviews that a call-back found falsified.
 
     An interview counts by its newest row, and once however often it was called. ``rate_low`` and
     ``rate_high`` bound Wilson's score interval, which also holds for the few checks of a small source.
     """
-    current = greatest_row(responses.dropna(subset="record"), BY_INTERVIEW, ["snapshot_date", "row_no"], ["id", "status"])
+    versions = responses.dropna(subset="record")
+    current = greatest_row(versions, BY_INTERVIEW, ["snapshot_date", "row_no"], ["id", "status"])
     calls = backchecks.where(F.col("outcome").isin(CONFIRMED, FALSIFIED))
     findings = calls.groupBy(*BY_INTERVIEW).agg(F.bool_or(F.col("outcome") == FALSIFIED).alias("falsified"))
     checked = current.where(F.col("status") == COMPLETED).join(findings, BY_INTERVIEW, "left")

@@ -30,7 +30,7 @@ from fieldtally.sinks.workbooks import write_workbooks
 from fieldtally.sizing import tasks_for
 from fieldtally.sources.archives import UnusableFile, first_member, inspect_archives
 from fieldtally.sources.files import content_of, files_among, list_entries, list_files, location_in
-from fieldtally.sources.workbooks import EXPORT_LAYOUT, REPAIRED_LAYOUT, Scan, scan_samples, scan_workbooks
+from fieldtally.sources.workbooks import EXPORT_LAYOUT, OK, REPAIRED_LAYOUT, Scan, scan_samples, scan_workbooks
 from fieldtally.storage import HadoopPath
 
 log = logging.getLogger(__name__)
@@ -181,6 +181,8 @@ def repair_sites(spark: SparkSession, folders: SiteFolders, run_date: date) -> D
     samples = scan_samples(newest_samples)
     failures = landing.site_failures(files, exports.verdicts, samples.verdicts)
     failed = publish(failures, f"{folders.reports}/failed_sites").select("folder")
+    flawed = exports.flawed.unionByName(samples.flawed, allowMissingColumns=True)
+    publish(flawed.where(F.col("verdict") == OK), f"{folders.reports}/lost_numbers")
 
     sound_exports = join_on(exports.rows, failed, ["folder"], "left_anti")
     repaired = repair(sound_exports, samples.rows, within=["folder", "channel"]).select(

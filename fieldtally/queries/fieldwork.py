@@ -152,7 +152,8 @@ counts AS (
     WHERE status = 3 GROUP BY i.channel, sample_source)
 SELECT * EXCLUDE (n, centre, reach), if(rate = 0, 0, (centre - reach) / (1 + 3.8416 / n)) AS rate_low,
        (centre + reach) / (1 + 3.8416 / n) AS rate_high
-FROM (SELECT *, rate + 1.9208 / n AS centre, 1.96 * sqrt(rate * (1 - rate) / n + 0.9604 / n / n) AS reach FROM counts)"""
+FROM (SELECT *, rate + 1.9208 / n AS centre, 1.96 * sqrt(rate * (1 - rate) / n + 0.9604 / n / n) AS reach
+      FROM counts)"""
 
 
 def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,8 +212,8 @@ EXPORT_FRESHNESS_SQL = """
 WITH exports AS (
     SELECT channel, snapshot_date, count(*) AS n FROM responses WHERE channel IN ('online', 'offline') GROUP BY ALL),
 days AS (
-    SELECT unnest(generate_series(least(min(snapshot_date), DATE '2024-03-12'), DATE '2024-03-12', INTERVAL 1 DAY))::DATE
-        AS morning
+    SELECT unnest(generate_series(least(min(snapshot_date), DATE '2024-03-12'), DATE '2024-03-12',
+                                  INTERVAL 1 DAY))::DATE AS morning
     FROM exports),
 expected AS (SELECT morning, unnest(['online', 'offline']) AS channel FROM days)
 SELECT morning, e.channel, max(snapshot_date) AS export_date, (morning - export_date)::INT AS age_days,

@@ -30,7 +30,7 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot_scan(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The rows of each site's newest export per feed. Missing and unusable ones are reported, or raise if ``strict``."""
+    """The rows of each site's newest export per feed. A missing or unusable one is reported; ``strict`` raises."""
     return scan_newest(read_table(spark, data_dir, "landing_files"), new_folder(spark, "newest"), strict)
 
 

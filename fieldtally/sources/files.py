@@ -25,6 +25,7 @@ from fieldtally.storage import DRAFT_PREFIX, HadoopPath, connect, read_file
 File = dict[str, Any]
 
 _BATCH_ROWS = 10_000
+_TOP_ENTRY = {"name": "string", "is_file": "boolean"}
 _LISTING = {
     "folder": "string",
     "file_path": "string",
@@ -76,7 +77,7 @@ def list_entries(spark: SparkSession, root: str, recursive: bool = False) -> Dat
     source would hide empty files, and an empty upload must be seen.
     """
     area = HadoopPath(spark, root).location
-    tops = flat_map(spark.range(1, numPartitions=1), partial(_top_entries, area), {"name": "string", "is_file": "boolean"})
+    tops = flat_map(spark.range(1, numPartitions=1), partial(_top_entries, area), _TOP_ENTRY)
     entries = flat_map(spread(tops, "name"), partial(_entries, area, recursive), _LISTING)
     return entries.withColumn("location", location_in(spark, root, "file_path"))
 

@@ -37,7 +37,9 @@ def track_run_log(events: DataFrame, folder: str) -> DataFrame:
 
     def apply(calls: DataFrame, batch_id: int) -> None:
         nameless = refused_calls(calls)
-        append_once(refused, nameless.join(refused.read(), "seq", "left_anti") if refused.exists else nameless, batch_id)
+        if refused.exists:
+            nameless = nameless.join(refused.read(), "seq", "left_anti")
+        append_once(refused, nameless, batch_id)
         append_once(summaries, _summarised(calls), batch_id)
 
     for_each_batch(events, folder, apply)

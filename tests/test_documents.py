@@ -24,7 +24,7 @@ SECTIONS = {
 def test_the_document_holds_the_four_tables_in_order(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     inputs = read_tables(spark, data_dir, "status_state", "survey_info", "segments")
-    document = write_summary(*inputs, str(tmp_path), CURRENT.wave, CURRENT.in_house_cutoff, CURRENT.run_date)
+    document, _ = write_summary(*inputs, str(tmp_path), CURRENT.wave, CURRENT.in_house_cutoff, CURRENT.run_date)
     ((subject, body, n_rows),) = document.collect()
     assert subject == "Survey Status Report 2024-03-12"
     assert (tmp_path / "status_report_2024-03-12.html").read_text("utf-8-sig") == body

@@ -108,18 +108,24 @@ def test_waves_are_kept_apart(spark, inputs, tmp_path):
     assert sizes["2024/1 [pilot]"] == sizes["Wave 9"] > 0
 
 
+def stop_commits_in(folder, create=HadoopPath.create):
+    """A stand-in for ``HadoopPath.create`` that stops when a table in ``folder`` has written its rows."""
+    return lambda commits, *file: stop() if f"/{folder}/" in commits.location else create(commits, *file)
+
+
 @pytest.mark.parametrize(
-    ("owner", "step", "done_before"),
+    ("stoppage", "done_before"),
     [
-        (loading, "publish_repaired", set()),
-        (HadoopPath, "create", {"repaired", "status"}),
-        (loading, "archive_rows", {"repaired", "status"}),
-        (loading, "write_status_reports", {"repaired", "status", "archive"}),
+        ((loading, "publish_repaired", stop), set()),
+        ((HadoopPath, "create", stop_commits_in("repaired")), {"repaired"}),
+        ((HadoopPath, "create", stop_commits_in("status")), {"repaired", "status"}),
+        ((loading, "archive_rows", stop), {"repaired", "status"}),
+        ((loading, "write_status_reports", stop), {"repaired", "status", "archive"}),
     ],
 )
-def test_the_morning_resumes_after_a_stop(spark, awkward_dir, table, tmp_path, monkeypatch, owner, step, done_before):
+def test_the_morning_resumes_after_a_stop(spark, awkward_dir, table, tmp_path, monkeypatch, stoppage, done_before):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(owner, step, stop)
+        patch.setattr(*stoppage)
         loading.run_morning(spark, awkward_dir, str(tmp_path), WAVE, RUN_TIME)
     assert {path.name for path in tmp_path.iterdir()} == done_before
 

@@ -228,7 +228,8 @@ def test_the_whole_morning_commits_both_loads_at_once_under_any_file_names(spark
         "survey_info": [("k", "Online", "ACTIVE", None, MONDAY)],
         "segments": [("k", "DAM")],
     }
-    arguments = (spark, write_tables(tmp_path / "in", tables), f"{tmp_path}/out", folders, WAVE, MONDAY - HOUR, RUN_TIME)
+    data_dir = write_tables(tmp_path / "in", tables)
+    arguments = (spark, data_dir, f"{tmp_path}/out", folders, WAVE, MONDAY - HOUR, RUN_TIME)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(loading, "archive_rows", stop)
         waves.run_morning(*arguments)
