@@ -4,7 +4,7 @@ import corpus_pipeline
 from fieldtally.llm.token_files import read_token_files
 from fieldtally.scratch import materialize
 from tests.llm.corpus import documents, junk, odd_rows, prose
-from tests.support import bag
+from tests.support import NO_BROADCAST, bag, settings
 
 CLEAN = [(n, prose(n, 100, lang), lang, "web") for n in range(200) for lang in ["de" if n % 5 == 0 else "en"]]
 JUNK = [(n, junk(n)) for n in range(300, 312)]
@@ -21,7 +21,7 @@ def write_tables(spark, folder, rows):
     return str(folder)
 
 
-def test_each_stage_removes_what_it_is_for(spark, tmp_path):
+def test_each_stage_removes_what_it_is_for_with_or_without_broadcasts(spark, tmp_path, monkeypatch):
     folder = write_tables(spark, tmp_path, [*CLEAN, *JUNK, *COPIES, LEAK, *odd_rows()])
     docs, removed = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -34,7 +34,9 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert not removed["mixing"] & set(range(0, 200, 5))
     assert len(removed["mixing"]) == pytest.approx(95, abs=20)
 
-    index = corpus_pipeline.run(spark, folder, f"{folder}/tokens")
+    monkeypatch.setattr("fieldtally.llm.documents.BROADCAST_DECISIONS", -1)
+    with settings(spark, NO_BROADCAST):
+        index = corpus_pipeline.run(spark, folder, f"{folder}/tokens")
     stored = read_token_files(spark, f"{folder}/tokens")
     assert bag(index.select("doc_id")) == bag(stored.select("doc_id")) == bag(docs.select("doc_id"))
 
