@@ -1,7 +1,7 @@
 """The morning's jobs for exports that arrive as rows: repair, load, catch up, and all in one."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, time
 from itertools import batched
 from typing import Any, NamedTuple
@@ -17,6 +17,7 @@ from fieldtally.operators.mornings import due_exports, export_days, morning_batc
 from fieldtally.operators.repair import compact_batch, repair, shared_ids
 from fieldtally.plans.reporting import write_status_reports
 from fieldtally.schemas import CHANNELS, REPAIRED
+from fieldtally.scratch import new_folder
 from fieldtally.sinks.database import append_missing
 from fieldtally.sinks.snapshots import with_channel
 from fieldtally.sinks.status_table import EXPORT_LOADS, StatusTable
@@ -66,10 +67,19 @@ def is_due(table: StatusTable, wave: str, run_time: datetime, job: str = EXPORT_
     return True
 
 
-def export_load(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, days: Mapping[str, date]) -> Load:
-    """The load of each channel's export of the given day."""
-    exports, noted = exports_on(responses, days), {channel: day.isoformat() for channel, day in days.items()}
-    return Load(EXPORT_LOADS, compact_batch(exports, sample_frame, invited), daily_order(exports), noted)
+def pin_newest(responses: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Copy each channel's newest export to the shared folder. Returns the copy, and a note to find it by.
+
+    A run works on this copy throughout, so it does not matter if a day is delivered again meanwhile.
+    """
+    days, folder = newest_days(responses), new_folder(responses.sparkSession, "exports")
+    note = {"days": {channel: day.isoformat() for channel, day in days.items()}, "copy": folder}
+    return publish(exports_on(responses, days), folder), note
+
+
+def export_load(exports: DataFrame, sample_frame: DataFrame, invited: DataFrame, consumed: Any = None) -> Load:
+    """The load of one export per channel."""
+    return Load(EXPORT_LOADS, compact_batch(exports, sample_frame, invited), daily_order(exports), consumed)
 
 
 def commit_loads(
@@ -95,14 +105,23 @@ def loaded_days(table: StatusTable, responses: DataFrame, wave: str, run_time: d
     noted = table.input_of(wave, run_time)
     if noted is None:
         return newest_days(responses.where(F.col("snapshot_date") <= run_time.date()))
-    return {channel: date.fromisoformat(day) for channel, day in noted.items()}
+    return {channel: date.fromisoformat(day) for channel, day in noted["days"].items()}
+
+
+def loaded_exports(table: StatusTable, responses: DataFrame, wave: str, run_time: datetime) -> DataFrame:
+    """The rows that a committed load consumed. Without its copy of them, the exports of the same days."""
+    noted = table.input_of(wave, run_time)
+    if noted and (copy := VersionedTable(table.spark, noted["copy"])).exists:
+        return copy.read()
+    log.warning("The load of %s into %s has no copy of its input; reading its days' exports again.", run_time, wave)
+    return exports_on(responses, loaded_days(table, responses, wave, run_time))
 
 
 def archive_rows(table: StatusTable, responses: DataFrame, folder: str, wave: str, run_time: datetime) -> None:
     """Keep the exports that a committed load consumed, unless that run has a copy already."""
     archive = archive_of(table.spark, folder, wave, run_time)
     if not archive.exists:
-        consumed = exports_on(responses, loaded_days(table, responses, wave, run_time))
+        consumed = loaded_exports(table, responses, wave, run_time)
         archive.replace(consumed.withColumn("archived_at", time_literal(run_time)))
 
 
@@ -130,8 +149,8 @@ def load_exports(
     Under ``output_dir``, the exports are then kept in ``archive``, and late ones are listed in ``reports``.
     """
     if is_due(table, wave, run_time):
-        load = export_load(responses, sample_frame, invited, newest_days(responses))
-        commit_loads(table, [load], wave, run_time, rule)
+        exports, note = pin_newest(responses)
+        commit_loads(table, [export_load(exports, sample_frame, invited, note)], wave, run_time, rule)
     archive_rows(table, responses, f"{output_dir}/archive", wave, run_time)
     report_late_exports(table, responses, f"{output_dir}/reports", wave, run_time)
 
@@ -187,9 +206,9 @@ def run_morning(
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
     table = StatusTable(spark, f"{output_dir}/status", table_path(data_dir, "status_state"))
     if is_due(table, wave, run_time):
-        days = newest_days(responses)
-        publish_repaired(exports_on(responses, days), sample_frame, f"{output_dir}/repaired", run_time.date())
-        commit_loads(table, [export_load(responses, sample_frame, invited, days)], wave, run_time, rule)
+        exports, note = pin_newest(responses)
+        publish_repaired(exports, sample_frame, f"{output_dir}/repaired", run_time.date())
+        commit_loads(table, [export_load(exports, sample_frame, invited, note)], wave, run_time, rule)
     archive_rows(table, responses, f"{output_dir}/archive", wave, run_time)
     totals = write_status_reports(table.read_wave(wave), f"{output_dir}/reports")
     report_late_exports(table, responses, f"{output_dir}/reports", wave, run_time)

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.operators.exports import newest_days
 from fieldtally.plans import loading, sites
 from fieldtally.plans.reporting import write_summary
 from fieldtally.sinks.status_table import EXPORT_LOADS, SITE_LOADS, StatusTable
@@ -32,7 +31,8 @@ def run_morning(
     run_date, reports, loads = run_time.date(), f"{output_dir}/reports", []
 
     if loading.is_due(table, wave, run_time, EXPORT_LOADS):
-        loads.append(loading.export_load(responses, sample_frame, invited, newest_days(responses)))
+        exports, note = loading.pin_newest(responses)
+        loads.append(loading.export_load(exports, sample_frame, invited, note))
     if loading.is_due(table, wave, run_time, SITE_LOADS):
         sites.acquire(spark, folders)
         sites.repair_sites(spark, folders, run_date)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.functions.times import time_literal
 from fieldtally.operators import merge, mornings
-from fieldtally.operators.exports import newest_days, newest_exports
+from fieldtally.operators.exports import newest_exports
 from fieldtally.operators.repair import full_batch
 from fieldtally.operators.reports import restated_cells
 from fieldtally.plans import loading
@@ -81,7 +81,7 @@ def wave_after_load(spark: SparkSession, data_dir: str, campaign: Campaign = CUR
 
 def _daily_load(spark: SparkSession, data_dir: str) -> loading.Load:
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
-    return loading.export_load(responses, sample_frame, invited, newest_days(responses))
+    return loading.export_load(newest_exports(responses), sample_frame, invited)
 
 
 def repair_exports(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:

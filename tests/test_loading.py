@@ -192,6 +192,23 @@ def test_a_resumed_run_archives_what_it_loaded_and_not_what_landed_since(spark,
     assert bag(read_published(spark, f"{tmp_path}/reports/late_exports")) == bag([("offline", date(2024, 3, 11))])
 
 
+def test_a_day_that_is_delivered_again_before_a_restart_does_not_change_the_archive(spark, tmp_path):
+    delivered_again = [completion(3, 12, "online", "b"), completion(4, 12, "online", "c")]
+    run_morning_twice(spark, tmp_path, "archive_rows", {"responses": delivered_again})
+    archived = loading.archive_of(spark, f"{tmp_path}/archive", WAVE, RUN_TIME).read()
+    assert bag(archived.select("row_no", "id")) == bag([(1, "a"), (2, "d")])
+
+
+def test_a_load_whose_copy_has_expired_archives_the_exports_of_its_days(spark, table, inputs, tmp_path, caplog):
+    exports, note = loading.pin_newest(inputs[0])
+    load = loading.export_load(exports, *inputs[1:], note | {"copy": f"{tmp_path}/expired"})
+    loading.commit_loads(table, [load], WAVE, RUN_TIME)
+    loading.load_exports(table, *inputs, str(tmp_path), WAVE, RUN_TIME)
+    archived = loading.archive_of(spark, f"{tmp_path}/archive", WAVE, RUN_TIME).read()
+    assert bag(archived.drop("archived_at")) == bag(exports)
+    assert "has no copy of its input" in caplog.text
+
+
 def test_a_channel_that_lost_its_rows_before_a_restart_is_gone(spark, tmp_path):
     totals = run_morning_twice(spark, tmp_path, "commit_loads", {"responses": TWO_COMPLETIONS["responses"][:1]})
     assert totals.where("is_total").first()["completed"] == 1
