@@ -21,7 +21,7 @@ from fieldtally.schemas import CHANNELS
 from fieldtally.session import SETTINGS
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sinks.versioned import publish, read_published
-from fieldtally.sources.tables import read_table, read_tables, stream_table, table_path
+from fieldtally.sources.tables import read_table, read_tables, stream_in_portions, stream_table, table_path
 from fieldtally.streaming import counts, ingest, respondents, runs
 
 OPTION_HELP = {
@@ -145,12 +145,12 @@ def check_tasks(spark: SparkSession, data: str, output: str) -> None:
 
 def follow_exports(spark: SparkSession, data: str, output: str, wave: str, run_time: datetime) -> DataFrame:
     """Take in newly landed export rows: store them, merge them, announce completions, update counts."""
-    responses = stream_table(spark, data, "responses")
+    whole_days, portions = stream_table(spark, data, "responses"), stream_in_portions(spark, data, "responses")
     lookups = read_tables(spark, data, "sample_frame", "invited")
-    ingest.ingest_responses(responses, f"{output}/ingested")
-    respondents.upsert_statuses(responses, *lookups, _status_table(spark, data, output), wave, run_time)
-    respondents.announce_completions(responses, *lookups, f"{output}/completions")
-    return counts.track_interview_counts(responses, f"{output}/live")
+    ingest.ingest_responses(portions, f"{output}/ingested")
+    respondents.upsert_statuses(whole_days, *lookups, _status_table(spark, data, output), wave, run_time)
+    respondents.announce_completions(whole_days, *lookups, f"{output}/completions")
+    return counts.track_interview_counts(portions, f"{output}/live")
 
 
 def follow_workbooks(spark: SparkSession, site_root: str, output: str, feeds: Feeds = CHANNEL_FEEDS) -> None:
@@ -160,13 +160,13 @@ def follow_workbooks(spark: SparkSession, site_root: str, output: str, feeds: Fe
 
 def follow_segments(spark: SparkSession, data: str, output: str, cutoff: datetime) -> None:
     """Add newly landed in-house rows to the counts per label and day."""
-    rows, segments = stream_table(spark, data, "survey_info"), read_table(spark, data, "segments")
+    rows, segments = stream_in_portions(spark, data, "survey_info"), read_table(spark, data, "segments")
     counts.track_segment_counts(rows, segments, cutoff, f"{output}/segment_counts")
 
 
 def follow_tasks(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Add newly landed calls to the run log and update the list of overdue runs."""
-    events = stream_table(spark, data, "run_events")
+    events = stream_in_portions(spark, data, "run_events")
     runs.track_run_log(events, f"{output}/live_run_log")
     return runs.track_overdue_runs(events, f"{output}/overdue")
 

@@ -8,13 +8,13 @@ from fieldtally.queries.quality import SCREENED_RESPONSES
 from fieldtally.queries.reports import BUCKET_COUNTS, LABELLED_PAIRS, WORD_COUNTS
 from fieldtally.queries.tasks import RUNS
 from fieldtally.scratch import new_folder
-from fieldtally.sources.tables import read_table, read_tables, stream_table
+from fieldtally.sources.tables import read_table, read_tables, stream_in_portions, stream_table
 from fieldtally.streaming import counts, ingest, respondents, runs
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each landed export row once, typed."""
-    return ingest.ingest_responses(stream_table(spark, data_dir, "responses"), new_folder(spark, "ingest"))
+    return ingest.ingest_responses(stream_in_portions(spark, data_dir, "responses"), new_folder(spark, "ingest"))
 
 
 STREAM_SNAPSHOT_INGEST_SQL = f"""
@@ -52,7 +52,7 @@ FROM screened WHERE status = 3 AND reason IS NULL ORDER BY snapshot_date, channe
 
 def stream_interview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live status counts per channel, in which every interview counts once, by its newest version."""
-    responses = stream_table(spark, data_dir, "responses")
+    responses = stream_in_portions(spark, data_dir, "responses")
     return counts.track_interview_counts(responses, new_folder(spark, "interview-counts"))
 
 
@@ -65,7 +65,7 @@ GROUP BY channel"""
 
 def stream_segment_breakdown(spark: SparkSession, data_dir: str, campaign: Campaign = CURRENT) -> DataFrame:
     """The in-house system's counts per label and day, kept current as its rows arrive."""
-    rows, segments = stream_table(spark, data_dir, "survey_info"), read_table(spark, data_dir, "segments")
+    rows, segments = stream_in_portions(spark, data_dir, "survey_info"), read_table(spark, data_dir, "segments")
     folder = new_folder(spark, "segment-counts")
     return counts.track_segment_counts(rows, segments, campaign.in_house_cutoff, folder)
 
@@ -76,7 +76,7 @@ WITH {LABELLED_PAIRS} SELECT label, completion_date, {WORD_COUNTS} FROM labelled
 
 def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log, kept current from a stream of start and update calls."""
-    return runs.track_run_log(stream_table(spark, data_dir, "run_events"), new_folder(spark, "run-log"))
+    return runs.track_run_log(stream_in_portions(spark, data_dir, "run_events"), new_folder(spark, "run-log"))
 
 
 STREAM_RUN_LOG_SQL = f"WITH {RUNS} SELECT * EXCLUDE (n_calls) FROM runs"
@@ -84,7 +84,7 @@ STREAM_RUN_LOG_SQL = f"WITH {RUNS} SELECT * EXCLUDE (n_calls) FROM runs"
 
 def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that did not end within half an hour of their start, kept current as calls arrive."""
-    return runs.track_overdue_runs(stream_table(spark, data_dir, "run_events"), new_folder(spark, "overdue"))
+    return runs.track_overdue_runs(stream_in_portions(spark, data_dir, "run_events"), new_folder(spark, "overdue"))
 
 
 STREAM_OVERDUE_RUNS_SQL = f"""

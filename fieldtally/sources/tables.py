@@ -10,6 +10,8 @@ from fieldtally.storage import HadoopPath
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
 
+PORTION_BYTES = 64 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -38,9 +40,20 @@ def file_stream(spark: SparkSession, columns: Columns, files_per_batch: int | No
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table's files as a stream with the declared columns."""
+    """The table's files as a stream with the declared columns. By default, all new ones are one batch."""
+    return file_stream(spark, TABLES[name], files_per_batch).parquet(_stream_path(spark, data_dir, name))
+
+
+def stream_in_portions(spark: SparkSession, data_dir: str, name: str, n_bytes: int = PORTION_BYTES) -> DataFrame:
+    """``stream_table`` in batches of up to ``n_bytes``, or one file, so that a stop costs only part of a backlog.
+
+    A portion may end in the middle of a day, which suits only jobs that take their rows in any order.
+    """
+    reader = file_stream(spark, TABLES[name]).option("maxBytesPerTrigger", n_bytes)
+    return reader.parquet(_stream_path(spark, data_dir, name))
+
+
+def _stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
     path = table_path(data_dir, name)
-    if HadoopPath(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    return file_stream(spark, TABLES[name], files_per_batch).parquet(path)
+    return f"{data_dir}/{{{name}.parquet}}" if HadoopPath(spark, path).is_file() else path
