@@ -11,7 +11,7 @@ from fieldtally.operators.exports import EXPORT_KEY, export_calendar
 from fieldtally.operators.joins import HotKeys, join_on, key_hash
 from fieldtally.operators.merge import DAILY_COLUMNS
 from fieldtally.operators.ordered import pick_per_key
-from fieldtally.operators.repair import compact_batch
+from fieldtally.operators.repair import Roster
 
 
 def export_days(responses: DataFrame) -> list[date]:
@@ -35,7 +35,7 @@ def morning_batches(
     exports: DataFrame, sample_frame: DataFrame, invited: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """The batch of each ``morning`` of the ``due_exports``. An export is screened once for all of them."""
-    batch = compact_batch(exports, sample_frame, invited, keep=["mornings", *DAILY_COLUMNS], hot=hot)
+    batch = Roster.of(sample_frame, invited).compact_batch(exports, keep=["mornings", *DAILY_COLUMNS], hot=hot)
     return batch.withColumn("morning", F.explode("mornings")).drop("mornings")
 
 

@@ -14,7 +14,7 @@ from fieldtally.functions.times import day_of, parse_export_time
 from fieldtally.operators.exports import EXPORT_KEY
 from fieldtally.operators.joins import HotKeys, salted_join
 from fieldtally.operators.ordered import greatest_row
-from fieldtally.operators.repair import NO_ID, NOT_IN_SAMPLE, NOT_INVITED, screen
+from fieldtally.operators.repair import NO_ID, NOT_IN_SAMPLE, NOT_INVITED, Roster
 from fieldtally.operators.reports import updated_after
 
 WRONG_CHANNEL = "wrong_channel"
@@ -37,7 +37,7 @@ def funnel(screened: DataFrame) -> DataFrame:
 def rejections(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame) -> DataFrame:
     """The dropped rows with their reason; an ID that only another channel samples is told apart."""
     sampled = sample_frame.select("id").dropna().distinct().withColumn("sampled", F.lit(True))
-    dropped = screen(responses, sample_frame, invited).where(F.col("reason").isNotNull())
+    dropped = Roster.of(sample_frame, invited).screen(responses).where(F.col("reason").isNotNull())
     rejected = salted_join(dropped, sampled, ["id"], "left", salt="row_no", hot=HotKeys(responses, ["id"]))
     elsewhere = (F.col("reason") == NOT_IN_SAMPLE) & F.col("sampled")
     reason = F.when(elsewhere, WRONG_CHANNEL).otherwise(F.col("reason")).alias("reason")

@@ -1,6 +1,8 @@
 """From exported rows to the load batch: fill missing IDs, attach the sample, screen and type."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from fieldtally.functions.times import parse_export_time
 from fieldtally.operators.joins import HotKeys, salted_join
 from fieldtally.operators.ordered import pick_per_key
 from fieldtally.schemas import ONLINE, REPAIRED
+from fieldtally.scratch import materialize
 
 BATCH_KEY = ("row_no", "frame_row_no", "channel")
 
@@ -18,11 +21,50 @@ NOT_IN_SAMPLE = "not_in_sample"
 NO_ID = "no_id"
 NOT_INVITED = "not_invited"
 
+_LINK = ["channel", "id"]
+
+
+@dataclass(frozen=True)
+class Roster:
+    """Who may answer: one of ``listings`` per sampled ID and channel, and one of ``invitations`` per person."""
+
+    listings: DataFrame
+    invitations: DataFrame
+
+    @classmethod
+    def of(cls, sample_frame: DataFrame, invited: DataFrame) -> Self:
+        first = (F.min_by(name, "frame_row_no").alias(name) for name in ("frame_row_no", "sample_source", "pp_resp_id"))
+        return cls(pick_per_key(sample_frame, _LINK, F.count("*").alias("n_listings"), *first), _invitations(invited))
+
+    def stored(self) -> Self:
+        """The roster computed once, for a job that screens many batches by it."""
+        return type(self)(materialize(self.listings, "listings"), materialize(self.invitations, "invitations"))
+
+    def screen(self, responses: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """Every exported row once, with ``reason``: why repair and screening would drop it, or null.
+
+        Rows also get ``respondent_id``, the number of sample rows they match as ``n_listings``, and the
+        attributes of the first of these.
+        """
+        hot = hot or shared_ids(responses)
+        sampled = salted_join(responses, self.listings, _LINK, "left", salt="row_no", hot=hot)
+        reason = F.when(F.col("n_listings").isNull(), NOT_IN_SAMPLE).otherwise(_refusal())
+        return _with_invitation(sampled, self.invitations, hot).withColumn("reason", reason)
+
+    def compact_batch(
+        self, responses: DataFrame, keep: Sequence[str] = BATCH_KEY, hot: HotKeys | None = None
+    ) -> DataFrame:
+        """The batch with each response once, paired with the first of its sample rows.
+
+        A response applied twice in a row changes nothing the second time, so a merge needs no more.
+        """
+        return _typed(self.screen(responses, hot).where(F.col("reason").isNull()), keep)
+
 
 def shared_ids(responses: DataFrame) -> HotKeys:
     """Open and leaked links, which can put most of an export under one sample ID and one respondent."""
     named = responses.withColumn("respondent_id", respondent_id())
-    return HotKeys(named, ["channel", "id"], ["respondent_id"])
+    return HotKeys(named, _LINK, ["respondent_id"])
 
 
 def repair(
@@ -40,53 +82,24 @@ def repair(
 
 def to_batch(repaired: DataFrame, invited: DataFrame, keep: Sequence[str] = BATCH_KEY) -> DataFrame:
     """Screen repaired rows by their channel's rule and type them for the merge."""
-    return _typed(_with_invitation(repaired, invited, None, F.struct(*keep)).where(_refusal().isNull()), keep)
+    checked = _with_invitation(repaired, _invitations(invited), None, F.struct(*keep))
+    return _typed(checked.where(_refusal().isNull()), keep)
 
 
 def full_batch(exports: DataFrame, sample_frame: DataFrame, invited: DataFrame) -> DataFrame:
     """The result of ``repair`` and ``to_batch``, screening first so that dropped rows are never paired."""
     hot = shared_ids(exports)
-    admitted = _with_invitation(exports, invited, hot).where(_refusal().isNull())
+    admitted = _with_invitation(exports, _invitations(invited), hot).where(_refusal().isNull())
     return _typed(repair(admitted, sample_frame, hot=hot), BATCH_KEY)
 
 
-def screen(responses: DataFrame, sample_frame: DataFrame, invited: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Every exported row once, with ``reason``: why repair and screening would drop it, or null.
-
-    Rows also get ``respondent_id``, the number of sample rows they match as ``n_listings``, and the
-    attributes of the first of these.
-    """
-    link = ["channel", "id"]
-    listings = pick_per_key(
-        sample_frame,
-        link,
-        F.count("*").alias("n_listings"),
-        *(F.min_by(name, "frame_row_no").alias(name) for name in ("frame_row_no", "sample_source", "pp_resp_id")),
-    )
-    hot = hot or shared_ids(responses)
-    sampled = salted_join(responses, listings, link, "left", salt="row_no", hot=hot)
-    reason = F.when(F.col("n_listings").isNull(), NOT_IN_SAMPLE).otherwise(_refusal())
-    return _with_invitation(sampled, invited, hot).withColumn("reason", reason)
-
-
-def compact_batch(
-    responses: DataFrame,
-    sample_frame: DataFrame,
-    invited: DataFrame,
-    keep: Sequence[str] = BATCH_KEY,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """The batch with each response once, paired with the first of its sample rows.
-
-    A response applied twice in a row changes nothing the second time, so a merge needs no more.
-    """
-    return _typed(screen(responses, sample_frame, invited, hot).where(F.col("reason").isNull()), keep)
+def _invitations(invited: DataFrame) -> DataFrame:
+    return invited.select("respondent_id").dropna().distinct().withColumn("invitation", F.lit(True))
 
 
 def _with_invitation(
-    rows: DataFrame, invited: DataFrame, hot: HotKeys | None, salt: Column | str = "row_no"
+    rows: DataFrame, invitations: DataFrame, hot: HotKeys | None, salt: Column | str = "row_no"
 ) -> DataFrame:
-    invitations = invited.select("respondent_id").dropna().distinct().withColumn("invitation", F.lit(True))
     named = rows.withColumn("respondent_id", respondent_id())
     return salted_join(named, invitations, ["respondent_id"], "left", salt=salt, hot=hot)
 

@@ -14,7 +14,7 @@ from fieldtally.functions.times import time_literal
 from fieldtally.operators.exports import exports_on, newest_days
 from fieldtally.operators.merge import INSERT, BatchOrder, ChangeRule, daily_order, one_after_another, rows_with_action
 from fieldtally.operators.mornings import due_exports, export_days, morning_batches
-from fieldtally.operators.repair import compact_batch, repair, shared_ids
+from fieldtally.operators.repair import Roster, repair, shared_ids
 from fieldtally.plans.reporting import write_status_reports
 from fieldtally.schemas import CHANNELS, REPAIRED
 from fieldtally.scratch import new_folder
@@ -79,7 +79,7 @@ def pin_newest(responses: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
 
 def export_load(exports: DataFrame, sample_frame: DataFrame, invited: DataFrame, consumed: Any = None) -> Load:
     """The load of one export per channel."""
-    return Load(EXPORT_LOADS, compact_batch(exports, sample_frame, invited), daily_order(exports), consumed)
+    return Load(EXPORT_LOADS, Roster.of(sample_frame, invited).compact_batch(exports), daily_order(exports), consumed)
 
 
 def commit_loads(

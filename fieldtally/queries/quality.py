@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.operators import identity, quality, sketches
 from fieldtally.operators.exports import freshness, newest_exports
-from fieldtally.operators.repair import screen
+from fieldtally.operators.repair import Roster
 from fieldtally.plans.loading import EXPORT_TABLES
 from fieldtally.queries.loads import BATCH_OF_EXPORTS, NEWEST_EXPORTS, PARSED_DATE_TEXT
 from fieldtally.queries.reports import LOWER_A_TO_Z
@@ -31,7 +31,8 @@ SCREENED_RESPONSES = """screened AS (
 
 def screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every exported row: repaired, dropped by one of the rules, or accepted."""
-    return quality.funnel(screen(*read_tables(spark, data_dir, *EXPORT_TABLES)))
+    responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
+    return quality.funnel(Roster.of(sample_frame, invited).screen(responses))
 
 
 SCREENING_FUNNEL_SQL = f"""
@@ -63,7 +64,7 @@ FROM screened WHERE reason IS NOT NULL"""
 def duplicate_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents with several rows in the day's batch, and completions that a later row overwrites."""
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
-    return quality.repeated_respondents(screen(newest_exports(responses), sample_frame, invited))
+    return quality.repeated_respondents(Roster.of(sample_frame, invited).screen(newest_exports(responses)))
 
 
 DUPLICATE_RESPONDENTS_SQL = f"""

@@ -1,6 +1,10 @@
-"""Keeping respondents' statuses current as exports land. Whole days must arrive, oldest first."""
+"""Keeping respondents' statuses current as exports land. Whole days must arrive, oldest first.
+
+Sample and invitations are read once, with a run's first batch, and hold for all its batches.
+"""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.statuses import COMPLETED
 from fieldtally.functions.times import time_literal
 from fieldtally.operators.merge import daily_order
-from fieldtally.operators.repair import compact_batch, screen, shared_ids
+from fieldtally.operators.repair import Roster, shared_ids
 from fieldtally.schemas import ddl
 from fieldtally.sinks.status_table import StatusTable
 from fieldtally.sinks.versioned import VersionedTable
@@ -26,11 +30,12 @@ def upsert_statuses(
     run_time: datetime,
 ) -> None:
     """Merge every export of a stream into the wave, once. How days fall into batches does not matter."""
+    roster = cache(Roster.of(sample_frame, invited).stored)
 
     def apply(exports: DataFrame, batch_id: int) -> None:
         if lacks_batch(table.versions(wave), batch_id):
             order = daily_order(exports).over_days("snapshot_date", shared_ids(exports))
-            batch = compact_batch(exports, sample_frame, invited, keep=order.columns, hot=order.hot)
+            batch = roster().compact_batch(exports, keep=order.columns, hot=order.hot)
             table.merge(batch.withColumn("updated_at", time_literal(run_time)), order, wave, batch_id=batch_id)
 
     for_each_batch(responses, table.versions(wave).folder, apply)
@@ -44,11 +49,12 @@ def announce_completions(
     Returns the table. Nobody is announced twice, and nothing is ever withdrawn.
     """
     announced = VersionedTable(responses.sparkSession, folder)
+    roster = cache(Roster.of(sample_frame, invited).stored)
 
     def apply(exports: DataFrame, batch_id: int) -> None:
         if not lacks_batch(announced, batch_id):
             return
-        accepted = screen(exports, sample_frame, invited).where(F.col("reason").isNull())
+        accepted = roster().screen(exports).where(F.col("reason").isNull())
         firsts = accepted.groupBy("respondent_id").agg(F.min(F.struct(*FIRST_COMPLETION)).alias("first"))
         if announced.exists:
             firsts = firsts.join(announced.read(), "respondent_id", "left_anti")
