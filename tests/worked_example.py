@@ -12,6 +12,14 @@ def at(day, hour, minute=0):
     return datetime(2024, 3, day, hour, minute)
 
 
+def html_table(*lines):
+    headers = "sample_source completion_date completed disqualified over_quota in_progress part_one_only".split()
+    rows = [("th", headers), *(("td", line) for line in lines)]
+    cells = ("".join(f'<{tag} style="border:solid;">{cell}</{tag}>' for cell in row) for tag, row in rows)
+    style = "border:solid; border-collapse: collapse; width: 65%; text-align: center;"
+    return f'<table style="{style}"><tr>{"</tr><tr>".join(cells)}</tr></table>'
+
+
 LAST_LOAD, RUN_TIME = at(4, 6, 27), at(12, 6, 27)
 
 TABLES = {
@@ -335,6 +343,18 @@ RESULTS = {
         *((3, day, 1, 0, 1, True) for day in (MAR_1, MAR_2)),
         *((4, day, 2, 2, 0, False) for day in (MAR_1, MAR_2)),
     ],
+    "status_html_tables": [
+        ("Wave 8", "Web", html_table(("Web", MAR_2, 0, 0, 0, 0, 1), ("Web", MAR_1, 1, 0, 0, 0, 1)), 2),
+        ("Wave 8", None, html_table(("", "", *NOBODY)), 1),
+        (
+            "Wave 7",
+            "Panel",
+            html_table(("Panel", MAY_8, 1, 0, 0, 0, 0), ("Panel", MAY_1, 1, 0, 0, 0, 0), ("Panel", "", *NOBODY)),
+            3,
+        ),
+    ],
+    "mistyped_id_matches": [("online", typed, meant, 1, 1) for typed in "dz" for meant in "abc"],
+    "respondent_identity_clusters": [*((name, "a", 4) for name in "abdx"), *((name, name, 1) for name in "copsyz")],
     "gate_outages": [(2, MAR_2, MAR_2, 1, True), (4, MAR_1, MAR_2, 2, True)],
     "gate_violations": [("r2", "wait", 2, at(1, 6, 5), 1, 2)],
     "task_dependency_closure": [(2, 1, 1, False), (3, 2, 1, False), (3, 1, 2, False), (4, 4, 1, True)],
