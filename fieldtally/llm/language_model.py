@@ -22,6 +22,7 @@ from fieldtally.llm.chunks import in_chunks, map_chunks, offsets_of, packed_byte
 from fieldtally.llm.documents import keyed_texts
 from fieldtally.llm.hidden_markov import Trellis
 from fieldtally.llm.words import split_words, word_lists
+from fieldtally.operators.joins import HotKeys, key_hash, salted_join
 from fieldtally.scratch import materialize
 
 # Symbols take two bytes: first the classes of rare words, then the end, then the common words.
@@ -205,8 +206,16 @@ def _expected_counts(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.
 def _rare_word_sums(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row, its rare tokens that were seen, and by how much they raise its log10 probability.
 
-    Adaptive execution splits a word that is rare in training but frequent in the other documents.
+    A word that is rare in training may still fill the other documents. Such words are salted, apart from
+    the rest, which then need no routing column in the shuffle.
     """
-    uses = sequences.select("row_no", F.explode("rare_words").alias("word")).join(vocabulary.rare_words, "word")
+    uses, counts = sequences.select("row_no", F.explode("rare_words").alias("word")), vocabulary.rare_words
+    hot = HotKeys(sequences.where("NOT is_training").select(F.explode("rare_words").alias("word")), ["word"])
+    if hot.hashes:
+        is_hot = key_hash("word").isin(hot.hashes)
+        salted = salted_join(uses.where(is_hot), counts.where(is_hot), ["word"], salt="row_no", hot=hot)
+        known = uses.where(~is_hot).join(counts, "word").unionByName(salted)
+    else:
+        known = uses.join(counts, "word")
     gain = F.sum(F.log10(2 * F.col("count") + 1))
-    return uses.groupBy("row_no").agg(F.count("*").alias("n_rare_known"), gain.alias("rare_gain"))
+    return known.groupBy("row_no").agg(F.count("*").alias("n_rare_known"), gain.alias("rare_gain"))

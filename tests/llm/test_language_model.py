@@ -11,6 +11,7 @@ from fieldtally.llm import hidden_markov
 from fieldtally.llm.chunks import offsets_of
 from fieldtally.llm.language_model import END, count_vocabulary, score_documents, word_classes
 from tests.llm.corpus import documents, lowered, odd_rows, prose, words_of
+from tests.support import NO_BROADCAST, plan_of, settings
 
 SEQUENCES = [[0, 3], [2], [1, 1, 0, 3, 2], [3, 0]]
 
@@ -89,6 +90,16 @@ def test_the_states_learn_what_word_counts_cannot(spark):
     assert scored[1000].score > scored[1001].score + 50
 
 
+def test_a_word_that_is_rare_in_training_but_fills_the_rest_is_salted(spark):
+    rows = [(0, "seldom seldom once"), *((n, "seldom " * 50 + "once never") for n in range(1, 40))]
+    with settings(spark, NO_BROADCAST):
+        scored = score_documents(documents(spark, rows), F.col("doc_id") == 0, n_passes=1).where("doc_id > 0")
+        assert "_route" in plan_of(scored)
+        found = [(row.n_tokens, row.n_known, row.unigram_score) for row in scored.collect()]
+    expected = 50 * math.log10(2.5 / 6) + 2 * math.log10(1.5 / 6) + math.log10(0.5 / 6)
+    assert found == [(53, 52, pytest.approx(expected))] * 39
+
+
 def test_nothing_to_train_on_and_an_empty_table(spark):
     (row,) = score_documents(documents(spark, [(1, "two words")]), F.lit(False), n_passes=1).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.unigram_score) == (3, 0, 0, 0) and row.score < 0
