@@ -42,13 +42,12 @@ def write_token_files(
     A null or empty text is the end ID alone. Repeated rows are all written, rows that share an ID in the
     order of their texts' hashes, and rows without an ID first. A document is never split between shards.
 
-    Texts cross one range shuffle and are encoded where they are written. Shards appear by rename in a
-    folder of this run, and the manifest is committed last; so neither a retried task nor a stopped run
-    shows to a reader.
+    Texts cross one range shuffle, which also parts those that share an ID, and are encoded where they are
+    written. Shards appear by rename in a folder of this run, and the manifest is committed last; so neither
+    a retried task nor a stopped run shows to a reader.
     """
     root = HadoopPath(docs.sparkSession, folder).location
-    ranged = docs.select("doc_id", "text").repartitionByRange(tasks_for(docs), F.col("doc_id").cast("bigint"))
-    in_order = keyed_texts(ranged).sortWithinPartitions(*KEY)
+    in_order = keyed_texts(docs).repartitionByRange(tasks_for(docs), *KEY).sortWithinPartitions(*KEY)
     shards = in_order.mapInArrow(partial(_write_shards, root, f"run-{uuid4().hex}", encoder, shard_tokens), _SHARDS)
     tokens_before = F.sum("n_tokens").over(Window.orderBy("file_path")) - F.col("n_tokens")
     return publish(shards.withColumn("start", tokens_before), f"{folder}/manifest")

@@ -51,6 +51,15 @@ def test_documents_come_back_in_order_of_id(spark, encoder, tmp_path):
     assert tuple(np.frombuffer(decoded, "<u2").tolist()) == sum(map(ids_of, stored), ())
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_are_written_by_several_tasks(spark, encoder, tmp_path, monkeypatch, doc_id):
+    monkeypatch.setattr("fieldtally.llm.token_files.tasks_for", lambda docs: 4)
+    docs = documents(spark, [(doc_id, prose(n, 10)) for n in range(200)])
+    sizes = [shard.n_documents for shard in write_token_files(docs, str(tmp_path), encoder).collect()]
+    assert sum(sizes) == 200 and max(sizes) < 100
+    assert read_token_files(spark, str(tmp_path), doc_ids=[7]).count() == (200 if doc_id else 0)
+
+
 def test_a_request_touches_only_its_own_frames(spark, encoder, tmp_path):
     manifest = write_token_files(documents(spark, [(n, prose(n)) for n in range(400)]), str(tmp_path), encoder)
     first, *_, last = (Path(tmp_path, shard.file_path) for shard in sorted(manifest.collect()))
