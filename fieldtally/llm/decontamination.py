@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.chunks import map_chunks, offsets_of, packed_bytes
-from fieldtally.llm.documents import KEY, keyed_texts, without
+from fieldtally.llm.chunks import in_chunks, map_chunks, offsets_of, packed_bytes
+from fieldtally.llm.documents import KEY, keyed_texts, whole_text
 from fieldtally.operators.joins import join_on
 from fieldtally.scratch import materialize
 
@@ -61,10 +61,21 @@ def find_contamination(
     return findings
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, fields: Sequence[str] = ("text",)) -> DataFrame:
-    """The rows of ``docs`` in which ``find_contamination`` finds nothing."""
-    contaminated = find_contamination(docs, benchmark, fields).where("n_hit > 0").select(*KEY)
-    return without(docs, materialize(contaminated, "contaminated"))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window: int = 10,
+    automaton_chars: int = AUTOMATON_CHARS,
+) -> DataFrame:
+    """The rows of ``docs`` in which ``find_contamination`` finds nothing; null and empty texts stay.
+
+    Rows are filtered where they are read, so nothing is joined or shuffled, however many of them go.
+    """
+    clean = None
+    for automaton in _automata(benchmark, fields, window, automaton_chars):
+        clean = _unmatched(docs if clean is None else materialize(clean, "uncontaminated"), automaton)
+    return clean
 
 
 def _automata(benchmark: DataFrame, fields: Sequence[str], window: int, most: int) -> Iterator[ahocorasick.Automaton]:
@@ -113,6 +124,21 @@ def _scan(texts: DataFrame, automaton: ahocorasick.Automaton) -> DataFrame:
     return map_chunks(texts, lambda chunk: zip(*findings(chunk)), _FINDINGS, KEY)
 
 
+def _unmatched(docs: DataFrame, automaton: ahocorasick.Automaton) -> DataFrame:
+    """The rows whose text holds none of the automaton's patterns. A scan ends at its first match."""
+    if not len(automaton):
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+
+    @F.arrow_udf("boolean")
+    def has_match(texts: pa.Array) -> pa.Array:
+        chunks = in_chunks([pa.record_batch({"text": texts})])
+        normals = (normal for chunk in chunks for normal in _normalised(chunk["text"]))
+        return pa.array([any(shared.value.iter(normal)) for normal in normals], pa.bool_())
+
+    return docs.where(~has_match(whole_text()))
+
+
 def _normalised(texts: pa.Array) -> Iterator[str]:
     """Each text's words with one space before, between and after them; one character stands for one byte."""
     data, offsets = packed_bytes(texts)

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from fieldtally.llm.decontamination import AUTOMATON_CHARS, find_contamination
+from fieldtally.llm.decontamination import AUTOMATON_CHARS, drop_contaminated, find_contamination
 from tests.llm.corpus import documents, lowered, odd_rows, prose
 from tests.support import bag, plan_of
 
@@ -56,8 +56,23 @@ def test_spans_point_at_questions_and_answers_in_the_original_text(spark):
     assert "Exchange" not in plan_of(found)
 
 
+@pytest.mark.parametrize("automaton_chars", [AUTOMATON_CHARS, 900])
+def test_dropping_keeps_the_whole_rows_without_a_hit_and_joins_nothing(spark, tmp_path, automaton_chars):
+    quoted = plain_words(ITEMS[1][1])
+    rows = [(1, " ".join(quoted[:9])), (2, f"{prose(50)} {'-'.join(quoted[-10:]).upper()}"), *odd_rows()]
+    documents(spark, rows).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
+    clean = drop_contaminated(docs, benchmark, automaton_chars=automaton_chars)
+    assert clean.columns == docs.columns
+    assert bag(clean) == bag(row for row in docs.collect() if not plain_findings(row.text)[1]) != bag(docs)
+    assert "Exchange" not in plan_of(clean)
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     found = find_contamination(documents(spark, [(1, "One two")]), benchmark.limit(0))
     assert bag(found.select("n_words", "n_hit")) == bag([(2, 0)])
+    assert drop_contaminated(documents(spark, []), benchmark).collect() == []
+    assert drop_contaminated(documents(spark, [(1, "One two")]), benchmark.limit(0)).count() == 1
