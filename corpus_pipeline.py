@@ -15,8 +15,9 @@ from fieldtally.llm.mixing import mix
 from fieldtally.llm.near_duplicates import drop_near_duplicates
 from fieldtally.llm.quality_rules import drop_low_quality
 from fieldtally.llm.queries import LANGUAGE_MIXTURE, export_tokens, language_examples, read_corpus_table
-from fieldtally.scratch import materialize
+from fieldtally.scratch import materialize, new_folder
 from fieldtally.session import SETTINGS
+from fieldtally.sinks.versioned import VersionedTable, read_published
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared checkpoint folder."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored as Parquet and read again.
+
+    The documents that a stage keeps are committed in ``work_folder``, by default a new one in the shared
+    checkpoint folder. A run that is given the same folder skips the stages committed there; the token files
+    are always written. Take a new folder when the tables or the stages have changed.
+    """
+    work_folder = work_folder or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     *selecting, (last_name, last_stage) = STAGES
     for name, stage in selecting:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        kept = VersionedTable(spark, f"{work_folder}/{name}")
+        if not kept.exists:
+            kept.replace(stage(spark, docs, sf_dir), tables=sf_dir)
+        elif (tables := kept.version.notes["tables"]) != sf_dir:
+            raise ValueError(f"{work_folder} belongs to a run over {tables}, not {sf_dir}.")
+        docs = kept.read()
     return materialize(last_stage(spark, docs, sf_dir, token_folder), last_name)
 
 
@@ -66,9 +78,15 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("token_folder", help="folder for the token files and their manifest")
+    parser.add_argument("--work-folder", help="shared folder for the stages' results; name it again to resume")
     arguments = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").config(map=SETTINGS).getOrCreate()
-    index = run(spark, arguments.tables, arguments.token_folder)
+    work_folder = arguments.work_folder or new_folder(spark, "corpus")
+    print(f"If this run stops, resume it with --work-folder {work_folder}", flush=True)
+    index = run(spark, arguments.tables, arguments.token_folder, work_folder)
+    for name, _ in STAGES[:-1]:
+        kept = read_published(spark, f"{work_folder}/{name}")
+        print(f"{name} kept {kept.count():,} documents.")
     n_documents, n_tokens = index.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
     print(f"Wrote {n_tokens:,} tokens of {n_documents:,} documents to {arguments.token_folder}.")
 
