@@ -44,3 +44,27 @@ def test_each_stage_removes_what_it_is_for_with_or_without_broadcasts(spark, tmp
 def test_an_empty_table(spark, tmp_path):
     index = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert index.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and index.collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_committed_stage(spark, tmp_path, monkeypatch):
+    folder, work_folder, calls = write_tables(spark, tmp_path, CLEAN[:12]), f"{tmp_path}/work", []
+
+    def run_with(tables, **conditions):
+        def stage(name):
+            def keep(spark, docs, sf_dir):
+                calls.append(name)
+                return docs.where(conditions[name])
+
+            return name, keep
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage, conditions), corpus_pipeline.STAGES[-1]])
+        return corpus_pipeline.run(spark, tables, work_folder=work_folder)
+
+    with pytest.raises(Exception, match="stopped while writing"):
+        run_with(folder, even="doc_id % 2 = 0", low="if(doc_id < 10, true, raise_error('stopped while writing'))")
+    index = run_with(folder, even="doc_id % 2 = 0", low="doc_id < 6")
+    assert calls == ["even", "low", "low"]
+    assert sorted(row.doc_id for row in index.collect()) == [0, 2, 4]
+
+    with pytest.raises(ValueError, match="belongs to a run over"):
+        run_with(write_tables(spark, tmp_path / "other", CLEAN[:3]), even="true")
