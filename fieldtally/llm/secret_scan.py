@@ -38,15 +38,22 @@ _ENCODED = re.compile(r"[0-9]|[a-z][A-Z]")
 _STEPS_PER_DECADE = 20
 _LAST_STEP = 20 * _STEPS_PER_DECADE
 
-_SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, encoding: string, p_value: double>>"
+_SPANS = """
+    spans array<struct<
+        kind: string, start: bigint, end: bigint, encoding: string, p_value: double, match_start: bigint
+    >>
+"""
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """``doc_id`` and ``secrets``: spans with ``kind``, ``start`` and ``end`` (code points, exclusive).
 
-    Spans are ordered by start, then kind. All leftmost non-overlapping matches of each of ``PATTERNS`` are
-    reported; a null or empty text has none. Any other token that is long enough to be a key is put to
-    the randomness battery of its ``encoding``, which gives its ``p_value``.
+    ``start`` is where the secret itself begins, and ``match_start`` where its whole match does: for an
+    assignment, at the keyword. Spans are ordered by ``match_start``, then kind.
+
+    All leftmost non-overlapping matches of each of ``PATTERNS`` are reported; a null or empty text has
+    none. Any other token that is long enough to be a key is put to the randomness battery of its
+    ``encoding``, which gives its ``p_value``.
 
     Tokens that the tests expose as ordinary text are dismissed, and the rest get the kind ``random``.
     The Benjamini-Hochberg procedure keeps the expected share of truly random tokens among the dismissed
@@ -97,7 +104,7 @@ def _scan(texts: pa.Array) -> list[list[tuple]]:
     for index in np.flatnonzero(pc.match_substring_regex(texts, _ANY_SIGN).to_numpy(zero_copy_only=False)):
         text = texts[index].as_py()
         known = list(_pattern_spans(text))
-        spans[index] = sorted([*known, *_tested_spans(text, known)], key=lambda span: span[1])
+        spans[index] = sorted([*known, *_tested_spans(text, known)], key=lambda span: span[-1])
     return spans
 
 
@@ -105,7 +112,7 @@ def _pattern_spans(text: str) -> Iterator[tuple]:
     for kind, (pattern, min_chars) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= min_chars:
-                yield kind, *match.span(1), None, None
+                yield kind, *match.span(1), None, None, match.start()
 
 
 def _tested_spans(text: str, known: list[tuple]) -> Iterator[tuple]:
@@ -118,4 +125,4 @@ def _tested_spans(text: str, known: list[tuple]) -> Iterator[tuple]:
         if _ENCODED.search(token) and not covered[slice(*match.span())].all() and (encoding := infer_encoding(token)):
             alphabet = ENCODINGS[encoding]
             if len(token) * math.log2(len(alphabet)) >= MIN_TOKEN_BITS:
-                yield RANDOM, *match.span(), encoding, randomness(token, alphabet)
+                yield RANDOM, *match.span(), encoding, randomness(token, alphabet), match.start()

@@ -78,10 +78,23 @@ def test_secret_spans_are_listed_and_counted(spark, tmp_path):
     # Made-up credentials.
     text = f"é token={'0f' * 16} and Zq8LmW2xT7bKc4VhN9sRd1YgP6uJ"
     documents(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
-    known = "assign:8:40,hex:8:40"
+    known = "assign:2:40,hex:8:40"
     assert bag(queries.secret_spans(spark, str(tmp_path))) == bag(
         [
             (1, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},random:45:73"),
             (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
         ]
     )
+
+
+def test_an_assignment_is_listed_and_ordered_from_its_keyword(spark, tmp_path):
+    # Made-up credentials.
+    listings = {
+        '😀 "Password" : "abcdefgh" token=short': "assign:3:24",
+        f"{'0' * 31}api_key=AKIA{'B' * 12}": "hex:0:32,assign:31:55,access:39:55",
+    }
+    documents(spark, enumerate(listings)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, known in zip(found, listings.values(), strict=True):
+        assert row.base_sha256 == hashlib.sha256(known.encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if not span.startswith("random")] == known.split(",")
