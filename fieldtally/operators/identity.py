@@ -39,22 +39,27 @@ def mistyped_ids(responses: DataFrame, sample_frame: DataFrame) -> DataFrame:
 
     IDs compare without outer spaces and ignoring the case of A to Z. They meet on patterns with one
     wildcard, which only true neighbours share, so IDs with a common prefix are never compared in pairs.
+
+    All joins sort and merge. Spark would size the patterns like the stored IDs they come from, though
+    there are two for each character, and broadcast gigabytes of them.
     """
-    spelling = ascii_lower(F.trim("id"))
     sampled = sample_frame.select("channel", "id").dropna().distinct()
     used = responses.dropna(subset="id").groupBy("channel", "id").agg(F.count("*").alias("n_rows"))
-    unmatched = join_on(used, sampled, ["channel", "id"], "left_anti").withColumn("typed", spelling)
-    unmatched = materialize(unmatched, "unmatched-ids")
-    candidates = _sharing_a_half(sampled.withColumn("meant", spelling), unmatched)
-
-    typed, meant = F.col("typed"), F.col("meant")
-    probes = unmatched.withColumn("pattern", F.explode(_patterns(typed)))
-    entries = candidates.withColumnRenamed("id", "frame_id").withColumn("pattern", F.explode(_patterns(meant)))
-    pairs = join_on(probes, entries, ["channel", "pattern"])
-    distance = F.levenshtein(typed, meant, threshold=1).alias("distance")
+    unmatched = join_on(used, sampled.hint("merge"), ["channel", "id"], "left_anti")
+    unmatched = materialize(unmatched.withColumn("typed", _spelling("id")), "unmatched-ids")
+    candidates = _sharing_a_half(sampled.withColumn("meant", _spelling("id")), unmatched)
+
+    probes = unmatched.withColumn("pattern", F.explode(_patterns(F.col("typed")))).drop("typed")
+    entries = candidates.withColumn("pattern", F.explode(_patterns(F.col("meant")))).drop("meant")
+    pairs = join_on(probes, entries.withColumnRenamed("id", "frame_id").hint("merge"), ["channel", "pattern"])
+    distance = F.levenshtein(_spelling("id"), _spelling("frame_id"), threshold=1).alias("distance")
     return pairs.select("channel", "id", "frame_id", distance, "n_rows").where("distance >= 0").distinct()
 
 
+def _spelling(column: str) -> Column:
+    return ascii_lower(F.trim(column))
+
+
 def _patterns(text: Column) -> Column:
     """Hashes of the text with a wildcard put in place of, or next to, each of its characters."""
 
@@ -76,4 +81,4 @@ def _sharing_a_half(sampled: DataFrame, unmatched: DataFrame) -> DataFrame:
     wanted = F.array(*(half for length in meant_lengths for half in halves("typed", length)))
     wanted_halves = unmatched.select("channel", F.explode(wanted).alias("half")).distinct()
     offered = sampled.withColumn("half", F.explode(F.array(*halves("meant", F.length("meant")))))
-    return join_on(offered, wanted_halves, ["channel", "half"], "left_semi").drop("half").distinct()
+    return join_on(offered, wanted_halves.hint("merge"), ["channel", "half"], "left_semi").drop("half").distinct()

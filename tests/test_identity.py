@@ -6,7 +6,8 @@ from unittest.mock import Mock
 
 from fieldtally.operators import graphs
 from fieldtally.operators.identity import mistyped_ids
-from tests.support import bag, frame
+from fieldtally.sources.tables import read_tables
+from tests.support import bag, frame, plan_of, write_tables
 
 PAIR = {"one": "bigint", "other": "bigint"}
 
@@ -65,3 +66,13 @@ def test_no_slip_is_missed_among_all_short_ids(spark):
     listings += [{"channel": "offline", "id": word} for word in used]
     matches = mistyped_ids(frame(spark, "responses", responses), frame(spark, "sample_frame", listings))
     assert bag(matches) == bag(("online", *pair, distance, 2) for pair, distance in distances.items() if distance <= 1)
+
+
+def test_patterns_are_not_broadcast_however_small_the_stored_ids_look(spark, tmp_path):
+    tables = {
+        "responses": [{"channel": "online", "id": "panel-04711"}],
+        "sample_frame": [{"channel": "online", "id": word} for word in ("panel-04712", "panel-99999")],
+    }
+    matches = mistyped_ids(*read_tables(spark, write_tables(tmp_path, tables), *tables))
+    assert bag(matches) == bag([("online", "panel-04711", "panel-04712", 1, 1)])
+    assert "BroadcastExchange" not in plan_of(matches)
