@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 
 from fieldtally.schemas import Columns, ddl
 
+# Sorting this many export rows takes under 200 MB.
+ROWS_PER_TASK = 500_000
 
-def write_snapshots(rows: DataFrame, folder: str, day_column: str) -> None:
+
+def write_snapshots(rows: DataFrame, folder: str, day_column: str, rows_per_task: int = ROWS_PER_TASK) -> None:
     """Write the days and channels that ``rows`` holds, and leave all others as they are.
 
-    Rows are not shuffled by day first: that would send a whole export through one task.
+    A task sorts all its rows before it writes them, and one compressed input split may hold millions. So
+    rows are dealt out in ranges of about ``rows_per_task`` at most. Their hash cuts a large export into
+    several ranges, while a small one stays together.
     """
-    writer = rows.write.partitionBy(day_column, "channel").option("partitionOverwriteMode", "dynamic")
+    n_tasks = max(rows.count() // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    content = F.xxhash64(*(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind))
+    dealt = rows.repartitionByRange(n_tasks, day_column, "channel", content)
+    writer = dealt.write.partitionBy(day_column, "channel").option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite")
 
 
