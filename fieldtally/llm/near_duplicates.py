@@ -24,7 +24,7 @@ from fieldtally.llm.documents import KEY, keyed_texts, sent_if_few, whole_rows,
 from fieldtally.llm.minhash import SKETCH, MinHash, signature_matrix
 from fieldtally.operators.graphs import component_roots
 from fieldtally.operators.joins import HotKeys, join_on, salted_join
-from fieldtally.scratch import materialize
+from fieldtally.scratch import materialize, release_finished_steps
 
 TILE_SIDE = 1024
 
@@ -86,12 +86,15 @@ def _bucket_members(sketches: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: MinHash, tile_side: int) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to a smaller one, directly or not."""
-    signatures = nodes.select("node", "signature")
+    spark, signatures = nodes.sparkSession, nodes.select("node", "signature")
     checked = materialize(_first_pairs(members, signatures, scheme), "pairs")
+    release_finished_steps(spark)
     roots = component_roots(_confirmed(checked, texts, scheme))
+    release_finished_steps(spark)
     unsettled = texts.join(_in_divided_buckets(members, roots).select("node").distinct(), "node")
     members, n_partners, exhausted = _by_rarest_shingles(unsettled, scheme), 1, False
     while not exhausted:
+        release_finished_steps(spark)
         n_partners *= _PARTNER_GROWTH
         tiles = _tiles(_in_divided_buckets(members, roots).join(signatures, "node"), tile_side)
         proposed = tiles.mapInArrow(partial(_propose, scheme, n_partners), "node bigint, other bigint, more boolean")
@@ -100,7 +103,9 @@ def _link(members: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: MinHas
         pairs = materialize(proposals.drop("more").join(checked, ["node", "other"], "left_anti"), "pairs")
         checked, links = checked.union(pairs), materialize(_confirmed(pairs, texts, scheme), "links")
         if links.count():
+            release_finished_steps(spark)
             roots = component_roots(roots.union(links))
+    release_finished_steps(spark)
     return roots
 
 

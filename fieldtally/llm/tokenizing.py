@@ -2,7 +2,10 @@
 
 import os
 import unicodedata
+from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import batched, chain, islice, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fieldtally.llm.chunks import packed_bytes
+from fieldtally.llm.chunks import map_chunks, packed_bytes
 from fieldtally.llm.words import split_words
+from fieldtally.scratch import release_freed_memory
 
 # A worker remembers the IDs of the first words it meets, in about 150 MB.
 _REMEMBERED_WORDS = 800_000
@@ -27,36 +31,65 @@ _CLOSING_MARKS = ".,;:!?"
 
 _PROBE = " It's  ONE\ttest,\r\n\n2 lines: \xc9Σ! ́x \x0b\x0cEnd. ?"
 
+_TRAITS = "width int, ends_word binary, fits boolean"
+
+
+@dataclass
+class _WorkerState:
+    """A tokenizer file's content, and what each worker builds from it on first use."""
+
+    definition: bytes
+    remembered: dict[str, bytes] = field(default_factory=dict)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        release_freed_memory()
+        return tokenizer
+
 
 class TokenEncoder:
     """Encodes each text as its IDs and ``end_id``, in little-endian unsigned integers of ``width`` bytes.
 
-    The file is read where the job is submitted, and sent to the executors. ``by_word`` is several times
-    faster, as each distinct word is tokenized once. It gives the same IDs for a BPE with word ends that
-    lowers case, drops white space and parts letters from punctuation, and is refused for other kinds.
+    The file is read where the job is submitted, but only executors load it, as that takes many times
+    the file's size in memory.
+
+    ``by_word`` is several times faster, as each distinct word is tokenized once. It gives the same IDs for
+    a BPE with word ends that lowers case, drops white space and parts letters from punctuation, and is
+    refused for other kinds.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
-        self.width = 2 if max(end_id, *vocabulary.values()) < 2**16 else 4
-        self._end, self._by_word = end_id.to_bytes(self.width, "little"), by_word
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
-        if by_word and not (suffix and self._encode_by_word(pa.array([_PROBE])) == self._encode_each([_PROBE])):
+        self._shared = spark.sparkContext.broadcast(_WorkerState(Path(tokenizer_file).read_bytes()))
+        self._end_id, self._by_word = end_id, by_word
+        inspected = map_chunks(spark.range(1, numPartitions=1), self._inspect, _TRAITS, [], iter)
+        ((self.width, ends_word, fits),) = inspected.collect()
+        self._ends_word = np.frombuffer(ends_word, bool)
+        if not fits:
             raise ValueError(f"{tokenizer_file} heeds case or white space, so it cannot be applied word by word.")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         encoded = self._encode_by_word(texts) if self._by_word else self._encode_each(texts.to_pylist())
-        return [ids + self._end for ids in encoded]
+        release_freed_memory()
+        end = self._end_id.to_bytes(self.width, "little")
+        return [ids + end for ids in encoded]
+
+    def _inspect(self, _: pa.RecordBatch) -> list[list]:
+        """The bytes that an ID needs, which IDs end a word, and whether the tokenizer fits the way of encoding."""
+        tokenizer = self._shared.value.tokenizer
+        vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.width = 2 if max(self._end_id, *vocabulary.values()) < 2**16 else 4
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        fits = not self._by_word or (suffix and self._encode_by_word(pa.array([_PROBE])) == self._encode_each([_PROBE]))
+        return [[self.width], [self._ends_word.tobytes()], [bool(fits)]]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenize = self._shared.value[0].encode_batch_fast
+        tokenize = self._shared.value.tokenizer.encode_batch_fast
         return [encoding.ids for some in batched(texts, 64) for encoding in tokenize(some, add_special_tokens=False)]
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
@@ -82,7 +115,7 @@ class TokenEncoder:
         return [data[start:end].tobytes() for start, end in pairwise(offsets[words.offsets])]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        encoded, remembered = words.dictionary_encode(), self._shared.value[1]
+        encoded, remembered = words.dictionary_encode(), self._shared.value.remembered
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         pieces = np.fromiter(map(remembered.get, distinct), object, len(distinct))
         is_plain = np.array(pc.equal(pc.utf8_ltrim(encoded.dictionary, _PLAIN_LETTERS), "")) & (distinct != "")

@@ -94,6 +94,13 @@ def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word(spark):
         TokenEncoder(spark, tokenizer_file("byte_bpe_50k.json"), end_id=2, by_word=True)
 
 
+def test_only_executors_load_the_tokenizer(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("fieldtally.llm.tokenizing.Tokenizer")
+    encoder = TokenEncoder(spark, tokenizer_file(), end_id=2, by_word=True)
+    write_token_files(documents(spark, [(1, prose(1))]), str(tmp_path), encoder)
+    assert list(map(ids_of, read_token_files(spark, str(tmp_path)).collect())) == plain_ids([prose(1)])
+
+
 def test_no_flipped_bit_or_cut_goes_unnoticed_and_changes_a_frame():
     contents, stream = [b"first" * 20, b"", b"third"], io.BytesIO()
     writer = FrameWriter(stream)
