@@ -5,13 +5,18 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from fieldtally.functions.cleaning import respondent_id
 from fieldtally.functions.statuses import bucket_counts, exported_bucket, stored_bucket
 from fieldtally.operators.exports import EXPORT_KEY, export_calendar
 from fieldtally.operators.joins import HotKeys, join_on, key_hash
-from fieldtally.operators.merge import DAILY_COLUMNS
+from fieldtally.operators.merge import DAILY_COLUMNS, BatchOrder, ChangeRule
 from fieldtally.operators.ordered import pick_per_key
 from fieldtally.operators.repair import Roster
+from fieldtally.sizing import shuffle_tasks
+
+_LOADED_COLUMNS = ("channel", "row_no", "status", "end_part_code", "date_text", "id", "id_temp")
 
 
 def export_days(responses: DataFrame) -> list[date]:
@@ -31,6 +36,24 @@ def due_exports(responses: DataFrame, mornings: Sequence[date]) -> DataFrame:
     return join_on(responses.where(F.col("snapshot_date").between(first_day, last_day)), due, EXPORT_KEY)
 
 
+def deciding_rows(exports: DataFrame, order: BatchOrder) -> DataFrame:
+    """The ``due_exports`` without rows that leave no trace once all their mornings are merged by the raw rule.
+
+    These are rows that a later one overwrites whatever is stored, and repeats that the merge would skip.
+    ``order`` is that of the merge.
+    """
+    newest_first = _of_respondent("channel", "id").orderBy(F.desc("morning"), F.desc("row_no"))
+    state = [F.col("status"), F.col("end_part_code")]
+    # A row that is written even after its own copy is written after any row.
+    always_written = ~ChangeRule.RAW.skips(*state, *state)
+    return _thinned(
+        _by_respondent(exports, order),
+        first=F.lead("morning").over(newest_first).isNull(),
+        overwritten=F.count_if(always_written).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)) > 0,
+        repeated=ChangeRule.RAW.skips(*(F.lead(column).over(newest_first) for column in state), *state),
+    )
+
+
 def morning_batches(
     exports: DataFrame, sample_frame: DataFrame, invited: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -70,6 +93,40 @@ def totals_by_morning(stored: DataFrame, batches: DataFrame, mornings: Sequence[
     )
 
 
+def _by_respondent(exports: DataFrame, order: BatchOrder) -> DataFrame:
+    """What a load needs of the ``due_exports``, once per ``morning``, dealt out by respondent and block."""
+    named = exports.withColumns({"morning": F.explode("mornings"), "respondent_id": respondent_id()})
+    loaded = named.select(order.block_key().alias("block"), "morning", *_LOADED_COLUMNS)
+    # An ID that equals the link's is filled in from it again, and need not be shuffled twice.
+    slim = loaded.withColumn("id_temp", F.nullif("id_temp", "id"))
+    group_hash = key_hash(respondent_id(), "block")
+    # Left to choose, Spark would merge tasks by compressed size, and repeats compress well.
+    dealt = slim.repartition(shuffle_tasks(exports.sparkSession), group_hash)
+    return dealt.withColumns({"group_hash": group_hash, "respondent_id": respondent_id()})
+
+
+def _of_respondent(*within: str) -> WindowSpec:
+    """A window on the rows ``_by_respondent`` that takes no further shuffle."""
+    return Window.partitionBy("group_hash", "respondent_id", "block", *within)
+
+
+def _thinned(rows: DataFrame, first: Column, overwritten: Column, repeated: Column) -> DataFrame:
+    """The rows ``_by_respondent`` as due exports again, less those that are ``overwritten`` or ``repeated``.
+
+    The tests compare a respondent's rows of one link, which screening admits or refuses together. Where
+    a respondent has several links, the ``first`` row of each may decide the source, and a repeated one
+    may follow a row of another link, so these stay.
+    """
+    marked = rows.withColumns({"first": first, "overwritten": overwritten, "repeated": repeated})
+    link = F.struct("channel", "id")
+    return (
+        marked.where("first OR NOT overwritten")
+        .withColumn("several_links", F.min(link).over(_of_respondent()) != F.max(link).over(_of_respondent()))
+        .where("several_links OR NOT (overwritten OR repeated)")
+        .select(F.array("morning").alias("mornings"), *_LOADED_COLUMNS)
+    )
+
+
 def _mornings_within(mornings: Sequence[date], since: Column, until: Column) -> Column:
     """The mornings from ``since`` up to but not including ``until``; a null bound is open."""
     days = F.lit(list(mornings)).cast("array<date>")

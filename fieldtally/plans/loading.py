@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.times import time_literal
 from fieldtally.operators.exports import exports_on, newest_days
 from fieldtally.operators.merge import INSERT, BatchOrder, ChangeRule, daily_order, one_after_another, rows_with_action
-from fieldtally.operators.mornings import due_exports, export_days, morning_batches
+from fieldtally.operators.mornings import deciding_rows, due_exports, export_days, morning_batches
 from fieldtally.operators.repair import Roster, repair, shared_ids
 from fieldtally.plans.reporting import write_status_reports
 from fieldtally.schemas import CHANNELS, REPAIRED
@@ -175,6 +175,8 @@ def catch_up(
     for days in batched(missed, days_per_commit):
         exports = due_exports(responses, days)
         order = daily_order(exports).over_days("morning", shared_ids(exports))
+        if len(days) > 1:  # A single morning repeats no export, so thinning it would not repay the shuffle.
+            exports = deciding_rows(exports, order)
         batches = morning_batches(exports, sample_frame, invited, order.hot).withColumn("updated_at", run_time)
         table.merge(batches, order, wave, run_times=[datetime.combine(day, load_time) for day in days])
         log.info("Committed the loads of %s to %s into %s.", days[0], days[-1], wave)
