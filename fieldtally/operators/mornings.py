Screen only rows that change a count in daily_totals_history

Symptom: daily_totals_history shuffled 489 MB for 0.07 GB of input.
Evidence: Unchanged interviews are listed again every morning, so 2.4 to 3 million rows went through each of two joins, the pick per morning and the window per respondent (90, 66, 146 and 121 MB).
Fix: One narrow shuffle by respondent, with hot ones cut into blocks, first drops rows that another of the same link follows that morning and rows that repeat an earlier morning's bucket; 0.68 million rows go on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 664 s, shuffle 4.74 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 847 -> 243 MB; at 6 GB of input CPU 2876 -> 2296 s, shuffle 28.52 -> 14.96 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 747 -> 453 MB; with hot keys, at 1 GB of input CPU 785 -> 842 s, shuffle 4.83 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 747 -> 579 MB.

@@ -18,6 +18,9 @@ from fieldtally.sizing import shuffle_tasks
 
 _LOADED_COLUMNS = ("channel", "row_no", "status", "end_part_code", "date_text", "id", "id_temp")
 
+# For counting, blocks need only be small, not few: no later step gathers one row of each.
+_IN_STRETCHES = BatchOrder(DAILY_COLUMNS, block=("channel", "row_no div 10000"))
+
 
 def export_days(responses: DataFrame) -> list[date]:
     """The days on which any export arrived, oldest first."""
@@ -54,6 +57,23 @@ def deciding_rows(exports: DataFrame, order: BatchOrder) -> DataFrame:
     )
 
 
+def changing_rows(exports: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ``due_exports`` without rows that cannot show in ``totals_by_morning``.
+
+    These are rows that another follows on the same morning, and rows that repeat an earlier morning's bucket.
+    """
+    in_turn = _of_respondent("channel", "id").orderBy("morning", "row_no")
+    morning, bucket = F.col("morning"), exported_bucket()
+    morning_before = F.lag(morning).over(in_turn)
+    opens_later_morning = morning_before.isNotNull() & (morning_before < morning)
+    return _thinned(
+        _by_respondent(exports, _IN_STRETCHES.over_days("morning", hot)),
+        first=morning_before.isNull(),
+        overwritten=morning.eqNullSafe(F.lead(morning).over(in_turn)),
+        repeated=opens_later_morning & bucket.eqNullSafe(F.lag(bucket).over(in_turn)),
+    )
+
+
 def morning_batches(
     exports: DataFrame, sample_frame: DataFrame, invited: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from fieldtally.campaign import CURRENT, Campaign
 from fieldtally.functions.times import time_literal
 from fieldtally.operators import merge, mornings
 from fieldtally.operators.exports import newest_exports
-from fieldtally.operators.repair import full_batch
+from fieldtally.operators.repair import full_batch, shared_ids
 from fieldtally.operators.reports import restated_cells
 from fieldtally.plans import loading
 from fieldtally.plans.loading import EXPORT_TABLES
@@ -225,7 +225,11 @@ def daily_totals_history(spark: SparkSession, data_dir: str, campaign: Campaign
     """The counts per source that each past morning's report would have shown."""
     responses, sample_frame, invited = read_tables(spark, data_dir, *EXPORT_TABLES)
     days = mornings.export_days(responses)
-    batches = mornings.morning_batches(mornings.due_exports(responses, days), sample_frame, invited)
+    exports = mornings.due_exports(responses, days)
+    hot = shared_ids(exports)
+    if len(days) > 1:  # A single morning repeats no export, so thinning it would not repay the shuffle.
+        exports = mornings.changing_rows(exports, hot)
+    batches = mornings.morning_batches(exports, sample_frame, invited, hot)
     return mornings.totals_by_morning(read_wave(spark, data_dir, campaign.wave), batches, days)
 
 

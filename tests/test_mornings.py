@@ -16,6 +16,7 @@ from tests.support import NO_BROADCAST, assert_matches_sql, frame, plan_of, sett
 
 WAVE = "Wave 8"
 STATES = [(3, 1), (4, 1), (4, 2), (None, 1), None]
+CROSSINGS = [None, "same", "sampled", "unsampled", "missing", "offline"]
 
 
 def response(row_no, day, channel, link, who, state):
@@ -31,11 +32,9 @@ def response(row_no, day, channel, link, who, state):
     }
 
 
-@pytest.fixture(scope="module")
-def histories_dir(tmp_path_factory):
+def write_histories(folder, crossings):
     """Made-up respondents with every history of three days, alone and crossed by a row of a second link."""
     responses, sample, invited, stored, row_nos = [], [("online", None), ("online", "open")], [("open",)], [], count(1)
-    crossings = [None, "same", "sampled", "unsampled", "missing", "offline", "tied"]
     for n, (history, crossing, before) in enumerate(product(product(STATES, repeat=3), crossings, [None, (4, 1)])):
         who, other = f"r{n}", f"x{n}"
         sample += [("online", other), ("online", who), ("offline", who)]
@@ -53,7 +52,7 @@ def histories_dir(tmp_path_factory):
                 responses.append(response(place, day, channel, link, who, STATES[n % 3]))
     sample_frame = [(n, channel, link, f"source {n % 101}", n, 0) for n, (channel, link) in enumerate(sample)]
     tables = {"responses": responses, "sample_frame": sample_frame, "invited": invited, "status_state": stored}
-    return write_tables(tmp_path_factory.mktemp("histories"), tables)
+    return write_tables(folder, tables)
 
 
 @pytest.fixture(scope="module")
@@ -84,13 +83,28 @@ def test_catching_up_screens_an_unchanged_interview_once(spark, unchanged_dir, s
     assert [rows.count() for rows in screened] == [50]
 
 
-def test_catching_up_every_short_history(spark, histories_dir):
+def test_catching_up_every_short_history(spark, tmp_path):
+    histories_dir = write_histories(tmp_path, [*CROSSINGS, "tied"])
     table = loads.new_status_table(spark, histories_dir)
     with settings(spark, NO_BROADCAST):
         loading.catch_up(table, *read_tables(spark, histories_dir, *loading.EXPORT_TABLES), WAVE, time(6, 27))
     assert_matches_sql(table.read(), histories_dir, loads.CATCH_UP_MISSED_LOADS_SQL)
 
 
+def test_past_totals_screen_an_unchanged_interview_once(spark, unchanged_dir, screened):
+    totals = loads.daily_totals_history(spark, unchanged_dir)
+    assert_matches_sql(totals, unchanged_dir, loads.DAILY_TOTALS_HISTORY_SQL)
+    assert [rows.count() for rows in screened] == [50]
+
+
+def test_past_totals_of_every_short_history(spark, tmp_path):
+    """Unlike the merge, the totals have no order for different rows that share a row number."""
+    histories_dir = write_histories(tmp_path, CROSSINGS)
+    with settings(spark, NO_BROADCAST):
+        totals = loads.daily_totals_history(spark, histories_dir)
+        assert_matches_sql(totals, histories_dir, loads.DAILY_TOTALS_HISTORY_SQL)
+
+
 @pytest.mark.parametrize("leaked_id", [None, "leaked"])
 def test_thinning_takes_one_shuffle_and_one_sort_and_spreads_a_leaked_id(spark, leaked_id):
     rows = [response(n, 5 + n % 2, "online", f"r{n}", leaked_id if n % 3 else None, (3, 1)) for n in range(3000)]
@@ -100,3 +114,17 @@ def test_thinning_takes_one_shuffle_and_one_sort_and_spreads_a_leaked_id(spark,
     assert plan.count(") Exchange") == plan.count(") Sort") == 1, plan
     sizes = [n_rows for _, n_rows in kept.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 and max(sizes) < 1000
+
+
+@pytest.mark.parametrize("leaked_id", [None, "leaked"])
+def test_thinning_for_totals_spreads_a_leaked_id_that_spans_many_blocks(spark, leaked_id):
+    numbers = spark.range(300_000).selectExpr("id AS row_no", "concat('r', id) AS id")
+    like = frame(spark, "responses", [response(1, 5, "online", None, leaked_id, (3, 1))]).drop("row_no", "id")
+    exports = numbers.crossJoin(like).withColumns(
+        {"id_temp": F.expr("if(row_no % 3 > 0, id_temp, NULL)"), "mornings": F.array("snapshot_date")}
+    )
+    kept = mornings.changing_rows(exports, shared_ids(exports))
+    plan = plan_of(kept)
+    assert plan.count(") Exchange") == plan.count(") Sort") == 1, plan
+    sizes = [n_rows for _, n_rows in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 100_000
