Balance the writes of publish_dated_snapshots from one count

Symptom: publish_dated_snapshots read 23.6 million rows to publish 3.0 million.
Evidence: Each of its two writes scanned the responses three times: to count them, to sample range bounds over all columns, and to write.
Fix: The rows of each day and channel are counted once for both writes. Those sizes and a row's hash give its task directly, so nothing is sampled and tasks stay at about 500,000 rows at most.
Effect: at 1 GB of input CPU 695 -> 585 s, shuffle 3.01 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.92 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2966 -> 2186 s, shuffle 18.17 -> 18.40 GB, spill 13.49 -> 14.40 GB, read 22.70 -> 17.72 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1242 -> 1309 MB; with hot keys, at 1 GB of input CPU 662 -> 545 s, shuffle 2.99 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.87 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -8,7 +8,7 @@ from fieldtally.operators.exports import newest_exports
 from fieldtally.queries.loads import PARSED_DATE_TEXT
 from fieldtally.schemas import TABLES
 from fieldtally.scratch import new_folder
-from fieldtally.sinks.snapshots import read_snapshots, write_snapshots
+from fieldtally.sinks.snapshots import export_sizes, read_snapshots, write_snapshots
 from fieldtally.sinks.versioned import publish
 from fieldtally.sources.tables import read_table
 
@@ -21,8 +21,10 @@ APPEARANCES = """appearances AS (
 def publish_dated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all exports by day and channel, then replace the newest by their version with IDs filled."""
     responses, folder = read_table(spark, data_dir, "responses"), new_folder(spark, "snapshots")
-    write_snapshots(responses, folder, "snapshot_date")
-    write_snapshots(newest_exports(responses).withColumn("id_temp", respondent_id()), folder, "snapshot_date")
+    sizes = export_sizes(responses, "snapshot_date")
+    write_snapshots(responses, folder, "snapshot_date", sizes=sizes)
+    filled = newest_exports(responses).withColumn("id_temp", respondent_id())
+    write_snapshots(filled, folder, "snapshot_date", sizes=newest_exports(sizes))
     return read_snapshots(spark, folder, TABLES["responses"])
 
 

@@ -1,26 +1,47 @@
 """Tables kept by day and channel, in which delivering a day again replaces that delivery only."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_on
 from fieldtally.schemas import Columns, ddl
 
 # Sorting this many export rows takes under 200 MB.
 ROWS_PER_TASK = 500_000
 
 
-def write_snapshots(rows: DataFrame, folder: str, day_column: str, rows_per_task: int = ROWS_PER_TASK) -> None:
+def export_sizes(rows: DataFrame, day_column: str) -> DataFrame:
+    """The ``n_rows`` of each day and channel, counted once: one row per folder of the table."""
+    sizes = rows.groupBy(day_column, "channel").agg(F.count("*").alias("n_rows"))
+    return broadcast_if_small(sizes)
+
+
+def write_snapshots(
+    rows: DataFrame, folder: str, day_column: str, rows_per_task: int = ROWS_PER_TASK, sizes: DataFrame | None = None
+) -> None:
     """Write the days and channels that ``rows`` holds, and leave all others as they are.
 
     A task sorts all its rows before it writes them, and one compressed input split may hold millions. So
-    rows are dealt out in ranges of about ``rows_per_task`` at most. Their hash cuts a large export into
-    several ranges, while a small one stays together.
+    the exports are laid end to end and dealt out in ranges of about ``rows_per_task`` at most. A row's hash
+    gives its place within its export, so a large export is cut into several ranges and a small one rarely.
+
+    Passing the rows' ``export_sizes`` saves a scan. They only balance the tasks, and never decide what is written.
     """
-    n_tasks = max(rows.count() // rows_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    spark, key = rows.sparkSession, [day_column, "channel"]
+    sizes = export_sizes(rows, day_column) if sizes is None else sizes
+    counted = sizes.toArrow().sort_by([(name, "ascending") for name in key])
+    n_rows = pc.sum(counted["n_rows"], min_count=0).as_py()
+    n_tasks = max(n_rows // rows_per_task + 1, spark.sparkContext.defaultParallelism)
+    ends = counted.append_column("_end", pc.cumulative_sum(counted["n_rows"]))
+    spans = spark.createDataFrame(ends).withColumnRenamed("n_rows", "_length")
+    placed = join_on(rows, F.broadcast(spans) if ends.num_rows <= BROADCAST_ROWS else spans, key, "left")
+
     content = F.xxhash64(*(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind))
-    dealt = rows.repartitionByRange(n_tasks, day_column, "channel", content)
-    writer = dealt.write.partitionBy(day_column, "channel").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite")
+    place = F.col("_end") - F.col("_length") + F.pmod(content, F.col("_length"))
+    assigned = placed.withColumn("_task", (place / (n_rows // n_tasks + 1)).cast("int")).drop("_end", "_length")
+    dealt = assigned.repartitionById(n_tasks, "_task").drop("_task")
+    dealt.write.partitionBy(*key).option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
 def read_snapshots(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:

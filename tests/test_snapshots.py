@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from fieldtally.sinks.snapshots import read_snapshots, write_snapshots
+from fieldtally.queries import history
+from fieldtally.sinks.snapshots import export_sizes, read_snapshots, write_snapshots
 from tests.support import bag, frame
 
 COLUMNS = {"row_no": "bigint", "day": "date", "channel": "string"}
@@ -27,3 +28,30 @@ def test_tasks_grow_in_number_with_the_rows_and_lose_none(spark, tmp_path):
     write_snapshots(frame(spark, COLUMNS, rows).coalesce(1), str(tmp_path), "day", rows_per_task=100)
     assert bag(read_snapshots(spark, str(tmp_path), COLUMNS)) == bag(rows)
     assert most_rows_of_a_task(spark, str(tmp_path)) <= 200
+
+
+def test_publishing_twice_reads_the_exports_four_times(spark, monkeypatch):
+    """Once to count them, once to find the newest, and once for each write."""
+    rows = [{"row_no": n, "snapshot_date": date(2024, 3, 11 + n % 2), "channel": "online"} for n in range(100)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    responses = frame(spark, "responses", rows)
+    monkeypatch.setattr(history, "read_table", lambda *_: responses.mapInArrow(counting, responses.schema))
+    assert bag(history.publish_dated_snapshots(spark, "")) == bag(responses)
+    assert n_read.value == 4 * len(rows)
+
+
+def test_null_keys_copies_and_uncounted_exports_are_written_and_an_empty_delivery_changes_nothing(spark, tmp_path):
+    day = date(2024, 3, 11)
+    rows = [(1, day, "online"), (1, day, "online"), (None, day, "offline"), (2, None, "online"), (3, day, None)]
+    delivery = frame(spark, COLUMNS, rows)
+    for name, sizes in [("counted", None), ("uncounted", export_sizes(delivery.where("row_no = 1"), "day"))]:
+        folder = str(tmp_path / name)
+        write_snapshots(delivery, folder, "day", sizes=sizes)
+        write_snapshots(frame(spark, COLUMNS, []), folder, "day")
+        assert bag(read_snapshots(spark, folder, COLUMNS)) == bag([*rows[:-1], (3, day, "")])
